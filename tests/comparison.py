@@ -21,6 +21,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The given columns of all rows, sorted by them: tuples, or plain values for a single column."""
+    found = [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignoring: Sequence[str] = ()) -> None:
     """The same columns, types and rows, in any order of rows. Doubles may differ by the noise of summing."""
     actual, expected = (_as_arrow(rows, ignoring) for rows in (actual, expected))
