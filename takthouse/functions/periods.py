@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from takthouse.errors import InvalidArgumentError
 from takthouse.functions.clock import DAY, MICROSECOND, ORIGIN, QUARTER_HOUR, moment
 
 # The periods that a report can be asked for.
@@ -26,7 +27,7 @@ class TimeRange:
         object.__setattr__(self, "start", self.start and _naive_utc(self.start))
         object.__setattr__(self, "end", self.end and _naive_utc(self.end))
         if self.start and self.end and self.end < self.start:
-            raise ValueError(f"The range ends at {self.end}, before its start at {self.start}.")
+            raise InvalidArgumentError(f"The range ends at {self.end}, before its start at {self.start}.")
 
     @classmethod
     def days(cls, first: date, last: date) -> "TimeRange":

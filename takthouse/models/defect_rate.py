@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takthouse.catalog import METRICS, NIGHT_SHIFT
+from takthouse.errors import WarehouseError
 from takthouse.functions.clock import moment
 from takthouse.models.features import FEATURE_METRICS, SENSOR_FEATURES, inspected_batches
 from takthouse.plans.star import Star
@@ -53,7 +54,7 @@ def store_model(spark: SparkSession, model: PipelineModel, model_folder: str) ->
 def stored_model(spark: SparkSession, model_folder: str) -> PipelineModel:
     number, content = Versions(spark, model_folder).latest()
     if not number:
-        raise FileNotFoundError(f"No model has been stored in {model_folder}.")
+        raise WarehouseError(f"No model has been stored in {model_folder}.")
     return PipelineModel.load(f"{model_folder}/{content['folder']}")
 
 

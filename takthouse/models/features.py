@@ -1,6 +1,7 @@
 """Inspected batches with statistics of the sensor windows that overlap their run."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ def inspected_batches(star: Star, keys: Sequence[str]) -> DataFrame:
         start="start_time",
         end="end_time",
         keys=keys,
+        superset=star.runs,
     )
     return summarised.withColumns(
         {
@@ -86,6 +88,7 @@ def feature_defect_correlation(spark: SparkSession, data: str | Star) -> DataFra
     )
 
 
+@cache
 def _summary_columns() -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
     """A single window as a summary, the aggregates that merge summaries, and the features of a summary."""
     parts, merges, features = {"window_count": F.lit(1)}, {"window_count": F.sum("window_count")}, {}

@@ -9,10 +9,11 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from takthouse.catalog import ALARMED_METRIC_NAMES, DEFAULT_AS_OF
+from takthouse.errors import InvalidArgumentError
 from takthouse.functions.clock import HOUR, QUARTER_HOUR, slot, slot_start
 from takthouse.functions.labels import metric_attribute
 from takthouse.functions.schemas import ddl
@@ -39,17 +40,13 @@ _FITTED = {
 
 def fit_models(history: DataFrame) -> DataFrame:
     """One row per series of `history`, with its model if `status` is 'READY' and not 'TOO_SHORT' or 'FAILED'."""
-    ship_package(history.sparkSession)
-    series = history.select(*SERIES, slot(F.col("ds")).alias("slot"), "y").groupBy(*SERIES)
-    fitted = series.applyInPandas(_fit_series, ddl(_FITTED))
+    fitted = _by_series(history).applyInPandas(_model_row, ddl(_FITTED))
     return fitted.withColumns({"first_ds": slot_start(F.col("first_slot")), "last_ds": slot_start(F.col("last_slot"))})
 
 
 def predict(models: DataFrame, horizon_hours: int = 24) -> DataFrame:
     """The forecast of each ready model, in quarter-hour steps from the end of its history."""
-    if horizon_hours not in HORIZON_HOURS:
-        raise ValueError(f"The horizon must be one of {HORIZON_HOURS} hours, not {horizon_hours}.")
-    steps = np.arange(1, horizon_hours * (HOUR // QUARTER_HOUR) + 1)
+    steps = np.arange(1, _horizon_steps(horizon_hours) + 1)
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,11 +100,20 @@ def forecast_backtest(
     spark: SparkSession, data: str | Star, horizon_hours: int = 24, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Hold out the last hours of each series, forecast them from the rest, and show forecast and truth side by side."""
-    cut = F.max("ds").over(Window.partitionBy(*SERIES)) - F.lit(horizon_hours * HOUR)
-    history = sensor_history(spark, data, as_of).withColumn("held_out", F.col("ds") > cut)
-    counted = history.withColumn("n_train", F.count_if(~F.col("held_out")).over(Window.partitionBy(*SERIES)))
-    forecast = predict(fit_models(history.where(~F.col("held_out"))), horizon_hours)
-    return counted.where("held_out").join(forecast, [*SERIES, "ds"]).select(*SERIES, "ds", "y", "n_train", *_BAND)
+    held_out_steps = _horizon_steps(horizon_hours)
+    columns = {**_SERIES_COLUMNS, "slot": "bigint", "y": "double", "n_train": "bigint", **dict.fromkeys(_BAND, "double")}
+
+    def hold_out(history: pd.DataFrame) -> pd.DataFrame:
+        is_held_out = history["slot"] > history["slot"].max() - held_out_steps
+        training, held_out = history[~is_held_out], history[is_held_out]
+        _, model = _try_to_fit(training)
+        if model is None:
+            return pd.DataFrame()
+        band = model.predict((held_out["slot"] - training["slot"].max()).to_numpy())
+        return held_out.assign(n_train=len(training), **dict(zip(_BAND, band)))
+
+    tested = _by_series(sensor_history(spark, data, as_of)).applyInPandas(hold_out, ddl(columns))
+    return tested.select(*SERIES, slot_start(F.col("slot")).alias("ds"), "y", "n_train", *_BAND)
 
 
 def forecast_threshold_warnings(
@@ -139,15 +145,31 @@ def forecast_threshold_warnings(
     )
 
 
-def _fit_series(key: tuple, history: pd.DataFrame) -> pd.DataFrame:
+def _horizon_steps(hours: int) -> int:
+    if hours not in HORIZON_HOURS:
+        raise InvalidArgumentError(f"The horizon must be one of {HORIZON_HOURS} hours, not {hours}.")
+    return hours * (HOUR // QUARTER_HOUR)
+
+
+def _by_series(history: DataFrame) -> GroupedData:
+    ship_package(history.sparkSession)
+    return history.select(*SERIES, slot(F.col("ds")).alias("slot"), "y").groupBy(*SERIES)
+
+
+def _try_to_fit(history: pd.DataFrame) -> tuple[str, seasonal.SeasonalModel | None]:
+    """A series that cannot be fitted gets a status that says so, and does not stop the others."""
+    if len(history) < MIN_POINTS:
+        return "TOO_SHORT", None
     history = history.sort_values("slot")
-    slots = history["slot"].to_numpy()
-    row = dict.fromkeys(_FITTED) | dict(zip(SERIES, key))
-    row |= {"n_points": len(slots), "first_slot": slots[0], "last_slot": slots[-1], "status": "TOO_SHORT"}
-    if len(slots) >= MIN_POINTS:
-        try:
-            with np.errstate(over="raise", invalid="raise"):
-                row |= seasonal.fit(slots - slots[-1], history["y"].to_numpy())._asdict() | {"status": "READY"}
-        except (FloatingPointError, np.linalg.LinAlgError):
-            row["status"] = "FAILED"
-    return pd.DataFrame([row])
+    try:
+        with np.errstate(over="raise", invalid="raise"):
+            return "READY", seasonal.fit((history["slot"] - history["slot"].max()).to_numpy(), history["y"].to_numpy())
+    except (FloatingPointError, np.linalg.LinAlgError):
+        return "FAILED", None
+
+
+def _model_row(key: tuple, history: pd.DataFrame) -> pd.DataFrame:
+    status, model = _try_to_fit(history)
+    extent = {"n_points": len(history), "first_slot": history["slot"].min(), "last_slot": history["slot"].max()}
+    parameters = model._asdict() if model else dict.fromkeys(MODEL_PARAMETERS)
+    return pd.DataFrame([{**dict(zip(SERIES, key)), **extent, "status": status, **parameters}])

@@ -7,6 +7,7 @@ hardly with the length of an interval.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,31 +27,37 @@ def with_overlap_summary(
     start: str,
     end: str,
     keys: Sequence[str] = (),
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each interval the summary of the windows with its `keys` that begin before `end` and end after `start`.
 
     `windows` has the keys, a quarter-hour `window_start` and the columns of a summary. `merge` lists the aggregates
     that make one summary of many, under the same column names. An interval without windows gets nulls.
+
+    The intervals are read twice. If they are costly to compute, a cheaper `superset` of them can serve the first time.
     """
     per_slot = windows.groupBy(*keys, "window_start").agg(*merge).withColumn("_slot", slot(F.col("window_start")))
     enclosing = [F.struct(F.lit(bits).alias("_bits"), F.shiftright("_slot", bits).alias("_span")) for bits in SPAN_BITS]
     per_span = per_slot.select("*", F.inline(F.array(*enclosing))).groupBy(*keys, "_bits", "_span").agg(*merge)
 
-    extent = [*keys, "_from", "_until"]
-    located = intervals.withColumns({"_from": slot(F.col(start)), "_until": slot(F.col(end) - F.lit(MICROSECOND)) + 1})
+    slots = {"_from": slot(F.col(start)), "_until": slot(F.col(end) - F.lit(MICROSECOND)) + 1}
+    extent = [*keys, *slots]
     spans = (
-        located.select(*extent)
+        (intervals if superset is None else superset)
+        .select(*keys, *(edge.alias(name) for name, edge in slots.items()))
         .distinct()
-        .select(*extent, F.inline(_covering_runs(F.col("_from"), F.col("_until"))))
-        .where(F.col("_low") < F.col("_high"))
-        .select(*extent, "_bits", F.explode(F.sequence("_low", F.col("_high") - 1)).alias("_span"))
+        .select(*extent, F.inline(_covering_runs()))
+        .where("_low < _high")
+        .selectExpr(*extent, "_bits", "explode(sequence(_low, _high - 1)) AS _span")
     )
     summaries = spans.join(per_span, [*keys, "_bits", "_span"]).groupBy(*extent).agg(*merge)
-    return join_aggregate(located, summaries, extent, "left").drop("_from", "_until")
+    return join_aggregate(intervals.withColumns(slots), summaries, extent, "left").drop(*slots)
 
 
-def _covering_runs(first: Column, until: Column) -> Column:
-    """Runs of equal spans, `_low` to before `_high`, that cover the slots `first` to before `until` exactly once."""
+@cache
+def _covering_runs() -> Column:
+    """Runs of equal spans, `_low` to before `_high`, that cover the slots `_from` to before `_until` exactly once."""
+    first, until = F.col("_from"), F.col("_until")
 
     def fitting(bits: int) -> tuple[Column, Column]:
         return F.shiftright(first + (2**bits - 1), bits), F.shiftright(until, bits)

@@ -3,12 +3,13 @@
 Fact rows carry both the dimensions' surrogate keys and the source's ids, so reports by id need no join.
 """
 
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takthouse.functions.clock import MICROSECOND, clock_seconds_between, date_id, elapsed, shift_id
+from takthouse.functions.clock import MICROSECOND, clock_seconds_between, date_id, elapsed, shift_id, slot
 from takthouse.functions.exact import exact_ratio, nearest_whole, wide
 from takthouse.functions.labels import metric_attribute
 from takthouse.operators.screening import Screened
@@ -24,34 +25,38 @@ class Dimensions(Protocol):
     defect_type: DataFrame
 
 
+def of_records(fact: str, extracted: DataFrame, source: Source, dimensions: Dimensions) -> Screened:
+    """The rows of a fact that comes from production records. Batches are looked up in `source`."""
+    if fact in ("quality", "defect"):
+        return {"quality": quality, "defect": defect}[fact](extracted, batch_lookup(source), dimensions)
+    return {"production": production, "downtime": downtime}[fact](extracted, dimensions)
+
+
 def production(batches: DataFrame, dimensions: Dimensions) -> Screened:
     """One row per closed batch, with its share of the order's plan, its slippage and its yield.
 
     An order's planned span is dealt out to its batches first in, first out, in proportion to their planned quantity.
     Slippage compares lengths: a batch that starts late but runs to length has none.
     """
+    measured = batches.where(F.isnotnull("end_time")).withColumns(_production_measures())
+    return Screened(_with_line_and_model(measured, dimensions), _faults("NO_LINE", "NO_MODEL", "NO_START", "NO_QTY"))
+
+
+@cache
+def _production_measures() -> dict[str, Column]:
     planned, total, prior = F.col("qty_planned"), F.col("order_total_qty"), F.col("order_prior_qty")
-    timed = batches.withColumns(
-        {
-            "_run_seconds": clock_seconds_between(F.col("start_time"), F.col("end_time")),
-            "_order_seconds": clock_seconds_between(F.col("order_planned_start"), F.col("order_planned_end")),
-        }
-    )
-    share = wide(F.col("_order_seconds")) * planned
-    measured = timed.withColumns(
-        {
-            "date_id": date_id(F.col("end_time")),
-            "shift_id": shift_id(F.col("start_time")),
-            "duration_min": exact_ratio(F.col("_run_seconds"), F.lit(60), 2),
-            "yield_rate": exact_ratio(F.col("qty_out"), planned, 4),
-            "batch_planned_start": planned_time(prior),
-            "batch_planned_end": planned_time(prior + planned),
-            "planned_min": exact_ratio(share, total * 60, 2),
-            "slippage_min": exact_ratio(wide(F.col("_run_seconds")) * total - share, total * 60, 2),
-        }
-    ).drop("_run_seconds", "_order_seconds")
-    closed = _with_line_and_model(measured, dimensions).where(F.isnotnull("end_time"))
-    return Screened(closed, _faults("NO_LINE", "NO_MODEL", "NO_START", "NO_QTY"))
+    run_seconds = clock_seconds_between(F.col("start_time"), F.col("end_time"))
+    share = wide(clock_seconds_between(F.col("order_planned_start"), F.col("order_planned_end"))) * planned
+    return {
+        "date_id": date_id(F.col("end_time")),
+        "shift_id": shift_id(F.col("start_time")),
+        "duration_min": exact_ratio(run_seconds, F.lit(60), 2),
+        "yield_rate": exact_ratio(F.col("qty_out"), planned, 4),
+        "batch_planned_start": planned_time(prior),
+        "batch_planned_end": planned_time(prior + planned),
+        "planned_min": exact_ratio(share, total * 60, 2),
+        "slippage_min": exact_ratio(wide(run_seconds) * total - share, total * 60, 2),
+    }
 
 
 def planned_time(quantity_done: Column) -> Column:
@@ -90,6 +95,11 @@ def defect_rate_pct() -> Column:
     return exact_ratio(F.col("qty_failed") * 100, F.col("qty_inspected"), 2)
 
 
+def inspected_in_batch_interval() -> Column:
+    """Whether an inspection falls in the quarter hour in which its batch ended, and so in the same extract."""
+    return slot(F.col("inspected_at")) == slot(F.col("end_time"))
+
+
 def defect(findings: DataFrame, batches: DataFrame, dimensions: Dimensions) -> Screened:
     """One row per finding, dated by its inspection."""
     linked = of_closed_batches(findings, batches, dimensions)

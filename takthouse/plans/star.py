@@ -21,6 +21,10 @@ class Star(facts.Dimensions, Protocol):
     defect: DataFrame
     downtime: DataFrame
 
+    @property
+    def runs(self) -> DataFrame:
+        """Line, start and end of at least the batches in `production`, from wherever they are cheapest to get."""
+
     @property
     def inspections(self) -> DataFrame:
         """Quantities and defect rate of at least those inspections whose batch is in `production`."""
@@ -53,19 +57,23 @@ class DerivedStar:
 
     @cached_property
     def production(self) -> DataFrame:
-        return facts.production(extracts.batches(self.source).accepted, self).accepted
+        return self._fact("production")
 
     @cached_property
     def quality(self) -> DataFrame:
-        return facts.quality(extracts.inspections(self.source).accepted, facts.batch_lookup(self.source), self).accepted
+        return self._fact("quality")
 
     @cached_property
     def defect(self) -> DataFrame:
-        return facts.defect(extracts.findings(self.source).accepted, facts.batch_lookup(self.source), self).accepted
+        return self._fact("defect")
 
     @cached_property
     def downtime(self) -> DataFrame:
-        return facts.downtime(extracts.stops(self.source).accepted, self).accepted
+        return self._fact("downtime")
+
+    @property
+    def runs(self) -> DataFrame:
+        return self.source["production_batch"]
 
     @cached_property
     def inspections(self) -> DataFrame:
@@ -74,3 +82,6 @@ class DerivedStar:
     def sensor_windows(self, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME) -> DataFrame:
         windows = readings.windows(readings.of_metrics(self.source, metrics, during.in_whole_intervals()))
         return windows.join(self.machine.select("machine_code", "line_id"), "machine_code")
+
+    def _fact(self, name: str) -> DataFrame:
+        return facts.of_records(name, extracts.OF_FACT[name](self.source).accepted, self.source, self).accepted

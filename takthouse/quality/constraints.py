@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takthouse.catalog import BATCH_STATUSES
+from takthouse.errors import DataQualityError
 from takthouse.functions.schemas import constant_rows
 from takthouse.session import materialize
 from takthouse.sources.source import folder_source
@@ -65,10 +66,6 @@ INCOMPLETE = {
 }
 
 
-class DataQualityError(ValueError):
-    """A strict check found rows at fault."""
-
-
 def check_value_rules(spark: SparkSession, source_folder: str, strict: bool = False) -> DataFrame:
     """Count the rows that break each value rule, in one pass per table."""
     source = folder_source(spark, source_folder)
@@ -85,7 +82,7 @@ def check_value_rules(spark: SparkSession, source_folder: str, strict: bool = Fa
         counted = source[table].agg(F.array(*results).alias("results"))
         return counted.select(F.lit(table).alias("table_name"), F.inline("results"))
 
-    return _report(map(check, VALUE_RULES), strict, "rows_bad > 0", "table_name", "column_name")
+    return report(map(check, VALUE_RULES), strict, "rows_bad > 0", "table_name", "column_name")
 
 
 def check_references(spark: SparkSession, source_folder: str, strict: bool = False) -> DataFrame:
@@ -94,18 +91,11 @@ def check_references(spark: SparkSession, source_folder: str, strict: bool = Fal
     source = folder_source(spark, source_folder).replacing(batch_status=statuses)
 
     def check(table: str, column: str, parent: str) -> DataFrame:
-        uses = source[table].where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).count()
-        known = source[parent].selectExpr(f"{source[parent].columns[0]} AS value", "true AS is_known")
-        return uses.join(known, "value", "left").selectExpr(
-            f"'{table}' AS table_name",
-            f"'{column}' AS column_name",
-            "coalesce(sum(count), 0) AS rows_checked",
-            "coalesce(sum(count) FILTER (WHERE is_known IS NULL), 0) AS orphan_rows",
-            "count_if(is_known IS NULL) AS orphan_values",
-        )
+        counts = orphans(source[table].select(column), source[parent].select(source[parent].columns[0]))
+        return counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
 
     checks = (check(table, *link) for table, links in FOREIGN_KEYS.items() for link in links.items())
-    return _report(checks, strict, "orphan_rows > 0", "table_name", "column_name")
+    return report(checks, strict, "orphan_rows > 0", "table_name", "column_name")
 
 
 def check_keys_and_nulls(spark: SparkSession, source_folder: str, strict: bool = False) -> DataFrame:
@@ -125,14 +115,24 @@ def check_keys_and_nulls(spark: SparkSession, source_folder: str, strict: bool =
             "sum(lacking) AS incomplete_rows",
         ).fillna(0)
 
-    return _report(map(check, BUSINESS_KEYS), strict, "null_key_rows + repeated_keys + incomplete_rows > 0", "table_name")
+    return report(map(check, BUSINESS_KEYS), strict, "null_key_rows + repeated_keys + incomplete_rows > 0", "table_name")
+
+
+def orphans(foreign_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """One row of counts for two one-column tables. Values are counted before the join, so a hot one does no harm."""
+    uses = foreign_keys.toDF("value").dropna().groupBy("value").count()
+    return uses.join(parent_keys.toDF("value").withColumn("is_known", F.lit(True)), "value", "left").selectExpr(
+        "coalesce(sum(count), 0) AS rows_checked",
+        "coalesce(sum(count) FILTER (WHERE is_known IS NULL), 0) AS orphan_rows",
+        "count_if(is_known IS NULL) AS orphan_values",
+    )
 
 
-def _report(checks: Iterable[DataFrame], strict: bool, is_broken: str, *label: str) -> DataFrame:
+def report(checks: Iterable[DataFrame], strict: bool, is_broken: str, *label: str) -> DataFrame:
     """All checks in one table, which has one row per rule."""
-    report = reduce(DataFrame.unionByName, checks)
+    results = reduce(DataFrame.unionByName, checks)
     if strict:
-        report = materialize(report, "check")
-        if broken := sorted(".".join(row) for row in report.where(is_broken).select(*label).collect()):
+        results = materialize(results, "check")
+        if broken := sorted(".".join(row) for row in results.where(is_broken).select(*label).collect()):
             raise DataQualityError(f"At fault: {', '.join(broken)}")
-    return report
+    return results

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.functions.clock import slot
 from takthouse.plans import extracts, facts
 from takthouse.plans.star import DerivedStar
 from takthouse.sources.source import folder_source
@@ -16,7 +15,7 @@ def interval_edge_losses(spark: SparkSession, source_folder: str) -> DataFrame:
     bookable = source["qc_defect"].join(facts.bookable_defect_types(star), "defect_code", "left_semi")
     lost = F.col("is_lost")
     return (
-        star.quality.withColumn("is_lost", slot(F.col("inspected_at")) != slot(F.col("end_time")))
+        star.quality.withColumn("is_lost", ~facts.inspected_in_batch_interval())
         .join(bookable.groupBy("qc_id").agg(F.count("*").alias("findings")), "qc_id", "left")
         .groupBy("line_id", "date_id")
         .agg(

@@ -3,7 +3,7 @@
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
@@ -12,12 +12,13 @@ from typing import TypeVar
 from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from takthouse.errors import WarehouseError
+
 T = TypeVar("T")
 
 # Results depend on none of these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            raise WarehouseError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="takthouse-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -65,11 +66,16 @@ def _ship_to(context: SparkContext) -> None:
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent jobs at once and return their results in order.
+    """Submit independent jobs at once and return their results in order."""
+    return list(results_in_order(spark, jobs))
+
+
+def results_in_order(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterator[T]:
+    """Submit independent jobs at once and yield each result when its turn has come.
 
-    A failure is raised only after the other jobs have run to their end, so it never spoils their work.
+    A failure is raised in its turn too, after the other jobs have run to their end, so it never spoils their work.
     """
     jobs = list(jobs)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
+        for future in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            yield future.result()

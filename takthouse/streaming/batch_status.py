@@ -6,26 +6,9 @@ from pyspark.sql import functions as F
 from takthouse.plans import status
 from takthouse.session import materialize
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from takthouse.warehouse.layout import TIME
+from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse
-from takthouse.warehouse.table import TableSpec, id_partition
-
-BATCH_STATUS = TableSpec(
-    "live_batch_status",
-    {
-        "batch_id": "bigint",
-        "status_code": "string",
-        "last_event_id": "bigint",
-        "start_time": TIME,
-        "start_event_id": "bigint",
-        "end_time": TIME,
-        "end_event_id": "bigint",
-        "event_count": "bigint",
-        "id_range": "int",
-    },
-    key=("id_range", "batch_id"),
-    partition="id_range",
-)
+from takthouse.warehouse.table import id_partition
 
 
 def stream_batch_status(
@@ -33,7 +16,7 @@ def stream_batch_status(
 ) -> DataFrame:
     """Keep and return each batch's current status, start and end. Events count in order of their id."""
     warehouse = Warehouse(spark, warehouse_folder)
-    table = warehouse[BATCH_STATUS]
+    table = warehouse[layout.LIVE_BATCH_STATUS]
 
     def ranged(states: DataFrame) -> DataFrame:
         return states.withColumn("id_range", id_partition(F.col("batch_id")))
@@ -42,7 +25,7 @@ def stream_batch_status(
         states = ranged(status.merge_states(arrived))
         if not table.is_empty():
             news = materialize(states, "batch-states")
-            stored = table.read().join(news, list(BATCH_STATUS.key), "left_semi")
+            stored = table.read().join(news, list(table.spec.key), "left_semi")
             states = ranged(status.merge_states(stored.unionByName(news)))
         table.upsert(states, token=token)
 

@@ -10,20 +10,8 @@ from takthouse.reports.defects import finding_totals
 from takthouse.session import materialize
 from takthouse.sources.source import folder_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse
-from takthouse.warehouse.table import TableSpec
-
-LIVE_PARETO = TableSpec(
-    "live_defect_pareto",
-    {
-        "line_id": "bigint",
-        "defect_code": "string",
-        "occurrence_count": "bigint",
-        "total_qty_affected": "bigint",
-        "pct_of_line": "decimal(18,2)",
-    },
-    key=("line_id", "defect_code"),
-)
 
 
 def stream_defect_pareto(
@@ -35,20 +23,20 @@ def stream_defect_pareto(
     inspections that are there when the job starts.
     """
     warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
-    star, table = DerivedStar(source), warehouse[LIVE_PARETO]
+    star, table = DerivedStar(source), warehouse[layout.LIVE_PARETO]
     inspections = facts.of_closed_batches(source["qc_record"], facts.batch_lookup(source), star).accepted
     totals = (
         read_stream(spark, source_folder, "qc_defect", pace)
         .join(facts.bookable_defect_types(star), "defect_code")
         .join(materialize(inspections.select("qc_id", "line_id"), "inspection-lines"), "qc_id")
-        .groupBy(*LIVE_PARETO.key)
+        .groupBy(*table.spec.key)
         .agg(*finding_totals())
     )
 
     def handle(updates: DataFrame, token: str) -> None:
         changed = materialize(updates, "pareto-updates")
         on_same_lines = table.read().drop("pct_of_line").join(changed, "line_id", "left_semi")
-        lines = changed.unionByName(on_same_lines.join(changed, list(LIVE_PARETO.key), "left_anti"))
+        lines = changed.unionByName(on_same_lines.join(changed, list(table.spec.key), "left_anti"))
         line_total = F.sum("total_qty_affected").over(Window.partitionBy("line_id"))
         table.upsert(lines.withColumn("pct_of_line", exact_percent(F.col("total_qty_affected"), line_total)), token=token)
 

@@ -5,7 +5,6 @@ extracts and the same loader as a batch run, with the batches seen so far standi
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 
 from takthouse.operators.skew import with_keys_in
 from takthouse.plans import extracts
-from takthouse.reports.oee import FIGURES, GRAIN, oee_groups
+from takthouse.reports.oee import GRAIN, oee_groups
 from takthouse.session import materialize, run_together
-from takthouse.sources.schemas import SOURCE_SCHEMAS
 from takthouse.sources.source import Source, folder_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from takthouse.warehouse import layout, quarantine
@@ -26,25 +24,6 @@ from takthouse.warehouse.table import Change, TableSpec, id_partition
 
 STREAMED_TABLES = {"production": "production_batch", "quality": "qc_record", "downtime": "downtime_event"}
 
-BATCHES_SEEN = TableSpec(
-    "batches_seen", {**SOURCE_SCHEMAS["production_batch"], "id_range": "int"}, ("id_range", "batch_id"), "id_range"
-)
-LIVE_OEE = TableSpec(
-    "live_oee",
-    {
-        "date_id": "int",
-        "line_id": "bigint",
-        "shift_id": "int",
-        **dict.fromkeys((*FIGURES[1:], "oee"), "double"),
-        "total_qty_out": "bigint",
-        "planned_min": layout.MINUTES,
-        "downtime_min": layout.MINUTES,
-        "total_inspected": "bigint",
-    },
-    key=GRAIN,
-    partition="date_id",
-)
-
 
 def stream_production_facts(
     spark: SparkSession, source_folder: str, warehouse_folder: str | None = None, pace: Pace = CATCH_UP
@@ -82,10 +61,10 @@ def stream_oee_daily(
             return warehouse[spec].read(lambda day: day in days)
 
         groups = oee_groups(*(of_days(layout.FACTS[fact]) for fact in STREAMED_TABLES))
-        warehouse[LIVE_OEE].upsert(groups, replacing=of_days(LIVE_OEE))
+        warehouse[layout.LIVE_OEE].upsert(groups, replacing=of_days(layout.LIVE_OEE))
 
     _keep_facts_current(warehouse, source_folder, list(STREAMED_TABLES), "oee", pace, restate)
-    return warehouse[LIVE_OEE].read()
+    return warehouse[layout.LIVE_OEE].read()
 
 
 def _keep_facts_current(
@@ -98,7 +77,7 @@ def _keep_facts_current(
 ) -> None:
     spark, static = warehouse.spark, folder_source(warehouse.spark, source_folder)
     tables = dict.fromkeys(["production_batch", *(STREAMED_TABLES[fact] for fact in names)])
-    batches_seen = warehouse[replace(BATCHES_SEEN, name=f"{job}_{BATCHES_SEEN.name}")]
+    batches_seen = warehouse[layout.BATCHES_SEEN[job]]
 
     def load(fact: str, news: Source, lookups: Source, token: str) -> Change:
         extracted = extracts.OF_FACT[fact](news)

@@ -9,22 +9,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job published first. Nothing of this job is visible, and it is safe to run it again."""
+from takthouse.errors import ConcurrentWriteError
 
 
 class Versions:
     """The numbered pointer files under `folder`, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = f"{folder}/_versions"
+        self.folder = folder
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self._folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest(self) -> tuple[int, dict]:
         """The newest version's number and content; `(0, {})` before the first."""
-        in_name_order = self._files.globStatus(self._path(f"{self._folder}/*.json"))
+        in_name_order = self._files.globStatus(self._path(f"{self.folder}/_versions/*.json"))
         if not in_name_order:
             return 0, {}
         newest = in_name_order[len(in_name_order) - 1].getPath()
@@ -36,15 +34,15 @@ class Versions:
 
     def publish(self, number: int, content: dict) -> None:
         """Make `content` version `number`, unless that number is taken."""
-        draft = self._path(f"{self._folder}/{uuid.uuid4().hex}.draft")
-        target = self._path(f"{self._folder}/{number:012d}.json")
+        draft = self._path(f"{self.folder}/_versions/{uuid.uuid4().hex}.draft")
+        target = self._path(f"{self.folder}/_versions/{number:012d}.json")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise ConcurrentWriteError(f"Version {number} already exists in {self._folder}.")
+            raise ConcurrentWriteError(f"Version {number} already exists in {self.folder}.")
 
     def glob(self, pattern: str) -> list[str]:
         """The paths on the same file system that match `pattern`, sorted."""

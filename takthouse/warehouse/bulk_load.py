@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takthouse.errors import InvalidArgumentError
 from takthouse.functions.clock import parse_utc
-from takthouse.functions.schemas import Columns, ddl
+from takthouse.functions.schemas import Columns, constant_rows, ddl
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse, new_run_id, stamped
 
@@ -40,7 +41,7 @@ def apply_request(warehouse: Warehouse, request: LoadRequest) -> LoadReport:
     """
     spec = next((spec for spec in layout.STAGING if spec.name == request.table), None)
     if spec is None:
-        raise ValueError(f"{request.table} is not a staging table.")
+        raise InvalidArgumentError(f"{request.table} is not a staging table.")
     declared = {name: kind for name, kind in spec.columns.items() if name not in ("src_system", *layout.LINEAGE)}
     times = [name for name, kind in declared.items() if kind in (layout.TIME, "date")]
     sent = _read_json(warehouse.spark, request, declared | dict.fromkeys(times, "string"))
@@ -52,11 +53,26 @@ def apply_request(warehouse: Warehouse, request: LoadRequest) -> LoadReport:
     return report
 
 
+def bulk_load(
+    spark: SparkSession,
+    warehouse_folder: str,
+    table: str,
+    path: str,
+    truncate: bool = False,
+    run_id: str | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Load JSON lines into a staging table, and report the row count and whether the table was truncated."""
+    request = LoadRequest(table, path, truncate, run_id or new_run_id(), columns)
+    report = apply_request(Warehouse(spark, warehouse_folder), request)
+    return constant_rows(spark, [asdict(report)], {"row_count": "bigint", "truncated": "boolean"})
+
+
 def _read_json(spark: SparkSession, request: LoadRequest, columns: Columns) -> DataFrame:
     if request.columns is None:
         return spark.read.json(request.path, schema=ddl(columns), mode="FAILFAST")
     if unknown := sorted(set(request.columns) - set(columns)):
-        raise ValueError(f"{request.table} has no column {', '.join(unknown)}.")
+        raise InvalidArgumentError(f"{request.table} has no column {', '.join(unknown)}.")
     lines = spark.read.text(request.path).where(F.trim("value") != "")
     arrays = lines.select(F.from_json("value", "array<string>", {"mode": "FAILFAST"}).alias("fields"))
     sent = {name: F.element_at("fields", position) for position, name in enumerate(request.columns, start=1)}

@@ -1,4 +1,4 @@
-"""The tables of the warehouse: seven dimensions, five facts, eight staging tables, and the jobs' own records.
+"""The tables of the warehouse: seven dimensions, five facts, eight staging tables, and those of the other jobs.
 
 Columns named `*_key` are the warehouse's surrogates, and `*_id` the source's ids or the ids of a seeded dimension.
 """
@@ -287,4 +287,71 @@ FORECAST_MODEL = TableSpec(
     key=("machine_code", "metric_name"),
 )
 
-RECORD_KEEPING = (*REJECTS.values(), REJECTED_WINDOWS, *HELD.values(), EXTRACT_LOG)
+# The tables that the streams keep.
+_WINDOW = {"date_id": "int", **_typed("string", "machine_code", "metric_name"), "window_start": TIME}
+CLOSED_WINDOWS = TableSpec("closed_windows", {**_WINDOW, **WINDOW_STATISTICS}, key=tuple(_WINDOW), partition="date_id")
+CRITICAL_ALERTS = TableSpec(
+    "critical_alerts",
+    {**_WINDOW, "line_id": "bigint", "first_ts": TIME, "peak_value": "double", "critical_points": "bigint"},
+    key=tuple(_WINDOW),
+    partition="date_id",
+)
+REJECTED_READINGS = TableSpec("rejected_readings", {**_source("sensor_reading"), "reason": "string"})
+TOO_LATE_READINGS = TableSpec("too_late_readings", _source("sensor_reading"))
+LIVE_BATCH_STATUS = TableSpec(
+    "live_batch_status",
+    {
+        "id_range": "int",
+        "batch_id": "bigint",
+        "status_code": "string",
+        **_typed("bigint", "last_event_id", "start_event_id", "end_event_id"),
+        **_typed(TIME, "start_time", "end_time"),
+        "event_count": "bigint",
+    },
+    key=("id_range", "batch_id"),
+    partition="id_range",
+)
+LIVE_PARETO = TableSpec(
+    "live_defect_pareto",
+    {
+        "line_id": "bigint",
+        "defect_code": "string",
+        **_typed("bigint", "occurrence_count", "total_qty_affected"),
+        "pct_of_line": "decimal(18,2)",
+    },
+    key=("line_id", "defect_code"),
+)
+LIVE_OEE = TableSpec(
+    "live_oee",
+    {
+        "date_id": "int",
+        "line_id": "bigint",
+        "shift_id": "int",
+        **_typed("double", "availability", "performance", "quality", "oee"),
+        "total_qty_out": "bigint",
+        **_typed(MINUTES, "planned_min", "downtime_min"),
+        "total_inspected": "bigint",
+    },
+    key=("date_id", "line_id", "shift_id"),
+    partition="date_id",
+)
+
+# What each stream has seen so far, by the name of the stream.
+READINGS_SEEN = {
+    stream: TableSpec(f"seen_by_{stream}", {**_WINDOW, "ts": TIME, "value": "double"}, ("window_start",), "date_id")
+    for stream in ("sensor_facts", "closed_windows", "critical_alerts")
+}
+BATCHES_SEEN = {
+    stream: TableSpec(
+        f"seen_by_{stream}", {"id_range": "int", **_source("production_batch")}, ("id_range", "batch_id"), "id_range"
+    )
+    for stream in ("production_facts", "quality_facts", "oee")
+}
+
+ALL_TABLES = (
+    *STAR_TABLES,
+    *(*REJECTS.values(), REJECTED_WINDOWS, *HELD.values(), EXTRACT_LOG),
+    *(BATCH_WITH_STATUS, DOWNTIME_WITH_DURATION, FORECAST_MODEL),
+    *(CLOSED_WINDOWS, CRITICAL_ALERTS, REJECTED_READINGS, TOO_LATE_READINGS, LIVE_BATCH_STATUS, LIVE_PARETO, LIVE_OEE),
+    *(*READINGS_SEEN.values(), *BATCHES_SEEN.values()),
+)

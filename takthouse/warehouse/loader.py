@@ -1,6 +1,6 @@
 """Storing rows in the five facts. The batch loads and the streams both go through here."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takthouse.catalog import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
-from takthouse.functions.clock import date_from_id, slot
+from takthouse.errors import InvalidArgumentError, WarehouseError
+from takthouse.functions.clock import date_from_id
 from takthouse.functions.periods import TimeRange
 from takthouse.functions.schemas import conform, constant_rows
 from takthouse.operators.screening import Screened
 from takthouse.plans import extracts, facts, readings
-from takthouse.session import run_together
+from takthouse.session import materialize, results_in_order, run_together
 from takthouse.sources.source import Source
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.dimensions import admit_machines, sync_dimensions
-from takthouse.warehouse.setup import WarehouseError, extend_calendar, seed_defect_types
+from takthouse.warehouse.setup import extend_calendar, seed_defect_types
 from takthouse.warehouse.store import Warehouse, stamped
-from takthouse.warehouse.table import Change
+from takthouse.warehouse.table import Change, Commit
 
 # The master table behind each dimension that facts look up.
 MASTER_TABLES = {
@@ -75,73 +76,75 @@ class FactLoader:
     strict: bool = False
 
     def load_staged(self, names: Sequence[str] = tuple(layout.FACTS), resume: bool = False) -> None:
-        """Load facts from their staging tables, one after the other, each committed on its own.
+        """Load facts from their staging tables. After a stop, `resume` skips staging that was loaded before.
 
-        After a stop, `resume` skips the facts that already hold what is staged.
+        The facts are computed side by side, but committed one by one in the order given. A failure keeps the facts
+        before it and leaves the others as they were.
         """
-        for fact in names:
-            staging, step = self.warehouse[layout.STAGING_OF_FACT[fact]], layout.FACTS[fact].name
-            version = staging.version
-            if not (resume and self.warehouse.last_done(step) == version):
-                self.load(fact, staging.read())
-                self.warehouse.mark_done(step, version)
+        if unknown := set(names) - set(layout.FACTS):
+            raise InvalidArgumentError(f"There is no fact named {', '.join(sorted(unknown))}.")
+
+        def draft(fact: str) -> tuple[int, list[Commit]]:
+            staging = self.warehouse[layout.STAGING_OF_FACT[fact]]
+            version, staged = staging.version, staging.read()
+            if not resume or self.warehouse.last_done(f"load_{fact}") != version:
+                return version, self._draft(fact, staged)
+            is_holding = fact in layout.HELD and not self.warehouse[layout.HELD[fact]].is_empty()
+            return version, self._draft(fact, staged.limit(0)) if is_holding else []
+
+        drafts = results_in_order(self.warehouse.spark, (partial(draft, fact) for fact in names))
+        for (version, commits), fact in zip(drafts, names):
+            if commits:
+                self._commit(commits)
+                self.warehouse.mark_done(f"load_{fact}", version)
 
     def load(self, fact: str, rows: DataFrame, token: str | None = None) -> Change:
         """Load rows that have the columns of the fact's staging table."""
+        return self._commit(self._draft(fact, conform(rows, layout.STAGING_OF_FACT[fact].columns), token))
+
+    def _draft(self, fact: str, staged: DataFrame, token: str | None = None) -> list[Commit]:
+        """Write the change to the fact, followed by the changes to its quarantine and its held rows."""
         if unsynced := [spec.name for spec in NEEDED_DIMENSIONS[fact] if self.warehouse.last_done(spec.name) is None]:
             raise WarehouseError(f"Sync {', '.join(unsynced)} before loading the {fact} fact.")
-        load = {
-            "production": self._load_production,
-            "quality": partial(self._load_by_batch, "quality", facts.quality),
-            "defect": partial(self._load_by_batch, "defect", facts.defect),
-            "downtime": self._load_downtime,
-            "sensor": self._load_sensor,
-        }[fact]
-        change = load(conform(rows, layout.STAGING_OF_FACT[fact].columns), token)
-        self._add_unusual_days(change)
-        return change
-
-    def _load_production(self, staged: DataFrame, token: str | None) -> Change:
-        placed = staged if self.scope is Scope.HISTORY else extracts.with_interval_prior(staged, "order_prior_qty")
-        return self._store("production", facts.production(placed, self.warehouse.star()), staged, token)
-
-    def _load_downtime(self, staged: DataFrame, token: str | None) -> Change:
-        return self._store("downtime", facts.downtime(staged, self.warehouse.star()), staged, token)
-
-    def _load_by_batch(self, fact: str, plan: Callable[..., Screened], staged: DataFrame, token: str | None) -> Change:
-        """Load inspections or findings. No later extract brings them again, so early ones are held for their batch."""
-        star, batches = self.warehouse.star(), facts.batch_lookup(self.source)
-        if self.scope is Scope.INTERVAL:
-            screened = plan(staged, batches, star)
-            in_sight = screened.rows.where(slot(F.col("inspected_at")) == slot(F.col("end_time")))
-            return self._store(fact, replace(screened, rows=in_sight), staged, token)
-
-        held = self.warehouse[layout.HELD[fact]]
-        closed = self.source["production_batch"].where(F.isnotnull("end_time"))
-        hold_early_rows = partial(held.upsert, staged.join(closed, "batch_id", "left_anti"), replacing=staged)
-        if held.is_empty():
-            return self._store(fact, plan(staged, batches, star), staged, token, hold_early_rows)
-        released = held.read().join(closed, "batch_id", "left_semi").join(staged, "qc_id", "left_anti")
-        judged = staged.unionByName(released)
-        change = self._store(fact, plan(judged, batches, star), judged, token, hold_early_rows)
-        held.delete(released)
-        return change
-
-    def _load_sensor(self, staged: DataFrame, token: str | None) -> Change:
-        reporting = self.source["machine"].join(staged.select("machine_code").distinct(), "machine_code", "left_semi")
-        admit_machines(self.warehouse, reporting)
-        rows = facts.sensor(readings.screen_names(staged, self.source).accepted, self.warehouse.star())
-        return self.warehouse[layout.FACT_SENSOR].upsert(stamped(rows), token=token)
-
-    def _store(
-        self, fact: str, screened: Screened, judged: DataFrame, token: str | None, *also: Callable[[], object]
-    ) -> Change:
-        """Every key that was `judged` loses its old fact rows, even if its new rows are refused."""
-        store = partial(self.warehouse[layout.FACTS[fact]].upsert, stamped(screened.accepted), judged, token)
-        refuse = partial(quarantine.record, self.warehouse, fact, screened.refused, judged)
+        table = self.warehouse[layout.FACTS[fact]]
+        if fact == "sensor":
+            return [table.draft_upsert(stamped(self._sensor_rows(staged)), token=token)]
+
+        judged, holding = staged, []
+        if fact in layout.HELD and self.scope is Scope.HISTORY:
+            # No later extract brings an inspection again, so one that is ahead of its batch must be held for it.
+            held, closed = self.warehouse[layout.HELD[fact]], self.source["production_batch"].dropna(subset="end_time")
+            if not held.is_empty():
+                released = held.read().join(closed, "batch_id", "left_semi").join(staged, "qc_id", "left_anti")
+                judged = staged.unionByName(materialize(released, "released"))
+            holding = [partial(held.draft_upsert, staged.join(closed, "batch_id", "left_anti"), judged)]
+
+        screened = self._screen(fact, judged)
         if self.strict:
             quarantine.fail_on_fatal_reasons(fact, screened.refused)
-        return run_together(self.warehouse.spark, [store, refuse, *also])[0]
+        # Every key that was judged loses its old fact rows, even if its new rows are refused.
+        storing = partial(table.draft_upsert, stamped(screened.accepted), judged, token)
+        refusing = partial(quarantine.draft, self.warehouse, fact, screened.refused, judged)
+        return run_together(self.warehouse.spark, [storing, refusing, *holding])
+
+    def _screen(self, fact: str, rows: DataFrame) -> Screened:
+        if self.scope is Scope.INTERVAL and fact == "production":
+            rows = extracts.with_interval_prior(rows, "order_prior_qty")
+        screened = facts.of_records(fact, rows, self.source, self.warehouse.star())
+        if self.scope is Scope.INTERVAL and fact in ("quality", "defect"):
+            return replace(screened, rows=screened.rows.where(facts.inspected_in_batch_interval()))
+        return screened
+
+    def _sensor_rows(self, staged: DataFrame) -> DataFrame:
+        reporting = self.source["machine"].join(staged.select("machine_code").distinct(), "machine_code", "left_semi")
+        admit_machines(self.warehouse, reporting)
+        return facts.sensor(readings.screen_names(staged, self.source).accepted, self.warehouse.star())
+
+    def _commit(self, commits: Sequence[Commit]) -> Change:
+        """The fact goes first, so that a held row is let go only once it is stored."""
+        change, *_ = [commit() for commit in commits]
+        self._add_unusual_days(change)
+        return change
 
     def _add_unusual_days(self, change: Change) -> None:
         seeded = TimeRange.days(CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY)

@@ -52,19 +52,48 @@ def load_range(
     run_id: str | None = None,
     names: Sequence[str] = tuple(layout.FACTS),
 ) -> None:
-    """The regular run: extract a range and upsert it into the facts. Rows outside the range stay as they are."""
-    staged = stage_facts(warehouse, source, during, run_id, names)
-    FactLoader(warehouse, source).load_staged([fact for fact in names if staged[fact].row_count or fact in layout.HELD])
+    """Extract a range and upsert it into the facts. Rows outside the range stay as they are."""
+    stage_facts(warehouse, source, during, run_id, names)
+    FactLoader(warehouse, source).load_staged(names, resume=True)
+
+
+def extract_and_load(
+    spark: SparkSession,
+    source_folder: str,
+    warehouse_folder: str,
+    during: TimeRange = ALL_TIME,
+    run_id: str | None = None,
+    names: Sequence[str] = tuple(layout.FACTS),
+) -> DataFrame:
+    """The quarter-hourly run: extract a range, upsert it into all facts or the named ones, and return its totals."""
+    warehouse, run_id = Warehouse(spark, warehouse_folder), run_id or new_run_id()
+    load_range(warehouse, folder_source(spark, source_folder), during, run_id, names)
+    return control_totals(warehouse, names, F.col("run_id")).where(F.col("run_id") == run_id)
 
 
 def backfill_sensor(
-    warehouse: Warehouse, source: Source, since: datetime | str, run_id: str | None = None, now: datetime | None = None
-) -> None:
+    spark: SparkSession, source_folder: str, warehouse_folder: str, since: datetime | str = "-2d", run_id: str | None = None
+) -> DataFrame:
     """Rebuild the sensor windows from the quarter hour that holds `since`, so that late readings are counted.
 
-    `since` is a time, or a distance back from `now` such as '-7d'.
+    `since` is a time, or a distance back from now such as '-6h' or '-7d'. Returns the totals of the rebuilt windows.
     """
-    load_range(warehouse, source, TimeRange(start=resolve_time(since, now)), run_id, ["sensor"])
+    return extract_and_load(spark, source_folder, warehouse_folder, TimeRange(resolve_time(since)), run_id, ["sensor"])
+
+
+def load_staged_facts(
+    spark: SparkSession,
+    source_folder: str,
+    warehouse_folder: str,
+    names: Sequence[str] = tuple(layout.FACTS),
+    scope: Scope = Scope.HISTORY,
+    strict: bool = False,
+    resume: bool = False,
+) -> DataFrame:
+    """Load all facts, or the named ones, from what is staged, and return their control totals per day."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    FactLoader(warehouse, folder_source(spark, source_folder), scope, strict).load_staged(names, resume)
+    return control_totals(warehouse, names)
 
 
 def load_fact_production(
@@ -172,8 +201,7 @@ def load_all_facts(
     warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
     prepare_and_stage(warehouse, source, list(layout.FACTS))
     FactLoader(warehouse, source).load_staged(first)
-    FactLoader(warehouse, source).load_staged(resume=True)
-    return control_totals(warehouse, list(layout.FACTS))
+    return load_staged_facts(spark, source_folder, warehouse.folder, resume=True)
 
 
 def incremental_fact_load(
@@ -201,24 +229,18 @@ def fact_load_rejects(
     Open batches, their inspections and findings, and open stops are merely waiting and are not listed.
     """
     warehouse, source, run_id = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder), new_run_id()
-    star, batches = DerivedStar(source), facts.batch_lookup(source)
-    screens = {
-        "production": lambda rows: facts.production(rows, star),
-        "quality": lambda rows: facts.quality(rows, batches, star),
-        "defect": lambda rows: facts.defect(rows, batches, star),
-        "downtime": lambda rows: facts.downtime(rows, star),
-    }
+    star = DerivedStar(source)
 
     def screen(fact: str) -> None:
         extracted = extracts.OF_FACT[fact](source)
-        refused = screens[fact](extracted.accepted).refused
+        refused = facts.of_records(fact, extracted.accepted, source, star).refused
         if strict:
             quarantine.fail_on_fatal_reasons(fact, refused)
         if extracted.faults:
             refused = refused.unionByName(extracted.refused, allowMissingColumns=True)
         quarantine.record(warehouse, fact, refused.withColumn("run_id", F.lit(run_id)), extracted.rows)
 
-    run_together(spark, (partial(screen, fact) for fact in screens))
+    run_together(spark, (partial(screen, fact) for fact in layout.RECORD_FACTS))
     return warehouse.rejects().drop(*layout.LINEAGE)
 
 

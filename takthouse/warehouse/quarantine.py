@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takthouse.errors import RefusedRowsError
 from takthouse.operators.screening import Screened
 from takthouse.plans import readings
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse, stamped
+from takthouse.warehouse.table import Change, Commit
 
 # The faults that fail a strict load: a missing dimension member or a missing required value.
 FATAL_REASONS = ("NO_LINE", "NO_MODEL", "NO_MACHINE", "NO_START", "NO_QTY")
@@ -14,16 +16,16 @@ FATAL_REASONS = ("NO_LINE", "NO_MODEL", "NO_MACHINE", "NO_START", "NO_QTY")
 NAMES_IN_MESSAGE = 50
 
 
-class RefusedRowsError(ValueError):
-    """A strict job met rows that it would otherwise have put in quarantine."""
+def record(warehouse: Warehouse, fact: str, refused: DataFrame, judged: DataFrame | None = None) -> Change:
+    """Put refused rows in the fact's quarantine. Rows that were `judged` anew and not refused leave it."""
+    return draft(warehouse, fact, refused, judged)()
 
 
-def record(warehouse: Warehouse, fact: str, refused: DataFrame, judged: DataFrame | None = None) -> None:
-    """Put refused rows in the fact's quarantine. Rows that were `judged` anew and not refused leave it."""
+def draft(warehouse: Warehouse, fact: str, refused: DataFrame, judged: DataFrame | None = None) -> Commit:
     src_id = F.col(layout.FACTS[fact].key[0]).alias("src_id")
     defect_code = (F.col("defect_code") if fact == "defect" else F.lit("")).alias("defect_code")
     rows = stamped(refused.select(src_id, defect_code, "reason", "run_id"))
-    warehouse[layout.REJECTS[fact]].upsert(rows, None if judged is None else judged.select(src_id))
+    return warehouse[layout.REJECTS[fact]].draft_upsert(rows, None if judged is None else judged.select(src_id))
 
 
 def fail_on_fatal_reasons(fact: str, refused: DataFrame) -> None:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from takthouse.reports.scorecard import line_scorecard
 from takthouse.session import run_together
 from takthouse.sources.source import Source, folder_source
-from takthouse.warehouse import layout
 from takthouse.warehouse.dimensions import sync_dimensions
 from takthouse.warehouse.loader import FactLoader
-from takthouse.warehouse.setup import set_up
+from takthouse.warehouse.setup import create_tables, seed_dimensions
 from takthouse.warehouse.staging import stage_facts
 from takthouse.warehouse.store import Warehouse, new_run_id
 
@@ -23,8 +22,9 @@ def refresh(warehouse: Warehouse, source: Source, run_id: str | None = None) ->
     """
     run_id = run_id or new_run_id()
     if warehouse.last_done("refresh_dimensions") != run_id:
-        set_up(warehouse, source)
-        sync_dimensions(warehouse, source, run_id)
+        create_tables(warehouse)
+        jobs = [partial(seed_dimensions, warehouse, source), partial(sync_dimensions, warehouse, source, run_id)]
+        run_together(warehouse.spark, jobs)
         warehouse.mark_done("refresh_dimensions", run_id)
     if warehouse.last_done("refresh_staging") != run_id:
         stage_facts(warehouse, source, run_id=run_id)
@@ -39,9 +39,3 @@ def refresh_warehouse(
     warehouse = Warehouse(spark, warehouse_folder)
     refresh(warehouse, folder_source(spark, source_folder), run_id)
     return line_scorecard(spark, warehouse.star())
-
-
-def compact(warehouse: Warehouse, max_folders: int = 1) -> None:
-    """Merge the small files that quarter-hourly loads leave behind. Run it between loads, for instance nightly."""
-    specs = (*layout.DIMENSIONS, *layout.FACTS.values(), *layout.RECORD_KEEPING)
-    run_together(warehouse.spark, (partial(warehouse[spec].compact, max_folders) for spec in specs))

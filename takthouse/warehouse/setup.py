@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.catalog import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, METRICS, SHIFTS
+from takthouse.catalog import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, METRICS, SHIFTS, Metric, Shift
+from takthouse.errors import WarehouseError
 from takthouse.functions.schemas import constant_rows, mismatches
 from takthouse.plans import dimensions
 from takthouse.session import materialize, run_together
@@ -17,29 +18,37 @@ from takthouse.warehouse.store import Warehouse
 from takthouse.warehouse.table import TableSpec
 
 
-class WarehouseError(RuntimeError):
-    """The warehouse is not in the state that a job needs."""
+def set_up(warehouse: Warehouse, source: Source) -> None:
+    """Create the tables that are missing and seed the fixed dimensions. Safe to repeat."""
+    create_tables(warehouse)
+    seed_dimensions(warehouse, source)
 
 
-def set_up(warehouse: Warehouse, source: Source, tables: Sequence[TableSpec] = layout.STAR_TABLES) -> None:
-    """Create the tables that are missing and seed calendar, shifts, metrics and defect types. Safe to repeat."""
+def create_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = layout.STAR_TABLES) -> None:
+    run_together(warehouse.spark, (warehouse[spec].create for spec in specs))
+
+
+def seed_dimensions(warehouse: Warehouse, source: Source) -> None:
+    """Add what calendar, shifts, metrics and defect types lack, and fail unless each then holds its seed exactly once."""
     spark = warehouse.spark
-    seeds = {
-        layout.DIM_SHIFT.name: constant_rows(spark, (shift._asdict() for shift in SHIFTS), layout.DIM_SHIFT.columns),
-        layout.DIM_METRIC.name: constant_rows(spark, (m._asdict() for m in METRICS), layout.DIM_METRIC.columns),
-        layout.DIM_DATE.name: dimensions.calendar(dimensions.day_range(spark, CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY)),
-    }
-
-    def prepare(spec: TableSpec) -> None:
-        warehouse[spec].create()
+
+    def seed(spec: TableSpec, rows: DataFrame) -> None:
         if spec is layout.DIM_DEFECT_TYPE:
             seed_defect_types(warehouse, source)
-            _check_seed(warehouse, spec, source["defect_type"])
-        elif spec.name in seeds:
-            warehouse[spec].insert_absent(seeds[spec.name])
-            _check_seed(warehouse, spec, seeds[spec.name])
-
-    run_together(spark, (partial(prepare, spec) for spec in tables))
+        else:
+            warehouse[spec].insert_absent(rows)
+        stored = warehouse[spec].read().join(rows, list(spec.key), "left_semi")
+        counts = dict(row_counts({"seed": rows, "stored": stored}).collect())
+        if counts["stored"] != counts["seed"]:
+            raise WarehouseError(f"{spec.name} holds {counts['stored']} seeded rows instead of {counts['seed']}.")
+
+    seeds = [
+        (layout.DIM_DEFECT_TYPE, source["defect_type"]),
+        (layout.DIM_DATE, dimensions.calendar(dimensions.day_range(spark, CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY))),
+        (layout.DIM_SHIFT, constant_rows(spark, map(Shift._asdict, SHIFTS), layout.DIM_SHIFT.columns)),
+        (layout.DIM_METRIC, constant_rows(spark, map(Metric._asdict, METRICS), layout.DIM_METRIC.columns)),
+    ]
+    run_together(spark, (partial(seed, spec, rows) for spec, rows in seeds))
 
 
 def seed_defect_types(warehouse: Warehouse, source: Source) -> None:
@@ -103,11 +112,3 @@ def verify_warehouse(spark: SparkSession, warehouse_folder: str, strict: bool =
     if strict and faults:
         raise WarehouseError("; ".join(faults))
     return constant_rows(spark, findings, dict.fromkeys(findings[0], "string"))
-
-
-def _check_seed(warehouse: Warehouse, spec: TableSpec, seed: DataFrame) -> None:
-    """Fail unless the table holds exactly as many rows with the seed's keys as the seed has."""
-    stored = warehouse[spec].read().join(seed, list(spec.key), "left_semi")
-    counts = dict(row_counts({"seed": seed, "stored": stored}).collect())
-    if counts["stored"] != counts["seed"]:
-        raise WarehouseError(f"{spec.name} holds {counts['stored']} seeded rows instead of {counts['seed']}.")

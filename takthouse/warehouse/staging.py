@@ -59,14 +59,14 @@ def stage_facts(
     return dict(zip(names, run_together(warehouse.spark, (partial(extract, fact) for fact in names))))
 
 
-def log_extracts(warehouse: Warehouse, staged: dict[str, Change]) -> Change:
-    """Note in the extract log how many rows each interval of a run brought."""
+def log_extracts(warehouse: Warehouse, run_id: str) -> Change:
+    """Note in the extract log how many production records each interval of a run brought."""
 
-    def labelled(spec: TableSpec, change: Change) -> DataFrame:
-        return warehouse[spec].rows_of(change).select("interval_start", F.lit(spec.name).alias("staging_table"), "run_id")
+    def labelled(spec: TableSpec) -> DataFrame:
+        return warehouse[spec].read().select("interval_start", F.lit(spec.name).alias("staging_table"), "run_id")
 
-    rows = reduce(DataFrame.union, (labelled(layout.STAGING_OF_FACT[fact], change) for fact, change in staged.items()))
-    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+    staged = reduce(DataFrame.union, (labelled(layout.STAGING_OF_FACT[fact]) for fact in layout.RECORD_FACTS))
+    counts = staged.where(F.col("run_id") == run_id).groupBy(*staged.columns).agg(F.count("*").alias("row_count"))
     return warehouse[layout.EXTRACT_LOG].upsert(stamped(counts))
 
 
@@ -120,8 +120,11 @@ def stage_all_extracts(
     run_id: str | None = None,
 ) -> DataFrame:
     """Stage batches, inspections, findings and downtime, and return the logged row counts of each interval."""
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
-    logged = log_extracts(warehouse, stage_facts(warehouse, source, during, run_id, layout.RECORD_FACTS))
+    warehouse, run_id = Warehouse(spark, warehouse_folder), run_id or new_run_id()
+    try:
+        stage_facts(warehouse, folder_source(spark, source_folder), during, run_id, layout.RECORD_FACTS)
+    finally:
+        logged = log_extracts(warehouse, run_id)
     return _without_lineage(warehouse[layout.EXTRACT_LOG].rows_of(logged))
 
 

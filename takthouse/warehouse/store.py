@@ -46,7 +46,7 @@ class Warehouse:
 
         The tables that it names become temporary views of the session.
         """
-        for spec in (*layout.STAR_TABLES, *layout.RECORD_KEEPING):
+        for spec in layout.ALL_TABLES:
             if spec.name in statement.lower():
                 self[spec].read().createOrReplaceTempView(spec.name)
         return self.spark.sql(statement, args=parameters)
@@ -98,6 +98,10 @@ class StoredStar:
     def downtime(self) -> DataFrame:
         return self._warehouse[layout.FACT_DOWNTIME].read()
 
+    @property
+    def runs(self) -> DataFrame:
+        return self.production
+
     @property
     def inspections(self) -> DataFrame:
         return self.quality

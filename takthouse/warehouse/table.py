@@ -12,6 +12,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,10 @@ class Change:
         return {_partition_of(folder) for folder in (*self.folders, *self.replaced)}
 
 
+# Calling it makes a change that has been written take effect.
+Commit = Callable[[], Change]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -126,16 +131,20 @@ class Table:
 
         The keys to delete are those of `rows`, or those of `replacing` if some are to vanish without a successor.
         """
+        return self.draft_upsert(rows, replacing, token)()
+
+    def draft_upsert(self, rows: DataFrame, replacing: DataFrame | None = None, token: str | None = None) -> Commit:
+        """Do all the work of an upsert, but leave it to the caller when, and whether, it takes effect."""
         current = self._current()
         if token is not None and token == current.token:
-            return Change(**current.token_change)
+            return partial(Change, **current.token_change)
         written = self._write(rows, current)
         if not current.folders or (replacing is None and not written.row_count):
-            return self._publish(current, written, token)
-        return self._publish_without(current, self.rows_of(written) if replacing is None else replacing, written, token)
-
-    def delete(self, keys: DataFrame) -> Change:
-        return self._publish_without(self._current(), keys, Change())
+            return partial(self._publish, current, written, token)
+        keys = (self.rows_of(written) if replacing is None else replacing).select(*self._key)
+        hit = self._folders_holding(keys, current.folders)
+        kept = self._write(self._scan(hit).join(keys, self._key, "left_anti"), current).folders if hit else ()
+        return partial(self._publish, current, replace(written, replaced=hit), token, kept)
 
     def compact(self, max_folders: int = 1) -> Change:
         """Merge the partitions that many small loads have scattered over more than `max_folders` folders."""
@@ -184,13 +193,6 @@ class Table:
         pattern = "/".join([self._data, f"write_id={write_id}", *(f"{name}=*" for name in self._partitioning)])
         return [path[path.rindex("write_id=") :] for path in self._versions.glob(pattern)]
 
-    def _publish_without(self, current: _Version, keys: DataFrame, written: Change, token: str | None = None) -> Change:
-        """Publish new rows, and with them a copy of each folder that holds one of `keys`, less those keys."""
-        keys = keys.select(*self._key)
-        hit = self._folders_holding(keys, current.folders)
-        kept = self._write(self._scan(hit).join(keys, self._key, "left_anti"), current).folders if hit else ()
-        return self._publish(current, replace(written, replaced=hit), token, kept)
-
     def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         lead, in_range = self._key[0], F.lit(True)
         if len(folders) > 1 and self.spec.columns[lead] in ("int", "bigint"):
