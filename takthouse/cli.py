@@ -15,7 +15,7 @@ from takthouse.quality import constraints, feed, intervals, stored
 from takthouse.reports import adherence, defects, downtime, oee, orders, scorecard, sensors, states
 from takthouse.session import build_session
 from takthouse.sources import landing
-from takthouse.streaming import batch_status, findings, records, sensor_feed
+from takthouse.streaming import batch_status, findings, preview, records, sensor_feed
 from takthouse.streaming.runner import Pace
 from takthouse.warehouse import bulk_load, derived, dimensions, loads, refresh, setup, staging, upkeep
 from takthouse.warehouse.loader import Scope
@@ -26,7 +26,7 @@ JOB_MODULES = (
     *(oee, defects, downtime, adherence, orders, states, sensors, scorecard),
     *(features, defect_rate, forecast),
     *(constraints, feed, intervals, stored),
-    *(sensor_feed, batch_status, records, findings),
+    *(sensor_feed, preview, batch_status, records, findings),
 )
 
 
@@ -43,9 +43,11 @@ def minutes(text: str) -> timedelta:
 OPTIONS: dict[str, dict] = {
     **dict.fromkeys(("as_of", "day"), {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     **dict.fromkeys(("line_id", "model_id", "order_id"), {"type": int}),
-    **dict.fromkeys(("top", "bins", "horizon_hours", "lookback_days", "expected_samples", "max_folders"), {"type": int}),
+    **dict.fromkeys(
+        ("top", "bins", "horizon_hours", "lookback_days", "expected_samples", "max_folders"), {"type": int}
+    ),
     **dict.fromkeys(("grace", "max_gap", "stale_after"), {"type": minutes, "metavar": "MINUTES"}),
-    **dict.fromkeys(("names", "first", "periods", "columns", "parameters"), {"nargs": "+"}),
+    **dict.fromkeys(("names", "periods", "columns", "parameters"), {"nargs": "+"}),
     "during": {"type": time_range, "metavar": "START..END"},
     "ranges": {"type": time_range, "metavar": "START..END", "nargs": "+"},
     "train_before": {"type": resolve_time, "metavar": "TIME"},

@@ -29,7 +29,9 @@ def train(examples: DataFrame) -> PipelineModel:
     """Fit a ridge regression to `defect_rate_pct`. It is solved from sums, so it needs no seed and no iterations."""
     numeric = _numeric_features()
     stages = [
-        StringIndexer(inputCol="model_id", outputCol="model_index", handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(
+            inputCol="model_id", outputCol="model_index", handleInvalid="keep", stringOrderType="alphabetAsc"
+        ),
         OneHotEncoder(inputCol="model_index", outputCol="model_flags"),
         VectorAssembler(inputCols=[*numeric, "model_flags"], outputCol="features"),
         LinearRegression(labelCol="defect_rate_pct", solver="normal", regParam=0.1),
@@ -92,7 +94,8 @@ def _numeric_features() -> dict[str, Column]:
             measured[prefix] = (F.col(f"{prefix}_avg"), metric.normal_min, metric.critical_threshold)
     features = {"by_night": (F.col("shift_id") == NIGHT_SHIFT.shift_id).cast("double")}
     for prefix, (value, lowest, highest) in measured.items():
-        features[f"{prefix}_level"] = F.when(value.isNotNull(), _within(value, lowest, highest) - (lowest + highest) / 2)
+        off_centre = _within(value, lowest, highest) - (lowest + highest) / 2
+        features[f"{prefix}_level"] = F.when(value.isNotNull(), off_centre)
         features[f"{prefix}_missing"] = value.isNull().cast("double")
     return {name: F.coalesce(feature, F.lit(0.0)) for name, feature in features.items()}
 

@@ -36,6 +36,8 @@ _FITTED = {
     "status": "string",
     **MODEL_PARAMETERS,
 }
+_EXTENDED = {**_SERIES_COLUMNS, "last_slot": "bigint", **dict.fromkeys(_BAND, "array<double>")}
+_TESTED = {**_SERIES_COLUMNS, "slot": "bigint", "y": "double", "n_train": "bigint", **dict.fromkeys(_BAND, "double")}
 
 
 def fit_models(history: DataFrame) -> DataFrame:
@@ -55,8 +57,8 @@ def predict(models: DataFrame, horizon_hours: int = 24) -> DataFrame:
             yield batch[[*SERIES, "last_slot"]].join(pd.DataFrame(bands, index=batch.index, columns=_BAND))
 
     ship_package(models.sparkSession)
-    ready = models.where("status = 'READY'").select(*SERIES, slot(F.col("last_ds")).alias("last_slot"), *MODEL_PARAMETERS)
-    bands = ready.mapInPandas(extend, ddl({**_SERIES_COLUMNS, "last_slot": "bigint", **dict.fromkeys(_BAND, "array<double>")}))
+    ready = models.where("status = 'READY'").withColumn("last_slot", slot(F.col("last_ds")))
+    bands = ready.select(*SERIES, "last_slot", *MODEL_PARAMETERS).mapInPandas(extend, ddl(_EXTENDED))
     step_no = F.col("index") + 1
     return bands.select(*SERIES, "last_slot", F.posexplode(F.arrays_zip(*_BAND)).alias("index", "band")).select(
         *SERIES, step_no.alias("step_no"), slot_start(F.col("last_slot") + step_no).alias("ds"), "band.*"
@@ -101,7 +103,6 @@ def forecast_backtest(
 ) -> DataFrame:
     """Hold out the last hours of each series, forecast them from the rest, and show forecast and truth side by side."""
     held_out_steps = _horizon_steps(horizon_hours)
-    columns = {**_SERIES_COLUMNS, "slot": "bigint", "y": "double", "n_train": "bigint", **dict.fromkeys(_BAND, "double")}
 
     def hold_out(history: pd.DataFrame) -> pd.DataFrame:
         is_held_out = history["slot"] > history["slot"].max() - held_out_steps
@@ -112,7 +113,7 @@ def forecast_backtest(
         band = model.predict((held_out["slot"] - training["slot"].max()).to_numpy())
         return held_out.assign(n_train=len(training), **dict(zip(_BAND, band)))
 
-    tested = _by_series(sensor_history(spark, data, as_of)).applyInPandas(hold_out, ddl(columns))
+    tested = _by_series(sensor_history(spark, data, as_of)).applyInPandas(hold_out, ddl(_TESTED))
     return tested.select(*SERIES, slot_start(F.col("slot")).alias("ds"), "y", "n_train", *_BAND)
 
 

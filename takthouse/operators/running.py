@@ -31,7 +31,7 @@ def sum_before(
 ) -> DataFrame:
     """Add `name`, the sum of `value` over the key's earlier rows (0 for the first), and `total`, that over all.
 
-    `lookup`, with one row per key, is left-joined on the way. It meets each block once and not each row, which saves
+    `lookup`, with one row per key, is inner-joined on the way. It meets each block once and not each row, which saves
     a shuffle of the rows and leaves that join without hot keys.
     """
     parts = _two_levels(rows, value, F.sum, keys, order, block, lookup)
@@ -102,6 +102,6 @@ def _two_levels(
         )
     )
     if lookup is not None:
-        blocks = blocks.join(lookup, list(keys), "left")
+        blocks = blocks.join(lookup, list(keys))
     inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(blocks, [*keys, "_block"]).withColumn("_earlier_rows", aggregate("_value").over(inside))

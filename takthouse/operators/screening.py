@@ -5,14 +5,13 @@ from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from takthouse.functions.labels import first_that_applies
 
 
 @dataclass(frozen=True)
 class Screened:
-    """Rows together with the faults they can have: conditions that are never null, in order of precedence.
+    """Rows together with the faults they can have: conditions by name, in order of precedence.
 
     Lookups are written once, as outer joins. The filter of `accepted` is a plain conjunction, from which the
     optimizer turns them into inner joins and pushes the rest down to the scans.
@@ -23,7 +22,7 @@ class Screened:
 
     @property
     def accepted(self) -> DataFrame:
-        return self.rows.where(reduce(and_, (~fault for fault in self.faults.values()), F.lit(True)))
+        return self.rows.where(reduce(and_, (~fault for fault in self.faults.values())))
 
     @property
     def refused(self) -> DataFrame:

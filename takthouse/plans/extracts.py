@@ -3,6 +3,8 @@
 Each row is labelled with `interval_start`, the clock quarter hour that it belongs to.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +16,26 @@ from takthouse.operators.skew import with_keys_in
 from takthouse.sources.source import Source
 
 
-def batches(source: Source, during: TimeRange = ALL_TIME) -> Screened:
+class Extract(NamedTuple):
+    """The rows to stage, and those that lack the parent from which they would get their columns, with a `reason`."""
+
+    accepted: DataFrame
+    refused: DataFrame | None = None
+
+
+def batches(source: Source, during: TimeRange = ALL_TIME) -> Extract:
     """Batches that ended in the range, with their order's model and plan and their place in that order.
 
     `order_total_qty` and `order_prior_qty` count all the order's batches, open ones and those outside the range too.
     """
-    ended = F.col("end_time").isNotNull() & during.holds(F.col("end_time"))
-    siblings = source["production_batch"]
-    if during.is_bounded:
-        siblings = with_keys_in(siblings, siblings.where(ended), ["order_id"])
+    has_ended = F.isnotnull("end_time") & during.holds(F.col("end_time"))
+    every = _widened(source["production_batch"], "qty_planned", "qty_out")
+    ended = every.where(has_ended)
     orders = source["production_order"].selectExpr(
         "order_id", "model_id", "planned_start AS order_planned_start", "planned_end AS order_planned_end"
     )
     placed = sum_before(
-        _widened(siblings, "qty_planned", "qty_out"),
+        with_keys_in(every, ended, ["order_id"]) if during.is_bounded else every,
         F.col("qty_planned"),
         keys=["order_id"],
         order=["batch_id"],
@@ -36,34 +44,37 @@ def batches(source: Source, during: TimeRange = ALL_TIME) -> Screened:
         total="order_total_qty",
         lookup=orders,
     )
-    return Screened(_in_interval_of("end_time", placed.where(ended)), {"NO_ORDER": F.isnull("model_id")})
+    orphans = ended.join(orders, "order_id", "left").where("model_id IS NULL").withColumn("reason", F.lit("NO_ORDER"))
+    return Extract(_in_interval_of("end_time", placed.where(has_ended)), orphans)
 
 
-def inspections(source: Source, during: TimeRange = ALL_TIME) -> Screened:
-    """Inspections made in the range. None is refused at this point."""
+def inspections(source: Source, during: TimeRange = ALL_TIME) -> Extract:
+    """Inspections made in the range, unchecked."""
     made = source["qc_record"].where(during.holds(F.col("inspected_at")))
-    return Screened(_in_interval_of("inspected_at", _widened(made, "qty_inspected", "qty_passed", "qty_failed")), {})
+    return Extract(_in_interval_of("inspected_at", _widened(made, "qty_inspected", "qty_passed", "qty_failed")))
 
 
-def findings(source: Source, during: TimeRange = ALL_TIME) -> Screened:
+def findings(source: Source, during: TimeRange = ALL_TIME) -> Extract:
     """Defect findings of the inspections made in the range, with their inspection's time and batch.
 
     A finding without an inspection has no time, so only an unbounded extract comes across it.
     """
     made = source["qc_record"].select("qc_id", "batch_id", "inspected_at")
     dated = _widened(source["qc_defect"], "qty_affected").drop("notes").join(made, "qc_id", "left")
-    in_range = dated.where(during.holds(F.col("inspected_at")))
-    return Screened(_in_interval_of("inspected_at", in_range), {"NO_QC": F.isnull("inspected_at")})
+    screened = Screened(dated.where(during.holds(F.col("inspected_at"))), {"NO_QC": F.isnull("inspected_at")})
+    return Extract(_in_interval_of("inspected_at", screened.accepted), screened.refused)
 
 
-def stops(source: Source, during: TimeRange = ALL_TIME) -> Screened:
+def stops(source: Source, during: TimeRange = ALL_TIME) -> Extract:
     """Downtime that ended in the range, with its machine's line, its reason's planned flag and its minutes."""
-    ended = with_downtime_minutes(source["downtime_event"]).where(F.isnotnull("end_ts") & during.holds(F.col("end_ts")))
-    enriched = ended.join(source["machine"].select("machine_id", "machine_code", "line_id"), "machine_id", "left").join(
-        source["event_reason"].select("reason_code", "is_planned"), "reason_code", "left"
+    enriched = (
+        with_downtime_minutes(source["downtime_event"])
+        .where(F.isnotnull("end_ts") & during.holds(F.col("end_ts")))
+        .join(source["machine"].select("machine_id", "machine_code", "line_id"), "machine_id", "left")
+        .join(source["event_reason"].select("reason_code", "is_planned"), "reason_code", "left")
     )
-    faults = {"NO_MACHINE": F.isnull("line_id"), "NO_REASON": F.isnull("is_planned")}
-    return Screened(_in_interval_of("end_ts", enriched), faults)
+    screened = Screened(enriched, {"NO_MACHINE": F.isnull("line_id"), "NO_REASON": F.isnull("is_planned")})
+    return Extract(_in_interval_of("end_ts", screened.accepted), screened.refused)
 
 
 OF_FACT = {"production": batches, "quality": inspections, "defect": findings, "downtime": stops}

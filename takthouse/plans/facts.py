@@ -73,9 +73,9 @@ def batch_lookup(source: Source) -> DataFrame:
 
 
 def of_closed_batches(rows: DataFrame, batches: DataFrame, dimensions: Dimensions) -> Screened:
-    """Rows with their batch's line and model. Those of an open batch are left out: they are early, not wrong."""
-    with_batch = rows.join(batches, "batch_id", "left").where("end_time IS NOT NULL OR line_id IS NULL")
-    return Screened(_with_line_and_model(with_batch, dimensions), _faults("NO_BATCH", "NO_ORDER", "NO_LINE", "NO_MODEL"))
+    """Rows with their batch's line and model, accepted once the batch is closed."""
+    linked = _with_line_and_model(rows.join(batches, "batch_id", "left"), dimensions)
+    return Screened(linked, _faults("NO_BATCH", "BATCH_OPEN", "NO_ORDER", "NO_LINE", "NO_MODEL"))
 
 
 def quality(inspections: DataFrame, batches: DataFrame, dimensions: Dimensions) -> Screened:
@@ -132,7 +132,8 @@ def sensor(windows: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 # The column that each fault leaves null.
 _FAULT_COLUMNS = {
-    "NO_BATCH": "end_time",
+    "NO_BATCH": "line_id",
+    "BATCH_OPEN": "end_time",
     "NO_ORDER": "model_id",
     "NO_LINE": "line_key",
     "NO_MODEL": "model_key",

@@ -6,7 +6,8 @@ WITH numerators AS (
            nullif(total_qty, 0) AS total,
            nullif(qty_planned, 0)::HUGEINT AS planned,
            epoch(date_trunc('second', end_time) - date_trunc('second', start_time))::HUGEINT AS run_seconds,
-           epoch(date_trunc('second', planned_end) - date_trunc('second', planned_start))::HUGEINT * qty_planned AS share,
+           epoch(date_trunc('second', planned_end) - date_trunc('second', planned_start))::HUGEINT * qty_planned
+               AS share,
            run_seconds * total_qty - share AS overrun,
            (epoch_us(planned_end) - epoch_us(planned_start)) * prior_qty AS opening,
            (epoch_us(planned_end) - epoch_us(planned_start)) * (prior_qty + qty_planned) AS closing

@@ -3,7 +3,8 @@
 SELECT qc_id, batch_id,
        strftime(inspected_at, '%Y%m%d')::INT AS date_id,
        line_id, shift_id, model_id, qty_inspected, qty_passed, qty_failed,
-       ((20000 * qty_failed + sign(qty_failed) * abs(qty_inspected)) // nullif(2 * qty_inspected, 0) * 0.01)::DECIMAL(18, 2)
+       ((20000 * qty_failed + sign(qty_failed) * abs(qty_inspected))
+           // nullif(2 * qty_inspected, 0) * 0.01)::DECIMAL(18, 2)
            AS defect_rate_pct,
        inspected_at
 FROM inspection_extract

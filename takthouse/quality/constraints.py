@@ -42,7 +42,11 @@ FOREIGN_KEYS = {
     "defect_type": {"parent_code": "defect_type"},
     "production_order": {"model_id": "battery_model"},
     "production_batch": {"order_id": "production_order", "line_id": "production_line"},
-    "batch_status_event": {"batch_id": "production_batch", "status_code": "batch_status", "reason_code": "event_reason"},
+    "batch_status_event": {
+        "batch_id": "production_batch",
+        "status_code": "batch_status",
+        "reason_code": "event_reason",
+    },
     "qc_record": {"batch_id": "production_batch"},
     "qc_defect": {"qc_id": "qc_record", "defect_code": "defect_type"},
     "downtime_event": {"machine_id": "machine", "batch_id": "production_batch", "reason_code": "event_reason"},
@@ -115,7 +119,8 @@ def check_keys_and_nulls(spark: SparkSession, source_folder: str, strict: bool =
             "sum(lacking) AS incomplete_rows",
         ).fillna(0)
 
-    return report(map(check, BUSINESS_KEYS), strict, "null_key_rows + repeated_keys + incomplete_rows > 0", "table_name")
+    is_broken = "null_key_rows + repeated_keys + incomplete_rows > 0"
+    return report(map(check, BUSINESS_KEYS), strict, is_broken, "table_name")
 
 
 def orphans(foreign_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:

@@ -94,9 +94,11 @@ def sensor_completeness(spark: SparkSession, data: str | Star, expected_samples:
 def late_readings_report(spark: SparkSession, source_folder: str) -> DataFrame:
     """Per machine and day: the points that arrived after their window's end, and the windows that need a backfill."""
     source = folder_source(spark, source_folder)
-    first_arrivals = readings.of_metrics(source).groupBy(*POINT).agg(F.min(F.coalesce("received_at", "ts")).alias("arrival"))
     per_window = (
-        first_arrivals.select("*", readings.window_start())
+        readings.of_metrics(source)
+        .groupBy(*POINT)
+        .agg(F.min(F.coalesce("received_at", "ts")).alias("arrival"))
+        .select("*", readings.window_start())
         .groupBy(*WINDOW)
         .agg(
             F.count("*").alias("points"),

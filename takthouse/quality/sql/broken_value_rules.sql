@@ -11,7 +11,8 @@ FROM (
     UNION ALL
     SELECT 'production_order', 'qty_ordered', count(*), count(*) FILTER (qty_ordered <= 0) FROM production_order
     UNION ALL
-    SELECT 'production_order', 'planned_end', count(*), count(*) FILTER (planned_end <= planned_start) FROM production_order
+    SELECT 'production_order', 'planned_end', count(*), count(*) FILTER (planned_end <= planned_start)
+    FROM production_order
     UNION ALL
     SELECT 'production_batch', 'qty_planned', count(*), count(*) FILTER (qty_planned <= 0) FROM production_batch
     UNION ALL
@@ -25,7 +26,8 @@ FROM (
     UNION ALL
     SELECT 'qc_record', 'qty_failed', count(*), count(*) FILTER (qty_failed < 0) FROM qc_record
     UNION ALL
-    SELECT 'qc_record', 'total', count(*), count(*) FILTER (qty_passed::BIGINT + qty_failed <> qty_inspected) FROM qc_record
+    SELECT 'qc_record', 'total', count(*), count(*) FILTER (qty_passed::BIGINT + qty_failed <> qty_inspected)
+    FROM qc_record
     UNION ALL
     SELECT 'qc_defect', 'qty_affected', count(*), count(*) FILTER (qty_affected <= 0) FROM qc_defect
     UNION ALL

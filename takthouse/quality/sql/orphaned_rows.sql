@@ -26,7 +26,8 @@ FROM (
           FROM batch_status_event)
     UNION ALL
     SELECT 'batch_status_event', 'status_code', count(v), count(v) FILTER (lost), count(DISTINCT v) FILTER (lost)
-    FROM (SELECT status_code AS v, v NOT IN ('CREATED', 'STARTED', 'PAUSED', 'RESUMED', 'HELD', 'COMPLETED', 'ABORTED') AS lost
+    FROM (SELECT status_code AS v,
+            v NOT IN ('CREATED', 'STARTED', 'PAUSED', 'RESUMED', 'HELD', 'COMPLETED', 'ABORTED') AS lost
           FROM batch_status_event)
     UNION ALL
     SELECT 'batch_status_event', 'reason_code', count(v), count(v) FILTER (lost), count(DISTINCT v) FILTER (lost)

@@ -70,7 +70,8 @@ def machine_stop_episodes(
     stops = materialize(sensed.join(source["machine"].select("machine_code", "machine_id"), "machine_code"), "stops")
 
     # Some event touches a stop if, of the events begun by its last tick, the one that ends latest reaches its first.
-    logged = source["downtime_event"].groupBy("machine_id", F.col("start_ts").alias("at")).agg(F.max("end_ts").alias("end"))
+    events = source["downtime_event"].withColumnRenamed("start_ts", "at")
+    logged = events.groupBy("machine_id", "at").agg(F.max("end_ts").alias("end"))
     timeline = max_before(
         stops.withColumn("at", F.col("last_ts")).unionByName(logged, allowMissingColumns=True),
         F.col("end"),

@@ -70,7 +70,9 @@ def oee_daily(
     return oee_groups(star.production.where(chosen), star.quality.where(chosen), star.downtime.where(chosen))
 
 
-def oee_trend(spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def oee_trend(
+    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Each day's unweighted mean of OEE and its factors over lines and shifts, in percent."""
     days = oee_daily(spark, data, period, as_of).groupBy(date_from_id(F.col("date_id")).alias("full_date"))
     return days.agg(*_headline())

@@ -11,7 +11,7 @@ from takthouse.warehouse.store import open_star
 
 
 def line_scorecard(spark: SparkSession, data: str | Star) -> DataFrame:
-    """Batches, output, inspections, defects, downtime and sensor windows of each line and day; 0 where there is none."""
+    """Batches, output, inspections, defects, downtime and sensor windows of each line and day, never null."""
     star, grain = open_star(spark, data), ["line_id", "date_id"]
     sensor = star.sensor_windows().withColumn("date_id", date_id(F.col("window_start")))
     contributions = reduce(

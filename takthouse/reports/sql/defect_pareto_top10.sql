@@ -12,7 +12,8 @@ WITH per_type AS (
            row_number() OVER (PARTITION BY period_name ORDER BY part DESC, defect_code)::INT AS rank_no,
            defect_code,
            part::BIGINT AS total_qty_affected,
-           coalesce(((20000 * part + sign(part) * abs(total)) // nullif(2 * total, 0))::BIGINT * 0.01, 0)::DECIMAL(18, 2)
+           coalesce(((20000 * part + sign(part) * abs(total))
+               // nullif(2 * total, 0))::BIGINT * 0.01, 0)::DECIMAL(18, 2)
                AS pct_of_total
     FROM per_type
 )

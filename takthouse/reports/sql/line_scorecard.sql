@@ -12,8 +12,10 @@ FROM (SELECT line_id, date_id, count(*) AS batches, sum(qty_out) AS made FROM pr
 FULL JOIN (
     SELECT line_id, date_id, sum(qty_inspected) AS inspected, sum(qty_failed) AS failed FROM quality_fact GROUP BY ALL
 ) q USING (line_id, date_id)
-FULL JOIN (SELECT line_id, date_id, sum(qty_affected) AS affected FROM defect_fact GROUP BY ALL) f USING (line_id, date_id)
-FULL JOIN (SELECT line_id, date_id, sum(duration_min) AS stopped FROM downtime_fact GROUP BY ALL) d USING (line_id, date_id)
+FULL JOIN (SELECT line_id, date_id, sum(qty_affected) AS affected FROM defect_fact GROUP BY ALL) f
+    USING (line_id, date_id)
+FULL JOIN (SELECT line_id, date_id, sum(duration_min) AS stopped FROM downtime_fact GROUP BY ALL) d
+    USING (line_id, date_id)
 FULL JOIN (
     SELECT line_id, date_id, count(*) AS sensed FROM sensor_fact JOIN machine USING (machine_id) GROUP BY ALL
 ) s USING (line_id, date_id)

@@ -20,6 +20,7 @@ WITH ticks AS (
 )
 SELECT machine_code, first_ts, last_ts, tick_count,
        EXISTS (
-           SELECT 1 FROM downtime_event d WHERE d.machine_id = e.machine_id AND start_ts <= last_ts AND end_ts >= first_ts
+           SELECT 1 FROM downtime_event d
+           WHERE d.machine_id = e.machine_id AND start_ts <= last_ts AND end_ts >= first_ts
        ) AS is_logged
 FROM episodes e

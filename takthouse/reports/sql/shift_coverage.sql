@@ -7,7 +7,8 @@ WITH midnights AS (
            midnight + starts_after::INTERVAL AS shift_start,
            midnight + ends_after::INTERVAL AS shift_end
     FROM midnights,
-         (VALUES ('DAY', '07:30:00', '16:30:00'), ('NIGHT', '17:30:00', '30:30:00')) s (shift_code, starts_after, ends_after)
+         (VALUES ('DAY', '07:30:00', '16:30:00'), ('NIGHT', '17:30:00', '30:30:00'))
+             s (shift_code, starts_after, ends_after)
 )
 SELECT *,
        (SELECT count(*) FROM production_order WHERE planned_start >= shift_start AND planned_start < shift_end)

@@ -16,5 +16,6 @@ WITH chosen AS (
 SELECT bins.*, count(slippage_min) AS batch_count
 FROM bins
 LEFT JOIN chosen
-    ON chosen.status_choice = bins.status_choice AND slippage_min >= bin_low AND (slippage_min < bin_high OR bin_no = 20)
+    ON chosen.status_choice = bins.status_choice AND slippage_min >= bin_low
+        AND (slippage_min < bin_high OR bin_no = 20)
 GROUP BY ALL

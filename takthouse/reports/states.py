@@ -29,7 +29,9 @@ def batch_state_durations(spark: SparkSession, source_folder: str) -> DataFrame:
         F.col("status_code").isin(*STOPPING_STATUSES).alias("stops"),
     )
     per_hour = sum_steps(
-        events, step, keys=["batch_id"], order=["event_ts", "state"], block="hour", also=[F.count_if("stops").alias("stops")]
+        events, step, keys=["batch_id"], order=["event_ts", "state"], block="hour", also=[
+            F.count_if("stops").alias("stops")
+        ]
     )
     minutes = [(F.sum(state) / (MINUTE // MICROSECOND)).alias(f"{state}_min") for state in states]
     return per_hour.groupBy("batch_id").agg(*minutes, F.sum("stops").alias("stop_count"))

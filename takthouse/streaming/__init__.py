@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
-None of them drops a row for being late, so their results do not depend on how the input is cut or ordered. That rules
-out watermarks, and without one Spark's state store never forgets. So state that grows with the data lives in
-partitioned tables, and only state that is bounded by the master data lives in the state store.
+Apart from the preview, none drops a row for being late, so their results do not depend on how the input is cut or
+ordered. That rules out watermarks, and without one Spark's state store never forgets. So state that grows with the
+data lives in partitioned tables, and only state that is bounded by the master data lives in the state store.
 """

@@ -38,7 +38,8 @@ def stream_defect_pareto(
         on_same_lines = table.read().drop("pct_of_line").join(changed, "line_id", "left_semi")
         lines = changed.unionByName(on_same_lines.join(changed, list(table.spec.key), "left_anti"))
         line_total = F.sum("total_qty_affected").over(Window.partitionBy("line_id"))
-        table.upsert(lines.withColumn("pct_of_line", exact_percent(F.col("total_qty_affected"), line_total)), token=token)
+        share = exact_percent(F.col("total_qty_affected"), line_total)
+        table.upsert(lines.withColumn("pct_of_line", share), token=token)
 
     run_stream(totals, handle, warehouse, "defect_pareto", pace)
     return table.read()

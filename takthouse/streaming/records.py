@@ -81,8 +81,8 @@ def _keep_facts_current(
 
     def load(fact: str, news: Source, lookups: Source, token: str) -> Change:
         extracted = extracts.OF_FACT[fact](news)
-        if extracted.faults:
-            quarantine.record(warehouse, fact, stamped(extracted.refused, run_id=token))
+        if extracted.refused is not None:
+            quarantine.record(warehouse, fact, extracted.refused, token)
         staged = stamped(extracted.accepted, run_id=token, src_system=RECORD_SYSTEM)
         return FactLoader(warehouse, lookups).load(fact, staged, token)
 

@@ -64,9 +64,13 @@ def admit_machines(warehouse: Warehouse, machines: DataFrame) -> None:
 def sync_all_dimensions(
     spark: SparkSession, source_folder: str, warehouse_folder: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Sync lines, models and machines, and return every stored member with its key and its parent's."""
-    warehouse = Warehouse(spark, warehouse_folder)
-    sync_dimensions(warehouse, folder_source(spark, source_folder), run_id)
+    """Sync lines, models and machines, and return every stored member with its key and its parent's.
+
+    Without a warehouse folder this is a rehearsal, which syncs twice to show that the second time changes no key.
+    """
+    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    for _ in range(1 if warehouse_folder else 2):
+        sync_dimensions(warehouse, source, run_id)
 
     def members(spec: TableSpec, name: str, *parent: str) -> DataFrame:
         return (

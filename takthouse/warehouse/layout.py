@@ -3,6 +3,8 @@
 Columns named `*_key` are the warehouse's surrogates, and `*_id` the source's ids or the ids of a seeded dimension.
 """
 
+from dataclasses import replace
+
 from takthouse.functions.schemas import Columns
 from takthouse.sources.schemas import SOURCE_SCHEMAS
 from takthouse.warehouse.table import TableSpec
@@ -216,7 +218,11 @@ STG_DOWNTIME_EVENT = _staging(
 )
 STG_SENSOR_AGG = _staging(
     "sensor_agg",
-    {**_typed("string", "machine_code", "metric_name"), **_typed(TIME, "window_start", "window_end"), **WINDOW_STATISTICS},
+    {
+        **_typed("string", "machine_code", "metric_name"),
+        **_typed(TIME, "window_start", "window_end"),
+        **WINDOW_STATISTICS,
+    },
 )
 STG_LINE = _staging("line", _source("production_line"))
 STG_BATTERY_MODEL = _staging("battery_model", _source("battery_model", "casing_part_no", "cover_part_no"))
@@ -290,6 +296,7 @@ FORECAST_MODEL = TableSpec(
 # The tables that the streams keep.
 _WINDOW = {"date_id": "int", **_typed("string", "machine_code", "metric_name"), "window_start": TIME}
 CLOSED_WINDOWS = TableSpec("closed_windows", {**_WINDOW, **WINDOW_STATISTICS}, key=tuple(_WINDOW), partition="date_id")
+PREVIEW_WINDOWS = replace(CLOSED_WINDOWS, name="preview_windows")
 CRITICAL_ALERTS = TableSpec(
     "critical_alerts",
     {**_WINDOW, "line_id": "bigint", "first_ts": TIME, "peak_value": "double", "critical_points": "bigint"},
@@ -352,6 +359,7 @@ ALL_TABLES = (
     *STAR_TABLES,
     *(*REJECTS.values(), REJECTED_WINDOWS, *HELD.values(), EXTRACT_LOG),
     *(BATCH_WITH_STATUS, DOWNTIME_WITH_DURATION, FORECAST_MODEL),
-    *(CLOSED_WINDOWS, CRITICAL_ALERTS, REJECTED_READINGS, TOO_LATE_READINGS, LIVE_BATCH_STATUS, LIVE_PARETO, LIVE_OEE),
+    *(CLOSED_WINDOWS, PREVIEW_WINDOWS, CRITICAL_ALERTS, REJECTED_READINGS, TOO_LATE_READINGS),
+    *(LIVE_BATCH_STATUS, LIVE_PARETO, LIVE_OEE),
     *(*READINGS_SEEN.values(), *BATCHES_SEEN.values()),
 )

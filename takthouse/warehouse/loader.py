@@ -110,31 +110,39 @@ class FactLoader:
         if fact == "sensor":
             return [table.draft_upsert(stamped(self._sensor_rows(staged)), token=token)]
 
-        judged, holding = staged, []
-        if fact in layout.HELD and self.scope is Scope.HISTORY:
-            # No later extract brings an inspection again, so one that is ahead of its batch must be held for it.
-            held, closed = self.warehouse[layout.HELD[fact]], self.source["production_batch"].dropna(subset="end_time")
-            if not held.is_empty():
-                released = held.read().join(closed, "batch_id", "left_semi").join(staged, "qc_id", "left_anti")
-                judged = staged.unionByName(materialize(released, "released"))
-            holding = [partial(held.draft_upsert, staged.join(closed, "batch_id", "left_anti"), judged)]
-
-        screened = self._screen(fact, judged)
+        if fact in layout.HELD:
+            screened = self._screen_with_held(fact, staged)
+            judged = screened.rows
+            early = judged.where(F.isnull("end_time") & F.lit(self.scope is Scope.HISTORY))
+            holding = [partial(self.warehouse[layout.HELD[fact]].draft_upsert, early, judged)]
+        else:
+            screened, judged, holding = self._screen(fact, staged), staged, []
         if self.strict:
             quarantine.fail_on_fatal_reasons(fact, screened.refused)
         # Every key that was judged loses its old fact rows, even if its new rows are refused.
         storing = partial(table.draft_upsert, stamped(screened.accepted), judged, token)
-        refusing = partial(quarantine.draft, self.warehouse, fact, screened.refused, judged)
+        refusing = partial(quarantine.draft_verdicts, self.warehouse, fact, screened.refused, judged)
         return run_together(self.warehouse.spark, [storing, refusing, *holding])
 
     def _screen(self, fact: str, rows: DataFrame) -> Screened:
         if self.scope is Scope.INTERVAL and fact == "production":
             rows = extracts.with_interval_prior(rows, "order_prior_qty")
         screened = facts.of_records(fact, rows, self.source, self.warehouse.star())
-        if self.scope is Scope.INTERVAL and fact in ("quality", "defect"):
-            return replace(screened, rows=screened.rows.where(facts.inspected_in_batch_interval()))
+        if self.scope is Scope.INTERVAL and fact in layout.HELD:
+            return replace(screened, faults=screened.faults | {"OTHER_INTERVAL": ~facts.inspected_in_batch_interval()})
         return screened
 
+    def _screen_with_held(self, fact: str, staged: DataFrame) -> Screened:
+        """Screen staged inspections or findings, and the held ones whose batch has closed since.
+
+        No later extract brings an inspection again, so one that is ahead of its batch must be held for it. The lookup
+        of the batches is a large join, and is written down once for the three tables that it feeds.
+        """
+        held = self.warehouse[layout.HELD[fact]].read().join(staged, "qc_id", "left_anti")
+        both = staged.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
+        screened = self._screen(fact, both)
+        return replace(screened, rows=materialize(screened.rows.where("is_new OR end_time IS NOT NULL"), fact))
+
     def _sensor_rows(self, staged: DataFrame) -> DataFrame:
         reporting = self.source["machine"].join(staged.select("machine_code").distinct(), "machine_code", "left_semi")
         admit_machines(self.warehouse, reporting)

@@ -15,7 +15,7 @@ from takthouse.sources.source import Source, folder_source
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.loader import FactLoader, Scope, prepare_dimensions
 from takthouse.warehouse.staging import stage_facts
-from takthouse.warehouse.store import Warehouse, new_run_id
+from takthouse.warehouse.store import Warehouse, new_run_id, stamped
 
 # The measure by which each fact is reconciled with its source.
 CONTROL_MEASURES = {
@@ -72,7 +72,11 @@ def extract_and_load(
 
 
 def backfill_sensor(
-    spark: SparkSession, source_folder: str, warehouse_folder: str, since: datetime | str = "-2d", run_id: str | None = None
+    spark: SparkSession,
+        source_folder: str,
+        warehouse_folder: str,
+        since: datetime | str = "-2d",
+        run_id: str | None = None,
 ) -> DataFrame:
     """Rebuild the sensor windows from the quarter hour that holds `since`, so that late readings are counted.
 
@@ -187,21 +191,17 @@ def sensor_fact_by_source_id(stored: DataFrame) -> DataFrame:
     return stored.select("machine_id", "metric_id", "window_start", "window_end", "date_id", *layout.WINDOW_STATISTICS)
 
 
-def load_all_facts(
-    spark: SparkSession,
-    source_folder: str,
-    warehouse_folder: str | None = None,
-    first: Sequence[str] = ("production", "quality"),
-) -> DataFrame:
-    """Stage everything, load all five facts, and return their control totals per day.
+def load_all_facts(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+    """Sync the dimensions, stage everything, load all five facts, and return their control totals per day.
 
-    The load stops after the facts named in `first` and is then resumed, just as it would be after a failure, so the
-    way back from a stop is exercised by every full load.
+    Without a warehouse folder this is a rehearsal, which stops after the quality fact and resumes as after a failure.
     """
     warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
     prepare_and_stage(warehouse, source, list(layout.FACTS))
-    FactLoader(warehouse, source).load_staged(first)
-    return load_staged_facts(spark, source_folder, warehouse.folder, resume=True)
+    is_rehearsal = warehouse_folder is None
+    if is_rehearsal:
+        FactLoader(warehouse, source).load_staged(["production", "quality"])
+    return load_staged_facts(spark, source_folder, warehouse.folder, resume=is_rehearsal)
 
 
 def incremental_fact_load(
@@ -236,9 +236,9 @@ def fact_load_rejects(
         refused = facts.of_records(fact, extracted.accepted, source, star).refused
         if strict:
             quarantine.fail_on_fatal_reasons(fact, refused)
-        if extracted.faults:
+        if extracted.refused is not None:
             refused = refused.unionByName(extracted.refused, allowMissingColumns=True)
-        quarantine.record(warehouse, fact, refused.withColumn("run_id", F.lit(run_id)), extracted.rows)
+        warehouse[layout.REJECTS[fact]].replace(quarantine.entries(fact, stamped(refused, run_id=run_id)))
 
     run_together(spark, (partial(screen, fact) for fact in layout.RECORD_FACTS))
     return warehouse.rejects().drop(*layout.LINEAGE)

@@ -1,6 +1,6 @@
 """Keeping the rows that a job refuses, or failing because of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takthouse.errors import RefusedRowsError
@@ -16,16 +16,20 @@ FATAL_REASONS = ("NO_LINE", "NO_MODEL", "NO_MACHINE", "NO_START", "NO_QTY")
 NAMES_IN_MESSAGE = 50
 
 
-def record(warehouse: Warehouse, fact: str, refused: DataFrame, judged: DataFrame | None = None) -> Change:
-    """Put refused rows in the fact's quarantine. Rows that were `judged` anew and not refused leave it."""
-    return draft(warehouse, fact, refused, judged)()
+def entries(fact: str, refused: DataFrame) -> DataFrame:
+    """Refused rows as the quarantine lists them. Rows that only wait for something to close are not at fault."""
+    defect_code = (F.col("defect_code") if fact == "defect" else F.lit("")).alias("defect_code")
+    return stamped(refused.where("reason <> 'BATCH_OPEN'").select(_src_id(fact), defect_code, "reason", "run_id"))
 
 
-def draft(warehouse: Warehouse, fact: str, refused: DataFrame, judged: DataFrame | None = None) -> Commit:
-    src_id = F.col(layout.FACTS[fact].key[0]).alias("src_id")
-    defect_code = (F.col("defect_code") if fact == "defect" else F.lit("")).alias("defect_code")
-    rows = stamped(refused.select(src_id, defect_code, "reason", "run_id"))
-    return warehouse[layout.REJECTS[fact]].draft_upsert(rows, None if judged is None else judged.select(src_id))
+def record(warehouse: Warehouse, fact: str, refused: DataFrame, run_id: str) -> Change:
+    """Put the rows that an extract refused in the fact's quarantine."""
+    return warehouse[layout.REJECTS[fact]].upsert(entries(fact, refused.withColumn("run_id", F.lit(run_id))))
+
+
+def draft_verdicts(warehouse: Warehouse, fact: str, refused: DataFrame, judged: DataFrame) -> Commit:
+    """Put the rows that a load refused in the fact's quarantine, and let out the others that it `judged`."""
+    return warehouse[layout.REJECTS[fact]].draft_upsert(entries(fact, refused), judged.select(_src_id(fact)))
 
 
 def fail_on_fatal_reasons(fact: str, refused: DataFrame) -> None:
@@ -39,3 +43,7 @@ def fail_on_unknown_names(screened: Screened) -> None:
     unknown = readings.unknown_names(screened).select("kind", "unknown_name").distinct()
     if names := unknown.orderBy("kind", "unknown_name").take(NAMES_IN_MESSAGE):
         raise RefusedRowsError("The feed has unknown names: " + ", ".join(f"{kind} {name!r}" for kind, name in names))
+
+
+def _src_id(fact: str) -> Column:
+    return F.col(layout.FACTS[fact].key[0]).alias("src_id")

@@ -29,7 +29,7 @@ def create_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = layout.STAR
 
 
 def seed_dimensions(warehouse: Warehouse, source: Source) -> None:
-    """Add what calendar, shifts, metrics and defect types lack, and fail unless each then holds its seed exactly once."""
+    """Add what calendar, shifts, metrics and defect types lack, and fail unless their counts then match the seeds."""
     spark = warehouse.spark
 
     def seed(spec: TableSpec, rows: DataFrame) -> None:
@@ -71,9 +71,13 @@ def extend_calendar(warehouse: Warehouse, days: DataFrame) -> None:
 
 
 def bootstrap_warehouse(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
-    """Set up a warehouse and return the layer and row count of each of its twenty tables."""
-    warehouse = Warehouse(spark, warehouse_folder)
-    set_up(warehouse, folder_source(spark, source_folder))
+    """Set up a warehouse and return the layer and row count of each of its twenty tables.
+
+    Without a warehouse folder this is a rehearsal, which sets up twice to show that the second time adds nothing.
+    """
+    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    for _ in range(1 if warehouse_folder else 2):
+        set_up(warehouse, source)
     counts = row_counts({spec.name: warehouse[spec].read() for spec in layout.STAR_TABLES})
     return counts.select("table_name", F.substring_index("table_name", "_", 1).alias("layer"), "row_count")
 

@@ -10,7 +10,8 @@ WITH batch AS (
     LEFT JOIN production_order o ON o.order_id = b.order_id
 ), judged AS (
     SELECT 'production' AS fact_name, batch_id AS src_id, '' AS defect_code,
-           coalesce(fault, CASE WHEN start_time IS NULL THEN 'NO_START' WHEN qty_out IS NULL THEN 'NO_QTY' END) AS reason
+           coalesce(fault, CASE WHEN start_time IS NULL THEN 'NO_START' WHEN qty_out IS NULL THEN 'NO_QTY' END)
+               AS reason
     FROM batch
     WHERE end_time IS NOT NULL
     UNION ALL

@@ -52,8 +52,8 @@ def stage_facts(
             return stage_sensor(warehouse, source, during, run_id)[0]
         rows = extracts.OF_FACT[fact](source, during.in_whole_intervals())
         jobs = [partial(stage, warehouse, layout.STAGING_OF_FACT[fact], rows.accepted, run_id)]
-        if rows.faults:
-            jobs.append(partial(quarantine.record, warehouse, fact, rows.refused.withColumn("run_id", F.lit(run_id))))
+        if rows.refused is not None:
+            jobs.append(partial(quarantine.record, warehouse, fact, rows.refused, run_id))
         return run_together(warehouse.spark, jobs)[0]
 
     return dict(zip(names, run_together(warehouse.spark, (partial(extract, fact) for fact in names))))
@@ -190,7 +190,12 @@ def stage_sensor_windows(
 
 
 def _stage_one(
-    fact: str, spark: SparkSession, source_folder: str, warehouse_folder: str | None, during: TimeRange, run_id: str | None
+    fact: str,
+        spark: SparkSession,
+        source_folder: str,
+        warehouse_folder: str | None,
+        during: TimeRange,
+        run_id: str | None,
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_folder)
     change = stage_facts(warehouse, folder_source(spark, source_folder), during, run_id, [fact])[fact]

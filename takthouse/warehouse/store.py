@@ -53,8 +53,10 @@ class Warehouse:
 
     def rejects(self) -> DataFrame:
         """The production records in quarantine, by `fact_name`."""
-        per_fact = (self[spec].read().select(F.lit(fact).alias("fact_name"), "*") for fact, spec in layout.REJECTS.items())
-        return reduce(DataFrame.unionByName, per_fact)
+        return reduce(
+            DataFrame.unionByName,
+            (self[spec].read().select(F.lit(fact).alias("fact_name"), "*") for fact, spec in layout.REJECTS.items()),
+        )
 
     def _progress(self, step: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/_progress/{step}")

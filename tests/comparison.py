@@ -27,10 +27,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return found if len(columns) > 1 else [value for (value,) in found]
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignoring: Sequence[str] = ()) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignoring: Sequence[str] = ()
+) -> None:
     """The same columns, types and rows, in any order of rows. Doubles may differ by the noise of summing."""
     actual, expected = (_as_arrow(rows, ignoring) for rows in (actual, expected))
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(_equal(found[name], wanted[name]) for name in found), f"{found} is not {wanted}"

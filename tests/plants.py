@@ -151,7 +151,10 @@ def _orders(dice: random.Random) -> list[tuple]:
         (2, 1, 0, at("08:00"), at("09:00")),
         (3, 2, LARGEST_INT, at("2020-01-01 00:00"), at("2029-01-01 00:00")),
         (4, 2, 10, at("08:00"), at("08:00")),
-        *((n, dice.choice([1, 1, 2, 3, 20, 404]), 100, start, start + 3 * _some_length(dice)) for n, start in starts.items()),
+        *(
+            (n, dice.choice([1, 1, 2, 3, 20, 404]), 100, start, start + 3 * _some_length(dice))
+            for n, start in starts.items()
+        ),
     ]
 
 
@@ -207,12 +210,16 @@ def _stops(dice: random.Random, batches: list[tuple]) -> list[tuple]:
     def some_stop(event_id: int) -> tuple:
         batch = dice.choice(batches)
         start = dice.choice([batch[5], batch[6], None]) or _some_time(dice)
-        machine_id, reason = dice.choice([1, 1, 2, 4, 10, 2**40, 404]), dice.choice(["JAM", "JAM", "AIR", "WASH", "jam"])
+        machine_id = dice.choice([1, 1, 2, 4, 10, 2**40, 404])
+        reason = dice.choice(["JAM", "JAM", "AIR", "WASH", "jam"])
         end = _or_null(dice, start + _some_length(dice) / 20)
         return event_id, machine_id, dice.choice([None, None, None, batch[0], 404]), reason, start, end
 
     cancelling = [(1001, 3, None, "JAM", at("08:00"), at("08:05")), (1002, 3, None, "AIR", at("08:05"), at("08:00"))]
-    halves = [(1003, 5, None, "JAM", at("08:00"), at("08:00:00.3")), (1004, 5, None, "JAM", at("08:00:00.3"), at("08:00"))]
+    halves = [
+        (1003, 5, None, "JAM", at("08:00"), at("08:00:00.3")),
+        (1004, 5, None, "JAM", at("08:00:00.3"), at("08:00")),
+    ]
     return [*map(some_stop, _ids(dice, 200)), *cancelling, *halves]
 
 

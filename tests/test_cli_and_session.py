@@ -46,7 +46,9 @@ def test_options_become_the_jobs_parameters(command_line, expected):
         ("fact-load-rejects", "NO_LINE"),
     ],
 )
-def test_a_strict_check_fails_naming_the_faults_and_passes_without(spark, awkward_plant, empty_plant, capsys, command, named):
+def test_a_strict_check_fails_naming_the_faults_and_passes_without(
+    spark, awkward_plant, empty_plant, capsys, command, named
+):
     assert cli.main([command, awkward_plant, "--strict"]) == 1
     assert named in capsys.readouterr().err
     assert cli.main([command, empty_plant, "--strict"]) == 0

@@ -64,10 +64,11 @@ def test_distinct_counts_are_close_and_unmoved_by_repeats(spark, tmp_path):
         "1d AS value",
         "'station_1' AS measurement",
     )
-    points.write.parquet(table_path(str(tmp_path), "sensor_reading"))
+    feed = table_path(str(tmp_path), "sensor_reading")
+    points.write.parquet(feed)
     [once] = sensor_feed_cardinality(spark, str(tmp_path)).collect()
     assert once[1:] == (200_000, 300, 2_100, pytest.approx(200_000, rel=0.03))
-    points.where("metric_name < 'm3'").repartition(3).write.parquet(table_path(str(tmp_path), "sensor_reading"), "append")
+    points.where("metric_name < 'm3'").repartition(3).write.parquet(feed, "append")
     [repeated] = sensor_feed_cardinality(spark, str(tmp_path)).collect()
     assert repeated.row_count > once.row_count and repeated[2:] == once[2:]
 
@@ -76,7 +77,9 @@ def test_small_distinct_counts_are_exact(spark, awkward_plant):
     exact = f"""SELECT ts::DATE AS reading_date, count(DISTINCT machine_code) AS approx_machines,
                        count(DISTINCT (machine_code, metric_name)) AS approx_series, count(*) AS approx_points
                 FROM ({definition("sensor_points")}) GROUP BY ALL"""
-    assert_same_rows(sensor_feed_cardinality(spark, awkward_plant), run_sql(exact, awkward_plant), ignoring=["row_count"])
+    assert_same_rows(
+        sensor_feed_cardinality(spark, awkward_plant), run_sql(exact, awkward_plant), ignoring=["row_count"]
+    )
 
 
 def test_the_seasonal_model_recovers_cycles_and_trend_through_gaps_and_spikes():
@@ -95,7 +98,8 @@ def test_the_seasonal_model_recovers_cycles_and_trend_through_gaps_and_spikes():
 def test_forecasts_beat_the_mean_on_held_out_days(spark, sample_plant):
     history = defined("sensor_history", sample_plant)
     held_out = history.ds > history.groupby(SERIES).ds.transform("max") - pd.Timedelta(hours=24)
-    training = history[~held_out].groupby(SERIES).y.agg(level="mean", spread="std", points="count").query("points >= 30")
+    training = history[~held_out].groupby(SERIES).y.agg(level="mean", spread="std", points="count")
+    training = training[training.points >= 30]
     tested = frame(forecast.forecast_backtest(spark, sample_plant)).join(training, on=SERIES)
     assert len(tested) == len(history[held_out].join(training, on=SERIES, how="inner"))
     assert (tested.n_train == tested.points).all() and tested.yhat.between(tested.yhat_lower, tested.yhat_upper).all()

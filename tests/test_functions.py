@@ -46,7 +46,14 @@ def test_zero_divisor_gives_null_but_a_share_of_nothing_is_zero(spark):
 
 
 def test_handover_hours_belong_to_the_night_shift(spark):
-    clock_times = {"07:00:00": 2, "07:29:59.999999": 2, "07:30:00": 1, "16:29:59.999999": 1, "16:30:00": 2, "00:00:00": 2}
+    clock_times = {
+        "07:00:00": 2,
+        "07:29:59.999999": 2,
+        "07:30:00": 1,
+        "16:29:59.999999": 1,
+        "16:30:00": 2,
+        "00:00:00": 2,
+    }
     expected = {f"2024-03-10 {time}": shift for time, shift in clock_times.items()} | {None: None}
     assert applied(spark, clock.shift_id, "timestamp_ntz", expected) == expected
 
@@ -95,7 +102,9 @@ def test_labels(spark, expression, sql_type, expected):
 def test_pooled_squares_stay_precise_far_from_zero(spark, spread):
     dice = random.Random(2)
     parts = [[100_000.1 + dice.uniform(0, spread) for _ in range(size)] for size in (1, 1, 3, 16, 200)]
-    summaries = [{"n": len(part), "sum": sum(part), "squares": statistics.pvariance(part) * len(part)} for part in parts]
+    summaries = [
+        {"n": len(part), "sum": sum(part), "squares": statistics.pvariance(part) * len(part)} for part in parts
+    ]
     rows = constant_rows(spark, [*summaries, {}], {"n": "bigint", "sum": "double", "squares": "double"}).repartition(3)
     pooled = rows.agg(pooled_squares(F.col("n"), F.col("sum"), F.col("squares"))).first()[0]
     values = [value for part in parts for value in part]
@@ -104,7 +113,13 @@ def test_pooled_squares_stay_precise_far_from_zero(spark, spread):
 
 @pytest.mark.parametrize(
     ("period", "first_day"),
-    [("Today", 20240303), ("This week", 20240226), ("Last 7 days", 20240225), ("Last 30 days", 20240202), ("?", 20240225)],
+    [
+        ("Today", 20240303),
+        ("This week", 20240226),
+        ("Last 7 days", 20240225),
+        ("Last 30 days", 20240202),
+        ("?", 20240225),
+    ],
 )
 def test_periods_as_of_a_sunday(period, first_day):
     assert period_start(period, date(2024, 3, 3)) == first_day

@@ -26,7 +26,9 @@ INSPECTIONS = [(1, 1, 9, 8, 1, at("08:14")), (2, 2, 20, 17, 3, at("08:45"))]
 @pytest.fixture
 def plant(tmp_path) -> str:
     findings = [(1, "CRACK", 1), (2, "CRACK", 2), (2, "LEAK", 1)]
-    return write_plant(tmp_path, production_order=[ORDER], production_batch=BATCHES, qc_record=INSPECTIONS, qc_defect=findings)
+    return write_plant(
+        tmp_path, production_order=[ORDER], production_batch=BATCHES, qc_record=INSPECTIONS, qc_defect=findings
+    )
 
 
 def test_an_order_is_dealt_out_first_in_first_out(spark, plant):
@@ -106,7 +108,8 @@ def test_an_inspection_of_an_open_batch_is_loaded_once_the_batch_closes(spark, w
     when_closed = write_plant(tmp_path / "closed", production_batch=[(*BATCHES[3][:6], at("09:05"))], **records)
     names = ["quality", "defect"]
     prepare_dimensions(warehouse, folder_source(spark, while_open), names)
-    assert loads.extract_and_load(spark, while_open, warehouse.folder, TimeRange(end=at("09:00")), names=names).isEmpty()
+    totals = loads.extract_and_load(spark, while_open, warehouse.folder, TimeRange(end=at("09:00")), names=names)
+    assert totals.isEmpty()
     loads.extract_and_load(spark, when_closed, warehouse.folder, TimeRange(start=at("09:00")), names=names)
     assert values(warehouse.star().quality, "qc_id") == values(warehouse.star().defect, "qc_id") == [1]
     assert all(warehouse[spec].is_empty() for spec in layout.HELD.values())

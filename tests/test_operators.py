@@ -39,12 +39,13 @@ def test_sum_before(spark, ledger):
         block=id_block(F.col("id")),
         name="ahead",
         total="total",
-        lookup=spark.createDataFrame([("a", "hot"), ("z", "unused")], "key string, label string"),
+        lookup=spark.createDataFrame([(key, key.upper()) for key in "abdz"], "key string, label string"),
     )
     assert sorted(summed.columns) == ["ahead", "amount", "id", "key", "label", "total"]
     assert values(summed, "id", "ahead", "total", "label") == sorted(
-        (row_id, sum(amounts(ledger, key, row_id)), sum(amounts(ledger, key)), {"a": "hot"}.get(key))
+        (row_id, sum(amounts(ledger, key, row_id)), sum(amounts(ledger, key)), key.upper())
         for key, row_id, _ in ledger
+        if key != "c"
     )
 
 
@@ -92,7 +93,9 @@ def test_episodes(spark, max_gap):
 @pytest.mark.parametrize("keys", [[], ["line"]])
 def test_overlap_counts_every_window_once(spark, keys):
     dice, origin = random.Random(5), at("00:00")
-    windows = [(line, origin + n * QUARTER_HOUR, dice.randrange(10**9)) for line in (1, 2) for n in range(0, 3000, line)]
+    windows = [
+        (line, origin + n * QUARTER_HOUR, dice.randrange(10**9)) for line in (1, 2) for n in range(0, 3000, line)
+    ]
     intervals = []
     for number in range(300):
         start = origin + dice.randrange(-50, 3000) * QUARTER_HOUR + dice.choice([0, 1, -1, 400_000_000]) * MICROSECOND
@@ -104,7 +107,9 @@ def test_overlap_counts_every_window_once(spark, keys):
         return sum(weight for _, opens, weight in seen if opens < end and opens + QUARTER_HOUR > start) or None
 
     found = with_overlap_summary(
-        spark.createDataFrame([*intervals, (300, 1, None, origin)], "n int, line int, s timestamp_ntz, e timestamp_ntz"),
+        spark.createDataFrame(
+            [*intervals, (300, 1, None, origin)], "n int, line int, s timestamp_ntz, e timestamp_ntz"
+        ),
         spark.createDataFrame(windows, "line int, window_start timestamp_ntz, weight long"),
         [F.sum("weight").alias("weight")],
         start="s",
@@ -129,7 +134,9 @@ def test_covering_on_every_grid(spark):
 
     without_end = (-1, 1, at("12:00") - timedelta(days=9), None)
     found = with_covering(
-        spark.createDataFrame([(-1, None, at("12:00")), *((n, *p) for n, p in points)], "n int, line int, ts timestamp_ntz"),
+        spark.createDataFrame(
+            [(-1, None, at("12:00")), *((n, *p) for n, p in points)], "n int, line int, ts timestamp_ntz"
+        ),
         spark.createDataFrame([*intervals, without_end], "id long, line int, s timestamp_ntz, e timestamp_ntz"),
         keys=["line"],
         at="ts",

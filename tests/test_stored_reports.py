@@ -44,11 +44,23 @@ def test_report_on_the_warehouse_agrees_with_its_definition(spark, loaded, awkwa
         (oee.oee_daily, {"period": "This week", "as_of": date(2024, 3, 10)}, "date_id >= 20240304"),
         (oee.oee_daily, {"line_id": 2, "shift_code": "NIGHT"}, "line_id = 2 AND shift_id = 2"),
         (oee.oee_daily, {"line_id": "All", "shift_code": "All"}, "true"),
-        (adherence.schedule_adherence, {"period": "Today", "status": "LATE"}, "date_id >= 20240313 AND adherence_status = 'LATE'"),
-        (adherence.schedule_adherence, {"line_id": 2, "model_id": 1}, "line_name = 'pasting' AND model_code = 'X-160AH'"),
+        (
+            adherence.schedule_adherence,
+            {"period": "Today", "status": "LATE"},
+            "date_id >= 20240313 AND adherence_status = 'LATE'",
+        ),
+        (
+            adherence.schedule_adherence,
+            {"line_id": 2, "model_id": 1},
+            "line_name = 'pasting' AND model_code = 'X-160AH'",
+        ),
         (orders.batch_timeline, {"order_id": 1}, "order_id = 1"),
         (orders.gantt_rows, {"order_id": 2}, "order_id = 2"),
-        (sensors.sensor_history, {"machine_code": "A-1", "metric": "current_a"}, "machine_code = 'A-1' AND metric_name = 'current_a'"),
+        (
+            sensors.sensor_history,
+            {"machine_code": "A-1", "metric": "current_a"},
+            "machine_code = 'A-1' AND metric_name = 'current_a'",
+        ),
     ],
 )
 def test_selectors_narrow_a_report(spark, loaded, awkward_plant, report, choices, condition):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from takthouse.definitions import definition
-from takthouse.streaming import batch_status, findings, records, sensor_feed
+from takthouse.streaming import batch_status, findings, preview, records, sensor_feed
 from takthouse.streaming.runner import Pace
 from takthouse.versions import Versions
 from takthouse.warehouse import layout
@@ -87,7 +87,9 @@ def test_readings_that_come_too_late_are_set_aside_once(ordeals, awkward_plant):
 
 
 def test_an_unknown_name_stops_a_strict_stream_and_is_quarantined_by_a_lenient_one(spark, warehouse, tmp_path):
-    plant = write_plant(tmp_path, sensor_reading=[reading(code, "current_a", at("08:00"), 1.0) for code in ("A-1", "Z-9")])
+    plant = write_plant(
+        tmp_path, sensor_reading=[reading(code, "current_a", at("08:00"), 1.0) for code in ("A-1", "Z-9")]
+    )
     with pytest.raises(StreamingQueryException, match="machine 'Z-9'"):
         sensor_feed.stream_sensor_facts(spark, plant, warehouse.folder, strict=True)
     assert warehouse[layout.FACT_SENSOR].is_empty()
@@ -106,3 +108,17 @@ def test_a_batch_that_is_sent_open_and_again_closed_releases_its_inspection(spar
     assert records.stream_quality_facts(spark, plant, warehouse.folder).isEmpty()
     add_files(tmp_path, {"production_batch": [(*while_open[:6], at("08:30")), while_open]})
     assert values(records.stream_quality_facts(spark, plant, warehouse.folder), "qc_id") == [7]
+
+
+def test_the_preview_counts_a_point_once_and_ignores_what_is_behind_the_watermark(spark, warehouse, tmp_path):
+    def feed(*times: str) -> list[tuple]:
+        return [reading("A-1", "current_a", at(f"2024-03-10 {time}"), 1.0) for time in times]
+
+    plant = write_plant(tmp_path, sensor_reading=feed("01:00", "02:31", "02:31", "02:50"))
+    preview.stream_sensor_preview(spark, plant, warehouse.folder)
+    add_files(tmp_path, {"sensor_reading": feed("01:01", "02:31", "02:32")})
+    assert values(preview.stream_sensor_preview(spark, plant, warehouse.folder), "window_start", "sample_count") == [
+        (at("2024-03-10 01:00"), 1),
+        (at("2024-03-10 02:30"), 2),
+        (at("2024-03-10 02:45"), 1),
+    ]
