@@ -17,7 +17,7 @@ from takthouse.session import build_session
 from takthouse.sources import landing
 from takthouse.streaming import batch_status, findings, preview, records, sensor_feed
 from takthouse.streaming.runner import Pace
-from takthouse.warehouse import bulk_load, derived, dimensions, loads, refresh, setup, staging, upkeep
+from takthouse.warehouse import bulk_load, derived, dimensions, layout, loads, refresh, setup, staging, upkeep
 from takthouse.warehouse.loader import Scope
 
 # A job is a public function of one of these modules that takes a session first and returns a DataFrame.
@@ -47,7 +47,8 @@ OPTIONS: dict[str, dict] = {
         ("top", "bins", "horizon_hours", "lookback_days", "expected_samples", "max_folders"), {"type": int}
     ),
     **dict.fromkeys(("grace", "max_gap", "stale_after"), {"type": minutes, "metavar": "MINUTES"}),
-    **dict.fromkeys(("names", "periods", "columns", "parameters"), {"nargs": "+"}),
+    **dict.fromkeys(("periods", "columns", "parameters"), {"nargs": "+"}),
+    "names": {"nargs": "+", "choices": list(layout.FACTS)},
     "during": {"type": time_range, "metavar": "START..END"},
     "ranges": {"type": time_range, "metavar": "START..END", "nargs": "+"},
     "train_before": {"type": resolve_time, "metavar": "TIME"},

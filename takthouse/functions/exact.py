@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LARGEST_BIGINT = 2**63 - 1
+
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Division that drops the remainder, for whole numbers, decimals and intervals."""
@@ -37,4 +39,7 @@ def exact_percent(part: Column, total: Column) -> Column:
 
 
 def _cut_quotient(numerator: Column, denominator: Column, digits: int) -> Column:
-    return whole_quotient(numerator * F.lit(10**digits).cast("bigint"), F.nullif(denominator, F.lit(0)))
+    dividend, divisor = numerator * F.lit(10**digits).cast("bigint"), F.nullif(denominator, F.lit(0))
+    # Dividing a decimal takes many times longer, and few products are so large that they need it.
+    narrow = F.when(F.abs(dividend) <= LARGEST_BIGINT, whole_quotient(dividend.cast("bigint"), divisor))
+    return narrow.otherwise(whole_quotient(dividend, divisor))

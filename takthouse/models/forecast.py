@@ -153,8 +153,11 @@ def _horizon_steps(hours: int) -> int:
 
 
 def _by_series(history: DataFrame) -> GroupedData:
-    ship_package(history.sparkSession)
-    return history.select(*SERIES, slot(F.col("ds")).alias("slot"), "y").groupBy(*SERIES)
+    """Fitting costs far more than the few bytes suggest, so the series go to all cores however small they are."""
+    spark = history.sparkSession
+    ship_package(spark)
+    series = history.select(*SERIES, slot(F.col("ds")).alias("slot"), "y")
+    return series.repartition(spark.sparkContext.defaultParallelism, *SERIES).groupBy(*SERIES)
 
 
 def _try_to_fit(history: pd.DataFrame) -> tuple[str, seasonal.SeasonalModel | None]:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from takthouse.functions.clock import HOUR, slot
+from takthouse.functions.clock import MINUTE, slot
 
 
 def episodes(ticks: DataFrame, flag: str, *, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
@@ -14,10 +14,10 @@ def episodes(ticks: DataFrame, flag: str, *, keys: Sequence[str], max_gap: timed
 
     `ticks` has one row per key and `ts`. The result has the keys, `first_ts`, `last_ts` and `tick_count`.
 
-    Stretches are first found within each hour. Only those that hold their hour's first or last tick can reach beyond
-    it, so at most two per hour meet in the per-key window that joins them up.
+    Stretches are first found within blocks of time as long as `max_gap`. Only those that hold their block's first or
+    last tick can reach beyond it, so at most two per block meet in the per-key window that joins them up.
     """
-    width = max(HOUR, max_gap)
+    width = max(MINUTE, max_gap)
     inside = Window.partitionBy(*keys, "_block").orderBy("first_ts")
     singles = ticks.select(
         *keys,

@@ -4,14 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+MORE_THAN_ANY_SHUFFLE = 2**24
+
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join `rows`, which may have hot keys, to an aggregate over the same keys.
 
     Adaptive execution splits a hot join partition only if both sides come straight from the join's own shuffle. An
-    aggregate already lies partitioned by the keys and would get none, so it is made to forget that.
+    aggregate already lies partitioned by the keys and would get none. Coalescing it to more partitions than it has
+    moves no data, but makes Spark forget how it lies.
     """
-    return rows.join(aggregate.hint("rebalance"), list(keys), how)
+    return rows.join(aggregate.coalesce(MORE_THAN_ANY_SHUFFLE), list(keys), how)
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,14 @@ from takthouse.operators.screening import Screened
 from takthouse.operators.skew import with_keys_in
 from takthouse.sources.source import Source
 
+# The raw table whose rows become the rows of each fact.
+RECORDS_OF_FACT = {
+    "production": "production_batch",
+    "quality": "qc_record",
+    "defect": "qc_defect",
+    "downtime": "downtime_event",
+}
+
 
 class Extract(NamedTuple):
     """The rows to stage, and those that lack the parent from which they would get their columns, with a `reason`."""

@@ -1,10 +1,16 @@
-"""The primary and foreign keys of the star schema, which Parquet does not enforce."""
+"""Checks of a loaded warehouse: the keys that Parquet does not enforce, and that no source row went missing."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takthouse.plans.extracts import RECORDS_OF_FACT
 from takthouse.quality.constraints import orphans, report
+from takthouse.sources.source import folder_source
 from takthouse.warehouse import layout
+from takthouse.warehouse.loader import FactLoader
+from takthouse.warehouse.loads import prepare_and_stage
 from takthouse.warehouse.store import Warehouse
 from takthouse.warehouse.table import TableSpec
 
@@ -45,6 +51,37 @@ def check_warehouse_keys(spark: SparkSession, warehouse_folder: str, strict: boo
     return report(checks, strict, "rows_bad > 0", "table_name", "key_columns")
 
 
+def reconcile_loads(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+    """Account for every production record: it is loaded, refused, or waiting for its batch or stop to close.
+
+    `rows_missing` is what that leaves over, and is 0 once the loads have caught up. Without a warehouse folder this
+    is a rehearsal, which loads a new warehouse first.
+    """
+    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    if not warehouse_folder:
+        prepare_and_stage(warehouse, source, layout.RECORD_FACTS)
+        FactLoader(warehouse, source).load_staged(layout.RECORD_FACTS)
+    open_batches = source["production_batch"].where(F.isnull("end_time"))
+    waiting = {
+        "production": open_batches,
+        **{fact: warehouse[held].read().join(open_batches, "batch_id") for fact, held in layout.HELD.items()},
+        "downtime": source["downtime_event"].where(F.isnull("end_ts")),
+    }
+    places = {
+        "rows_in_source": {fact: source[table] for fact, table in RECORDS_OF_FACT.items()},
+        "rows_loaded": {fact: warehouse[layout.FACTS[fact]].read() for fact in RECORDS_OF_FACT},
+        "rows_refused": {fact: warehouse[layout.REJECTS[fact]].read() for fact in RECORDS_OF_FACT},
+        "rows_waiting": waiting,
+    }
+    counts = (
+        rows.selectExpr(f"'{fact}' AS fact_name", f"'{place}' AS place", "count(*) AS row_count")
+        for place, by_fact in places.items()
+        for fact, rows in by_fact.items()
+    )
+    per_fact = reduce(DataFrame.union, counts).groupBy("fact_name").pivot("place", list(places)).sum("row_count")
+    return per_fact.selectExpr("*", "rows_in_source - rows_loaded - rows_refused - rows_waiting AS rows_missing")
+
+
 def _labelled(counts: DataFrame, spec: TableSpec, rule: str, columns: str) -> DataFrame:
     labels = {"table_name": spec.name, "rule": rule, "key_columns": columns}
     return counts.select(*(F.lit(text).alias(name) for name, text in labels.items()), "rows_bad")

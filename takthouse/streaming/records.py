@@ -4,7 +4,8 @@ The streams of a job are read by one query, so they share one checkpoint. Each m
 extracts and the same loader as a batch run, with the batches seen so far standing in for the batch table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from takthouse.operators.skew import with_keys_in
 from takthouse.plans import extracts
 from takthouse.reports.oee import GRAIN, oee_groups
 from takthouse.session import materialize, run_together
-from takthouse.sources.source import Source, folder_source
+from takthouse.sources.source import folder_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.loader import FactLoader, prepare_dimensions
@@ -22,15 +23,13 @@ from takthouse.warehouse.staging import RECORD_SYSTEM
 from takthouse.warehouse.store import Warehouse, stamped
 from takthouse.warehouse.table import Change, TableSpec, id_partition
 
-STREAMED_TABLES = {"production": "production_batch", "quality": "qc_record", "downtime": "downtime_event"}
-
 
 def stream_production_facts(
     spark: SparkSession, source_folder: str, warehouse_folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the production fact current and return its plan columns. A new batch re-plans the rest of its order."""
     warehouse = Warehouse(spark, warehouse_folder)
-    _keep_facts_current(warehouse, source_folder, ["production"], "production_facts", pace)
+    _FactStream(warehouse, source_folder, "production_facts", ["production"]).run(pace)
     return warehouse.star().production.select(
         "batch_id", "order_id", *GRAIN, "batch_planned_start", "batch_planned_end", "planned_min", "slippage_min"
     )
@@ -41,7 +40,7 @@ def stream_quality_facts(
 ) -> DataFrame:
     """Keep the quality fact current and return it. An inspection is held until its batch arrives, however long."""
     warehouse = Warehouse(spark, warehouse_folder)
-    _keep_facts_current(warehouse, source_folder, ["quality"], "quality_facts", pace)
+    _FactStream(warehouse, source_folder, "quality_facts", ["quality"]).run(pace)
     return warehouse.star().quality.select(
         "qc_id", "batch_id", *GRAIN, "model_id", "qty_inspected", "qty_failed", "defect_rate_pct"
     )
@@ -55,57 +54,74 @@ def stream_oee_daily(
     This job also keeps the three facts behind OEE, so it takes the place of the other two on a warehouse.
     """
     warehouse = Warehouse(spark, warehouse_folder)
+    _OeeStream(warehouse, source_folder, "oee", ["production", "quality", "downtime"]).run(pace)
+    return warehouse[layout.LIVE_OEE].read()
 
-    def restate(days: set[int]) -> None:
-        def of_days(spec: TableSpec) -> DataFrame:
-            return warehouse[spec].read(lambda day: day in days)
 
-        groups = oee_groups(*(of_days(layout.FACTS[fact]) for fact in STREAMED_TABLES))
-        warehouse[layout.LIVE_OEE].upsert(groups, replacing=of_days(layout.LIVE_OEE))
+@dataclass(frozen=True)
+class _FactStream:
+    """The stream `name`, which keeps some `facts` of a warehouse current. Batches are streamed in any case."""
 
-    _keep_facts_current(warehouse, source_folder, list(STREAMED_TABLES), "oee", pace, restate)
-    return warehouse[layout.LIVE_OEE].read()
+    warehouse: Warehouse
+    source_folder: str
+    name: str
+    facts: Sequence[str]
 
+    @property
+    def tables(self) -> list[str]:
+        return sorted({"production_batch", *(extracts.RECORDS_OF_FACT[fact] for fact in self.facts)})
 
-def _keep_facts_current(
-    warehouse: Warehouse,
-    source_folder: str,
-    names: Sequence[str],
-    job: str,
-    pace: Pace,
-    on_changed_days: Callable[[set[int]], None] | None = None,
-) -> None:
-    spark, static = warehouse.spark, folder_source(warehouse.spark, source_folder)
-    tables = dict.fromkeys(["production_batch", *(STREAMED_TABLES[fact] for fact in names)])
-    batches_seen = warehouse[layout.BATCHES_SEEN[job]]
-
-    def load(fact: str, news: Source, lookups: Source, token: str) -> Change:
-        extracted = extracts.OF_FACT[fact](news)
-        if extracted.refused is not None:
-            quarantine.record(warehouse, fact, extracted.refused, token)
-        staged = stamped(extracted.accepted, run_id=token, src_system=RECORD_SYSTEM)
-        return FactLoader(warehouse, lookups).load(fact, staged, token)
-
-    def handle(mixed: DataFrame, token: str) -> None:
+    def run(self, pace: Pace) -> None:
+        spark = self.warehouse.spark
+        prepare_dimensions(self.warehouse, folder_source(spark, self.source_folder), self.facts)
+        # Each table travels in a struct column of its own, which is null in the rows of the others.
+        streams = (read_stream(spark, self.source_folder, t, pace).select(F.struct("*").alias(t)) for t in self.tables)
+        mixed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+        run_stream(mixed, self.apply, self.warehouse, self.name, pace)
+
+    def apply(self, mixed: DataFrame, token: str) -> dict[str, Change]:
+        """Load one micro-batch."""
         mixed = materialize(mixed, "arrivals")
-        arrived = {table: mixed.where(F.isnotnull(table)).select(f"{table}.*") for table in tables}
-        is_first = batches_seen.is_empty()
-        batches_seen.upsert(_furthest_state(arrived["production_batch"]), token=token)
-        known = batches_seen.read()
-        to_plan = known if is_first else with_keys_in(known, arrived["production_batch"], ["order_id"])
-        news = static.replacing(**arrived | {"production_batch": to_plan})
-        lookups = static.replacing(production_batch=known)
-        changes = run_together(spark, (partial(load, fact, news, lookups, token) for fact in names))
-        if on_changed_days:
-            on_changed_days({day for change in changes for day in change.partitions})
-
-    prepare_dimensions(warehouse, static, names)
-    streams = (read_stream(spark, source_folder, table, pace).select(F.struct("*").alias(table)) for table in tables)
-    run_stream(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams), handle, warehouse, job, pace)
-
-
-def _furthest_state(batches: DataFrame) -> DataFrame:
-    """One row per batch. A batch may be sent while open and again when closed, and then the closed row wins."""
-    state = F.struct("end_time", "start_time", "qty_out", "qty_planned", "order_id", "line_id")
-    furthest = batches.groupBy("batch_id").agg(F.max(state).alias("state"))
-    return furthest.select("batch_id", "state.*", id_partition(F.col("batch_id")).alias("id_range"))
+        arrived = {table: mixed.where(F.isnotnull(table)).select(f"{table}.*") for table in self.tables}
+        known, of_touched_orders = self._remember(arrived["production_batch"], token)
+        at_rest = folder_source(self.warehouse.spark, self.source_folder)
+        news = at_rest.replacing(**arrived | {"production_batch": of_touched_orders})
+
+        def extract(fact: str) -> DataFrame:
+            accepted, refused = extracts.OF_FACT[fact](news)
+            if refused is not None:
+                quarantine.record(self.warehouse, fact, refused, token)
+            return stamped(accepted, run_id=token, src_system=RECORD_SYSTEM)
+
+        extracted = run_together(self.warehouse.spark, (partial(extract, fact) for fact in self.facts))
+        loader = FactLoader(self.warehouse, at_rest.replacing(production_batch=known))
+        return loader.load(dict(zip(self.facts, extracted)), token)
+
+    def _remember(self, arrived: DataFrame, token: str) -> tuple[DataFrame, DataFrame]:
+        """Store arriving batches; return all batches seen so far, and those of the orders that have gained one.
+
+        A batch may be sent while it is open and again when it is closed. Whichever comes first, the closed row wins.
+        """
+        seen = self.warehouse[layout.BATCHES_SEEN[self.name]]
+        is_first = seen.is_empty()
+        sent_before = seen.read().drop("id_range").join(arrived, "batch_id", "left_semi")
+        state = F.struct("end_time", "start_time", "qty_out", "qty_planned", "order_id", "line_id")
+        furthest = arrived.unionByName(sent_before).groupBy("batch_id").agg(F.max(state).alias("state"))
+        id_range = id_partition(F.col("batch_id")).alias("id_range")
+        seen.upsert(furthest.select(id_range, "batch_id", "state.*"), token=token)
+        known = seen.read()
+        return known, known if is_first else with_keys_in(known, arrived, ["order_id"])
+
+
+class _OeeStream(_FactStream):
+    def apply(self, mixed: DataFrame, token: str) -> dict[str, Change]:
+        """Load one micro-batch, and restate OEE on the days on which any fact gained or lost a row."""
+        changes = super().apply(mixed, token)
+        days = {day for change in changes.values() for day in change.partitions}
+
+        def of_days(spec: TableSpec) -> DataFrame:
+            return self.warehouse[spec].read(lambda day: day in days)
+
+        groups = oee_groups(*map(of_days, (layout.FACT_PRODUCTION, layout.FACT_QUALITY, layout.FACT_DOWNTIME)))
+        self.warehouse[layout.LIVE_OEE].upsert(groups, replacing=of_days(layout.LIVE_OEE))
+        return changes

@@ -345,7 +345,9 @@ LIVE_OEE = TableSpec(
 
 # What each stream has seen so far, by the name of the stream.
 READINGS_SEEN = {
-    stream: TableSpec(f"seen_by_{stream}", {**_WINDOW, "ts": TIME, "value": "double"}, ("window_start",), "date_id")
+    stream: TableSpec(
+        f"seen_by_{stream}", {**_WINDOW, "ts": TIME, "value": "double"}, ("window_start",), "date_id", clustered=True
+    )
     for stream in ("sensor_facts", "closed_windows", "critical_alerts")
 }
 BATCHES_SEEN = {

@@ -1,6 +1,6 @@
 """Storing rows in the five facts. The batch loads and the streams both go through here."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
@@ -12,7 +12,7 @@ from takthouse.catalog import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from takthouse.errors import InvalidArgumentError, WarehouseError
 from takthouse.functions.clock import date_from_id
 from takthouse.functions.periods import TimeRange
-from takthouse.functions.schemas import conform, constant_rows
+from takthouse.functions.schemas import conform, constant_rows, no_rows
 from takthouse.operators.screening import Screened
 from takthouse.plans import extracts, facts, readings
 from takthouse.session import materialize, results_in_order, run_together
@@ -75,34 +75,44 @@ class FactLoader:
     scope: Scope = Scope.HISTORY
     strict: bool = False
 
-    def load_staged(self, names: Sequence[str] = tuple(layout.FACTS), resume: bool = False) -> None:
-        """Load facts from their staging tables. After a stop, `resume` skips staging that was loaded before.
-
-        The facts are computed side by side, but committed one by one in the order given. A failure keeps the facts
-        before it and leaves the others as they were.
-        """
+    def load_staged(self, names: Sequence[str] = tuple(layout.FACTS), resume: bool = False) -> dict[str, Change]:
+        """Load facts from their staging tables. After a stop, `resume` skips staging that was loaded before."""
         if unknown := set(names) - set(layout.FACTS):
             raise InvalidArgumentError(f"There is no fact named {', '.join(sorted(unknown))}.")
-
-        def draft(fact: str) -> tuple[int, list[Commit]]:
+        due, versions, changes = {}, {}, {}
+        for fact in names:
             staging = self.warehouse[layout.STAGING_OF_FACT[fact]]
-            version, staged = staging.version, staging.read()
-            if not resume or self.warehouse.last_done(f"load_{fact}") != version:
-                return version, self._draft(fact, staged)
-            is_holding = fact in layout.HELD and not self.warehouse[layout.HELD[fact]].is_empty()
-            return version, self._draft(fact, staged.limit(0)) if is_holding else []
-
-        drafts = results_in_order(self.warehouse.spark, (partial(draft, fact) for fact in names))
-        for (version, commits), fact in zip(drafts, names):
-            if commits:
-                self._commit(commits)
-                self.warehouse.mark_done(f"load_{fact}", version)
-
-    def load(self, fact: str, rows: DataFrame, token: str | None = None) -> Change:
-        """Load rows that have the columns of the fact's staging table."""
-        return self._commit(self._draft(fact, conform(rows, layout.STAGING_OF_FACT[fact].columns), token))
-
-    def _draft(self, fact: str, staged: DataFrame, token: str | None = None) -> list[Commit]:
+            versions[fact] = staging.version
+            if not resume or self.warehouse.last_done(f"load_{fact}") != versions[fact]:
+                due[fact] = staging.read()
+            elif fact in layout.HELD and not self.warehouse[layout.HELD[fact]].is_empty():
+                # Nothing is new, but the batch of a held row may have closed.
+                due[fact] = no_rows(self.warehouse.spark, staging.spec.columns)
+        for fact, change in self._load_in_order(due):
+            self.warehouse.mark_done(f"load_{fact}", versions[fact])
+            changes[fact] = change
+        return changes
+
+    def load(self, rows: Mapping[str, DataFrame], token: str | None = None) -> dict[str, Change]:
+        """Load each named fact from rows that have the columns of its staging table."""
+        staged = {fact: conform(rows[fact], layout.STAGING_OF_FACT[fact].columns) for fact in rows}
+        return dict(self._load_in_order(staged, token))
+
+    def _load_in_order(self, staged: Mapping[str, DataFrame], token: str | None = None) -> Iterator[tuple[str, Change]]:
+        """Compute the facts side by side, but commit them one by one.
+
+        A failure keeps the facts before it and leaves the others as they were.
+        """
+        drafts = (partial(self._draft, fact, rows, token) for fact, rows in staged.items())
+        for (commit_fact, *commit_others), fact in zip(results_in_order(self.warehouse.spark, drafts), staged):
+            # The fact goes first, so that a held row is let go only once it is stored.
+            change = commit_fact()
+            for commit in commit_others:
+                commit()
+            self._add_unusual_days(change)
+            yield fact, change
+
+    def _draft(self, fact: str, staged: DataFrame, token: str | None) -> list[Commit]:
         """Write the change to the fact, followed by the changes to its quarantine and its held rows."""
         if unsynced := [spec.name for spec in NEEDED_DIMENSIONS[fact] if self.warehouse.last_done(spec.name) is None]:
             raise WarehouseError(f"Sync {', '.join(unsynced)} before loading the {fact} fact.")
@@ -148,13 +158,8 @@ class FactLoader:
         admit_machines(self.warehouse, reporting)
         return facts.sensor(readings.screen_names(staged, self.source).accepted, self.warehouse.star())
 
-    def _commit(self, commits: Sequence[Commit]) -> Change:
-        """The fact goes first, so that a held row is let go only once it is stored."""
-        change, *_ = [commit() for commit in commits]
-        self._add_unusual_days(change)
-        return change
-
     def _add_unusual_days(self, change: Change) -> None:
+        """Extend the calendar by the loaded days that lie outside its standard years."""
         seeded = TimeRange.days(CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY)
         if unusual := [{"date_id": key} for key in change.partitions if not seeded.touches_day(key)]:
             keys = constant_rows(self.warehouse.spark, unusual, {"date_id": "int"})

@@ -1,6 +1,6 @@
 """The load jobs, from a folder of raw tables to a warehouse folder. Each returns what it stored, read back."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -16,6 +16,7 @@ from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.loader import FactLoader, Scope, prepare_dimensions
 from takthouse.warehouse.staging import stage_facts
 from takthouse.warehouse.store import Warehouse, new_run_id, stamped
+from takthouse.warehouse.table import Change
 
 # The measure by which each fact is reconciled with its source.
 CONTROL_MEASURES = {
@@ -51,10 +52,10 @@ def load_range(
     during: TimeRange,
     run_id: str | None = None,
     names: Sequence[str] = tuple(layout.FACTS),
-) -> None:
+) -> dict[str, Change]:
     """Extract a range and upsert it into the facts. Rows outside the range stay as they are."""
     stage_facts(warehouse, source, during, run_id, names)
-    FactLoader(warehouse, source).load_staged(names, resume=True)
+    return FactLoader(warehouse, source).load_staged(names, resume=True)
 
 
 def extract_and_load(
@@ -66,17 +67,17 @@ def extract_and_load(
     names: Sequence[str] = tuple(layout.FACTS),
 ) -> DataFrame:
     """The quarter-hourly run: extract a range, upsert it into all facts or the named ones, and return its totals."""
-    warehouse, run_id = Warehouse(spark, warehouse_folder), run_id or new_run_id()
-    load_range(warehouse, folder_source(spark, source_folder), during, run_id, names)
-    return control_totals(warehouse, names, F.col("run_id")).where(F.col("run_id") == run_id)
+    warehouse = Warehouse(spark, warehouse_folder)
+    changes = load_range(warehouse, folder_source(spark, source_folder), during, run_id, names)
+    return control_totals({fact: warehouse[layout.FACTS[fact]].rows_of(changes.get(fact, Change())) for fact in names})
 
 
 def backfill_sensor(
     spark: SparkSession,
-        source_folder: str,
-        warehouse_folder: str,
-        since: datetime | str = "-2d",
-        run_id: str | None = None,
+    source_folder: str,
+    warehouse_folder: str,
+    since: datetime | str = "-2d",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Rebuild the sensor windows from the quarter hour that holds `since`, so that late readings are counted.
 
@@ -97,7 +98,7 @@ def load_staged_facts(
     """Load all facts, or the named ones, from what is staged, and return their control totals per day."""
     warehouse = Warehouse(spark, warehouse_folder)
     FactLoader(warehouse, folder_source(spark, source_folder), scope, strict).load_staged(names, resume)
-    return control_totals(warehouse, names)
+    return control_totals(_stored(warehouse, names))
 
 
 def load_fact_production(
@@ -218,7 +219,7 @@ def incremental_fact_load(
     prepare_dimensions(warehouse, source, layout.RECORD_FACTS)
     for number, during in enumerate(ranges, start=1):
         load_range(warehouse, source, during, str(number), layout.RECORD_FACTS)
-    return control_totals(warehouse, layout.RECORD_FACTS, F.col("run_id").try_cast("int").alias("run_no"))
+    return control_totals(_stored(warehouse, layout.RECORD_FACTS), F.col("run_id").try_cast("int").alias("run_no"))
 
 
 def fact_load_rejects(
@@ -244,18 +245,22 @@ def fact_load_rejects(
     return warehouse.rejects().drop(*layout.LINEAGE)
 
 
-def control_totals(warehouse: Warehouse, names: Sequence[str], *also_by: Column) -> DataFrame:
-    """Row count and summed control measure of the stored facts, per fact and day."""
+def control_totals(fact_rows: Mapping[str, DataFrame], *also_by: Column) -> DataFrame:
+    """Row count and summed control measure per fact and day."""
 
     def measured(fact: str) -> DataFrame:
         measure = F.col(CONTROL_MEASURES[fact]).cast("decimal(18,2)").alias("measure")
-        return warehouse[layout.FACTS[fact]].read().select(F.lit(fact).alias("fact_name"), "date_id", *also_by, measure)
+        return fact_rows[fact].select(F.lit(fact).alias("fact_name"), "date_id", *also_by, measure)
 
-    rows = reduce(DataFrame.union, map(measured, names))
+    rows = reduce(DataFrame.union, map(measured, fact_rows))
     totals = [F.count("*").alias("row_count"), F.sum("measure").cast("decimal(18,2)").alias("control_total")]
     return rows.groupBy(*rows.columns[:-1]).agg(*totals)
 
 
+def _stored(warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
+    return {fact: warehouse[layout.FACTS[fact]].read() for fact in names}
+
+
 def _load_alone(
     fact: str,
     spark: SparkSession,

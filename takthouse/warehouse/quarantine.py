@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takthouse.errors import RefusedRowsError
+from takthouse.functions.periods import TimeRange
 from takthouse.operators.screening import Screened
 from takthouse.plans import readings
 from takthouse.warehouse import layout
@@ -27,12 +28,19 @@ def record(warehouse: Warehouse, fact: str, refused: DataFrame, run_id: str) ->
     return warehouse[layout.REJECTS[fact]].upsert(entries(fact, refused.withColumn("run_id", F.lit(run_id))))
 
 
+def record_windows(warehouse: Warehouse, refused: DataFrame, during: TimeRange) -> Change:
+    """Make the refused sensor windows of a range the only ones that the quarantine has for it."""
+    table = warehouse[layout.REJECTED_WINDOWS]
+    return table.upsert(refused, replacing=table.read().where(during.holds(F.col("window_start"))))
+
+
 def draft_verdicts(warehouse: Warehouse, fact: str, refused: DataFrame, judged: DataFrame) -> Commit:
     """Put the rows that a load refused in the fact's quarantine, and let out the others that it `judged`."""
     return warehouse[layout.REJECTS[fact]].draft_upsert(entries(fact, refused), judged.select(_src_id(fact)))
 
 
 def fail_on_fatal_reasons(fact: str, refused: DataFrame) -> None:
+    """Raise if any row has a fatal reason, with one count and one example per reason."""
     src_id = layout.FACTS[fact].key[0]
     fatal = refused.where(F.col("reason").isin(*FATAL_REASONS)).groupBy("reason").agg(F.count("*"), F.min(src_id))
     if faults := [f"{reason} in {count} rows, first at {src_id} {first}" for reason, count, first in fatal.collect()]:
@@ -40,6 +48,7 @@ def fail_on_fatal_reasons(fact: str, refused: DataFrame) -> None:
 
 
 def fail_on_unknown_names(screened: Screened) -> None:
+    """Raise if any reading or window has an unknown name, listing as many names as fit in a message."""
     unknown = readings.unknown_names(screened).select("kind", "unknown_name").distinct()
     if names := unknown.orderBy("kind", "unknown_name").take(NAMES_IN_MESSAGE):
         raise RefusedRowsError("The feed has unknown names: " + ", ".join(f"{kind} {name!r}" for kind, name in names))

@@ -82,8 +82,8 @@ def stage_sensor(
 
     With `strict`, an unknown name fails the run before the warehouse is touched.
     """
-    run_id = run_id or new_run_id()
-    in_range = source["sensor_reading"].where(during.in_whole_intervals().holds(F.col("ts")))
+    during, run_id = during.in_whole_intervals(), run_id or new_run_id()
+    in_range = source["sensor_reading"].where(during.holds(F.col("ts")))
     condensed = materialize(readings.windows(readings.usable(in_range, measurement)), "sensor-windows")
     windows = readings.screen_names(condensed, source)
     if strict:
@@ -93,7 +93,7 @@ def stage_sensor(
         warehouse.spark,
         [
             partial(stage, warehouse, layout.STG_SENSOR_AGG, windows.accepted, run_id, SENSOR_SYSTEM),
-            partial(warehouse[layout.REJECTED_WINDOWS].upsert, refused),
+            partial(quarantine.record_windows, warehouse, refused, during),
         ],
     )
     return staged, quarantined
@@ -191,11 +191,11 @@ def stage_sensor_windows(
 
 def _stage_one(
     fact: str,
-        spark: SparkSession,
-        source_folder: str,
-        warehouse_folder: str | None,
-        during: TimeRange,
-        run_id: str | None,
+    spark: SparkSession,
+    source_folder: str,
+    warehouse_folder: str | None,
+    during: TimeRange,
+    run_id: str | None,
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_folder)
     change = stage_facts(warehouse, folder_source(spark, source_folder), during, run_id, [fact])[fact]

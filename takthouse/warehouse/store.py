@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ class StoredStar:
 
 def open_star(spark: SparkSession, data: str | Star) -> Star:
     """The star of a warehouse folder, or the one derived from a folder of raw tables. A star is passed through."""
-    if not isinstance(data, str):
+    if not isinstance(data, str | PathLike):
         return data
     warehouse = Warehouse(spark, data)
     is_warehouse = any(warehouse[spec].version for spec in (layout.DIM_LINE, layout.DIM_MACHINE))

@@ -25,7 +25,8 @@ from takthouse.versions import Versions
 class TableSpec:
     """`key` is what an upsert replaces by, `partition` an integer column, and `serial` the surrogate key.
 
-    Rows that come without a serial get one that exceeds all earlier ones. Serials have gaps.
+    Rows that come without a serial get one that exceeds all earlier ones. Serials have gaps. Rows are shuffled into
+    their partitions before they are written, unless they come `clustered` enough to give large files as they are.
     """
 
     name: str
@@ -33,6 +34,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition: str | None = None
     serial: str | None = None
+    clustered: bool = False
 
 
 @dataclass(frozen=True)
@@ -176,7 +178,7 @@ class Table:
         if serial and serial not in rows.columns:
             rows = rows.withColumn(serial, F.lit(None))
         rows = conform(rows, self.spec.columns)
-        if self._partitioning:
+        if self._partitioning and not self.spec.clustered:
             rows = rows.hint("rebalance", *self._partitioning)
         if serial:
             # Drawn after the last shuffle, so that a task that runs again cannot hand out another task's numbers.
@@ -194,6 +196,7 @@ class Table:
         return [path[path.rindex("write_id=") :] for path in self._versions.glob(pattern)]
 
     def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
+        """Those of `folders` that have a row with one of the keys. Only folder names are collected."""
         lead, in_range = self._key[0], F.lit(True)
         if len(folders) > 1 and self.spec.columns[lead] in ("int", "bigint"):
             # Ids and days rise with time, so a load's key range rules out most partitions and row groups.

@@ -6,6 +6,7 @@ import pytest
 
 from takthouse.errors import InvalidArgumentError, RefusedRowsError, WarehouseError
 from takthouse.functions.periods import TimeRange
+from takthouse.quality.stored import reconcile_loads
 from takthouse.sources.source import folder_source
 from takthouse.warehouse import layout, loads
 from takthouse.warehouse.loader import FactLoader, Scope, prepare_dimensions
@@ -130,3 +131,10 @@ def test_a_backfill_rebuilds_from_the_start_of_its_quarter_hour(spark, warehouse
         (at("10:00"), 2, "backfill"),
         (at("10:15"), 1, "backfill"),
     ]
+
+
+def test_reconciliation_shows_the_rows_that_no_run_has_covered(spark, warehouse, plant):
+    prepare_dimensions(warehouse, folder_source(spark, plant), ["production"])
+    loads.extract_and_load(spark, plant, warehouse.folder, TimeRange(end=at("08:15")), names=["production"])
+    accounts = reconcile_loads(spark, plant, warehouse.folder).where("fact_name = 'production'")
+    assert values(accounts, "rows_in_source", "rows_loaded", "rows_waiting", "rows_missing") == [(4, 1, 1, 2)]

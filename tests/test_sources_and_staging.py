@@ -101,6 +101,10 @@ def test_unknown_sensor_names_are_quarantined_or_fail_a_strict_run(spark, wareho
     assert values(warehouse[layout.STG_SENSOR_AGG].read(), "machine_code", "metric_name") == names[:1]
     assert values(warehouse[layout.REJECTED_WINDOWS].read(), "machine_code", "metric_name") == names[1:]
 
+    add_files(tmp_path, {"machine": [(99, 1, "Z-9", "WELDER", 3)]})
+    staging.stage_sensor_windows(spark, plant, warehouse.folder)
+    assert values(warehouse[layout.REJECTED_WINDOWS].read(), "machine_code", "metric_name") == names[1:2]
+
 
 def test_another_measurement_can_be_staged_in_whole_windows(spark, tmp_path):
     feed = [reading("A-1", "current_a", at(time), 1.0, measurement="lab") for time in ("07:59", "08:01", "08:14")]

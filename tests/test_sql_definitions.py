@@ -7,7 +7,7 @@ import pytest
 
 from takthouse.definitions import definition
 from takthouse.models import features
-from takthouse.quality import constraints, feed, intervals
+from takthouse.quality import constraints, feed, intervals, stored
 from takthouse.reports import adherence, defects, downtime, oee, orders, scorecard, sensors, states
 from takthouse.sources import landing
 from takthouse.streaming import batch_status, findings, records, sensor_feed
@@ -71,6 +71,7 @@ DEFINITIONS = {
     constraints.check_value_rules: "broken_value_rules",
     constraints.check_references: "orphaned_rows",
     constraints.check_keys_and_nulls: "key_and_null_counts",
+    stored.reconcile_loads: "accounted_rows",
     feed.sensor_schema_drift: "unknown_sensor_names",
     feed.late_readings_report: "late_readings",
     intervals.interval_edge_losses: "interval_edge_losses",
