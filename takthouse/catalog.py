@@ -45,7 +45,8 @@ METRICS = (
     Metric(5, "current_a", "ampere", 3, 0.0, 50.0, 60.0, "Current of the welder"),
     Metric(6, "voltage_v", "volt", 3, 220.0, 240.0, 250.0, "Voltage of the welder"),
 )
-METRIC_NAMES = tuple(metric.metric_name for metric in METRICS)
+METRIC_BY_NAME = {metric.metric_name: metric for metric in METRICS}
+METRIC_NAMES = tuple(METRIC_BY_NAME)
 ALARMED_METRIC_NAMES = tuple(metric.metric_name for metric in METRICS if metric.critical_threshold is not None)
 
 # The two shifts. An hour of handover lies between them, morning and evening.

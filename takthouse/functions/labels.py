@@ -1,6 +1,7 @@
 """Business classifications, and lookups in the fixed catalogues that need no join."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +17,12 @@ CAPACITY_CLASSES = {"60AH": "Standard", "75AH": "Premium", "100AH": "Heavy"}
 
 def first_that_applies(cases: Mapping[str, Column]) -> Column:
     """The first label whose condition holds; null if none does."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in cases.items()))
+    return _case((condition, label) for label, condition in cases.items())
 
 
 def translate(key: Column, values: Mapping) -> Column:
     """The value that `key` has in a small constant mapping; null if it has none."""
-    return F.coalesce(*(F.when(key == known, value) for known, value in values.items() if value is not None))
+    return _case((key == known, value) for known, value in values.items())
 
 
 def line_code(line_id: Column) -> Column:
@@ -31,12 +32,12 @@ def line_code(line_id: Column) -> Column:
 
 def process_type(line_name: Column) -> Column:
     cases = {process: F.upper(line_name).contains(word) for word, process in PROCESS_WORDS.items()}
-    return F.coalesce(first_that_applies(cases), F.lit("UNKNOWN"))
+    return first_that_applies(cases).otherwise("UNKNOWN")
 
 
 def capacity_class(model_code: Column) -> Column:
     cases = {label: model_code.contains(capacity) for capacity, label in CAPACITY_CLASSES.items()}
-    return F.coalesce(first_that_applies(cases), F.lit("Unknown"))
+    return first_that_applies(cases).otherwise("Unknown")
 
 
 def adherence_status(slippage_min: Column) -> Column:
@@ -78,3 +79,8 @@ def selected(value: Column, choice: object) -> Column:
 def choice_label(value: Column) -> Column:
     """A column of a cube as a selector's choice: its value as text, or 'All' where it is summed over."""
     return F.coalesce(value.cast("string"), F.lit(ALL))
+
+
+def _case(branches: Iterable[tuple[Column, object]]) -> Column:
+    first, *others = branches
+    return reduce(lambda case, branch: case.when(*branch), others, F.when(*first))

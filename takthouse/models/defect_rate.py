@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.catalog import METRICS, NIGHT_SHIFT
+from takthouse.catalog import METRIC_BY_NAME, NIGHT_SHIFT
 from takthouse.errors import WarehouseError
 from takthouse.functions.clock import moment
 from takthouse.models.features import FEATURE_METRICS, SENSOR_FEATURES, inspected_batches
@@ -89,7 +89,7 @@ def _numeric_features() -> dict[str, Column]:
     """Bounded features without nulls. A missing measurement is 0 and has a flag of its own to stand in for it."""
     measured = {"overrun": (F.col("slippage_ratio"), *OVERRUN_LIMITS)}
     for prefix, (name, _) in FEATURE_METRICS.items():
-        metric = next(metric for metric in METRICS if metric.metric_name == name)
+        metric = METRIC_BY_NAME[name]
         if metric.critical_threshold is not None:
             measured[prefix] = (F.col(f"{prefix}_avg"), metric.normal_min, metric.critical_threshold)
     features = {"by_night": (F.col("shift_id") == NIGHT_SHIFT.shift_id).cast("double")}

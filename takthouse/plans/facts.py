@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from takthouse.functions.clock import MICROSECOND, clock_seconds_between, date_id, elapsed, shift_id, slot
 from takthouse.functions.exact import exact_ratio, nearest_whole, wide
-from takthouse.functions.labels import metric_attribute
 from takthouse.operators.screening import Screened
 from takthouse.sources.source import Source
 
@@ -124,10 +123,9 @@ def downtime(stops: DataFrame, dimensions: Dimensions) -> Screened:
 
 
 def sensor(windows: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row per window. The windows have passed `screen_names`, which gave them their `machine_id`."""
-    return windows.join(dimensions.machine.select("machine_id", "machine_key"), "machine_id").withColumns(
-        {"date_id": date_id(F.col("window_start")), "metric_id": metric_attribute(F.col("metric_name"), "metric_id")}
-    )
+    """One row per window. The windows have passed `screen_names`, which gave them their ids."""
+    keyed = windows.join(dimensions.machine.select("machine_id", "machine_key"), "machine_id")
+    return keyed.withColumn("date_id", date_id(F.col("window_start")))
 
 
 # The column that each fault leaves null.

@@ -2,6 +2,9 @@
 
 A reading is a row as it was delivered. A point is a distinct machine, metric, time and value: the feed repeats itself,
 and a repeat must not count twice. A series is the points of one machine and metric.
+
+The feed is by far the largest table, so readings are shuffled under the ids of their series and get their names back
+once they have been aggregated.
 """
 
 from collections.abc import Sequence
@@ -12,13 +15,13 @@ from pyspark.sql import functions as F
 
 from takthouse.catalog import METRIC_NAMES, PRODUCTION_FEED
 from takthouse.functions.clock import QUARTER_HOUR, quarter_hour_start
+from takthouse.functions.labels import metric_attribute, metric_name
 from takthouse.functions.periods import ALL_TIME, TimeRange
 from takthouse.operators.screening import Screened
 from takthouse.sources.source import Source
 
 SERIES = ("machine_code", "metric_name")
-POINT = (*SERIES, "ts", "value")
-WINDOW = (*SERIES, "window_start")
+SERIES_IDS = ("machine_id", "metric_id")
 
 
 def named(feed: DataFrame, measurement: str = PRODUCTION_FEED) -> DataFrame:
@@ -26,54 +29,60 @@ def named(feed: DataFrame, measurement: str = PRODUCTION_FEED) -> DataFrame:
     return feed.where((F.col("measurement") == measurement) & F.isnotnull("machine_code") & F.isnotnull("metric_name"))
 
 
-def has_finite_value() -> Column:
-    """Spark sorts NaN above infinity, so these two comparisons exclude it as well. Null for a null value."""
-    return (F.col("value") > float("-inf")) & (F.col("value") < float("inf"))
-
-
 def usable(feed: DataFrame, measurement: str = PRODUCTION_FEED) -> DataFrame:
     """The named readings with a finite value, repeats and unknown names included."""
-    return named(feed, measurement).where(has_finite_value())
+    # Spark sorts NaN above infinity, so these two comparisons exclude it as well.
+    return named(feed, measurement).where((F.col("value") > float("-inf")) & (F.col("value") < float("inf")))
 
 
-def of_metrics(source: Source, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME) -> DataFrame:
-    """The usable production readings of some metrics, measured in a range."""
-    return usable(source["sensor_reading"]).where(F.col("metric_name").isin(*metrics) & during.holds(F.col("ts")))
-
-
-def of_listed_machines(rows: DataFrame, source: Source) -> DataFrame:
-    """The rows whose machine is in the register. Nearly all are, so this is best applied after aggregating."""
-    return rows.join(source["machine"], "machine_code", "left_semi")
+def known(source: Source, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME) -> DataFrame:
+    """The usable production readings of registered machines, for some metrics and a range of time."""
+    chosen = F.col("metric_name").isin(*metrics) & during.holds(F.col("ts"))
+    return screen_names(usable(source["sensor_reading"]).where(chosen), source).accepted
 
 
 def screen_names(rows: DataFrame, source: Source) -> Screened:
-    """Readings or windows, checked against the metric catalogue and the machine register."""
-    listed = rows.join(source["machine"].select("machine_code", "machine_id", "line_id"), "machine_code", "left")
+    """Readings or windows with the ids that the machine register and the metric catalogue have for their names."""
+    identified = rows.join(source["machine"].select("machine_code", "machine_id"), "machine_code", "left")
     faults = {"UNKNOWN_METRIC": ~F.col("metric_name").isin(*METRIC_NAMES), "UNKNOWN_MACHINE": F.isnull("machine_id")}
-    return Screened(listed, faults)
+    return Screened(identified.withColumn("metric_id", metric_attribute(F.col("metric_name"), "metric_id")), faults)
 
 
 def unknown_names(screened: Screened) -> DataFrame:
     """The rows that `screen_names` refuses, once for each unknown name in them, with `kind` and `unknown_name`."""
     names = [
-        F.struct(F.lit(kind).alias("kind"), F.when(screened.faults[fault], F.col(column)).alias("unknown_name"))
-        for kind, fault, column in (
-            ("metric", "UNKNOWN_METRIC", "metric_name"),
-            ("machine", "UNKNOWN_MACHINE", "machine_code"),
-        )
+        F.struct(F.lit(kind).alias("kind"), F.when(F.isnull(f"{kind}_id"), F.col(name)).alias("unknown_name"))
+        for kind, name in (("machine", "machine_code"), ("metric", "metric_name"))
     ]
     return screened.refused.select("*", F.inline(F.array(*names))).where(F.isnotnull("unknown_name"))
 
 
+def with_names(rows: DataFrame, machines: DataFrame) -> DataFrame:
+    """Put `machine_code` in place of `machine_id`, and `metric_name` in place of `metric_id` if there is one."""
+    names = {"machine_id": F.col("machine_code"), "metric_id": metric_name(F.col("metric_id")).alias("metric_name")}
+    coded = rows.join(machines.select("machine_id", "machine_code"), "machine_id")
+    return coded.select(*(names.get(column, column) for column in rows.columns))
+
+
+def with_machines(rows: DataFrame, machines: DataFrame) -> DataFrame:
+    """Add the names of the series and its machine's `line_id`, keeping the ids."""
+    located = rows.join(machines.select("machine_id", "machine_code", "line_id"), "machine_id")
+    return located.withColumn("metric_name", metric_name(F.col("metric_id")))
+
+
 def arrived_in_time(grace: timedelta = timedelta(0)) -> Column:
     """Whether a reading arrived less than `grace` after the end of its window. An unknown arrival is in time."""
     deadline = quarter_hour_start(F.col("ts")) + F.lit(QUARTER_HOUR + grace)
     return F.isnull("received_at") | (F.col("received_at") < deadline)
 
 
-def points(readings: DataFrame) -> DataFrame:
-    """Drop the repeats. Copies collapse before the shuffle, and a busy series spreads over all tasks."""
-    return readings.select(*POINT).distinct()
+def points(readings: DataFrame, series: Sequence[str] = SERIES_IDS) -> DataFrame:
+    """Drop the repeats.
+
+    Shuffling by window instead would save a later shuffle, but would send a flood of one reading's copies to a single
+    task. This way copies collapse before the shuffle, and a busy series spreads over all tasks.
+    """
+    return readings.select(*series, "ts", "value").distinct()
 
 
 def window_start(width: timedelta = QUARTER_HOUR) -> Column:
@@ -90,7 +99,20 @@ def window_statistics() -> list[Column]:
     ]
 
 
-def windows(readings: DataFrame) -> DataFrame:
+def windows(readings: DataFrame, series: Sequence[str] = SERIES_IDS) -> DataFrame:
     """Mean, minimum, maximum and number of the points of each series and quarter hour. Empty windows are absent."""
-    condensed = points(readings).groupBy(*SERIES, window_start()).agg(*window_statistics())
+    condensed = points(readings, series).groupBy(*series, window_start()).agg(*window_statistics())
     return condensed.withColumn("window_end", F.col("window_start") + F.lit(QUARTER_HOUR))
+
+
+def windows_of_any_name(readings: DataFrame, source: Source) -> DataFrame:
+    """The windows of known and unknown series alike, by name, in one pass. Only the unknown keep names on the way."""
+    is_unknown = F.isnull("machine_id") | F.isnull("metric_id")
+    kept_names = {f"unknown_{name}": F.when(is_unknown, F.col(name)) for name in SERIES}
+    condensed = windows(screen_names(readings, source).rows.withColumns(kept_names), [*SERIES_IDS, *kept_names])
+    return (
+        condensed.join(source["machine"].select("machine_id", "machine_code"), "machine_id", "left")
+        .withColumn("machine_code", F.coalesce("machine_code", "unknown_machine_code"))
+        .withColumn("metric_name", F.coalesce(metric_name(F.col("metric_id")), "unknown_metric_name"))
+        .drop(*SERIES_IDS, *kept_names)
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takthouse.catalog import METRIC_NAMES
+from takthouse.functions.labels import selected
 from takthouse.functions.periods import ALL_TIME, TimeRange
 from takthouse.plans import dimensions, extracts, facts, readings
 from takthouse.sources.source import Source
@@ -29,7 +30,9 @@ class Star(facts.Dimensions, Protocol):
     def inspections(self) -> DataFrame:
         """Quantities and defect rate of at least those inspections whose batch is in `production`."""
 
-    def sensor_windows(self, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME) -> DataFrame:
+    def sensor_windows(
+        self, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME, machine_code: str | None = None
+    ) -> DataFrame:
         """The sensor facts of the quarter hours that the range touches, with machine code, line id and metric name."""
 
 
@@ -79,9 +82,12 @@ class DerivedStar:
     def inspections(self) -> DataFrame:
         return extracts.inspections(self.source).accepted.withColumn("defect_rate_pct", facts.defect_rate_pct())
 
-    def sensor_windows(self, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME) -> DataFrame:
-        windows = readings.windows(readings.of_metrics(self.source, metrics, during.in_whole_intervals()))
-        return windows.join(self.machine.select("machine_code", "line_id"), "machine_code")
+    def sensor_windows(
+        self, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME, machine_code: str | None = None
+    ) -> DataFrame:
+        known = readings.known(self.source, metrics, during.in_whole_intervals())
+        windows = readings.windows(known.where(selected(F.col("machine_code"), machine_code)))
+        return readings.with_machines(windows, self.source["machine"])
 
     def _fact(self, name: str) -> DataFrame:
         return facts.of_records(name, extracts.OF_FACT[name](self.source).accepted, self.source, self).accepted

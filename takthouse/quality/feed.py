@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from takthouse.functions.clock import DAY, MICROSECOND, QUARTER_HOUR, SECOND, elapsed, slot, slot_start
 from takthouse.functions.statistics import approx_distinct
 from takthouse.plans import readings
-from takthouse.plans.readings import POINT, SERIES, WINDOW
+from takthouse.plans.readings import SERIES, SERIES_IDS
 from takthouse.plans.star import Star
 from takthouse.sources.source import folder_source
 from takthouse.warehouse.store import open_star
@@ -48,7 +48,7 @@ def sensor_feed_cardinality(spark: SparkSession, source_folder: str) -> DataFram
         F.count("*").alias("row_count"),
         approx_distinct("machine_code").alias("approx_machines"),
         approx_distinct(*SERIES).alias("approx_series"),
-        approx_distinct(*POINT).alias("approx_points"),
+        approx_distinct(*SERIES, "ts", "value").alias("approx_points"),
     )
 
 
@@ -95,22 +95,22 @@ def late_readings_report(spark: SparkSession, source_folder: str) -> DataFrame:
     """Per machine and day: the points that arrived after their window's end, and the windows that need a backfill."""
     source = folder_source(spark, source_folder)
     per_window = (
-        readings.of_metrics(source)
-        .groupBy(*POINT)
+        readings.known(source)
+        .groupBy(*SERIES_IDS, "ts", "value")
         .agg(F.min(F.coalesce("received_at", "ts")).alias("arrival"))
         .select("*", readings.window_start())
-        .groupBy(*WINDOW)
+        .groupBy(*SERIES_IDS, "window_start")
         .agg(
             F.count("*").alias("points"),
             F.count_if(F.col("arrival") >= F.col("window_start") + F.lit(QUARTER_HOUR)).alias("late"),
             F.max(elapsed(F.col("ts"), F.col("arrival"))).alias("delay"),
         )
     )
-    per_day = per_window.groupBy("machine_code", F.col("window_start").cast("date").alias("reading_date")).agg(
+    per_day = per_window.groupBy("machine_id", F.col("window_start").cast("date").alias("reading_date")).agg(
         F.sum("points").alias("point_count"),
         F.sum("late").alias("late_points"),
         F.count_if(F.col("late") > 0).alias("windows_affected"),
         F.count_if(F.col("late") == F.col("points")).alias("windows_missed"),
         (F.max("delay") / (SECOND // MICROSECOND)).alias("max_delay_sec"),
     )
-    return readings.of_listed_machines(per_day, source)
+    return readings.with_names(per_day, source["machine"])

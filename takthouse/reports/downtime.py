@@ -62,12 +62,11 @@ def machine_stop_episodes(
     """The stops in each machine's run signal, and whether a closed event in the downtime log touches them."""
     source = folder_source(spark, source_folder)
     ticks = (
-        readings.of_metrics(source, ["machine_state_num"])
-        .groupBy("machine_code", "ts")
+        readings.known(source, ["machine_state_num"])
+        .groupBy("machine_id", "ts")
         .agg(F.max(F.col("value") == 0).alias("stopped"))
     )
-    sensed = episodes(ticks, "stopped", keys=["machine_code"], max_gap=max_gap)
-    stops = materialize(sensed.join(source["machine"].select("machine_code", "machine_id"), "machine_code"), "stops")
+    stops = materialize(episodes(ticks, "stopped", keys=["machine_id"], max_gap=max_gap), "stops")
 
     # Some event touches a stop if, of the events begun by its last tick, the one that ends latest reaches its first.
     events = source["downtime_event"].withColumnRenamed("start_ts", "at")
@@ -81,4 +80,5 @@ def machine_stop_episodes(
         name="logged_until",
     )
     is_logged = F.coalesce(F.col("logged_until") >= F.col("first_ts"), F.lit(False))
-    return timeline.where(F.isnotnull("first_ts")).select(*sensed.columns, is_logged.alias("is_logged"))
+    checked = timeline.where(F.isnotnull("first_ts")).select(*stops.columns, is_logged.alias("is_logged"))
+    return readings.with_names(checked, source["machine"])

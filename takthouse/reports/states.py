@@ -25,7 +25,7 @@ def batch_state_durations(spark: SparkSession, source_folder: str) -> DataFrame:
         "batch_id",
         "event_ts",
         slot(F.col("event_ts"), HOUR).alias("hour"),
-        F.coalesce(translate(F.col("status_code"), STATES), F.lit("other")).alias("state"),
+        translate(F.col("status_code"), STATES).otherwise("other").alias("state"),
         F.col("status_code").isin(*STOPPING_STATUSES).alias("stops"),
     )
     per_hour = sum_steps(

@@ -33,15 +33,15 @@ def stream_sensor_preview(
     source = folder_source(spark, source_folder).replacing(sensor_reading=feed)
 
     # A watermark needs a timestamp with a zone. Going by way of the epoch keeps the session's zone out of it.
-    known = readings.of_listed_machines(readings.of_metrics(source), source)
-    timed = known.withColumn("ts", F.timestamp_micros(elapsed(moment(EPOCH), F.col("ts"))))
+    timed = readings.known(source).withColumn("ts", F.timestamp_micros(elapsed(moment(EPOCH), F.col("ts"))))
     start = moment(EPOCH) + F.lit(MICROSECOND) * F.unix_micros("window_start")
     windows = (
         readings.points(timed.withWatermark("ts", f"{grace.total_seconds():.0f} seconds"))
-        .groupBy(*readings.SERIES, F.window("ts", "15 minutes"))
+        .groupBy(*readings.SERIES_IDS, F.window("ts", "15 minutes"))
         .agg(*readings.window_statistics())
         .withColumn("window_start", F.col("window.start"))
         .withColumns({"window_start": start, "date_id": date_id(start)})
     )
-    run_stream(windows, lambda changed, token: table.upsert(changed, token=token), warehouse, "preview", pace)
+    by_name = readings.with_names(windows, source["machine"])
+    run_stream(by_name, lambda changed, token: table.upsert(changed, token=token), warehouse, "preview", pace)
     return table.read().drop("date_id")

@@ -344,10 +344,9 @@ LIVE_OEE = TableSpec(
 )
 
 # What each stream has seen so far, by the name of the stream.
+_POINT = {"machine_id": "bigint", "metric_id": "int", **_typed(TIME, "window_start", "ts"), "value": "double"}
 READINGS_SEEN = {
-    stream: TableSpec(
-        f"seen_by_{stream}", {**_WINDOW, "ts": TIME, "value": "double"}, ("window_start",), "date_id", clustered=True
-    )
+    stream: TableSpec(f"seen_by_{stream}", {"date_id": "int", **_POINT}, ("window_start",), "date_id", clustered=True)
     for stream in ("sensor_facts", "closed_windows", "critical_alerts")
 }
 BATCHES_SEEN = {

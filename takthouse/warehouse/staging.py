@@ -83,8 +83,8 @@ def stage_sensor(
     With `strict`, an unknown name fails the run before the warehouse is touched.
     """
     during, run_id = during.in_whole_intervals(), run_id or new_run_id()
-    in_range = source["sensor_reading"].where(during.holds(F.col("ts")))
-    condensed = materialize(readings.windows(readings.usable(in_range, measurement)), "sensor-windows")
+    in_range = readings.usable(source["sensor_reading"], measurement).where(during.holds(F.col("ts")))
+    condensed = materialize(readings.windows_of_any_name(in_range, source), "sensor-windows")
     windows = readings.screen_names(condensed, source)
     if strict:
         quarantine.fail_on_unknown_names(windows)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from takthouse.catalog import METRIC_NAMES, METRICS
 from takthouse.functions.clock import moment
-from takthouse.functions.labels import metric_name
+from takthouse.functions.labels import selected
 from takthouse.functions.periods import ALL_TIME, TimeRange, utc_now
+from takthouse.plans import readings
 from takthouse.plans.star import DerivedStar, Star
 from takthouse.session import scratch_folder
 from takthouse.sources.source import folder_source
@@ -109,16 +110,14 @@ class StoredStar:
     def inspections(self) -> DataFrame:
         return self.quality
 
-    def sensor_windows(self, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME) -> DataFrame:
+    def sensor_windows(
+        self, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME, machine_code: str | None = None
+    ) -> DataFrame:
         during = during.in_whole_intervals()
         wanted = F.col("metric_id").isin([metric.metric_id for metric in METRICS if metric.metric_name in metrics])
-        return (
-            self._warehouse[layout.FACT_SENSOR]
-            .read(during.touches_day)
-            .where(wanted & during.holds(F.col("window_start")))
-            .join(self.machine.select("machine_key", "machine_code", "line_id"), "machine_key")
-            .withColumn("metric_name", metric_name(F.col("metric_id")))
-        )
+        stored = self._warehouse[layout.FACT_SENSOR].read(during.touches_day)
+        machines = self.machine.where(selected(F.col("machine_code"), machine_code))
+        return readings.with_machines(stored.where(wanted & during.holds(F.col("window_start"))), machines)
 
 
 def open_star(spark: SparkSession, data: str | Star) -> Star:
