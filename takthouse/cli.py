@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from takthouse.errors import TakthouseError
@@ -89,12 +90,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it refuses its input or finds a fault in strict mode."""
+    """Run one job. The exit status is 1 if it cannot find or refuses its input, or finds a fault in strict mode."""
     arguments = vars(build_parser().parse_args(argv))
     job, output, shown, order_by = (arguments.pop(name) for name in ("job", "output", "show", "order_by"))
     try:
         rows = job(build_session(), **arguments)
-    except TakthouseError as error:
+    except (TakthouseError, AnalysisException) as error:
         print(f"takthouse: {error}", file=sys.stderr)
         return 1
     if order_by:

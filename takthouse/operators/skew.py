@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from takthouse.operators.pruning import near_ids_of
+
 MORE_THAN_ANY_SHUFFLE = 2**24
 
 
@@ -18,5 +20,6 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], h
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`. Keys may be hot on both sides."""
-    return join_aggregate(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose key occurs in `wanted`. The key begins with an id, and may be hot on both sides."""
+    candidates = rows.where(near_ids_of(wanted, keys[0]))
+    return join_aggregate(candidates, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from takthouse.functions.clock import minutes_between, quarter_hour_start
 from takthouse.functions.periods import ALL_TIME, TimeRange
+from takthouse.operators.pruning import near_ids_of
 from takthouse.operators.running import id_block, sum_before
 from takthouse.operators.screening import Screened
-from takthouse.operators.skew import with_keys_in
 from takthouse.sources.source import Source
 
 # The raw table whose rows become the rows of each fact.
@@ -39,11 +39,11 @@ def batches(source: Source, during: TimeRange = ALL_TIME) -> Extract:
     has_ended = F.isnotnull("end_time") & during.holds(F.col("end_time"))
     every = _widened(source["production_batch"], "qty_planned", "qty_out")
     ended = every.where(has_ended)
-    orders = source["production_order"].selectExpr(
-        "order_id", "model_id", "planned_start AS order_planned_start", "planned_end AS order_planned_end"
-    )
+    of_these_orders = near_ids_of(ended, "order_id") if during.is_bounded else F.lit(True)
+    plan_columns = {"planned_start": "order_planned_start", "planned_end": "order_planned_end"}
+    orders = source["production_order"].where(of_these_orders).drop("qty_ordered").withColumnsRenamed(plan_columns)
     placed = sum_before(
-        with_keys_in(every, ended, ["order_id"]) if during.is_bounded else every,
+        every.where(of_these_orders),
         F.col("qty_planned"),
         keys=["order_id"],
         order=["batch_id"],
@@ -67,9 +67,12 @@ def findings(source: Source, during: TimeRange = ALL_TIME) -> Extract:
 
     A finding without an inspection has no time, so only an unbounded extract comes across it.
     """
+    in_range = during.holds(F.col("inspected_at"))
     made = source["qc_record"].select("qc_id", "batch_id", "inspected_at")
-    dated = _widened(source["qc_defect"], "qty_affected").drop("notes").join(made, "qc_id", "left")
-    screened = Screened(dated.where(during.holds(F.col("inspected_at"))), {"NO_QC": F.isnull("inspected_at")})
+    found = _widened(source["qc_defect"], "qty_affected").drop("notes")
+    if during.is_bounded:
+        found = found.where(near_ids_of(made.where(in_range), "qc_id"))
+    screened = Screened(found.join(made, "qc_id", "left").where(in_range), {"NO_QC": F.isnull("inspected_at")})
     return Extract(_in_interval_of("inspected_at", screened.accepted), screened.refused)
 
 

@@ -101,6 +101,8 @@ def slippage_histogram(
         _with_slippage(open_star(spark, data), period, as_of)
         .groupBy("slippage_min")
         .count()
+        # Always true. It makes both readers below need the count, so that they share one shuffle.
+        .where(F.col("count") > 0)
         .withColumn("status_choice", F.explode(F.array(F.lit(ALL), adherence_status(slippage))))
     )
     extremes = values.groupBy("status_choice").agg(F.min(slippage).alias("lowest"), F.max(slippage).alias("highest"))

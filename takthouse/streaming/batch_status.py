@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takthouse.operators.skew import with_keys_in
 from takthouse.plans import status
 from takthouse.session import materialize
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -25,7 +26,7 @@ def stream_batch_status(
         states = ranged(status.merge_states(arrived))
         if not table.is_empty():
             news = materialize(states, "batch-states")
-            stored = table.read().join(news, list(table.spec.key), "left_semi")
+            stored = with_keys_in(table.read(), news, ["batch_id"])
             states = ranged(status.merge_states(stored.unionByName(news)))
         table.upsert(states, token=token)
 

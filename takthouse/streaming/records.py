@@ -94,7 +94,8 @@ class _FactStream:
             return stamped(accepted, run_id=token, src_system=RECORD_SYSTEM)
 
         extracted = run_together(self.warehouse.spark, (partial(extract, fact) for fact in self.facts))
-        loader = FactLoader(self.warehouse, at_rest.replacing(production_batch=known))
+        closed = arrived["production_batch"].where(F.isnotnull("end_time"))
+        loader = FactLoader(self.warehouse, at_rest.replacing(production_batch=known), closed=closed)
         return loader.load(dict(zip(self.facts, extracted)), token)
 
     def _remember(self, arrived: DataFrame, token: str) -> tuple[DataFrame, DataFrame]:
@@ -104,9 +105,11 @@ class _FactStream:
         """
         seen = self.warehouse[layout.BATCHES_SEEN[self.name]]
         is_first = seen.is_empty()
-        sent_before = seen.read().drop("id_range").join(arrived, "batch_id", "left_semi")
+        versions = arrived
+        if not is_first:
+            versions = arrived.unionByName(with_keys_in(seen.read().drop("id_range"), arrived, ["batch_id"]))
         state = F.struct("end_time", "start_time", "qty_out", "qty_planned", "order_id", "line_id")
-        furthest = arrived.unionByName(sent_before).groupBy("batch_id").agg(F.max(state).alias("state"))
+        furthest = versions.groupBy("batch_id").agg(F.max(state).alias("state"))
         id_range = id_partition(F.col("batch_id")).alias("id_range")
         seen.upsert(furthest.select(id_range, "batch_id", "state.*"), token=token)
         known = seen.read()

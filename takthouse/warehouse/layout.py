@@ -315,7 +315,7 @@ LIVE_BATCH_STATUS = TableSpec(
         **_typed(TIME, "start_time", "end_time"),
         "event_count": "bigint",
     },
-    key=("id_range", "batch_id"),
+    key=("batch_id",),
     partition="id_range",
 )
 LIVE_PARETO = TableSpec(
@@ -351,7 +351,7 @@ READINGS_SEEN = {
 }
 BATCHES_SEEN = {
     stream: TableSpec(
-        f"seen_by_{stream}", {"id_range": "int", **_source("production_batch")}, ("id_range", "batch_id"), "id_range"
+        f"seen_by_{stream}", {"id_range": "int", **_source("production_batch")}, key=("batch_id",), partition="id_range"
     )
     for stream in ("production_facts", "quality_facts", "oee")
 }

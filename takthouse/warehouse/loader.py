@@ -13,6 +13,7 @@ from takthouse.errors import InvalidArgumentError, WarehouseError
 from takthouse.functions.clock import date_from_id
 from takthouse.functions.periods import TimeRange
 from takthouse.functions.schemas import conform, constant_rows, no_rows
+from takthouse.operators.pruning import near_ids_of
 from takthouse.operators.screening import Screened
 from takthouse.plans import extracts, facts, readings
 from takthouse.session import materialize, results_in_order, run_together
@@ -67,13 +68,15 @@ class FactLoader:
     """Replaces fact rows by business key, so that a load can be repeated and ranges may overlap.
 
     Refused rows go to quarantine. With `strict`, a missing dimension member or required value fails the load instead
-    and leaves the fact as it was. `source` is where batches and machines are looked up.
+    and leaves the fact as it was. `source` is where batches and machines are looked up. `closed` has the batches that
+    have just closed, if those are not the staged ones.
     """
 
     warehouse: Warehouse
     source: Source
     scope: Scope = Scope.HISTORY
     strict: bool = False
+    closed: DataFrame | None = None
 
     def load_staged(self, names: Sequence[str] = tuple(layout.FACTS), resume: bool = False) -> dict[str, Change]:
         """Load facts from their staging tables. After a stop, `resume` skips staging that was loaded before."""
@@ -126,7 +129,7 @@ class FactLoader:
             early = judged.where(F.isnull("end_time") & F.lit(self.scope is Scope.HISTORY))
             holding = [partial(self.warehouse[layout.HELD[fact]].draft_upsert, early, judged)]
         else:
-            screened, judged, holding = self._screen(fact, staged), staged, []
+            screened, judged, holding = self._screen(fact, staged, self.source), staged, []
         if self.strict:
             quarantine.fail_on_fatal_reasons(fact, screened.refused)
         # Every key that was judged loses its old fact rows, even if its new rows are refused.
@@ -134,24 +137,29 @@ class FactLoader:
         refusing = partial(quarantine.draft_verdicts, self.warehouse, fact, screened.refused, judged)
         return run_together(self.warehouse.spark, [storing, refusing, *holding])
 
-    def _screen(self, fact: str, rows: DataFrame) -> Screened:
+    def _screen(self, fact: str, rows: DataFrame, source: Source) -> Screened:
         if self.scope is Scope.INTERVAL and fact == "production":
             rows = extracts.with_interval_prior(rows, "order_prior_qty")
-        screened = facts.of_records(fact, rows, self.source, self.warehouse.star())
+        screened = facts.of_records(fact, rows, source, self.warehouse.star())
         if self.scope is Scope.INTERVAL and fact in layout.HELD:
             return replace(screened, faults=screened.faults | {"OTHER_INTERVAL": ~facts.inspected_in_batch_interval()})
         return screened
 
     def _screen_with_held(self, fact: str, staged: DataFrame) -> Screened:
-        """Screen staged inspections or findings, and the held ones whose batch has closed since.
+        """Screen staged inspections or findings, and the held ones whose batch has just closed.
 
         No later extract brings an inspection again, so one that is ahead of its batch must be held for it. The lookup
         of the batches is a large join, and is written down once for the three tables that it feeds.
         """
-        held = self.warehouse[layout.HELD[fact]].read().join(staged, "qc_id", "left_anti")
-        both = staged.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
-        screened = self._screen(fact, both)
-        return replace(screened, rows=materialize(screened.rows.where("is_new OR end_time IS NOT NULL"), fact))
+        rows, source, held = staged, self.source, self.warehouse[layout.HELD[fact]]
+        is_first_load = not held.version
+        if not is_first_load:
+            closed = self.warehouse[layout.STG_PRODUCTION_BATCH].read() if self.closed is None else self.closed
+            released = held.read().join(closed, "batch_id", "left_semi")
+            rows = staged.unionByName(released.join(staged, "qc_id", "left_anti"))
+            source = _narrowed_to_batches_of(rows, source)
+        screened = self._screen(fact, rows, source)
+        return replace(screened, rows=materialize(screened.rows, fact))
 
     def _sensor_rows(self, staged: DataFrame) -> DataFrame:
         reporting = self.source["machine"].join(staged.select("machine_code").distinct(), "machine_code", "left_semi")
@@ -164,3 +172,10 @@ class FactLoader:
         if unusual := [{"date_id": key} for key in change.partitions if not seeded.touches_day(key)]:
             keys = constant_rows(self.warehouse.spark, unusual, {"date_id": "int"})
             extend_calendar(self.warehouse, keys.select(date_from_id(F.col("date_id")).alias("full_date")))
+
+
+def _narrowed_to_batches_of(rows: DataFrame, source: Source) -> Source:
+    """The source without most of the batches and orders that `rows` have nothing to do with."""
+    batches = source["production_batch"].where(near_ids_of(rows, "batch_id"))
+    orders = source["production_order"].where(near_ids_of(batches, "order_id"))
+    return source.replacing(production_batch=batches, production_order=orders)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from takthouse.functions.schemas import Columns, conform, ddl, no_rows
+from takthouse.operators.pruning import id_ranges, in_ranges
 from takthouse.versions import Versions
 
 
@@ -199,13 +200,10 @@ class Table:
         """Those of `folders` that have a row with one of the keys. Only folder names are collected."""
         lead, in_range = self._key[0], F.lit(True)
         if len(folders) > 1 and self.spec.columns[lead] in ("int", "bigint"):
-            # Ids and days rise with time, so a load's key range rules out most partitions and row groups.
-            lowest, highest = keys.agg(F.min(lead), F.max(lead)).first()
-            if lowest is None:
-                return []
-            in_range = F.col(lead).between(lowest, highest)
+            ranges = id_ranges(keys, lead)
+            in_range = in_ranges(lead, ranges)
             if lead == self.spec.partition:
-                folders = [folder for folder in folders if lowest <= _partition_of(folder) <= highest]
+                folders = [f for f in folders if any(low <= _partition_of(f) <= high for low, high in ranges)]
         holding = self._scan(folders).where(in_range).join(keys, self._key, "left_semi")
         places = holding.select("write_id", *self._partitioning).distinct().collect()
         return sorted("/".join(f"{name}={value}" for name, value in place.asDict().items()) for place in places)

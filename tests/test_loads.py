@@ -107,7 +107,7 @@ def test_an_inspection_of_an_open_batch_is_loaded_once_the_batch_closes(spark, w
     records = {"production_order": [ORDER], "qc_record": [(1, 4, 5, 4, 1, at("08:55"))], "qc_defect": [(1, "LEAK", 1)]}
     while_open = write_plant(tmp_path / "open", production_batch=BATCHES[3:], **records)
     when_closed = write_plant(tmp_path / "closed", production_batch=[(*BATCHES[3][:6], at("09:05"))], **records)
-    names = ["quality", "defect"]
+    names = ["production", "quality", "defect"]
     prepare_dimensions(warehouse, folder_source(spark, while_open), names)
     totals = loads.extract_and_load(spark, while_open, warehouse.folder, TimeRange(end=at("09:00")), names=names)
     assert totals.isEmpty()

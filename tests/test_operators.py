@@ -12,6 +12,7 @@ from takthouse.operators.covering import GRID_WIDTHS, with_covering
 from takthouse.operators.episodes import episodes
 from takthouse.operators.hierarchy import ancestry
 from takthouse.operators.overlap import with_overlap_summary
+from takthouse.operators.pruning import MAX_NEIGHBOURHOODS, MAX_RANGES, id_ranges, near_ids_of
 from takthouse.operators.running import id_block, max_before, sum_before, sum_steps
 from takthouse.operators.screening import Screened
 from tests.comparison import values
@@ -161,3 +162,16 @@ def test_screening_gives_the_first_fault(spark):
     screened = Screened(spark.range(1, 7), {"EVEN": F.col("id") % 2 == 0, "THIRD": F.col("id") % 3 == 0})
     assert values(screened.accepted, "id") == [1, 5]
     assert values(screened.refused, "id", "reason") == [(2, "EVEN"), (3, "THIRD"), (4, "EVEN"), (6, "EVEN")]
+
+
+def test_id_ranges_keep_far_apart_ids_apart(spark):
+    ids = spark.createDataFrame([(-5,), (7,), (9,), (None,), (2**40,), (2**40 + 3,)], "id long")
+    assert id_ranges(ids, "id") == [(-5, -5), (7, 9), (2**40, 2**40 + 3)]
+    assert id_ranges(ids.limit(0), "id") == []
+
+
+@pytest.mark.parametrize("count", [100, MAX_NEIGHBOURHOODS + 1])
+def test_id_ranges_lose_no_id_however_scattered(spark, count):
+    ids = spark.range(count).select(F.xxhash64("id").alias("id"))
+    assert len(id_ranges(ids, "id")) <= MAX_RANGES
+    assert ids.where(near_ids_of(ids, "id")).count() == count

@@ -2,13 +2,18 @@
 
 import re
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from takthouse.functions.periods import TimeRange
 from takthouse.models import features
+from takthouse.operators.skew import join_aggregate
+from takthouse.plans import extracts
 from takthouse.quality import feed
 from takthouse.reports import adherence, downtime, oee, orders, sensors, states
+from takthouse.sources.source import folder_source
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +72,22 @@ def test_whole_batches_are_never_shuffled_by_order_alone(large, sample_plant, pl
 def test_the_worst_batches_are_found_without_a_full_sort(large, sample_plant, plan):
     explained = plan(adherence.worst_batches(large, sample_plant))
     assert "TakeOrderedAndProject" in explained and "rangepartitioning" not in explained
+
+
+@pytest.mark.parametrize(("extract", "column"), [(extracts.batches, "order_id"), (extracts.findings, "qc_id")])
+def test_an_incremental_extract_skips_the_history_in_every_scan(large, sample_plant, plan, extract, column):
+    one_day = TimeRange.days(date(2024, 3, 1), date(2024, 3, 1))
+    explained = plan(extract(folder_source(large, sample_plant), one_day).accepted)
+    narrowed = re.findall(rf"PushedFilters: .*GreaterThanOrEqual\(({column}|inspected_at),", explained)
+    assert len(narrowed) == explained.count("ReadSchema")
+
+
+def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(0, 40_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
+    joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan(joined)
