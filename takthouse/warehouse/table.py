@@ -127,7 +127,9 @@ class Table:
 
     def insert_absent(self, rows: DataFrame) -> Change:
         """Append the rows whose key the table lacks."""
-        return self.append(rows.join(self.read(), self._key, "left_anti"))
+        current = self._current()
+        absent = rows.join(self._scan(current.folders), self._key, "left_anti")
+        return self._publish(current, self._write(absent, current))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, token: str | None = None) -> Change:
         """Delete by key and insert `rows`, in one step.

@@ -45,8 +45,9 @@ def add_files(folder: Path, tables: Tables) -> str:
         table_folder = Path(table_path(str(folder), name))
         table_folder.mkdir(parents=True, exist_ok=True)
         records = [dict(zip(schema.names, row)) for row in rows]
-        file = table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, schema), file)
+        # A running stream must never see half a file, and it ignores hidden ones.
+        pq.write_table(pa.Table.from_pylist(records, schema), table_folder / ".new")
+        (table_folder / ".new").rename(table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -1,7 +1,8 @@
 """The streams end in the same tables however their input is cut, ordered or interrupted."""
 
+import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 
@@ -122,3 +123,25 @@ def test_the_preview_counts_a_point_once_and_ignores_what_is_behind_the_watermar
         (at("2024-03-10 02:30"), 2),
         (at("2024-03-10 02:45"), 1),
     ]
+
+
+def test_a_paced_stream_raises_and_updates_an_alert_until_it_is_stopped(spark, warehouse, tmp_path):
+    plant = write_plant(tmp_path, sensor_reading=[reading("A-1", "current_a", at("08:05"), 60.0)])
+    alerts, others = warehouse[layout.CRITICAL_ALERTS], {query.id for query in spark.streams.active}
+
+    def alert_in_version(number: int) -> list[tuple]:
+        while alerts.version < number:
+            assert not wait([running], timeout=0.2).done and time.monotonic() < deadline
+        return values(alerts.read(), "first_ts", "peak_value", "critical_points")
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(sensor_feed.stream_critical_alerts, spark, plant, warehouse.folder, Pace("1 second"))
+        deadline = time.monotonic() + 120
+        try:
+            assert alert_in_version(1) == [(at("08:05"), 60.0, 1)]
+            add_files(tmp_path, {"sensor_reading": [reading("A-1", "current_a", at("08:01"), 70.0)]})
+            assert alert_in_version(2) == [(at("08:01"), 70.0, 2)]
+        finally:
+            for query in spark.streams.active:
+                if query.id not in others:
+                    query.stop()
