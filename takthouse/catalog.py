@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 
 class Metric(NamedTuple):
+    """A quantity that machines report. `station` is the position on the line of those that do."""
+
     metric_id: int
     metric_name: str
     unit: str
@@ -16,6 +18,8 @@ class Metric(NamedTuple):
 
 
 class Shift(NamedTuple):
+    """A working shift, as the shift dimension stores it."""
+
     shift_id: int
     shift_code: str
     shift_name: str
@@ -70,8 +74,5 @@ PRODUCTION_FEED = "station_1"
 CALENDAR_FIRST_DAY = date(2024, 1, 1)
 CALENDAR_LAST_DAY = date(2028, 12, 31)
 
-# Reports never read the wall clock, so that they can be repeated. This date applies where the caller gives none.
-DEFAULT_AS_OF = date(2024, 3, 13)
-
 # The selector choice that filters nothing.
 ALL = "All"

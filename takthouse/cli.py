@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from takthouse.errors import TakthouseError
-from takthouse.functions.periods import TimeRange, resolve_time
+from takthouse.functions.periods import PERIODS, TimeRange, resolve_time, utc_now
 from takthouse.models import defect_rate, features, forecast
 from takthouse.quality import constraints, feed, intervals, stored
 from takthouse.reports import adherence, defects, downtime, oee, orders, scorecard, sensors, states
@@ -32,17 +32,22 @@ JOB_MODULES = (
 
 
 def time_range(text: str) -> TimeRange:
+    """Read 'START..END', where either side may be left out."""
     start, end = text.split("..")
     return TimeRange(resolve_time(start) if start else None, resolve_time(end) if end else None)
 
 
 def minutes(text: str) -> timedelta:
+    """Read a number of minutes."""
     return timedelta(minutes=float(text))
 
 
-# How to read the options that are not plain text or switches.
+# The options that are not plain text or switches, or that need explaining.
 OPTIONS: dict[str, dict] = {
-    **dict.fromkeys(("as_of", "day"), {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
+    "as_of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: today, in UTC"},
+    "day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "period": {"help": f"one of {', '.join(map(repr, PERIODS))}; default: all dates"},
+    "warehouse_folder": {"help": "default: rehearse in a new warehouse in the scratch space"},
     **dict.fromkeys(("line_id", "model_id", "order_id"), {"type": int}),
     **dict.fromkeys(
         ("top", "bins", "horizon_hours", "lookback_days", "expected_samples", "max_folders"), {"type": int}
@@ -50,11 +55,11 @@ OPTIONS: dict[str, dict] = {
     **dict.fromkeys(("grace", "max_gap", "stale_after"), {"type": minutes, "metavar": "MINUTES"}),
     **dict.fromkeys(("periods", "columns", "parameters"), {"nargs": "+"}),
     "names": {"nargs": "+", "choices": list(layout.FACTS)},
-    "during": {"type": time_range, "metavar": "START..END"},
+    "during": {"type": time_range, "metavar": "START..END", "help": "ISO times or distances such as -6h; may be open"},
     "ranges": {"type": time_range, "metavar": "START..END", "nargs": "+"},
     "train_before": {"type": resolve_time, "metavar": "TIME"},
     "scope": {"type": Scope, "metavar": "|".join(scope.value for scope in Scope)},
-    "pace": {"type": Pace, "metavar": "'15 minutes'"},
+    "pace": {"type": Pace, "metavar": "'15 minutes'", "help": "run until stopped; default: catch up and end"},
 }
 
 
@@ -69,6 +74,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job. Parameters without a default are its arguments, and the others its options."""
     parser = argparse.ArgumentParser(prog="takthouse", description="A manufacturing data warehouse on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in jobs().items():
@@ -81,7 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
                 continue
             is_switch = isinstance(parameter.default, bool)
             reading = {"action": argparse.BooleanOptionalAction} if is_switch else OPTIONS.get(parameter.name, {})
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **reading)
+            default = utc_now().date() if parameter.name == "as_of" else parameter.default
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, **reading)
         result = command.add_argument_group("result")
         result.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder as Parquet")
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="else print this many (default: 20)")

@@ -1,0 +1,24 @@
+"""The dates that jobs use where the caller gives none.
+
+No job reads the wall clock to decide what it reports, so the same call always gives the same result.
+"""
+
+from datetime import date, datetime
+
+from takthouse.functions.periods import TimeRange
+
+# The day that periods and lookbacks are counted back from.
+DEFAULT_AS_OF = date(2024, 3, 13)
+
+# The day whose sensor values are shown.
+DEFAULT_SENSOR_DAY = date(2024, 2, 29)
+
+# Batches that ended before this time train the defect-rate model, and the others test it.
+DEFAULT_TRAIN_BEFORE = datetime(2024, 3, 6)
+
+# The runs of a catch-up load. They overlap, so that late bookings are picked up.
+DEFAULT_CATCH_UP = (
+    TimeRange(end=datetime(2024, 2, 25)),
+    TimeRange(datetime(2024, 2, 20), datetime(2024, 3, 5)),
+    TimeRange(start=datetime(2024, 3, 4, 12)),
+)

@@ -1,6 +1,6 @@
 """Ratios of whole numbers, rounded exactly and half away from zero.
 
-Dividing doubles or decimals first and rounding afterwards rounds twice, and now and then lands one digit off. Here
+A quotient of doubles or decimals is already rounded, and rounding it again now and then lands one digit off. Here
 the quotient is cut, not rounded, one digit beyond the wanted scale, and that digit alone decides.
 """
 

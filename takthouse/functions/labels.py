@@ -31,11 +31,13 @@ def line_code(line_id: Column) -> Column:
 
 
 def process_type(line_name: Column) -> Column:
+    """The process that a line's name suggests, in any letter case."""
     cases = {process: F.upper(line_name).contains(word) for word, process in PROCESS_WORDS.items()}
     return first_that_applies(cases).otherwise("UNKNOWN")
 
 
 def capacity_class(model_code: Column) -> Column:
+    """The class of the capacity in a model's code. Letter case matters, and 160AH contains 60AH."""
     cases = {label: model_code.contains(capacity) for capacity, label in CAPACITY_CLASSES.items()}
     return first_that_applies(cases).otherwise("Unknown")
 
@@ -50,14 +52,17 @@ def adherence_status(slippage_min: Column) -> Column:
 
 
 def shift_attribute(shift_id: Column, attribute: str) -> Column:
+    """A field of the shift with that id."""
     return translate(shift_id, {shift.shift_id: getattr(shift, attribute) for shift in SHIFTS})
 
 
 def metric_attribute(name: Column, attribute: str) -> Column:
+    """A field of the metric with that name; null if the metric is unknown."""
     return translate(name, {metric.metric_name: getattr(metric, attribute) for metric in METRICS})
 
 
 def metric_name(metric_id: Column) -> Column:
+    """The name of the metric with that id."""
     return translate(metric_id, {metric.metric_id: metric.metric_name for metric in METRICS})
 
 

@@ -64,6 +64,7 @@ ALL_TIME = TimeRange()
 
 
 def utc_now() -> datetime:
+    """The present as a naive time in UTC, like all times in the warehouse."""
     return _naive_utc(datetime.now(UTC))
 
 

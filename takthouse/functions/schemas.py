@@ -10,6 +10,7 @@ Columns = Mapping[str, str]
 
 
 def ddl(columns: Columns) -> str:
+    """The schema as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 

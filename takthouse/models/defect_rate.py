@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takthouse.catalog import METRIC_BY_NAME, NIGHT_SHIFT
+from takthouse.defaults import DEFAULT_TRAIN_BEFORE
 from takthouse.errors import WarehouseError
 from takthouse.functions.clock import moment
 from takthouse.models.features import FEATURE_METRICS, SENSOR_FEATURES, inspected_batches
@@ -54,6 +55,7 @@ def store_model(spark: SparkSession, model: PipelineModel, model_folder: str) ->
 
 
 def stored_model(spark: SparkSession, model_folder: str) -> PipelineModel:
+    """The model that was last stored in `model_folder`, ready for `score`."""
     number, content = Versions(spark, model_folder).latest()
     if not number:
         raise WarehouseError(f"No model has been stored in {model_folder}.")
@@ -64,7 +66,7 @@ def defect_rate_model(
     spark: SparkSession,
     data: str | Star,
     model_folder: str | None = None,
-    train_before: datetime = datetime(2024, 3, 6),
+    train_before: datetime = DEFAULT_TRAIN_BEFORE,
 ) -> DataFrame:
     """Train on the batches that ended before a time, store the model, and score the inspections of the others.
 

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.catalog import ALARMED_METRIC_NAMES, DEFAULT_AS_OF
+from takthouse.catalog import ALARMED_METRIC_NAMES
+from takthouse.defaults import DEFAULT_AS_OF
 from takthouse.errors import InvalidArgumentError
 from takthouse.functions.clock import HOUR, QUARTER_HOUR, slot, slot_start
 from takthouse.functions.labels import metric_attribute

@@ -30,6 +30,7 @@ def id_ranges(wanted: DataFrame, column: str) -> list[tuple[int, int]]:
 
 
 def in_ranges(column: str, ranges: list[tuple[int, int]]) -> Column:
+    """Whether `column` lies in one of the closed ranges, in a form that Parquet can apply."""
     return reduce(or_, (F.col(column).between(lowest, highest) for lowest, highest in ranges), F.lit(False))
 
 

@@ -11,6 +11,7 @@ from takthouse.operators.hierarchy import ancestry
 
 
 def lines(rows: DataFrame) -> DataFrame:
+    """Production lines with their short code and their process."""
     return rows.withColumnRenamed("name", "line_name").withColumns(
         {
             "line_code": line_code(F.col("line_id")),
@@ -21,6 +22,7 @@ def lines(rows: DataFrame) -> DataFrame:
 
 
 def models(rows: DataFrame) -> DataFrame:
+    """Battery models with their capacity class. All are lead-acid."""
     return rows.withColumnRenamed("name", "model_name").withColumns(
         {"capacity_class": capacity_class(F.col("model_code")), "chemistry": F.lit("Lead-Acid")}
     )
@@ -33,6 +35,7 @@ def machines(rows: DataFrame, line_dimension: DataFrame) -> DataFrame:
 
 
 def defect_types(rows: DataFrame) -> DataFrame:
+    """Defect types with their leaf flag, which follows their category and not their place in the hierarchy."""
     return rows.withColumn("is_leaf", _flag(F.col("category") == "LEAF"))
 
 

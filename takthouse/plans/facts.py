@@ -91,6 +91,7 @@ def quality(inspections: DataFrame, batches: DataFrame, dimensions: Dimensions)
 
 
 def defect_rate_pct() -> Column:
+    """Failed units in percent of those inspected; null if none were."""
     return exact_ratio(F.col("qty_failed") * 100, F.col("qty_inspected"), 2)
 
 

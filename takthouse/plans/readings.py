@@ -91,6 +91,7 @@ def window_start(width: timedelta = QUARTER_HOUR) -> Column:
 
 
 def window_statistics() -> list[Column]:
+    """The aggregates that describe the points of a window."""
     return [
         F.avg("value").alias("avg_value"),
         F.min("value").alias("min_value"),

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takthouse.catalog import ADHERENCE_STATUSES, ALL, DEFAULT_AS_OF
+from takthouse.catalog import ADHERENCE_STATUSES, ALL
+from takthouse.defaults import DEFAULT_AS_OF
 from takthouse.functions.exact import whole_quotient
 from takthouse.functions.labels import adherence_status, choice_label, selected, shift_attribute
 from takthouse.functions.periods import in_period

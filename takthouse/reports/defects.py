@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takthouse.catalog import DEFAULT_AS_OF
+from takthouse.defaults import DEFAULT_AS_OF
 from takthouse.functions.exact import exact_percent
 from takthouse.functions.periods import PERIODS, in_period, period_start
 from takthouse.operators.hierarchy import ancestry
@@ -16,6 +16,7 @@ from takthouse.warehouse.store import open_star
 
 
 def finding_totals() -> list[Column]:
+    """The aggregates of a Pareto: how many findings, and how many units they affected."""
     return [F.count("*").alias("occurrence_count"), F.sum("qty_affected").alias("total_qty_affected")]
 
 

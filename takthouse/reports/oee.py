@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.catalog import DEFAULT_AS_OF
+from takthouse.defaults import DEFAULT_AS_OF
 from takthouse.functions.clock import date_from_id
 from takthouse.functions.labels import choice_label, selected, shift_attribute
 from takthouse.functions.periods import PERIODS, in_period, period_start

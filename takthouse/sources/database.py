@@ -1,11 +1,15 @@
 """Reading and writing tables of a relational database through JDBC, over several connections at once."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from takthouse.errors import WarehouseError
 from takthouse.functions.schemas import Columns, conform
+from takthouse.session import materialize
 from takthouse.sources.schemas import SOURCE_SCHEMAS
 from takthouse.sources.source import Source
 
@@ -30,7 +34,7 @@ class Database:
         if sql_type != "bigint":
             return conform(whole, columns)
         stored_name = {name.lower(): name for name in whole.columns}[first]
-        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(stored_name)
+        quoted = self._quoted(spark, stored_name)
         extent = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
         lowest, highest = self._reader(spark).load(query=extent).first()
         if lowest is None:
@@ -44,14 +48,48 @@ class Database:
         )
         return conform(ranges, columns)
 
-    def create(self, table: str, rows: DataFrame) -> None:
-        """Create a table with `rows`, unless it exists."""
-        rows.write.format("jdbc").mode("ignore").save(url=self.url, dbtable=table, **self.options)
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert `rows`, creating the table if need be. Each connection commits on its own."""
+        options = {"batchsize": ROWS_PER_TRIP, "numPartitions": self.connections, **self.options}
+        rows.write.format("jdbc").mode("append").save(url=self.url, dbtable=table, **options)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Truncate a table, or create it, and insert `rows`. Each connection commits alone: rerun after a failure."""
-        options = {"batchsize": ROWS_PER_TRIP, "numPartitions": self.connections, "truncate": True, **self.options}
-        rows.write.format("jdbc").mode("overwrite").save(url=self.url, dbtable=table, **options)
+        """Make `rows` a table's content, wholly or not at all. No rows mean no change.
+
+        The executors fill a work table, and one transaction inside the database then moves its rows over.
+        """
+        spark, work = rows.sparkSession, f"work_{uuid.uuid4().hex[:16]}"
+        rows = materialize(rows, "database-load")
+        self.append(table, rows.limit(0))
+        if not (expected := rows.count()):
+            return
+        self.append(work, rows.limit(0))
+        try:
+            self.append(work, rows)
+            # A task that dies just after its commit is run again, and inserts its rows a second time.
+            arrived = self._reader(spark).load(query=f"SELECT COUNT(*) AS arrived FROM {work}").first()[0]
+            if arrived != expected:
+                raise WarehouseError(f"{arrived} rows arrived for {table} instead of {expected}. Run the load again.")
+            names = ", ".join(self._quoted(spark, name) for name in rows.columns)
+            self._execute(spark, f"DELETE FROM {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {work}")
+        finally:
+            self._execute(spark, f"DROP TABLE {work}")
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": ROWS_PER_TRIP, "preferTimestampNTZ": True, **self.options}
@@ -59,4 +97,5 @@ class Database:
 
 
 def database_source(spark: SparkSession, database: Database) -> Source:
+    """The raw tables of a database, in which they have their usual names."""
     return Source(lambda name: database.read(spark, name, SOURCE_SCHEMAS[name]))

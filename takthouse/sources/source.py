@@ -29,4 +29,5 @@ def table_path(folder: str, name: str) -> str:
 
 
 def folder_source(spark: SparkSession, folder: str) -> Source:
+    """The raw tables in a folder. Each shows the files that are there when it is first asked for."""
     return Source(lambda name: spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(table_path(folder, name)))

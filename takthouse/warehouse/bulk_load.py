@@ -30,6 +30,8 @@ class LoadRequest:
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a request did."""
+
     row_count: int
     truncated: bool
 

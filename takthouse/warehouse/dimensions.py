@@ -44,6 +44,7 @@ def merge_lines(warehouse: Warehouse) -> None:
 
 
 def merge_models(warehouse: Warehouse) -> None:
+    """Every attribute of a model follows the source, its capacity class and its active flag included."""
     _merge(warehouse, layout.DIM_BATTERY_MODEL, dimensions.models(warehouse[layout.STG_BATTERY_MODEL].read()))
 
 

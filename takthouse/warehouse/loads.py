@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takthouse.defaults import DEFAULT_CATCH_UP
 from takthouse.functions.periods import ALL_TIME, TimeRange, resolve_time
 from takthouse.plans import extracts, facts
 from takthouse.plans.star import DerivedStar
@@ -27,13 +28,6 @@ CONTROL_MEASURES = {
     "sensor": "sample_count",
 }
 
-# The catch-up that `incremental_fact_load` runs by default. The ranges overlap, so late bookings are picked up.
-CATCH_UP_RANGES = (
-    TimeRange(end=datetime(2024, 2, 25)),
-    TimeRange(datetime(2024, 2, 20), datetime(2024, 3, 5)),
-    TimeRange(start=datetime(2024, 3, 4, 12)),
-)
-
 
 def prepare_and_stage(warehouse: Warehouse, source: Source, names: Sequence[str], run_id: str | None = None) -> None:
     """Get ready to load the named facts in full: sync the dimensions that they look up, and stage their rows."""
@@ -189,6 +183,7 @@ def load_fact_sensor(spark: SparkSession, source_folder: str, warehouse_folder:
 
 
 def sensor_fact_by_source_id(stored: DataFrame) -> DataFrame:
+    """The sensor fact without its surrogate keys and lineage."""
     return stored.select("machine_id", "metric_id", "window_start", "window_end", "date_id", *layout.WINDOW_STATISTICS)
 
 
@@ -209,7 +204,7 @@ def incremental_fact_load(
     spark: SparkSession,
     source_folder: str,
     warehouse_folder: str | None = None,
-    ranges: Sequence[TimeRange] = CATCH_UP_RANGES,
+    ranges: Sequence[TimeRange] = DEFAULT_CATCH_UP,
 ) -> DataFrame:
     """Load the production records range by range, and return control totals per day and the run that last wrote them.
 

@@ -25,6 +25,7 @@ def set_up(warehouse: Warehouse, source: Source) -> None:
 
 
 def create_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = layout.STAR_TABLES) -> None:
+    """Create the missing tables empty. Existing ones are kept, whatever their columns."""
     run_together(warehouse.spark, (warehouse[spec].create for spec in specs))
 
 

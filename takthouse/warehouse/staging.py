@@ -106,8 +106,7 @@ def stage_in_database(spark: SparkSession, source: Source, target: Database, dur
     extracted += [(layout.STAGING_OF_FACT[fact], of(source, during).accepted) for fact, of in extracts.OF_FACT.items()]
 
     def write(spec: TableSpec, rows: DataFrame) -> None:
-        staged = materialize(conform(stamped(rows, run_id=run_id, src_system=RECORD_SYSTEM), spec.columns), spec.name)
-        (target.create if staged.isEmpty() else target.replace)(spec.name, staged)
+        target.replace(spec.name, conform(stamped(rows, run_id=run_id, src_system=RECORD_SYSTEM), spec.columns))
 
     run_together(spark, (partial(write, spec, rows) for spec, rows in extracted))
 

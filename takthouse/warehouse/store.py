@@ -130,6 +130,7 @@ def open_star(spark: SparkSession, data: str | Star) -> Star:
 
 
 def new_run_id() -> str:
+    """A unique name for a run that sorts by time."""
     return f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 

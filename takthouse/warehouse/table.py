@@ -163,7 +163,10 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not list. They may go once no running job can be using them."""
         in_use = set(self._current().folders)
-        return [f"{self._data}/{folder}" for folder in self._folders_of("*") if folder not in in_use]
+        live_writes = {_write_of(folder) for folder in in_use}
+        dead_writes = [write for write in self._matching("write_id=*") if write not in live_writes]
+        dead_parts = [part for part in self._folders_of("*") if _write_of(part) in live_writes and part not in in_use]
+        return [f"{self._data}/{folder}" for folder in dead_writes + dead_parts]
 
     def _current(self) -> _Version:
         number, content = self._versions.latest()
@@ -195,13 +198,15 @@ class Table:
         return Change(self._folders_of(write_id), totals["rows"], totals["serial"]) if totals["rows"] else Change()
 
     def _folders_of(self, write_id: str) -> list[str]:
-        pattern = "/".join([self._data, f"write_id={write_id}", *(f"{name}=*" for name in self._partitioning)])
-        return [path[path.rindex("write_id=") :] for path in self._versions.glob(pattern)]
+        return self._matching("/".join([f"write_id={write_id}", *(f"{name}=*" for name in self._partitioning)]))
+
+    def _matching(self, pattern: str) -> list[str]:
+        return [path[path.rindex("write_id=") :] for path in self._versions.glob(f"{self._data}/{pattern}")]
 
     def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         """Those of `folders` that have a row with one of the keys. Only folder names are collected."""
         lead, in_range = self._key[0], F.lit(True)
-        if len(folders) > 1 and self.spec.columns[lead] in ("int", "bigint"):
+        if self._partitioning and self.spec.columns[lead] in ("int", "bigint"):
             ranges = id_ranges(keys, lead)
             in_range = in_ranges(lead, ranges)
             if lead == self.spec.partition:
@@ -230,5 +235,9 @@ def id_partition(source_id: Column) -> Column:
     return F.pmod(F.shiftright(source_id, 20), 1024).cast("int")
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2]) if "/" in folder else 0

@@ -147,13 +147,27 @@ def test_a_faulty_request_changes_nothing(warehouse, send):
     assert values(warehouse[layout.STG_QC_RECORD].read(), "qc_id") == [1]
 
 
-def test_staging_between_databases_equals_staging_between_folders(spark, warehouse, awkward_plant, tmp_path):
-    # Derby comes with Spark and runs inside its process, so no server is involved.
+@pytest.fixture
+def new_database(spark, tmp_path):
+    """Derby comes with Spark and runs inside its process, so no server is involved."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    records, target = (Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3) for _ in range(2))
+    return lambda: Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
+def test_a_database_table_keeps_its_rows_if_the_new_ones_do_not_fit(spark, new_database):
+    database = new_database()
+    for first in (0, 5):
+        database.replace("numbers", spark.range(first, first + 2).selectExpr("CAST(id AS int) AS id"))
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        database.replace("numbers", spark.range(2**31 - 2, 2**31 + 2))
+    assert values(database.read(spark, "numbers", {"id": "bigint"}), "id") == [5, 6]
+
+
+def test_staging_between_databases_equals_staging_between_folders(spark, warehouse, awkward_plant, new_database):
+    records, target = new_database(), new_database()
     files, during = folder_source(spark, awkward_plant), TimeRange(at("2024-02-20"), at("2024-03-10 02:30"))
     for name in SOURCE_SCHEMAS.keys() - {"sensor_reading", "batch_status_event", "defect_type"}:
-        records.replace(name, files[name])
+        records.append(name, files[name])
     source = database_source(spark, records)
     assert source["qc_record"].rdd.getNumPartitions() == 3
 
