@@ -23,11 +23,35 @@ from takthouse.warehouse.loader import Scope
 
 # A job is a public function of one of these modules that takes a session first and returns a DataFrame.
 JOB_MODULES = (
-    *(landing, setup, dimensions, derived, staging, bulk_load, loads, refresh, upkeep),
-    *(oee, defects, downtime, adherence, orders, states, sensors, scorecard),
-    *(features, defect_rate, forecast),
-    *(constraints, feed, intervals, stored),
-    *(sensor_feed, preview, batch_status, records, findings),
+    landing,
+    setup,
+    dimensions,
+    derived,
+    staging,
+    bulk_load,
+    loads,
+    refresh,
+    upkeep,
+    oee,
+    defects,
+    downtime,
+    adherence,
+    orders,
+    states,
+    sensors,
+    scorecard,
+    features,
+    defect_rate,
+    forecast,
+    constraints,
+    feed,
+    intervals,
+    stored,
+    sensor_feed,
+    preview,
+    batch_status,
+    records,
+    findings,
 )
 
 
@@ -48,10 +72,8 @@ OPTIONS: dict[str, dict] = {
     "day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "period": {"help": f"one of {', '.join(map(repr, PERIODS))}; default: all dates"},
     "warehouse_folder": {"help": "default: rehearse in a new warehouse in the scratch space"},
-    **dict.fromkeys(("line_id", "model_id", "order_id"), {"type": int}),
-    **dict.fromkeys(
-        ("top", "bins", "horizon_hours", "lookback_days", "expected_samples", "max_folders"), {"type": int}
-    ),
+    **dict.fromkeys(("line_id", "model_id", "order_id", "top", "bins"), {"type": int}),
+    **dict.fromkeys(("horizon_hours", "lookback_days", "expected_samples", "max_folders"), {"type": int}),
     **dict.fromkeys(("grace", "max_gap", "stale_after"), {"type": minutes, "metavar": "MINUTES"}),
     **dict.fromkeys(("periods", "columns", "parameters"), {"nargs": "+"}),
     "names": {"nargs": "+", "choices": list(layout.FACTS)},

@@ -34,11 +34,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under `spark.checkpoint.dir`, which all executors share and which outlives any of them."""
+    """A fresh path under `spark.checkpoint.dir`, which all executors share and which outlives any of them.
+
+    Only a session on a single machine may leave that setting out, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise WarehouseError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="takthouse-"))
         shared = context.getCheckpointDir()

@@ -358,9 +358,21 @@ BATCHES_SEEN = {
 
 ALL_TABLES = (
     *STAR_TABLES,
-    *(*REJECTS.values(), REJECTED_WINDOWS, *HELD.values(), EXTRACT_LOG),
-    *(BATCH_WITH_STATUS, DOWNTIME_WITH_DURATION, FORECAST_MODEL),
-    *(CLOSED_WINDOWS, PREVIEW_WINDOWS, CRITICAL_ALERTS, REJECTED_READINGS, TOO_LATE_READINGS),
-    *(LIVE_BATCH_STATUS, LIVE_PARETO, LIVE_OEE),
-    *(*READINGS_SEEN.values(), *BATCHES_SEEN.values()),
+    *REJECTS.values(),
+    REJECTED_WINDOWS,
+    *HELD.values(),
+    EXTRACT_LOG,
+    BATCH_WITH_STATUS,
+    DOWNTIME_WITH_DURATION,
+    FORECAST_MODEL,
+    CLOSED_WINDOWS,
+    PREVIEW_WINDOWS,
+    CRITICAL_ALERTS,
+    REJECTED_READINGS,
+    TOO_LATE_READINGS,
+    LIVE_BATCH_STATUS,
+    LIVE_PARETO,
+    LIVE_OEE,
+    *READINGS_SEEN.values(),
+    *BATCHES_SEEN.values(),
 )

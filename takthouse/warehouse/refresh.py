@@ -1,4 +1,4 @@
-"""The whole way from raw tables to star schema, and the upkeep of a warehouse."""
+"""The whole way from raw tables to star schema."""
 
 from functools import partial
 

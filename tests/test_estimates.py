@@ -184,9 +184,14 @@ def test_warnings_agree_with_the_forecast(spark, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
-        *(forecast.train_forecast_models, forecast.sensor_forecast, forecast.forecast_backtest),
-        *(forecast.forecast_threshold_warnings, defect_rate.defect_rate_model),
-        *(sensor_value_quantiles, slippage_quantiles, sensor_feed_cardinality),
+        forecast.train_forecast_models,
+        forecast.sensor_forecast,
+        forecast.forecast_backtest,
+        forecast.forecast_threshold_warnings,
+        defect_rate.defect_rate_model,
+        sensor_value_quantiles,
+        slippage_quantiles,
+        sensor_feed_cardinality,
     ],
 )
 def test_no_data_gives_no_estimates(spark, empty_plant, job):

@@ -36,9 +36,16 @@ def plan(capsys):
 @pytest.mark.parametrize(
     "report",
     [
-        *(oee.oee_daily, oee.oee_kpis_by_period, adherence.schedule_adherence, orders.shift_coverage),
-        *(features.batch_features, features.batch_features_own_line, downtime.downtime_batch_attribution),
-        *(sensors.available_metrics, sensors.sensor_latest_values, feed.sensor_completeness),
+        oee.oee_daily,
+        oee.oee_kpis_by_period,
+        adherence.schedule_adherence,
+        orders.shift_coverage,
+        features.batch_features,
+        features.batch_features_own_line,
+        downtime.downtime_batch_attribution,
+        sensors.available_metrics,
+        sensors.sensor_latest_values,
+        feed.sensor_completeness,
     ],
 )
 def test_no_nested_loop_no_forced_broadcast_and_no_python(large, sample_plant, plan, report):

@@ -17,12 +17,27 @@ from takthouse.warehouse.store import Warehouse
 from tests.comparison import assert_same_rows, run_sql, values
 
 STAR_REPORTS = [
-    *(oee.oee_daily, oee.oee_trend, oee.oee_kpis_by_period, oee.oee_by_selector),
-    *(defects.defect_pareto, defects.defect_pareto_top10, defects.defect_rate_by_model, downtime.downtime_pareto),
-    *(adherence.schedule_adherence, adherence.worst_batches, adherence.adherence_kpis),
-    *(adherence.slippage_histogram, adherence.slippage_trend, orders.batch_timeline, orders.gantt_rows),
-    *(sensors.sensor_by_machine, sensors.sensor_history, sensors.sensor_threshold_status, feed.sensor_completeness),
-    *(features.batch_features, features.batch_features_own_line),
+    oee.oee_daily,
+    oee.oee_trend,
+    oee.oee_kpis_by_period,
+    oee.oee_by_selector,
+    defects.defect_pareto,
+    defects.defect_pareto_top10,
+    defects.defect_rate_by_model,
+    downtime.downtime_pareto,
+    adherence.schedule_adherence,
+    adherence.worst_batches,
+    adherence.adherence_kpis,
+    adherence.slippage_histogram,
+    adherence.slippage_trend,
+    orders.batch_timeline,
+    orders.gantt_rows,
+    sensors.sensor_by_machine,
+    sensors.sensor_history,
+    sensors.sensor_threshold_status,
+    feed.sensor_completeness,
+    features.batch_features,
+    features.batch_features_own_line,
 ]
 
 
