@@ -25,6 +25,9 @@ INPUTS = ("model_id", "shift_id", "slippage_ratio", *SENSOR_FEATURES)
 # Overruns beyond these shares of the plan are batches that someone forgot to close, and say no more about quality.
 OVERRUN_LIMITS = (-1.0, 1.5)
 
+# The ridge penalty times the number of examples. The fewer there are, the closer the model stays to their mean.
+TOTAL_PENALTY = 1_000
+
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a ridge regression to `defect_rate_pct`. It is solved from sums, so it needs no seed and no iterations."""
@@ -35,7 +38,7 @@ def train(examples: DataFrame) -> PipelineModel:
         ),
         OneHotEncoder(inputCol="model_index", outputCol="model_flags"),
         VectorAssembler(inputCols=[*numeric, "model_flags"], outputCol="features"),
-        LinearRegression(labelCol="defect_rate_pct", solver="normal", regParam=0.1),
+        LinearRegression(labelCol="defect_rate_pct", solver="normal", regParam=TOTAL_PENALTY / examples.count()),
     ]
     return Pipeline(stages=stages).fit(examples.select(*INPUTS, "defect_rate_pct").withColumns(numeric))
 
