@@ -13,7 +13,7 @@ from takthouse.catalog import BATCH_STATUSES
 from takthouse.errors import DataQualityError
 from takthouse.functions.schemas import constant_rows
 from takthouse.session import materialize
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 
 # Per table, the rules under the name of the column they are about. As in SQL, a rule that comes out null is kept.
 VALUE_RULES = {
@@ -72,7 +72,7 @@ INCOMPLETE = {
 
 def check_value_rules(spark: SparkSession, source_folder: str, strict: bool = False) -> DataFrame:
     """Count the rows that break each value rule, in one pass per table."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
 
     def check(table: str) -> DataFrame:
         results = [
@@ -92,7 +92,7 @@ def check_value_rules(spark: SparkSession, source_folder: str, strict: bool = Fa
 def check_references(spark: SparkSession, source_folder: str, strict: bool = False) -> DataFrame:
     """Count the rows, and their distinct values, whose foreign key finds no parent. Null keys are not checked."""
     statuses = constant_rows(spark, ({"status_code": code} for code in BATCH_STATUSES), {"status_code": "string"})
-    source = folder_source(spark, source_folder).replacing(batch_status=statuses)
+    source = open_source(spark, source_folder).replacing(batch_status=statuses)
 
     def check(table: str, column: str, parent: str) -> DataFrame:
         counts = orphans(source[table].select(column), source[parent].select(source[parent].columns[0]))
@@ -104,7 +104,7 @@ def check_references(spark: SparkSession, source_folder: str, strict: bool = Fal
 
 def check_keys_and_nulls(spark: SparkSession, source_folder: str, strict: bool = False) -> DataFrame:
     """Count null and repeated business keys, and rows that lack a required value, in the growing tables."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
 
     def check(table: str) -> DataFrame:
         key, incomplete = BUSINESS_KEYS[table], F.expr(INCOMPLETE.get(table, "false"))

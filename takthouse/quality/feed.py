@@ -8,7 +8,7 @@ from takthouse.functions.statistics import approx_distinct
 from takthouse.plans import readings
 from takthouse.plans.readings import SERIES, SERIES_IDS
 from takthouse.plans.star import Star
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.warehouse.store import open_star
 
 WINDOWS_PER_DAY = DAY // QUARTER_HOUR
@@ -17,7 +17,7 @@ WINDOWS_PER_DAY = DAY // QUARTER_HOUR
 def sensor_time_extent(spark: SparkSession, source_folder: str) -> DataFrame:
     """The first and last time, the rows and the days of each measurement, to plan loads and backfills."""
     per_day = (
-        folder_source(spark, source_folder)["sensor_reading"]
+        open_source(spark, source_folder)["sensor_reading"]
         .groupBy("measurement", readings.window_start(DAY))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("row_count"))
     )
@@ -31,7 +31,7 @@ def sensor_time_extent(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def sensor_schema_drift(spark: SparkSession, source_folder: str) -> DataFrame:
     """The metric and machine names that the warehouse does not know, and how many strict 15-minute runs each stops."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     unknown = readings.unknown_names(readings.screen_names(readings.named(source["sensor_reading"]), source))
     return unknown.groupBy("kind", "unknown_name").agg(
         F.count("*").alias("row_count"),
@@ -43,7 +43,7 @@ def sensor_schema_drift(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def sensor_feed_cardinality(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each day's rows and about how many distinct machines, series and points: a cheap watch for silence or floods."""
-    usable = readings.usable(folder_source(spark, source_folder)["sensor_reading"])
+    usable = readings.usable(open_source(spark, source_folder)["sensor_reading"])
     return usable.groupBy(F.col("ts").cast("date").alias("reading_date")).agg(
         F.count("*").alias("row_count"),
         approx_distinct("machine_code").alias("approx_machines"),
@@ -93,7 +93,7 @@ def sensor_completeness(spark: SparkSession, data: str | Star, expected_samples:
 
 def late_readings_report(spark: SparkSession, source_folder: str) -> DataFrame:
     """Per machine and day: the points that arrived after their window's end, and the windows that need a backfill."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     per_window = (
         readings.known(source)
         .groupBy(*SERIES_IDS, "ts", "value")

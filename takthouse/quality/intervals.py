@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from takthouse.plans import extracts, facts
 from takthouse.plans.star import DerivedStar
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 
 
 def interval_edge_losses(spark: SparkSession, source_folder: str) -> DataFrame:
     """Per line and day: the inspections and findings that fall in another quarter hour than their batch's end."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     star = DerivedStar(source)
     bookable = source["qc_defect"].join(facts.bookable_defect_types(star), "defect_code", "left_semi")
     lost = F.col("is_lost")
@@ -31,7 +31,7 @@ def interval_edge_losses(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def interval_scope_plan(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each batch's planned start from its order's full history, beside the one that its own interval would give."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     closed = source["production_batch"].where(F.isnotnull("end_time"))
     in_interval = extracts.with_interval_prior(closed, "staged_prior_qty").select("batch_id", "staged_prior_qty")
     return (

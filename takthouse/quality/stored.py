@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from takthouse.plans.extracts import RECORDS_OF_FACT
 from takthouse.quality.constraints import orphans, report
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.warehouse import layout
 from takthouse.warehouse.loader import FactLoader
 from takthouse.warehouse.loads import prepare_and_stage
@@ -57,7 +57,7 @@ def reconcile_loads(spark: SparkSession, source_folder: str, warehouse_folder: s
     `rows_missing` is what that leaves over, and is 0 once the loads have caught up. Without a warehouse folder this
     is a rehearsal, which loads a new warehouse first.
     """
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     if not warehouse_folder:
         prepare_and_stage(warehouse, source, layout.RECORD_FACTS)
         FactLoader(warehouse, source).load_staged(layout.RECORD_FACTS)

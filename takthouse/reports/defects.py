@@ -11,7 +11,7 @@ from takthouse.functions.exact import exact_percent
 from takthouse.functions.periods import PERIODS, in_period, period_start
 from takthouse.operators.hierarchy import ancestry
 from takthouse.plans.star import Star
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.warehouse.store import open_star
 
 
@@ -87,7 +87,7 @@ def defect_rate_by_model(spark: SparkSession, data: str | Star) -> DataFrame:
 
 def defect_hierarchy_rollup(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each defect code with the findings booked on it and on everything below it, its family."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     members = ancestry(source["defect_type"], "defect_code", "parent_code")
     sizes = members.groupBy("ancestor").agg(F.count("*").alias("family_size"))
     totals = (

@@ -12,7 +12,7 @@ from takthouse.operators.running import max_before
 from takthouse.plans import readings
 from takthouse.plans.star import Star
 from takthouse.session import materialize
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.warehouse.store import open_star
 
 
@@ -35,7 +35,7 @@ def downtime_pareto(spark: SparkSession, data: str | Star) -> DataFrame:
 
 def downtime_batch_attribution(spark: SparkSession, source_folder: str) -> DataFrame:
     """The batch that each stop hit: the one recorded, else the oldest that was running on the line when it began."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     stops = source["downtime_event"].join(source["machine"].select("machine_id", "line_id"), "machine_id", "left")
     covered = with_covering(
         stops,
@@ -60,7 +60,7 @@ def machine_stop_episodes(
     spark: SparkSession, source_folder: str, max_gap: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
     """The stops in each machine's run signal, and whether a closed event in the downtime log touches them."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     ticks = (
         readings.known(source, ["machine_state_num"])
         .groupBy("machine_id", "ts")

@@ -8,7 +8,7 @@ from takthouse.functions.clock import elapsed
 from takthouse.functions.labels import adherence_status, first_that_applies, selected
 from takthouse.operators.running import id_block, sum_before
 from takthouse.plans.star import DerivedStar, Star
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.warehouse.store import open_star
 
 UNITS_PER_BLOCK = 1_000_000
@@ -54,7 +54,7 @@ def gantt_rows(spark: SparkSession, data: str | Star, order_id: int | None = Non
 
 def order_progress(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each order that has a finished batch, with its output so far, its late batches and its open ones."""
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     finished = (
         DerivedStar(source)
         .production.groupBy("order_id")
@@ -82,7 +82,7 @@ def shift_coverage(spark: SparkSession, source_folder: str) -> DataFrame:
     The calendar starts a day early, since that day's night shift reaches into the first. Work that begins in a
     handover hour counts nowhere.
     """
-    source = folder_source(spark, source_folder)
+    source = open_source(spark, source_folder)
     orders = source["production_order"].selectExpr("planned_start AS begins", "true AS is_order")
     batches = source["production_batch"].selectExpr("start_time AS begins", "false AS is_order")
     midnight = F.col("shift_date").cast("timestamp_ntz")

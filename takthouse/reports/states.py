@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from takthouse.functions.clock import HOUR, MICROSECOND, MINUTE, elapsed, slot
 from takthouse.functions.labels import translate
 from takthouse.operators.running import sum_steps
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 
 # The state that each status puts a batch in. Any other status counts as "other".
 STATES = {"CREATED": "waiting", "STARTED": "running", "RESUMED": "running", "PAUSED": "paused", "HELD": "held"}
@@ -21,7 +21,7 @@ def batch_state_durations(spark: SparkSession, source_folder: str) -> DataFrame:
         length = elapsed(previous["event_ts"], current["event_ts"])
         return {state: F.when(previous["state"] == state, length) for state in states}
 
-    events = folder_source(spark, source_folder)["batch_status_event"].select(
+    events = open_source(spark, source_folder)["batch_status_event"].select(
         "batch_id",
         "event_ts",
         slot(F.col("event_ts"), HOUR).alias("hour"),

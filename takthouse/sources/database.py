@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from takthouse.errors import WarehouseError
 from takthouse.functions.schemas import Columns, conform
 from takthouse.session import materialize
-from takthouse.sources.schemas import SOURCE_SCHEMAS
-from takthouse.sources.source import Source
 
 ROWS_PER_TRIP = 10_000
 
@@ -94,8 +92,3 @@ class Database:
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": ROWS_PER_TRIP, "preferTimestampNTZ": True, **self.options}
         return spark.read.format("jdbc").options(url=self.url, **options)
-
-
-def database_source(spark: SparkSession, database: Database) -> Source:
-    """The raw tables of a database, in which they have their usual names."""
-    return Source(lambda name: database.read(spark, name, SOURCE_SCHEMAS[name]))

@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from takthouse.functions.schemas import ddl
+from takthouse.sources.database import Database
 from takthouse.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -28,6 +29,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def folder_source(spark: SparkSession, folder: str) -> Source:
-    """The raw tables in a folder. Each shows the files that are there when it is first asked for."""
-    return Source(lambda name: spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(table_path(folder, name)))
+def is_database_url(location: str) -> bool:
+    """Whether a location names a database and not a folder."""
+    return str(location).startswith("jdbc:")
+
+
+def open_source(spark: SparkSession, location: str) -> Source:
+    """The raw tables in a folder, or behind a JDBC URL. A table in a folder has the files of when it is asked for."""
+    if is_database_url(location):
+        return database_source(spark, Database(location))
+    return Source(lambda name: spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(table_path(location, name)))
+
+
+def database_source(spark: SparkSession, database: Database) -> Source:
+    """The raw tables of a database, in which they have their usual names."""
+    return Source(lambda name: database.read(spark, name, SOURCE_SCHEMAS[name]))

@@ -8,7 +8,7 @@ from takthouse.plans import facts
 from takthouse.plans.star import DerivedStar
 from takthouse.reports.defects import finding_totals
 from takthouse.session import materialize
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse
@@ -22,7 +22,7 @@ def stream_defect_pareto(
     The totals are a streaming aggregation whose state is one row per line and type. Findings are matched to the
     inspections that are there when the job starts.
     """
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     star, table = DerivedStar(source), warehouse[layout.LIVE_PARETO]
     inspections = facts.of_closed_batches(source["qc_record"], facts.batch_lookup(source), star).accepted
     totals = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from takthouse.functions.clock import MICROSECOND, date_id, elapsed, moment
 from takthouse.plans import readings
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse
@@ -30,7 +30,7 @@ def stream_sensor_preview(
     warehouse = Warehouse(spark, warehouse_folder)
     table = warehouse[layout.PREVIEW_WINDOWS]
     feed = read_stream(spark, source_folder, "sensor_reading", pace)
-    source = folder_source(spark, source_folder).replacing(sensor_reading=feed)
+    source = open_source(spark, source_folder).replacing(sensor_reading=feed)
 
     # A watermark needs a timestamp with a zone. Going by way of the epoch keeps the session's zone out of it.
     timed = readings.known(source).withColumn("ts", F.timestamp_micros(elapsed(moment(EPOCH), F.col("ts"))))

@@ -15,7 +15,7 @@ from takthouse.operators.skew import with_keys_in
 from takthouse.plans import extracts
 from takthouse.reports.oee import GRAIN, oee_groups
 from takthouse.session import materialize, run_together
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.loader import FactLoader, prepare_dimensions
@@ -73,7 +73,7 @@ class _FactStream:
 
     def run(self, pace: Pace) -> None:
         spark = self.warehouse.spark
-        prepare_dimensions(self.warehouse, folder_source(spark, self.source_folder), self.facts)
+        prepare_dimensions(self.warehouse, open_source(spark, self.source_folder), self.facts)
         # Each table travels in a struct column of its own, which is null in the rows of the others.
         streams = (read_stream(spark, self.source_folder, t, pace).select(F.struct("*").alias(t)) for t in self.tables)
         mixed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
@@ -84,7 +84,7 @@ class _FactStream:
         mixed = materialize(mixed, "arrivals")
         arrived = {table: mixed.where(F.isnotnull(table)).select(f"{table}.*") for table in self.tables}
         known, of_touched_orders = self._remember(arrived["production_batch"], token)
-        at_rest = folder_source(self.warehouse.spark, self.source_folder)
+        at_rest = open_source(self.warehouse.spark, self.source_folder)
         news = at_rest.replacing(**arrived | {"production_batch": of_touched_orders})
 
         def extract(fact: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from takthouse.plans import extracts, status
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse
 
 
 def sync_batch_status(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Apply the status log to the batch table, store the result, and return each batch's status, start and end."""
-    source, table = folder_source(spark, source_folder), Warehouse(spark, warehouse_folder)[layout.BATCH_WITH_STATUS]
+    source, table = open_source(spark, source_folder), Warehouse(spark, warehouse_folder)[layout.BATCH_WITH_STATUS]
     table.replace(status.apply_log(source["production_batch"], source["batch_status_event"]))
     return table.read().select("batch_id", "status_code", "start_time", "end_time", "event_count")
 
@@ -18,5 +18,5 @@ def sync_batch_status(spark: SparkSession, source_folder: str, warehouse_folder:
 def downtime_durations(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Store every downtime event with its minutes, null while it is open, and return them."""
     table = Warehouse(spark, warehouse_folder)[layout.DOWNTIME_WITH_DURATION]
-    table.replace(extracts.with_downtime_minutes(folder_source(spark, source_folder)["downtime_event"]))
+    table.replace(extracts.with_downtime_minutes(open_source(spark, source_folder)["downtime_event"]))
     return table.read().select("event_id", "machine_id", "start_ts", "end_ts", "duration_min")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from takthouse.plans import dimensions
 from takthouse.session import run_together
-from takthouse.sources.source import Source, folder_source
+from takthouse.sources.source import Source, open_source
 from takthouse.warehouse import layout
 from takthouse.warehouse.staging import MASTER_STAGING, stage
 from takthouse.warehouse.store import Warehouse, new_run_id
@@ -69,7 +69,7 @@ def sync_all_dimensions(
 
     Without a warehouse folder this is a rehearsal, which syncs twice to show that the second time changes no key.
     """
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     for _ in range(1 if warehouse_folder else 2):
         sync_dimensions(warehouse, source, run_id)
 

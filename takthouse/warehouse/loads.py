@@ -12,10 +12,10 @@ from takthouse.functions.periods import ALL_TIME, TimeRange, resolve_time
 from takthouse.plans import extracts, facts
 from takthouse.plans.star import DerivedStar
 from takthouse.session import run_together
-from takthouse.sources.source import Source, folder_source
+from takthouse.sources.source import Source, open_source
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.loader import FactLoader, Scope, prepare_dimensions
-from takthouse.warehouse.staging import stage_facts
+from takthouse.warehouse.staging import log_extracts, stage_facts
 from takthouse.warehouse.store import Warehouse, new_run_id, stamped
 from takthouse.warehouse.table import Change
 
@@ -46,10 +46,11 @@ def load_range(
     during: TimeRange,
     run_id: str | None = None,
     names: Sequence[str] = tuple(layout.FACTS),
+    strict: bool = False,
 ) -> dict[str, Change]:
     """Extract a range and upsert it into the facts. Rows outside the range stay as they are."""
-    stage_facts(warehouse, source, during, run_id, names)
-    return FactLoader(warehouse, source).load_staged(names, resume=True)
+    stage_facts(warehouse, source, during, run_id, names, strict)
+    return FactLoader(warehouse, source, strict=strict).load_staged(names, resume=True)
 
 
 def extract_and_load(
@@ -59,10 +60,12 @@ def extract_and_load(
     during: TimeRange = ALL_TIME,
     run_id: str | None = None,
     names: Sequence[str] = tuple(layout.FACTS),
+    strict: bool = False,
 ) -> DataFrame:
     """The quarter-hourly run: extract a range, upsert it into all facts or the named ones, and return its totals."""
-    warehouse = Warehouse(spark, warehouse_folder)
-    changes = load_range(warehouse, folder_source(spark, source_folder), during, run_id, names)
+    warehouse, run_id = Warehouse(spark, warehouse_folder), run_id or new_run_id()
+    changes = load_range(warehouse, open_source(spark, source_folder), during, run_id, names, strict)
+    log_extracts(warehouse, run_id)
     return control_totals({fact: warehouse[layout.FACTS[fact]].rows_of(changes.get(fact, Change())) for fact in names})
 
 
@@ -91,7 +94,7 @@ def load_staged_facts(
 ) -> DataFrame:
     """Load all facts, or the named ones, from what is staged, and return their control totals per day."""
     warehouse = Warehouse(spark, warehouse_folder)
-    FactLoader(warehouse, folder_source(spark, source_folder), scope, strict).load_staged(names, resume)
+    FactLoader(warehouse, open_source(spark, source_folder), scope, strict).load_staged(names, resume)
     return control_totals(_stored(warehouse, names))
 
 
@@ -192,7 +195,7 @@ def load_all_facts(spark: SparkSession, source_folder: str, warehouse_folder: st
 
     Without a warehouse folder this is a rehearsal, which stops after the quality fact and resumes as after a failure.
     """
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     prepare_and_stage(warehouse, source, list(layout.FACTS))
     is_rehearsal = warehouse_folder is None
     if is_rehearsal:
@@ -210,7 +213,7 @@ def incremental_fact_load(
 
     Runs are numbered from 1. The ranges may overlap: a row that comes again replaces itself.
     """
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     prepare_dimensions(warehouse, source, layout.RECORD_FACTS)
     for number, during in enumerate(ranges, start=1):
         load_range(warehouse, source, during, str(number), layout.RECORD_FACTS)
@@ -224,7 +227,7 @@ def fact_load_rejects(
 
     Open batches, their inspections and findings, and open stops are merely waiting and are not listed.
     """
-    warehouse, source, run_id = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder), new_run_id()
+    warehouse, source, run_id = Warehouse(spark, warehouse_folder), open_source(spark, source_folder), new_run_id()
     star = DerivedStar(source)
 
     def screen(fact: str) -> None:
@@ -264,7 +267,7 @@ def _load_alone(
     scope: Scope = Scope.HISTORY,
     strict: bool = False,
 ) -> DataFrame:
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     prepare_and_stage(warehouse, source, [fact])
     FactLoader(warehouse, source, scope, strict).load_staged([fact])
     return warehouse[layout.FACTS[fact]].read()

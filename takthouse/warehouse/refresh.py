@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from takthouse.reports.scorecard import line_scorecard
 from takthouse.session import run_together
-from takthouse.sources.source import Source, folder_source
+from takthouse.sources.source import Source, open_source
 from takthouse.warehouse.dimensions import sync_dimensions
 from takthouse.warehouse.loader import FactLoader
 from takthouse.warehouse.setup import create_tables, seed_dimensions
@@ -37,5 +37,5 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Refresh a warehouse from a folder of raw tables, and return the daily scorecard of each line from it."""
     warehouse = Warehouse(spark, warehouse_folder)
-    refresh(warehouse, folder_source(spark, source_folder), run_id)
+    refresh(warehouse, open_source(spark, source_folder), run_id)
     return line_scorecard(spark, warehouse.star())

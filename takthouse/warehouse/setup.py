@@ -12,7 +12,7 @@ from takthouse.functions.schemas import constant_rows, mismatches
 from takthouse.plans import dimensions
 from takthouse.session import materialize, run_together
 from takthouse.sources.landing import row_counts
-from takthouse.sources.source import Source, folder_source
+from takthouse.sources.source import Source, open_source
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse
 from takthouse.warehouse.table import TableSpec
@@ -76,7 +76,7 @@ def bootstrap_warehouse(spark: SparkSession, source_folder: str, warehouse_folde
 
     Without a warehouse folder this is a rehearsal, which sets up twice to show that the second time adds nothing.
     """
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     for _ in range(1 if warehouse_folder else 2):
         set_up(warehouse, source)
     counts = row_counts({spec.name: warehouse[spec].read() for spec in layout.STAR_TABLES})
@@ -86,7 +86,7 @@ def bootstrap_warehouse(spark: SparkSession, source_folder: str, warehouse_folde
 def seed_dim_date(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Seed the calendar with its standard years and every other day on which a batch ended, and return it."""
     warehouse = Warehouse(spark, warehouse_folder)
-    ended = folder_source(spark, source_folder)["production_batch"].select(F.col("end_time").cast("date"))
+    ended = open_source(spark, source_folder)["production_batch"].select(F.col("end_time").cast("date"))
     extend_calendar(warehouse, dimensions.day_range(spark, CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY).union(ended))
     return warehouse[layout.DIM_DATE].read()
 
@@ -94,7 +94,7 @@ def seed_dim_date(spark: SparkSession, source_folder: str, warehouse_folder: str
 def seed_dim_defect_type(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Flatten the defect hierarchy into its dimension, and return that."""
     warehouse = Warehouse(spark, warehouse_folder)
-    seed_defect_types(warehouse, folder_source(spark, source_folder))
+    seed_defect_types(warehouse, open_source(spark, source_folder))
     return warehouse[layout.DIM_DEFECT_TYPE].read()
 
 

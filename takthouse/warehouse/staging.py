@@ -16,7 +16,8 @@ from takthouse.functions.schemas import conform
 from takthouse.plans import extracts, readings
 from takthouse.session import materialize, run_together
 from takthouse.sources.database import Database
-from takthouse.sources.source import Source, folder_source
+from takthouse.sources.landing import row_counts
+from takthouse.sources.source import Source, open_source
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.store import Warehouse, new_run_id, stamped
 from takthouse.warehouse.table import Change, TableSpec
@@ -43,13 +44,14 @@ def stage_facts(
     during: TimeRange = ALL_TIME,
     run_id: str | None = None,
     names: Sequence[str] = tuple(layout.FACTS),
+    strict: bool = False,
 ) -> dict[str, Change]:
     """Run the extracts behind the named facts side by side, and quarantine the rows that lack a parent."""
     run_id = run_id or new_run_id()
 
     def extract(fact: str) -> Change:
         if fact == "sensor":
-            return stage_sensor(warehouse, source, during, run_id)[0]
+            return stage_sensor(warehouse, source, during, run_id, strict=strict)[0]
         rows = extracts.OF_FACT[fact](source, during.in_whole_intervals())
         jobs = [partial(stage, warehouse, layout.STAGING_OF_FACT[fact], rows.accepted, run_id)]
         if rows.refused is not None:
@@ -99,16 +101,20 @@ def stage_sensor(
     return staged, quarantined
 
 
-def stage_in_database(spark: SparkSession, source: Source, target: Database, during: TimeRange = ALL_TIME) -> None:
-    """Stage production records and master data in another database, for a warehouse that is kept there."""
-    during, run_id = during.in_whole_intervals(), new_run_id()
+def stage_in_database(
+    spark: SparkSession, source_folder: str, target_url: str, during: TimeRange = ALL_TIME, run_id: str | None = None
+) -> DataFrame:
+    """Stage records and master data in a database, for a warehouse that is kept there; return the row counts."""
+    source, target = open_source(spark, source_folder), Database(target_url)
+    during, run_id = during.in_whole_intervals(), run_id or new_run_id()
     extracted = [(spec, source[name]) for name, spec in MASTER_STAGING.items()]
     extracted += [(layout.STAGING_OF_FACT[fact], of(source, during).accepted) for fact, of in extracts.OF_FACT.items()]
 
-    def write(spec: TableSpec, rows: DataFrame) -> None:
+    def write_and_read_back(spec: TableSpec, rows: DataFrame) -> tuple[str, DataFrame]:
         target.replace(spec.name, conform(stamped(rows, run_id=run_id, src_system=RECORD_SYSTEM), spec.columns))
+        return spec.name, target.read(spark, spec.name, spec.columns)
 
-    run_together(spark, (partial(write, spec, rows) for spec, rows in extracted))
+    return row_counts(dict(run_together(spark, (partial(write_and_read_back, *table) for table in extracted))))
 
 
 def stage_all_extracts(
@@ -121,7 +127,7 @@ def stage_all_extracts(
     """Stage batches, inspections, findings and downtime, and return the logged row counts of each interval."""
     warehouse, run_id = Warehouse(spark, warehouse_folder), run_id or new_run_id()
     try:
-        stage_facts(warehouse, folder_source(spark, source_folder), during, run_id, layout.RECORD_FACTS)
+        stage_facts(warehouse, open_source(spark, source_folder), during, run_id, layout.RECORD_FACTS)
     finally:
         logged = log_extracts(warehouse, run_id)
     return _without_lineage(warehouse[layout.EXTRACT_LOG].rows_of(logged))
@@ -181,7 +187,7 @@ def stage_sensor_windows(
     strict: bool = False,
 ) -> DataFrame:
     """Run the sensor extract and return all its windows with a `verdict`: 'OK' if staged, else why not."""
-    warehouse, source = Warehouse(spark, warehouse_folder), folder_source(spark, source_folder)
+    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     staged, quarantined = stage_sensor(warehouse, source, during, run_id, measurement, strict)
     accepted = warehouse[layout.STG_SENSOR_AGG].rows_of(staged).withColumn("verdict", F.lit("OK"))
     refused = warehouse[layout.REJECTED_WINDOWS].rows_of(quarantined).withColumnRenamed("reason", "verdict")
@@ -197,7 +203,7 @@ def _stage_one(
     run_id: str | None,
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_folder)
-    change = stage_facts(warehouse, folder_source(spark, source_folder), during, run_id, [fact])[fact]
+    change = stage_facts(warehouse, open_source(spark, source_folder), during, run_id, [fact])[fact]
     return _without_lineage(warehouse[layout.STAGING_OF_FACT[fact]].rows_of(change))
 
 

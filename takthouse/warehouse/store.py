@@ -15,7 +15,7 @@ from takthouse.functions.periods import ALL_TIME, TimeRange, utc_now
 from takthouse.plans import readings
 from takthouse.plans.star import DerivedStar, Star
 from takthouse.session import scratch_folder
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import is_database_url, open_source
 from takthouse.versions import Versions
 from takthouse.warehouse import layout
 from takthouse.warehouse.table import Table, TableSpec
@@ -65,42 +65,43 @@ class Warehouse:
 
 
 class StoredStar:
-    """The star schema of a warehouse. A table stays as it was first read; take a new star to see later loads."""
+    """The star schema of a warehouse as it was when this was made; take a new star to see later loads."""
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        # Dimensions only grow and are written before the facts. Taken after the facts, they have all their members.
+        self._read = {spec.name: warehouse[spec].snapshot() for spec in (*layout.FACTS.values(), *layout.DIMENSIONS)}
 
     @cached_property
     def line(self) -> DataFrame:
-        return self._warehouse[layout.DIM_LINE].read()
+        return self._read[layout.DIM_LINE.name]()
 
     @cached_property
     def model(self) -> DataFrame:
-        return self._warehouse[layout.DIM_BATTERY_MODEL].read()
+        return self._read[layout.DIM_BATTERY_MODEL.name]()
 
     @cached_property
     def machine(self) -> DataFrame:
-        return self._warehouse[layout.DIM_MACHINE].read()
+        return self._read[layout.DIM_MACHINE.name]()
 
     @cached_property
     def defect_type(self) -> DataFrame:
-        return self._warehouse[layout.DIM_DEFECT_TYPE].read()
+        return self._read[layout.DIM_DEFECT_TYPE.name]()
 
     @cached_property
     def production(self) -> DataFrame:
-        return self._warehouse[layout.FACT_PRODUCTION].read()
+        return self._read[layout.FACT_PRODUCTION.name]()
 
     @cached_property
     def quality(self) -> DataFrame:
-        return self._warehouse[layout.FACT_QUALITY].read()
+        return self._read[layout.FACT_QUALITY.name]()
 
     @cached_property
     def defect(self) -> DataFrame:
-        return self._warehouse[layout.FACT_DEFECT].read()
+        return self._read[layout.FACT_DEFECT.name]()
 
     @cached_property
     def downtime(self) -> DataFrame:
-        return self._warehouse[layout.FACT_DOWNTIME].read()
+        return self._read[layout.FACT_DOWNTIME.name]()
 
     @property
     def runs(self) -> DataFrame:
@@ -115,18 +116,20 @@ class StoredStar:
     ) -> DataFrame:
         during = during.in_whole_intervals()
         wanted = F.col("metric_id").isin([metric.metric_id for metric in METRICS if metric.metric_name in metrics])
-        stored = self._warehouse[layout.FACT_SENSOR].read(during.touches_day)
+        stored = self._read[layout.FACT_SENSOR.name](during.touches_day)
         machines = self.machine.where(selected(F.col("machine_code"), machine_code))
         return readings.with_machines(stored.where(wanted & during.holds(F.col("window_start"))), machines)
 
 
 def open_star(spark: SparkSession, data: str | Star) -> Star:
-    """The star of a warehouse folder, or the one derived from a folder of raw tables. A star is passed through."""
+    """The star of a warehouse folder, or the one derived from raw tables. A star is passed through."""
     if not isinstance(data, str | PathLike):
         return data
-    warehouse = Warehouse(spark, data)
-    is_warehouse = any(warehouse[spec].version for spec in (layout.DIM_LINE, layout.DIM_MACHINE))
-    return warehouse.star() if is_warehouse else DerivedStar(folder_source(spark, data))
+    if not is_database_url(data):
+        warehouse = Warehouse(spark, data)
+        if warehouse[layout.DIM_LINE].version or warehouse[layout.DIM_MACHINE].version:
+            return warehouse.star()
+    return DerivedStar(open_source(spark, data))
 
 
 def new_run_id() -> str:

@@ -98,10 +98,13 @@ class Table:
             return dict(newest.drop("write_id").dtypes)
         return current.columns if current.number else None
 
-    def read(self, partitions: Callable[[int], bool] = lambda _: True) -> DataFrame:
+    def read(self, partitions: Callable[[int], bool] | None = None) -> DataFrame:
         """The table as it is now; later changes do not show. Only partitions that pass the test are even listed."""
-        folders = [folder for folder in self._current().folders if partitions(_partition_of(folder))]
-        return self._scan(folders).drop("write_id")
+        return self._read(self._current(), partitions)
+
+    def snapshot(self) -> Callable[..., DataFrame]:
+        """A `read` that shows the table as it is now, whenever it is called."""
+        return partial(self._read, self._current())
 
     def rows_of(self, change: Change) -> DataFrame:
         """The new rows of a change, as written."""
@@ -172,6 +175,10 @@ class Table:
         number, content = self._versions.latest()
         return _Version(**content) if number else _Version(0, dict(self.spec.columns))
 
+    def _read(self, version: _Version, partitions: Callable[[int], bool] | None = None) -> DataFrame:
+        folders = [folder for folder in version.folders if partitions is None or partitions(_partition_of(folder))]
+        return self._scan(folders).drop("write_id")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = {**self.spec.columns, "write_id": "string"}
         if not folders:

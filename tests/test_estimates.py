@@ -16,7 +16,7 @@ from takthouse.plans.star import DerivedStar
 from takthouse.quality.feed import sensor_feed_cardinality
 from takthouse.reports.adherence import slippage_quantiles
 from takthouse.reports.sensors import sensor_value_quantiles
-from takthouse.sources.source import folder_source, table_path
+from takthouse.sources.source import open_source, table_path
 from tests.comparison import assert_same_rows, run_sql, values
 from tests.plants import add_files, at, reading, write_plant
 
@@ -205,7 +205,7 @@ def test_the_defect_rate_model_beats_the_mean_on_later_batches_and_can_be_reload
     assert scored.predicted_pct.between(0, 100).all() and scored.predicted_pct.corr(truth) > 0.3
     assert ((scored.predicted_pct - truth) ** 2).mean() < 0.9 * ((scored.baseline_pct - truth) ** 2).mean()
 
-    batches = inspected_batches(DerivedStar(folder_source(spark, sample_plant)), ["line_id"])
+    batches = inspected_batches(DerivedStar(open_source(spark, sample_plant)), ["line_id"])
     unlabelled = batches.join(result, "qc_id", "left_semi").select("qc_id", *defect_rate.INPUTS)
     rescored = defect_rate.score(defect_rate.stored_model(spark, str(tmp_path)), unlabelled)
     assert_same_rows(rescored.select("qc_id", "predicted_pct"), result.select("qc_id", "predicted_pct"))

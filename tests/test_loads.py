@@ -7,7 +7,7 @@ import pytest
 from takthouse.errors import InvalidArgumentError, RefusedRowsError, WarehouseError
 from takthouse.functions.periods import TimeRange
 from takthouse.quality.stored import reconcile_loads
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 from takthouse.warehouse import layout, loads
 from takthouse.warehouse.loader import FactLoader, Scope, prepare_dimensions
 from takthouse.warehouse.staging import stage_facts
@@ -48,7 +48,7 @@ def test_interval_scope_sees_only_batches_of_the_same_quarter_hour(spark, plant)
 
 
 def test_loading_twice_changes_nothing(spark, warehouse, awkward_plant):
-    source = folder_source(spark, awkward_plant)
+    source = open_source(spark, awkward_plant)
     loads.prepare_and_stage(warehouse, source, list(layout.FACTS))
     FactLoader(warehouse, source).load_staged()
     specs = [*layout.FACTS.values(), *layout.REJECTS.values(), *layout.HELD.values()]
@@ -60,7 +60,7 @@ def test_loading_twice_changes_nothing(spark, warehouse, awkward_plant):
 
 
 def test_a_load_needs_synced_dimensions_and_a_known_name(spark, warehouse, plant):
-    stage_facts(warehouse, folder_source(spark, plant), names=["production"])
+    stage_facts(warehouse, open_source(spark, plant), names=["production"])
     with pytest.raises(WarehouseError, match="Sync dim_line, dim_battery_model"):
         loads.load_staged_facts(spark, plant, warehouse.folder, ["production"])
     with pytest.raises(InvalidArgumentError, match="sales"):
@@ -70,7 +70,7 @@ def test_a_load_needs_synced_dimensions_and_a_known_name(spark, warehouse, plant
 def test_a_failure_keeps_the_facts_before_it_and_a_resumed_load_does_the_rest(spark, warehouse, plant, tmp_path):
     on_unknown_line = (1, 2**40, None, "JAM", at("08:00"), at("08:05"))
     feed = [reading("A-1", "current_a", at("08:00"), 1.0)]
-    source = folder_source(spark, add_files(tmp_path, {"downtime_event": [on_unknown_line], "sensor_reading": feed}))
+    source = open_source(spark, add_files(tmp_path, {"downtime_event": [on_unknown_line], "sensor_reading": feed}))
     loads.prepare_and_stage(warehouse, source, list(layout.FACTS))
     with pytest.raises(RefusedRowsError, match="downtime fact refuses: NO_LINE in 1 rows, first at event_id 1"):
         FactLoader(warehouse, source, strict=True).load_staged()
@@ -95,7 +95,7 @@ def test_a_mended_row_leaves_quarantine(spark, warehouse, plant, tmp_path):
 
 
 def test_a_corrected_inspection_loses_its_withdrawn_findings(spark, warehouse, plant):
-    source = folder_source(spark, plant)
+    source = open_source(spark, plant)
     loads.load_fact_defect(spark, plant, warehouse.folder)
     untouched = warehouse.star().defect.where("qc_id = 1")
     correction = spark.createDataFrame([(2, "GROUP", 3)], "qc_id long, defect_code string, qty_affected int")
@@ -108,12 +108,13 @@ def test_an_inspection_of_an_open_batch_is_loaded_once_the_batch_closes(spark, w
     while_open = write_plant(tmp_path / "open", production_batch=BATCHES[3:], **records)
     when_closed = write_plant(tmp_path / "closed", production_batch=[(*BATCHES[3][:6], at("09:05"))], **records)
     names = ["production", "quality", "defect"]
-    prepare_dimensions(warehouse, folder_source(spark, while_open), names)
+    prepare_dimensions(warehouse, open_source(spark, while_open), names)
     totals = loads.extract_and_load(spark, while_open, warehouse.folder, TimeRange(end=at("09:00")), names=names)
     assert totals.isEmpty()
     loads.extract_and_load(spark, when_closed, warehouse.folder, TimeRange(start=at("09:00")), names=names)
     assert values(warehouse.star().quality, "qc_id") == values(warehouse.star().defect, "qc_id") == [1]
     assert all(warehouse[spec].is_empty() for spec in layout.HELD.values())
+    assert values(warehouse[layout.EXTRACT_LOG].read(), "interval_start") == [at("08:45"), at("08:45"), at("09:00")]
 
 
 def test_a_backfill_rebuilds_from_the_start_of_its_quarter_hour(spark, warehouse, tmp_path):
@@ -134,7 +135,15 @@ def test_a_backfill_rebuilds_from_the_start_of_its_quarter_hour(spark, warehouse
 
 
 def test_reconciliation_shows_the_rows_that_no_run_has_covered(spark, warehouse, plant):
-    prepare_dimensions(warehouse, folder_source(spark, plant), ["production"])
+    prepare_dimensions(warehouse, open_source(spark, plant), ["production"])
     loads.extract_and_load(spark, plant, warehouse.folder, TimeRange(end=at("08:15")), names=["production"])
     accounts = reconcile_loads(spark, plant, warehouse.folder).where("fact_name = 'production'")
     assert values(accounts, "rows_in_source", "rows_loaded", "rows_waiting", "rows_missing") == [(4, 1, 1, 2)]
+
+
+def test_an_open_star_does_not_see_later_loads(spark, warehouse, tmp_path):
+    plant = write_plant(tmp_path, sensor_reading=[reading("A-1", "current_a", at("08:00"), 1.0)])
+    opened_before = warehouse.star()
+    loads.extract_and_load(spark, plant, warehouse.folder, names=["sensor"], strict=True)
+    assert opened_before.sensor_windows().isEmpty()
+    assert values(warehouse.star().sensor_windows(), "machine_code") == ["A-1"]

@@ -13,7 +13,7 @@ from takthouse.operators.skew import join_aggregate
 from takthouse.plans import extracts
 from takthouse.quality import feed
 from takthouse.reports import adherence, downtime, oee, orders, sensors, states
-from takthouse.sources.source import folder_source
+from takthouse.sources.source import open_source
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +84,7 @@ def test_the_worst_batches_are_found_without_a_full_sort(large, sample_plant, pl
 @pytest.mark.parametrize(("extract", "column"), [(extracts.batches, "order_id"), (extracts.findings, "qc_id")])
 def test_an_incremental_extract_skips_the_history_in_every_scan(large, sample_plant, plan, extract, column):
     one_day = TimeRange.days(date(2024, 3, 1), date(2024, 3, 1))
-    explained = plan(extract(folder_source(large, sample_plant), one_day).accepted)
+    explained = plan(extract(open_source(large, sample_plant), one_day).accepted)
     narrowed = re.findall(rf"PushedFilters: .*GreaterThanOrEqual\(({column}|inspected_at),", explained)
     assert len(narrowed) == explained.count("ReadSchema")
 

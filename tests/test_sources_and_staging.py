@@ -11,10 +11,11 @@ from pyspark.errors import AnalysisException
 
 from takthouse.errors import InvalidArgumentError, RefusedRowsError, SourceSchemaError, WarehouseError
 from takthouse.functions.periods import TimeRange
-from takthouse.sources.database import Database, database_source
+from takthouse.reports.oee import oee_daily
+from takthouse.sources.database import Database
 from takthouse.sources.landing import landed_folder, load_source_tables
 from takthouse.sources.schemas import SOURCE_SCHEMAS
-from takthouse.sources.source import folder_source, table_path
+from takthouse.sources.source import database_source, open_source, table_path
 from takthouse.warehouse import layout, staging
 from takthouse.warehouse.bulk_load import LoadReport, LoadRequest, apply_request
 from tests.comparison import assert_same_rows, values
@@ -26,7 +27,7 @@ NOTHING_HAPPENED = TimeRange(at("2001-01-01"), at("2001-01-02"))
 def test_landing_copies_rows_unchanged_and_a_second_run_replaces_the_first(spark, awkward_plant, empty_plant, tmp_path):
     load_source_tables(spark, empty_plant, str(tmp_path))
     load_source_tables(spark, awkward_plant, str(tmp_path))
-    copies, originals = folder_source(spark, landed_folder(spark, str(tmp_path))), folder_source(spark, awkward_plant)
+    copies, originals = open_source(spark, landed_folder(spark, str(tmp_path))), open_source(spark, awkward_plant)
     for name in ("battery_model", "production_batch", "qc_defect"):
         assert_same_rows(copies[name], originals[name])
 
@@ -74,7 +75,7 @@ def test_order_totals_see_batches_outside_the_range(spark, tmp_path):
 
 
 def test_an_empty_extract_leaves_staging_as_it_was(spark, warehouse, awkward_plant):
-    source = folder_source(spark, awkward_plant)
+    source = open_source(spark, awkward_plant)
     staging.stage_facts(warehouse, source, run_id="full")
     changes = staging.stage_facts(warehouse, source, NOTHING_HAPPENED, "idle")
     assert not any(change.row_count for change in changes.values())
@@ -165,14 +166,18 @@ def test_a_database_table_keeps_its_rows_if_the_new_ones_do_not_fit(spark, new_d
 
 def test_staging_between_databases_equals_staging_between_folders(spark, warehouse, awkward_plant, new_database):
     records, target = new_database(), new_database()
-    files, during = folder_source(spark, awkward_plant), TimeRange(at("2024-02-20"), at("2024-03-10 02:30"))
-    for name in SOURCE_SCHEMAS.keys() - {"sensor_reading", "batch_status_event", "defect_type"}:
+    files, during = open_source(spark, awkward_plant), TimeRange(at("2024-02-20"), at("2024-03-10 02:30"))
+    for name in SOURCE_SCHEMAS.keys() - {"sensor_reading", "batch_status_event", "defect_type", "event_reason"}:
         records.append(name, files[name])
-    source = database_source(spark, records)
-    assert source["qc_record"].rdd.getNumPartitions() == 3
+    # Reports filter on this flag, and Derby cannot compare the CLOB that Spark would make of it.
+    Database(records.url, {"createTableColumnTypes": "is_planned CHAR(1)"}).append(
+        "event_reason", files["event_reason"]
+    )
+    assert database_source(spark, records)["qc_record"].rdd.getNumPartitions() == 3
+    assert_same_rows(oee_daily(spark, records.url), oee_daily(spark, awkward_plant))
 
     for extracted in (during, NOTHING_HAPPENED):
-        staging.stage_in_database(spark, source, target, extracted)
+        staging.stage_in_database(spark, records.url, target.url, extracted)
     staging.stage_facts(warehouse, files, during, names=layout.RECORD_FACTS)
     for spec in (layout.STAGING_OF_FACT[fact] for fact in layout.RECORD_FACTS):
         assert_same_rows(target.read(spark, spec.name, spec.columns), warehouse[spec].read(), ignoring=layout.LINEAGE)
