@@ -7,26 +7,33 @@ little, so no result depends on them.
 """
 
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NEIGHBOURHOOD_BITS = 20
-MAX_NEIGHBOURHOODS = 50_000
+from takthouse.operators.running import max_before
+
+# Ids are summed up by neighbourhood, and those by region. Neither a region nor the list of regions exceeds 2**22 rows.
+NEIGHBOURHOOD_BITS, REGION_BITS = 20, 42
 MAX_RANGES = 16
-EVERY_ID = (-(2**63), 2**63 - 1)
+LARGEST_ID = 2**63 - 1
 
 
 def id_ranges(wanted: DataFrame, column: str) -> list[tuple[int, int]]:
-    """A few closed ranges that hold every value of an integer column."""
-    neighbourhoods = wanted.dropna(subset=column).groupBy(F.shiftright(column, NEIGHBOURHOOD_BITS))
-    extents = sorted(row[1:] for row in neighbourhoods.agg(F.min(column), F.max(column)).take(MAX_NEIGHBOURHOODS + 1))
-    if len(extents) > MAX_NEIGHBOURHOODS:
-        return [EVERY_ID]
-    widest_gap_first = sorted(range(1, len(extents)), key=lambda index: extents[index - 1][1] - extents[index][0])
-    cuts = [0, *sorted(widest_gap_first[: MAX_RANGES - 1]), len(extents)] if extents else []
-    return [(extents[first][0], extents[until - 1][1]) for first, until in zip(cuts, cuts[1:])]
+    """A few closed ranges that hold every value of an integer column, parted at the widest gaps between the values."""
+    neighbourhoods = wanted.dropna(subset=column).groupBy(F.shiftright(F.col(column).cast("long"), NEIGHBOURHOOD_BITS))
+    extents = neighbourhoods.agg(F.min(column), F.max(column)).toDF("neighbourhood", "lowest", "highest")
+    closing = wanted.sparkSession.range(0, 1, numPartitions=1).select(F.lit(LARGEST_ID), F.lit(None), F.lit(None))
+    region = F.shiftright("neighbourhood", REGION_BITS - NEIGHBOURHOOD_BITS)
+    gaps = max_before(
+        extents.union(closing), F.col("highest"), keys=[], order=["neighbourhood"], block=region, name="previous"
+    )
+    # The gaps before the first id and after the last have no width, and are always taken.
+    width = F.col("lowest").cast("double") - F.col("previous")
+    widest = gaps.orderBy(width.desc_nulls_first(), "neighbourhood").select("neighbourhood", "previous", "lowest")
+    return [(gap.lowest, following.previous) for gap, following in pairwise(sorted(widest.take(MAX_RANGES + 1)))]
 
 
 def in_ranges(column: str, ranges: list[tuple[int, int]]) -> Column:

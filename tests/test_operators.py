@@ -12,7 +12,7 @@ from takthouse.operators.covering import GRID_WIDTHS, with_covering
 from takthouse.operators.episodes import episodes
 from takthouse.operators.hierarchy import ancestry
 from takthouse.operators.overlap import with_overlap_summary
-from takthouse.operators.pruning import MAX_NEIGHBOURHOODS, MAX_RANGES, id_ranges, near_ids_of
+from takthouse.operators.pruning import MAX_RANGES, id_ranges, near_ids_of
 from takthouse.operators.running import id_block, max_before, sum_before, sum_steps
 from takthouse.operators.screening import Screened
 from tests.comparison import values
@@ -170,8 +170,8 @@ def test_id_ranges_keep_far_apart_ids_apart(spark):
     assert id_ranges(ids.limit(0), "id") == []
 
 
-@pytest.mark.parametrize("count", [100, MAX_NEIGHBOURHOODS + 1])
+@pytest.mark.parametrize("count", [100, 50_001])
 def test_id_ranges_lose_no_id_however_scattered(spark, count):
     ids = spark.range(count).select(F.xxhash64("id").alias("id"))
-    assert len(id_ranges(ids, "id")) <= MAX_RANGES
+    assert len(id_ranges(ids, "id")) == MAX_RANGES
     assert ids.where(near_ids_of(ids, "id")).count() == count
