@@ -6,6 +6,7 @@ the highest number, so they see the whole output or none of it, and nothing is e
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -21,29 +22,39 @@ class Versions:
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest(self) -> tuple[int, dict]:
-        """The newest version's number and content; `(0, {})` before the first."""
-        in_name_order = self._files.globStatus(self._path(f"{self.folder}/_versions/*.json"))
-        if not in_name_order:
+        """The newest version's number and content; `(0, {})` before the first.
+
+        Numbers have no gaps, so doubling and bisecting finds the newest in a few probes, without listing the others.
+        """
+        absent = 1
+        while not self._is_absent(absent):
+            absent *= 2
+        if absent == 1:
             return 0, {}
-        newest = in_name_order[len(in_name_order) - 1].getPath()
-        stream = self._files.open(newest)
+        newest = bisect_left(range(absent), True, lo=absent // 2 + 1, key=self._is_absent) - 1
+        stream = self._files.open(self._file_of(newest))
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(bytes(stream.readAllBytes()))
+            return newest, json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
     def publish(self, number: int, content: dict) -> None:
         """Make `content` version `number`, unless that number is taken."""
         draft = self._path(f"{self.folder}/_versions/{uuid.uuid4().hex}.draft")
-        target = self._path(f"{self.folder}/_versions/{number:012d}.json")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if not self._is_absent(number) or not self._files.rename(draft, self._file_of(number)):
             raise ConcurrentWriteError(f"Version {number} already exists in {self.folder}.")
 
     def glob(self, pattern: str) -> list[str]:
         """The paths on the same file system that match `pattern`, sorted."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ()]
+
+    def _file_of(self, number: int):
+        return self._path(f"{self.folder}/_versions/{number:012d}.json")
+
+    def _is_absent(self, number: int) -> bool:
+        return not self._files.exists(self._file_of(number))

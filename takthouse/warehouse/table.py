@@ -1,8 +1,8 @@
 """Parquet tables whose changes apply wholly or not at all.
 
 Spark writes every change to a new folder, and the table's next version lists the folders that make it up. A job that
-dies halfway leaves files that no version lists. An upsert rewrites only the folders that hold a key it replaces.
-Each table takes one writer at a time.
+dies halfway leaves files that no version lists. An upsert rewrites only the folders that hold a key it replaces, and
+looks for them only among the writes whose range of ids reaches its own. Each table takes one writer at a time.
 
     <table>/data/write_id=<id>/[<partition>=<value>/]*.parquet
     <table>/_versions/<number>.json
@@ -10,8 +10,8 @@ Each table takes one writer at a time.
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,12 +40,16 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Change:
-    """What a write did: the folders and number of its new rows, and the folders that it took the place of."""
+    """What a write did: the folders and number of its new rows, and the folders that it took the place of.
+
+    `extent` is the least and the greatest id of the new rows, if their key begins with an id.
+    """
 
     folders: Sequence[str] = ()
     row_count: int = 0
     last_serial: int = 0
     replaced: Sequence[str] = ()
+    extent: Sequence[int] = ()
 
     @property
     def partitions(self) -> set[int]:
@@ -65,6 +69,7 @@ class _Version:
     last_serial: int = 0
     token: str | None = None
     token_change: dict | None = None
+    extents: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
 
 class Table:
@@ -77,6 +82,8 @@ class Table:
         self._versions = Versions(spark, f"{root}/{spec.name}")
         self._key = list(spec.key)
         self._partitioning = [spec.partition] if spec.partition else []
+        is_large_and_by_id = spec.partition and spec.key and spec.columns.get(spec.key[0]) in ("int", "bigint")
+        self._id = spec.key[0] if is_large_and_by_id else None
 
     @property
     def version(self) -> int:
@@ -106,10 +113,18 @@ class Table:
         """A `read` that shows the table as it is now, whenever it is called."""
         return partial(self._read, self._current())
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """At least the rows whose key begins with an id that `keys` has, and usually few others."""
+        return self._near(keys, self._current()).drop("write_id")
+
     def rows_of(self, change: Change) -> DataFrame:
         """The new rows of a change, as written."""
         return self._scan(change.folders).drop("write_id")
 
+    def rows_before(self, change: Change) -> DataFrame:
+        """The folders that a change rewrote, as they were: the rows that it took out, and their neighbours."""
+        return self._scan(change.replaced).drop("write_id")
+
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         self._publish(self._current(), Change())
@@ -131,7 +146,7 @@ class Table:
     def insert_absent(self, rows: DataFrame) -> Change:
         """Append the rows whose key the table lacks."""
         current = self._current()
-        absent = rows.join(self._scan(current.folders), self._key, "left_anti")
+        absent = rows.join(self._near(rows, current), self._key, "left_anti")
         return self._publish(current, self._write(absent, current))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, token: str | None = None) -> Change:
@@ -150,8 +165,8 @@ class Table:
         if not current.folders or (replacing is None and not written.row_count):
             return partial(self._publish, current, written, token)
         keys = (self.rows_of(written) if replacing is None else replacing).select(*self._key)
-        hit = self._folders_holding(keys, current.folders)
-        kept = self._write(self._scan(hit).join(keys, self._key, "left_anti"), current).folders if hit else ()
+        hit = self._folders_holding(keys, current)
+        kept = self._write(self._scan(hit).join(keys, self._key, "left_anti"), current) if hit else Change()
         return partial(self._publish, current, replace(written, replaced=hit), token, kept)
 
     def compact(self, max_folders: int = 1) -> Change:
@@ -197,12 +212,16 @@ class Table:
             # Drawn after the last shuffle, so that a task that runs again cannot hand out another task's numbers.
             drawn = F.monotonically_increasing_id() + (current.last_serial + 1)
             rows = rows.withColumn(serial, F.coalesce(serial, drawn))
-        rows = rows.observe(seen, F.count("*").alias("rows"), F.max(serial or F.lit(0)).alias("serial"))
+        ends = [F.min(self._id).alias("lowest"), F.max(self._id).alias("highest")] if self._id else []
+        rows = rows.observe(seen, F.count("*").alias("rows"), F.max(serial or F.lit(0)).alias("serial"), *ends)
         if self._partitioning:
             rows = rows.sortWithinPartitions(*dict.fromkeys(self._partitioning + self._key))
         rows.write.partitionBy(*self._partitioning).parquet(f"{self._data}/write_id={write_id}")
         totals = seen.get
-        return Change(self._folders_of(write_id), totals["rows"], totals["serial"]) if totals["rows"] else Change()
+        if not totals["rows"]:
+            return Change()
+        extent = [totals[end] for end in ("lowest", "highest") if totals.get(end) is not None]
+        return Change(self._folders_of(write_id), totals["rows"], totals["serial"], extent=extent)
 
     def _folders_of(self, write_id: str) -> list[str]:
         return self._matching("/".join([f"write_id={write_id}", *(f"{name}=*" for name in self._partitioning)]))
@@ -210,26 +229,36 @@ class Table:
     def _matching(self, pattern: str) -> list[str]:
         return [path[path.rindex("write_id=") :] for path in self._versions.glob(f"{self._data}/{pattern}")]
 
-    def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
-        """Those of `folders` that have a row with one of the keys. Only folder names are collected."""
-        lead, in_range = self._key[0], F.lit(True)
-        if self._partitioning and self.spec.columns[lead] in ("int", "bigint"):
-            ranges = id_ranges(keys, lead)
-            in_range = in_ranges(lead, ranges)
-            if lead == self.spec.partition:
-                folders = [f for f in folders if any(low <= _partition_of(f) <= high for low, high in ranges)]
-        holding = self._scan(folders).where(in_range).join(keys, self._key, "left_semi")
+    def _near(self, keys: DataFrame, version: _Version) -> DataFrame:
+        if not self._id or not version.folders:
+            return self._scan(version.folders)
+        ranges = id_ranges(keys, self._id)
+
+        def is_reached(folder: str) -> bool:
+            is_partition = self._id == self.spec.partition
+            extent = [_partition_of(folder)] if is_partition else version.extents.get(_write_of(folder))
+            return not extent or any(lowest <= extent[-1] and extent[0] <= highest for lowest, highest in ranges)
+
+        return self._scan(list(filter(is_reached, version.folders))).where(in_ranges(self._id, ranges))
+
+    def _folders_holding(self, keys: DataFrame, version: _Version) -> list[str]:
+        """The folders that have a row with one of the keys. Only folder names are collected."""
+        holding = self._near(keys, version).join(keys, self._key, "left_semi")
         places = holding.select("write_id", *self._partitioning).distinct().collect()
         return sorted("/".join(f"{name}={value}" for name, value in place.asDict().items()) for place in places)
 
-    def _publish(self, current: _Version, change: Change, token: str | None = None, kept: Sequence[str] = ()) -> Change:
+    def _publish(self, current: _Version, change: Change, token: str | None = None, kept: Change = Change()) -> Change:
         if change.folders or change.replaced or not current.number:
             gone = set(change.replaced)
+            folders = [*(folder for folder in current.folders if folder not in gone), *kept.folders, *change.folders]
+            added = {_write_of(written.folders[0]): written.extent for written in (kept, change) if written.extent}
+            in_use = set(map(_write_of, folders))
             following = replace(
                 current,
                 number=current.number + 1,
-                folders=[*(folder for folder in current.folders if folder not in gone), *kept, *change.folders],
+                folders=folders,
                 last_serial=max(current.last_serial, change.last_serial),
+                extents={write: extent for write, extent in {**current.extents, **added}.items() if write in in_use},
             )
             if token is not None:
                 following = replace(following, token=token, token_change=asdict(change))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from takthouse.errors import ConcurrentWriteError
 from takthouse.functions.schemas import constant_rows
+from takthouse.versions import Versions
 from takthouse.warehouse.table import Table, TableSpec
 from tests.comparison import values
 
@@ -52,6 +53,22 @@ def test_new_keys_rewrite_nothing(table, rows):
     assert not table.upsert(rows((4, 10, "d"))).replaced
 
 
+def test_a_search_for_ids_opens_only_the_writes_that_reach_them(table, rows):
+    table.upsert(rows((5 << 20, 10, "later")))
+    table.upsert(rows((1, 12, "moved")))
+    assert not table.read_near(rows((4,), (9 << 20,))).inputFiles()
+    for wanted in (1, 5 << 20):
+        assert values(table.read_near(rows((wanted,))), "id") == [wanted]
+    assert len(table.read_near(rows((5 << 20,))).inputFiles()) == 1
+
+
+def test_the_latest_version_is_found_at_any_count(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for number in range(1, 35):
+        versions.publish(number, {"number": number})
+        assert versions.latest() == (number, {"number": number})
+
+
 def test_keys_can_vanish_without_a_successor(table, rows):
     table.upsert(rows(), replacing=rows((3,), (9,)))
     assert content(table) == FIRST[:2]
