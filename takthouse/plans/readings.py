@@ -37,8 +37,8 @@ def usable(feed: DataFrame, measurement: str = PRODUCTION_FEED) -> DataFrame:
 
 def known(source: Source, metrics: Sequence[str] = METRIC_NAMES, during: TimeRange = ALL_TIME) -> DataFrame:
     """The usable production readings of registered machines, for some metrics and a range of time."""
-    chosen = F.col("metric_name").isin(*metrics) & during.holds(F.col("ts"))
-    return screen_names(usable(source["sensor_reading"]).where(chosen), source).accepted
+    chosen = F.col("metric_name").isin([name for name in METRIC_NAMES if name in metrics]) & during.holds(F.col("ts"))
+    return screen_names(usable(source["sensor_reading"]).where(chosen), source).rows.where(F.isnotnull("machine_id"))
 
 
 def screen_names(rows: DataFrame, source: Source) -> Screened:
@@ -77,11 +77,7 @@ def arrived_in_time(grace: timedelta = timedelta(0)) -> Column:
 
 
 def points(readings: DataFrame, series: Sequence[str] = SERIES_IDS) -> DataFrame:
-    """Drop the repeats.
-
-    Shuffling by window instead would save a later shuffle, but would send a flood of one reading's copies to a single
-    task. This way copies collapse before the shuffle, and a busy series spreads over all tasks.
-    """
+    """Drop the repeats. Copies collapse before the shuffle, and a busy series spreads over all tasks."""
     return readings.select(*series, "ts", "value").distinct()
 
 
@@ -101,8 +97,22 @@ def window_statistics() -> list[Column]:
 
 
 def windows(readings: DataFrame, series: Sequence[str] = SERIES_IDS) -> DataFrame:
-    """Mean, minimum, maximum and number of the points of each series and quarter hour. Empty windows are absent."""
-    condensed = points(readings, series).groupBy(*series, window_start()).agg(*window_statistics())
+    """Mean, minimum, maximum and number of the points of each series and quarter hour. Empty windows are absent.
+
+    The feed is shuffled once, as a set of points for each window and second of the minute, so copies collapse before
+    they are sent. A machine that reports once a minute keeps to one such set, and the next shuffle has one row per
+    window. A busy machine spreads each of its windows over sixty sets.
+    """
+    # Adding zero makes a negative zero positive, which a set would keep apart.
+    point = F.struct("ts", (F.col("value") + 0.0).alias("value"))
+    sets = readings.groupBy(*series, window_start(), F.second("ts")).agg(F.collect_set(point).value.alias("values"))
+    count = F.sum(F.size("values"))
+    condensed = sets.groupBy(*series, "window_start").agg(
+        (F.sum(F.aggregate("values", F.lit(0.0), lambda total, value: total + value)) / count).alias("avg_value"),
+        F.min(F.array_min("values")).alias("min_value"),
+        F.max(F.array_max("values")).alias("max_value"),
+        count.alias("sample_count"),
+    )
     return condensed.withColumn("window_end", F.col("window_start") + F.lit(QUARTER_HOUR))
 
 
