@@ -43,7 +43,9 @@ def fit(steps: np.ndarray, values: np.ndarray) -> SeasonalModel:
     """Fit a series whose `steps` end with 0."""
     history_steps = int(-steps.min())
     terms = _terms(steps, history_steps)
-    level, scale = values.mean(), values.std() or 1.0
+    # Dividing by a power of two changes no digit, and keeps the squares of huge values finite.
+    unit = np.ldexp(0.5, np.frexp(np.abs(values).max())[1])
+    level, scale = (values / unit).mean() * unit, (values / unit).std() * unit or 1.0
     target = (values - level) / scale
     spreads = _prior_spreads(history_steps / STEPS_PER_DAY)
 
