@@ -12,6 +12,7 @@ from takthouse.functions.schemas import Columns, conform
 from takthouse.session import materialize
 
 ROWS_PER_TRIP = 10_000
+SETTINGS_PREFIX = "spark.takthouse.jdbc."
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,14 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def as_configured(cls, spark: SparkSession, url: str) -> "Database":
+        """A database with the session's settings `spark.takthouse.jdbc.<option>`, `connections` among them."""
+        settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(SETTINGS_PREFIX)}
+        options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings.items()}
+        connections = int(options.pop("connections", cls.connections))
+        return cls(url, options, connections)
+
     def read(self, spark: SparkSession, table: str, columns: Columns) -> DataFrame:
         """A table under a declared schema. If its first column is an id, ranges of it are read in parallel.
 

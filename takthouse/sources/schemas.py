@@ -85,3 +85,9 @@ SOURCE_SCHEMAS: dict[str, Columns] = {
         "received_at": "timestamp_ntz",
     },
 }
+
+# A plant may also send its batch table as a change feed, with the whole row for every version of a batch.
+BATCH_CHANGES = "production_batch_change"
+RAW_SCHEMAS = SOURCE_SCHEMAS | {
+    BATCH_CHANGES: {"change_id": "bigint", "changed_at": "timestamp_ntz", **SOURCE_SCHEMAS["production_batch"]}
+}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from takthouse.functions.schemas import ddl
 from takthouse.sources.database import Database
-from takthouse.sources.schemas import SOURCE_SCHEMAS
+from takthouse.sources.schemas import RAW_SCHEMAS
 
 
 class Source:
@@ -37,10 +37,10 @@ def is_database_url(location: str) -> bool:
 def open_source(spark: SparkSession, location: str) -> Source:
     """The raw tables in a folder, or behind a JDBC URL. A table in a folder has the files of when it is asked for."""
     if is_database_url(location):
-        return database_source(spark, Database(location))
-    return Source(lambda name: spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(table_path(location, name)))
+        return database_source(spark, Database.as_configured(spark, location))
+    return Source(lambda name: spark.read.schema(ddl(RAW_SCHEMAS[name])).parquet(table_path(location, name)))
 
 
 def database_source(spark: SparkSession, database: Database) -> Source:
     """The raw tables of a database, in which they have their usual names."""
-    return Source(lambda name: database.read(spark, name, SOURCE_SCHEMAS[name]))
+    return Source(lambda name: database.read(spark, name, RAW_SCHEMAS[name]))

@@ -8,14 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from takthouse.sources.schemas import SOURCE_SCHEMAS
+from takthouse.sources.schemas import RAW_SCHEMAS
 from takthouse.sources.source import table_path
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the raw tables in a folder."""
     with duckdb.connect() as database:
-        for name in SOURCE_SCHEMAS:
+        for name in RAW_SCHEMAS:
             path = Path(table_path(folder, name))
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return database.sql(statement).to_arrow_table()

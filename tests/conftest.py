@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from takthouse.session import build_session
-from takthouse.sources.schemas import SOURCE_SCHEMAS
+from takthouse.sources.schemas import RAW_SCHEMAS
 from takthouse.warehouse.store import Warehouse
 from tests.plants import add_files, awkward_records, write_plant
 
@@ -50,7 +50,7 @@ def awkward_plant(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_plant(tmp_path_factory) -> str:
-    return add_files(tmp_path_factory.mktemp("empty"), dict.fromkeys(SOURCE_SCHEMAS, ()))
+    return add_files(tmp_path_factory.mktemp("empty"), dict.fromkeys(RAW_SCHEMAS, ()))
 
 
 @pytest.fixture

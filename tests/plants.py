@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from takthouse.sources.schemas import SOURCE_SCHEMAS
+from takthouse.sources.schemas import RAW_SCHEMAS
 from takthouse.sources.source import table_path
 
 Tables = Mapping[str, Sequence[tuple]]
@@ -41,7 +41,7 @@ def reading(machine, metric, ts, value, received_at=None, measurement="station_1
 def add_files(folder: Path, tables: Tables) -> str:
     """Add one file to each of the given raw tables. Rows may leave out their last columns."""
     for name, rows in tables.items():
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in SOURCE_SCHEMAS[name].items()])
+        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in RAW_SCHEMAS[name].items()])
         table_folder = Path(table_path(str(folder), name))
         table_folder.mkdir(parents=True, exist_ok=True)
         records = [dict(zip(schema.names, row)) for row in rows]
@@ -52,8 +52,8 @@ def add_files(folder: Path, tables: Tables) -> str:
 
 
 def write_plant(folder: Path, **tables: Sequence[tuple]) -> str:
-    """All twelve raw tables: those given, the usual master data, and no rows in the others."""
-    return add_files(folder, dict.fromkeys(SOURCE_SCHEMAS, ()) | MASTER_DATA | tables)
+    """All raw tables: those given, the usual master data, and no rows in the others."""
+    return add_files(folder, dict.fromkeys(RAW_SCHEMAS, ()) | MASTER_DATA | tables)
 
 
 MASTER_DATA = {
@@ -106,6 +106,7 @@ def awkward_records() -> Tables:
         "qc_defect": _findings(dice, inspections),
         "downtime_event": _stops(dice, batches),
         "sensor_reading": _readings(dice),
+        "production_batch_change": _batch_changes(dice, batches),
     }
 
 
@@ -176,6 +177,18 @@ def _batches(dice: random.Random, orders: list[tuple]) -> list[tuple]:
     ]
 
 
+def _batch_changes(dice: random.Random, batches: list[tuple]) -> list[tuple]:
+    """Versions in which any column may be another batch's, booked in no relation to the order of their ids."""
+
+    def some_version(change_id: int, batch: tuple) -> tuple:
+        mixed = [dice.choice([own] * 4 + [other]) for own, other in zip(batch, dice.choice(batches))]
+        changed_at = (batch[6] or _some_time(dice)) + dice.choice([-30, 0, 0, 5, 15, 40, 3000]) * MINUTE
+        return change_id, changed_at, batch[0], *mixed[1:6], dice.choice([mixed[6], mixed[6], None])
+
+    sent = dice.choices(batches[:-7], k=900)
+    return list(map(some_version, _ids(dice, len(sent)), sent))
+
+
 def _status_events(dice: random.Random, batches: list[tuple]) -> list[tuple]:
     codes = ["CREATED", "STARTED", "STARTED", "PAUSED", "RESUMED", "HELD", "COMPLETED", "ABORTED", "completed", ""]
     batch_ids = [1001] * 100 + [404] * 3 + [batch[0] for batch in batches]
