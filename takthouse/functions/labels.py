@@ -81,6 +81,12 @@ def selected(value: Column, choice: object) -> Column:
     return F.lit(True) if choice in (None, ALL) else value == choice
 
 
+def selection(line_id: int | None = None, shift_code: str | None = None, model_id: int | None = None) -> Column:
+    """The filter for the line, shift and model selectors together. It names only the columns that are selected on."""
+    on_shift = selected(shift_attribute(F.col("shift_id"), "shift_code"), shift_code)
+    return selected(F.col("line_id"), line_id) & on_shift & selected(F.col("model_id"), model_id)
+
+
 def choice_label(value: Column) -> Column:
     """A column of a cube as a selector's choice: its value as text, or 'All' where it is summed over."""
     return F.coalesce(value.cast("string"), F.lit(ALL))

@@ -1,10 +1,11 @@
 """Time ranges of extracts and named periods of reports."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takthouse.errors import InvalidArgumentError
@@ -73,15 +74,35 @@ def day_key(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
-def period_start(period: str, as_of: date) -> int:
-    """The calendar key of a period's first day. Periods have no last day; an unknown name means 'Last 7 days'."""
+def period_range(period: str | None, as_of: date | None) -> TimeRange:
+    """A named period, or all time without a name. Periods have no last day; an unknown name means 'Last 7 days'."""
+    if not period:
+        return ALL_TIME
+    if as_of is None:
+        raise InvalidArgumentError(f"{period!r} needs an as-of date to count back from.")
     days_back = {"Today": 0, "This week": as_of.weekday(), "Last 30 days": 30}.get(period, 7)
-    return day_key(as_of - days_back * DAY)
+    return TimeRange(datetime.combine(as_of - days_back * DAY, time.min))
+
+
+def period_start(period: str, as_of: date) -> int:
+    """The calendar key of a period's first day."""
+    return day_key(period_range(period, as_of).start)
+
+
+def longest_period(periods: Sequence[str], as_of: date) -> str:
+    """The period that contains the others."""
+    return min(periods, key=lambda period: period_start(period, as_of))
+
+
+def in_period(period: str, as_of: date) -> Column:
+    """Whether `date_id` lies in a named period."""
+    return F.col("date_id") >= period_start(period, as_of)
 
 
-def in_period(period: str | None, as_of: date) -> Column:
-    """A filter on `date_id` for a named period; without a name, all dates pass."""
-    return F.col("date_id") >= period_start(period, as_of) if period else F.lit(True)
+def once_per_period(rows: DataFrame, periods: Sequence[str], as_of: date) -> DataFrame:
+    """Each row once for every period that holds its `date_id`, with that `period_name`."""
+    holding = F.array_compact(F.array(*(F.when(in_period(period, as_of), period) for period in periods)))
+    return rows.withColumn("period_name", F.explode(holding))
 
 
 def resolve_time(when: datetime | str, now: datetime | None = None) -> datetime:

@@ -65,15 +65,16 @@ def inspections(source: Source, during: TimeRange = ALL_TIME) -> Extract:
 def findings(source: Source, during: TimeRange = ALL_TIME) -> Extract:
     """Defect findings of the inspections made in the range, with their inspection's time and batch.
 
-    A finding without an inspection has no time, so only an unbounded extract comes across it.
+    A finding without an inspection has no time. It is refused by the extracts whose range has no start.
     """
     in_range = during.holds(F.col("inspected_at"))
     made = source["qc_record"].select("qc_id", "batch_id", "inspected_at")
     found = _widened(source["qc_defect"], "qty_affected").drop("notes")
-    if during.is_bounded:
+    if during.start:
         found = found.where(near_ids_of(made.where(in_range), "qc_id"))
-    screened = Screened(found.join(made, "qc_id", "left").where(in_range), {"NO_QC": F.isnull("inspected_at")})
-    return Extract(_in_interval_of("inspected_at", screened.accepted), screened.refused)
+    screened = Screened(found.join(made, "qc_id", "left"), {"NO_QC": F.isnull("inspected_at")})
+    accepted = _in_interval_of("inspected_at", screened.accepted.where(in_range))
+    return Extract(accepted, None if during.start else screened.refused)
 
 
 def stops(source: Source, during: TimeRange = ALL_TIME) -> Extract:

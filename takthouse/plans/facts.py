@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from takthouse.functions.clock import MICROSECOND, clock_seconds_between, date_id, elapsed, shift_id, slot
 from takthouse.functions.exact import exact_ratio, nearest_whole, wide
+from takthouse.operators.pruning import near_ids_of
 from takthouse.operators.screening import Screened
 from takthouse.sources.source import Source
 
@@ -37,8 +38,13 @@ def production(batches: DataFrame, dimensions: Dimensions) -> Screened:
     An order's planned span is dealt out to its batches first in, first out, in proportion to their planned quantity.
     Slippage compares lengths: a batch that starts late but runs to length has none.
     """
-    measured = batches.where(F.isnotnull("end_time")).withColumns(_production_measures())
-    return Screened(_with_line_and_model(measured, dimensions), _faults("NO_LINE", "NO_MODEL", "NO_START", "NO_QTY"))
+    return complete_batches(batches.withColumns(_production_measures()), dimensions)
+
+
+def complete_batches(batches: DataFrame, dimensions: Dimensions) -> Screened:
+    """The closed batches, accepted if they have all that the production fact needs."""
+    closed = _with_line_and_model(batches.where(F.isnotnull("end_time")), dimensions)
+    return Screened(closed, _faults("NO_LINE", "NO_MODEL", "NO_START", "NO_QTY"))
 
 
 @cache
@@ -71,9 +77,20 @@ def batch_lookup(source: Source) -> DataFrame:
     return with_model.select("batch_id", "line_id", "model_id", "start_time", "end_time")
 
 
+def narrowed_to_batches_of(rows: DataFrame, source: Source) -> Source:
+    """The source without most of the batches and orders that `rows` have nothing to do with."""
+    batches = source["production_batch"].where(near_ids_of(rows, "batch_id"))
+    orders = source["production_order"].where(near_ids_of(batches, "order_id"))
+    return source.replacing(production_batch=batches, production_order=orders)
+
+
 def of_closed_batches(rows: DataFrame, batches: DataFrame, dimensions: Dimensions) -> Screened:
-    """Rows with their batch's line and model, accepted once the batch is closed."""
-    linked = _with_line_and_model(rows.join(batches, "batch_id", "left"), dimensions)
+    """Rows with their batch's line and model, accepted once the batch is closed.
+
+    If `batches` has a `qc_id`, it holds for each inspection the version of the batch by which that is judged.
+    """
+    keys = [key for key in ("qc_id", "batch_id") if key in batches.columns]
+    linked = _with_line_and_model(rows.join(batches, keys, "left"), dimensions)
     return Screened(linked, _faults("NO_BATCH", "BATCH_OPEN", "NO_ORDER", "NO_LINE", "NO_MODEL"))
 
 

@@ -1,6 +1,7 @@
 """The star schema as reports see it, and its derivation straight from the raw tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
@@ -22,6 +23,13 @@ class Star(facts.Dimensions, Protocol):
     defect: DataFrame
     downtime: DataFrame
 
+    def since(self, midnight: datetime | None) -> "Star":
+        """The same star with only the production records dated from then on. The others are not even read."""
+
+    @property
+    def batch_models(self) -> DataFrame:
+        """The `batch_id` and `model_id` of the batches in `production`, without the cost of planning them."""
+
     @property
     def runs(self) -> DataFrame:
         """Line, start and end of at least the batches in `production`, from wherever they are cheapest to get."""
@@ -39,8 +47,12 @@ class Star(facts.Dimensions, Protocol):
 class DerivedStar:
     """The facts that a full load would store, as lazy plans. Source ids stand in for the surrogate keys."""
 
-    def __init__(self, source: Source):
+    def __init__(self, source: Source, dated: TimeRange = ALL_TIME):
         self.source = source
+        self._dated = dated
+
+    def since(self, midnight: datetime | None) -> "DerivedStar":
+        return DerivedStar(self.source, TimeRange(midnight)) if midnight else self
 
     @cached_property
     def line(self) -> DataFrame:
@@ -72,7 +84,14 @@ class DerivedStar:
 
     @cached_property
     def downtime(self) -> DataFrame:
-        return self._fact("downtime")
+        # A stop is extracted by its end, but dated by its start.
+        begun = extracts.stops(self.source).accepted.where(self._dated.holds(F.col("start_ts")))
+        return facts.downtime(begun, self).accepted
+
+    @cached_property
+    def batch_models(self) -> DataFrame:
+        ended = self.source["production_batch"].where(self._dated.holds(F.col("end_time")))
+        return facts.complete_batches(ended.join(self.source["production_order"], "order_id"), self).accepted
 
     @property
     def runs(self) -> DataFrame:
@@ -90,4 +109,11 @@ class DerivedStar:
         return readings.with_machines(windows, self.source["machine"])
 
     def _fact(self, name: str) -> DataFrame:
-        return facts.of_records(name, extracts.OF_FACT[name](self.source).accepted, self.source, self).accepted
+        rows, source = extracts.OF_FACT[name](self.source, self._dated).accepted, self.source
+        if self._dated.is_bounded and name != "production":
+            source = self._inspected_source
+        return facts.of_records(name, rows, source, self).accepted
+
+    @cached_property
+    def _inspected_source(self) -> Source:
+        return facts.narrowed_to_batches_of(extracts.inspections(self.source, self._dated).accepted, self.source)

@@ -1,16 +1,18 @@
 """Checks of a loaded warehouse: the keys that Parquet does not enforce, and that no source row went missing."""
 
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takthouse.errors import DataQualityError
+from takthouse.functions.schemas import constant_rows
 from takthouse.plans.extracts import RECORDS_OF_FACT
-from takthouse.quality.constraints import orphans, report
+from takthouse.session import run_together
 from takthouse.sources.source import open_source
 from takthouse.warehouse import layout
-from takthouse.warehouse.loader import FactLoader
-from takthouse.warehouse.loads import prepare_and_stage
 from takthouse.warehouse.store import Warehouse
 from takthouse.warehouse.table import TableSpec
 
@@ -27,46 +29,37 @@ DIMENSION_OF_KEY = {
 
 
 def check_warehouse_keys(spark: SparkSession, warehouse_folder: str, strict: bool = False) -> DataFrame:
-    """Count the stored rows that repeat a 'UNIQUE' key, and those whose 'FOREIGN' key finds no dimension member."""
-    warehouse = Warehouse(spark, warehouse_folder)
-    specs = (*layout.DIMENSIONS, *layout.FACTS.values())
-    stored = {spec.name: warehouse[spec].read() for spec in specs}
-
-    def unique(spec: TableSpec, columns: tuple[str, ...]) -> DataFrame:
-        surplus = stored[spec.name].groupBy(*columns).count().selectExpr("coalesce(sum(count - 1), 0) AS rows_bad")
-        return _labelled(surplus, spec, "UNIQUE", ",".join(columns))
+    """Per dimension and fact: the stored rows that repeat a primary key, refer to no member or lack a required value.
 
-    def foreign(spec: TableSpec, column: str) -> DataFrame:
-        counts = orphans(stored[spec.name].select(column), stored[DIMENSION_OF_KEY[column].name].select(column))
-        return _labelled(counts.selectExpr("orphan_rows AS rows_bad"), spec, "FOREIGN", column)
-
-    checks = [unique(spec, (*spec.key, "defect_code") if spec is layout.FACT_DEFECT else spec.key) for spec in specs]
-    checks += [unique(spec, (spec.serial,)) for spec in specs if spec.serial]
-    checks += [
-        foreign(spec, column)
-        for spec in specs
-        for column, dimension in DIMENSION_OF_KEY.items()
-        if column in spec.columns and spec is not dimension
-    ]
-    return report(checks, strict, "rows_bad > 0", "table_name", "key_columns")
+    Each count takes a row once, and `broken_rules` says which columns are at fault, business keys included. With
+    `strict`, any broken rule fails the check. Nothing is changed.
+    """
+    warehouse, specs = Warehouse(spark, warehouse_folder), (*layout.FACTS.values(), *layout.DIMENSIONS)
+    stored = {spec.name: warehouse[spec].read() for spec in specs}
+    findings = run_together(spark, (partial(_check_table, spec, stored) for spec in specs))
+    faults = [f"{found['table_name']} ({found['broken_rules']})" for found in findings if found["broken_rules"]]
+    if strict and faults:
+        raise DataQualityError(f"At fault: {'; '.join(faults)}")
+    counts = dict.fromkeys(("row_count", "surplus_rows", "orphan_rows", "null_rows"), "bigint")
+    return constant_rows(spark, findings, {"table_name": "string", **counts, "broken_rules": "string"})
 
 
-def reconcile_loads(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+def reconcile_loads(spark: SparkSession, source_folder: str, warehouse_folder: str) -> DataFrame:
     """Account for every production record: it is loaded, refused, or waiting for its batch or stop to close.
 
-    `rows_missing` is what that leaves over, and is 0 once the loads have caught up. Without a warehouse folder this
-    is a rehearsal, which loads a new warehouse first.
+    A finding without an inspection has no time by which a run could find it, so until one has refused it, it waits for
+    its inspection. `rows_missing` is what all that leaves over, and is 0 once the loads have caught up.
     """
     warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
-    if not warehouse_folder:
-        prepare_and_stage(warehouse, source, layout.RECORD_FACTS)
-        FactLoader(warehouse, source).load_staged(layout.RECORD_FACTS)
     open_batches = source["production_batch"].where(F.isnull("end_time"))
     waiting = {
         "production": open_batches,
         **{fact: warehouse[held].read().join(open_batches, "batch_id") for fact, held in layout.HELD.items()},
         "downtime": source["downtime_event"].where(F.isnull("end_ts")),
     }
+    placed = source["qc_record"].select("qc_id").union(warehouse[layout.REJECTS["defect"]].read().select("src_id"))
+    uninspected = source["qc_defect"].join(placed, "qc_id", "left_anti")
+    waiting["defect"] = waiting["defect"].select("qc_id").union(uninspected.select("qc_id"))
     places = {
         "rows_in_source": {fact: source[table] for fact, table in RECORDS_OF_FACT.items()},
         "rows_loaded": {fact: warehouse[layout.FACTS[fact]].read() for fact in RECORDS_OF_FACT},
@@ -82,6 +75,38 @@ def reconcile_loads(spark: SparkSession, source_folder: str, warehouse_folder: s
     return per_fact.selectExpr("*", "rows_in_source - rows_loaded - rows_refused - rows_waiting AS rows_missing")
 
 
-def _labelled(counts: DataFrame, spec: TableSpec, rule: str, columns: str) -> DataFrame:
-    labels = {"table_name": spec.name, "rule": rule, "key_columns": columns}
-    return counts.select(*(F.lit(text).alias(name) for name, text in labels.items()), "rows_bad")
+def _check_table(spec: TableSpec, stored: Mapping[str, DataFrame]) -> dict:
+    """Rows are counted by their references and their nulls before any join, so a hot member does no harm."""
+    rows, primary_key = stored[spec.name], (spec.serial,) if spec.serial else spec.key
+    required = [name for name in spec.columns if name not in layout.OPTIONAL_COLUMNS.get(spec.name, ())]
+    lacking = [f"{name} is null" for name in required]
+    references = _references(spec)
+    orphaned = [f"{name} finds no member" for name in references]
+
+    kinds = rows.groupBy(*references, *(F.isnull(name).alias(rule) for name, rule in zip(required, lacking))).count()
+    for (name, key), rule in zip(references.items(), orphaned):
+        members = stored[DIMENSION_OF_KEY[key].name].select(F.col(key).alias(name), F.lit(False).alias(rule)).distinct()
+        kinds = kinds.join(members, name, "left").withColumn(rule, F.coalesce(rule, F.isnotnull(name)))
+    faults = {rule: [rule] for rule in (*orphaned, *lacking)} | {"orphan_rows": orphaned, "null_rows": lacking}
+    totals = [_rows_with_any(rules).alias(name) for name, rules in faults.items()]
+    counts = kinds.agg(F.sum("count").alias("row_count"), *totals).fillna(0).first().asDict()
+
+    surplus = {key: _surplus_rows(rows, key) for key in dict.fromkeys((primary_key, layout.row_identity(spec)))}
+    broken = [f"{' + '.join(key)} repeats" for key, count in surplus.items() if count]
+    broken += [rule for rule in (*orphaned, *lacking) if counts[rule]]
+    return {"table_name": spec.name, **counts, "surplus_rows": surplus[primary_key], "broken_rules": ", ".join(broken)}
+
+
+def _references(spec: TableSpec) -> dict[str, str]:
+    """A table's foreign keys, each with the key of the dimension that it points to."""
+    if spec is layout.DIM_DEFECT_TYPE:
+        return {"parent_defect_id": "defect_id"}
+    return {key: key for key, dimension in DIMENSION_OF_KEY.items() if key in spec.columns and spec is not dimension}
+
+
+def _rows_with_any(rules: Sequence[str]) -> Column:
+    return F.sum(F.when(reduce(or_, map(F.col, rules), F.lit(False)), F.col("count")))
+
+
+def _surplus_rows(rows: DataFrame, key: Sequence[str]) -> int:
+    return rows.groupBy(*key).count().selectExpr("coalesce(sum(count - 1), 0)").first()[0]

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takthouse.functions.exact import exact_percent
+from takthouse.operators.pruning import near_ids_of
 from takthouse.plans import facts
 from takthouse.plans.star import DerivedStar
 from takthouse.reports.defects import finding_totals
 from takthouse.session import materialize
-from takthouse.sources.source import open_source
+from takthouse.sources.source import Source, open_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse
@@ -19,27 +20,29 @@ def stream_defect_pareto(
 ) -> DataFrame:
     """Keep and return the findings and affected units per line and defect type, with each type's share of its line.
 
-    The totals are a streaming aggregation whose state is one row per line and type. Findings are matched to the
-    inspections that are there when the job starts.
+    Each micro-batch looks up just its own inspections, as they are at that time, and adds its findings to the stored
+    totals. Its token keeps a replay from adding them twice.
     """
-    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
-    star, table = DerivedStar(source), warehouse[layout.LIVE_PARETO]
-    inspections = facts.of_closed_batches(source["qc_record"], facts.batch_lookup(source), star).accepted
-    totals = (
-        read_stream(spark, source_folder, "qc_defect", pace)
-        .join(facts.bookable_defect_types(star), "defect_code")
-        .join(materialize(inspections.select("qc_id", "line_id"), "inspection-lines"), "qc_id")
-        .groupBy(*table.spec.key)
-        .agg(*finding_totals())
-    )
-
-    def handle(updates: DataFrame, token: str) -> None:
-        changed = materialize(updates, "pareto-updates")
-        on_same_lines = table.read().drop("pct_of_line").join(changed, "line_id", "left_semi")
-        lines = changed.unionByName(on_same_lines.join(changed, list(table.spec.key), "left_anti"))
+    warehouse = Warehouse(spark, warehouse_folder)
+    table = warehouse[layout.LIVE_PARETO]
+
+    def handle(arrived: DataFrame, token: str) -> None:
+        findings = materialize(arrived.drop("notes"), "findings")
+        added = materialize(_totals_by_line(findings, open_source(spark, source_folder)), "pareto-additions")
+        on_same_lines = table.read().drop("pct_of_line").join(added, "line_id", "left_semi")
+        sums = [F.sum(name).alias(name) for name in added.columns if name not in table.spec.key]
+        lines = added.unionByName(on_same_lines).groupBy(*table.spec.key).agg(*sums)
         line_total = F.sum("total_qty_affected").over(Window.partitionBy("line_id"))
         share = exact_percent(F.col("total_qty_affected"), line_total)
         table.upsert(lines.withColumn("pct_of_line", share), token=token)
 
-    run_stream(totals, handle, warehouse, "defect_pareto", pace)
+    run_stream(read_stream(spark, source_folder, "qc_defect", pace), handle, warehouse, "defect_pareto", pace)
     return table.read()
+
+
+def _totals_by_line(findings: DataFrame, source: Source) -> DataFrame:
+    star, inspections = DerivedStar(source), source["qc_record"].where(near_ids_of(findings, "qc_id"))
+    batches = facts.batch_lookup(facts.narrowed_to_batches_of(inspections, source))
+    lines = facts.of_closed_batches(inspections, batches, star).accepted.select("qc_id", "line_id")
+    bookable = findings.join(facts.bookable_defect_types(star), "defect_code")
+    return bookable.join(lines, "qc_id").groupBy("line_id", "defect_code").agg(*finding_totals())

@@ -11,17 +11,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takthouse.operators.pruning import near_ids_of
 from takthouse.operators.skew import with_keys_in
 from takthouse.plans import extracts
 from takthouse.reports.oee import GRAIN, oee_groups
 from takthouse.session import materialize, run_together
-from takthouse.sources.source import open_source
+from takthouse.sources.schemas import BATCH_CHANGES
+from takthouse.sources.source import Source, open_source
 from takthouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.loader import FactLoader, prepare_dimensions
 from takthouse.warehouse.staging import RECORD_SYSTEM
 from takthouse.warehouse.store import Warehouse, stamped
-from takthouse.warehouse.table import Change, TableSpec, id_partition
+from takthouse.warehouse.table import Change, Table, id_partition
+
+OUTPUT_COLUMNS = ("qty_planned", "qty_out", "duration_min", "yield_rate")
+PLAN_COLUMNS = ("batch_planned_start", "batch_planned_end", "planned_min", "slippage_min")
 
 
 def stream_production_facts(
@@ -30,8 +35,27 @@ def stream_production_facts(
     """Keep the production fact current and return its plan columns. A new batch re-plans the rest of its order."""
     warehouse = Warehouse(spark, warehouse_folder)
     _FactStream(warehouse, source_folder, "production_facts", ["production"]).run(pace)
-    return warehouse.star().production.select(
-        "batch_id", "order_id", *GRAIN, "batch_planned_start", "batch_planned_end", "planned_min", "slippage_min"
+    return warehouse.star().production.select("batch_id", "order_id", *GRAIN, *PLAN_COLUMNS)
+
+
+def stream_batch_corrections(
+    spark: SparkSession, source_folder: str, warehouse_folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the production fact in step with the batch change feed, and return it with each row's `change_id`.
+
+    A batch's version with the greatest `change_id` replaces all others, whenever it comes. A batch that is reopened or
+    refused leaves the fact, and every change re-plans the orders that the batch is in or was in.
+    """
+    warehouse = Warehouse(spark, warehouse_folder)
+
+    def handle(arrived: DataFrame, token: str) -> None:
+        _apply_corrections(warehouse, open_source(spark, source_folder), arrived, token)
+
+    prepare_dimensions(warehouse, open_source(spark, source_folder), ["production"])
+    run_stream(read_stream(spark, source_folder, BATCH_CHANGES, pace), handle, warehouse, "batch_corrections", pace)
+    versions = warehouse[layout.CURRENT_BATCHES].read().select("batch_id", "change_id")
+    return versions.join(warehouse.star().production, "batch_id").select(
+        "batch_id", "change_id", "order_id", *GRAIN, "model_id", *OUTPUT_COLUMNS, *PLAN_COLUMNS
     )
 
 
@@ -94,8 +118,7 @@ class _FactStream:
             return stamped(accepted, run_id=token, src_system=RECORD_SYSTEM)
 
         extracted = run_together(self.warehouse.spark, (partial(extract, fact) for fact in self.facts))
-        closed = arrived["production_batch"].where(F.isnotnull("end_time"))
-        loader = FactLoader(self.warehouse, at_rest.replacing(production_batch=known), closed=closed)
+        loader = FactLoader(self.warehouse, at_rest.replacing(production_batch=known))
         return loader.load(dict(zip(self.facts, extracted)), token)
 
     def _remember(self, arrived: DataFrame, token: str) -> tuple[DataFrame, DataFrame]:
@@ -118,13 +141,37 @@ class _FactStream:
 
 class _OeeStream(_FactStream):
     def apply(self, mixed: DataFrame, token: str) -> dict[str, Change]:
-        """Load one micro-batch, and restate OEE on the days on which any fact gained or lost a row."""
+        """Load one micro-batch, and restate OEE for the groups in which any fact gained or lost a row."""
         changes = super().apply(mixed, token)
+        tables = {fact: self.warehouse[layout.FACTS[fact]] for fact in self.facts}
+        moved = (_rows_gained_or_lost(tables[fact], change).select(*GRAIN) for fact, change in changes.items())
+        touched = materialize(reduce(DataFrame.union, moved).distinct(), "touched-groups")
         days = {day for change in changes.values() for day in change.partitions}
+        of_days = (table.read(lambda day: day in days) for table in tables.values())
+        groups = oee_groups(*(rows.join(touched, list(GRAIN), "left_semi") for rows in of_days))
+        self.warehouse[layout.LIVE_OEE].upsert(groups, replacing=touched)
+        return changes
 
-        def of_days(spec: TableSpec) -> DataFrame:
-            return self.warehouse[spec].read(lambda day: day in days)
 
-        groups = oee_groups(*map(of_days, (layout.FACT_PRODUCTION, layout.FACT_QUALITY, layout.FACT_DOWNTIME)))
-        self.warehouse[layout.LIVE_OEE].upsert(groups, replacing=of_days(layout.LIVE_OEE))
-        return changes
+def _rows_gained_or_lost(fact: Table, change: Change) -> DataFrame:
+    days = change.partitions
+    lost = fact.rows_before(change).join(fact.read(lambda day: day in days), fact.spec.serial, "left_anti")
+    return fact.rows_of(change).unionByName(lost)
+
+
+def _apply_corrections(warehouse: Warehouse, source: Source, arrived: DataFrame, token: str) -> None:
+    arrived, current = materialize(arrived, "batch-changes"), warehouse[layout.CURRENT_BATCHES]
+    stored = current.read_near(arrived).join(arrived, "batch_id", "left_semi").select(*arrived.columns)
+    latest = arrived.union(stored).groupBy("batch_id").agg(F.max(F.struct(*arrived.columns)).alias("version"))
+    id_range = id_partition(F.col("batch_id")).alias("id_range")
+    change = current.upsert(latest.select(id_range, "version.*"), token=token)
+
+    # A batch that has moved restates its former order too. The change knows that one even when it is replayed.
+    former = current.rows_before(change).join(current.rows_of(change), "batch_id", "left_semi")
+    touched = current.rows_of(change).unionByName(former)
+    restated = materialize(with_keys_in(current.read(), touched, ["order_id"]), "restated-batches")
+    orders = source["production_order"].where(near_ids_of(restated, "order_id"))
+    accepted, refused = extracts.batches(source.replacing(production_batch=restated, production_order=orders))
+    staged = stamped(accepted, run_id=token, src_system=RECORD_SYSTEM)
+    FactLoader(warehouse, source, restated=restated).load({"production": staged}, token)
+    quarantine.record(warehouse, "production", refused, token)

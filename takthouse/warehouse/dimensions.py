@@ -57,7 +57,7 @@ def merge_machines(warehouse: Warehouse) -> None:
 def admit_machines(warehouse: Warehouse, machines: DataFrame) -> None:
     """Give a key to registered machines that the sync has not taken, so that their readings can be stored.
 
-    Such a member may have no line yet. A later sync fills the line in and keeps the key.
+    One on an unknown line has no line key. A later sync fills the line in and keeps the key.
     """
     warehouse[layout.DIM_MACHINE].insert_absent(dimensions.machines(machines, warehouse[layout.DIM_LINE].read()))
 
@@ -65,13 +65,9 @@ def admit_machines(warehouse: Warehouse, machines: DataFrame) -> None:
 def sync_all_dimensions(
     spark: SparkSession, source_folder: str, warehouse_folder: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Sync lines, models and machines, and return every stored member with its key and its parent's.
-
-    Without a warehouse folder this is a rehearsal, which syncs twice to show that the second time changes no key.
-    """
-    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
-    for _ in range(1 if warehouse_folder else 2):
-        sync_dimensions(warehouse, source, run_id)
+    """Sync lines, models and machines, and return every stored member with its key and its parent's."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    sync_dimensions(warehouse, open_source(spark, source_folder), run_id)
 
     def members(spec: TableSpec, name: str, *parent: str) -> DataFrame:
         return (

@@ -6,7 +6,7 @@ Columns named `*_key` are the warehouse's surrogates, and `*_id` the source's id
 from dataclasses import replace
 
 from takthouse.functions.schemas import Columns
-from takthouse.sources.schemas import SOURCE_SCHEMAS
+from takthouse.sources.schemas import BATCH_CHANGES, RAW_SCHEMAS
 from takthouse.warehouse.table import TableSpec
 
 
@@ -15,7 +15,7 @@ def _typed(sql_type: str, *names: str) -> dict[str, str]:
 
 
 def _source(table: str, *without: str) -> dict[str, str]:
-    return {name: sql_type for name, sql_type in SOURCE_SCHEMAS[table].items() if name not in without}
+    return {name: sql_type for name, sql_type in RAW_SCHEMAS[table].items() if name not in without}
 
 
 TIME = "timestamp_ntz"
@@ -246,6 +246,24 @@ STAGING_OF_FACT = {
 STAGING = (*STAGING_OF_FACT.values(), STG_LINE, STG_BATTERY_MODEL, STG_MACHINE)
 STAR_TABLES = (*DIMENSIONS, *FACTS.values(), *STAGING)
 
+# The columns of the star that a load may leave null. All others are required.
+OPTIONAL_COLUMNS = {
+    DIM_METRIC.name: ("station", "critical_threshold"),
+    DIM_DEFECT_TYPE.name: ("parent_code", "parent_defect_id", "root_code", "hierarchy_level", "severity", "category"),
+    DIM_LINE.name: ("area",),
+    DIM_BATTERY_MODEL.name: tuple(name for name in DIM_BATTERY_MODEL.columns if name.startswith(("spec_", "dim_"))),
+    DIM_MACHINE.name: ("line_key", "line_name", "install_date"),
+    FACT_PRODUCTION.name: ("planned_min", "slippage_min", "yield_rate", "batch_planned_start", "batch_planned_end"),
+    FACT_QUALITY.name: ("defect_rate_pct",),
+    FACT_DOWNTIME.name: ("batch_id",),
+}
+
+
+def row_identity(spec: TableSpec) -> tuple[str, ...]:
+    """The business key of a single row. Only findings are replaced by a coarser key than that."""
+    return (*spec.key, "defect_code") if spec is FACT_DEFECT else spec.key
+
+
 # The facts that come from production records, as opposed to the sensor feed.
 RECORD_FACTS = ("production", "quality", "defect", "downtime")
 
@@ -265,6 +283,25 @@ REJECTED_WINDOWS = TableSpec(
 # Inspections and findings that came before their batch was closed.
 HELD = {fact: TableSpec(f"held_{fact}", STAGING_OF_FACT[fact].columns, ("qc_id",)) for fact in ("quality", "defect")}
 
+# What has become of each inspection that was loaded against the batch change feed.
+SETTLEMENTS = TableSpec(
+    "inspection_settlement",
+    {
+        "id_range": "int",
+        **_typed("bigint", "qc_id", "batch_id"),
+        "status": "string",
+        **_typed(TIME, "extracted_run", "settled_run"),
+        "date_id": "int",
+        "line_id": "bigint",
+        "shift_id": "int",
+        "model_id": "bigint",
+        "defect_rate_pct": "decimal(18,2)",
+        "finding_count": "bigint",
+    },
+    key=("qc_id",),
+    partition="id_range",
+)
+
 EXTRACT_LOG = TableSpec(
     "extract_log",
     {"interval_start": TIME, "staging_table": "string", "row_count": "bigint", **LINEAGE},
@@ -344,9 +381,9 @@ LIVE_OEE = TableSpec(
 )
 
 # What each stream has seen so far, by the name of the stream.
-_POINT = {"machine_id": "bigint", "metric_id": "int", **_typed(TIME, "window_start", "ts"), "value": "double"}
+_POINT = {**_typed("bigint", "window_id", "machine_id"), "metric_id": "int", "ts": TIME, "value": "double"}
 READINGS_SEEN = {
-    stream: TableSpec(f"seen_by_{stream}", {"date_id": "int", **_POINT}, ("window_start",), "date_id", clustered=True)
+    stream: TableSpec(f"seen_by_{stream}", {"date_id": "int", **_POINT}, ("window_id",), "date_id", clustered=True)
     for stream in ("sensor_facts", "closed_windows", "critical_alerts")
 }
 BATCHES_SEEN = {
@@ -355,12 +392,16 @@ BATCHES_SEEN = {
     )
     for stream in ("production_facts", "quality_facts", "oee")
 }
+CURRENT_BATCHES = TableSpec(
+    "current_batches", {"id_range": "int", **_source(BATCH_CHANGES)}, key=("batch_id",), partition="id_range"
+)
 
 ALL_TABLES = (
     *STAR_TABLES,
     *REJECTS.values(),
     REJECTED_WINDOWS,
     *HELD.values(),
+    SETTLEMENTS,
     EXTRACT_LOG,
     BATCH_WITH_STATUS,
     DOWNTIME_WITH_DURATION,
@@ -375,4 +416,5 @@ ALL_TABLES = (
     LIVE_OEE,
     *READINGS_SEEN.values(),
     *BATCHES_SEEN.values(),
+    CURRENT_BATCHES,
 )

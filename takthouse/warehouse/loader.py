@@ -8,11 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takthouse.catalog import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from takthouse.errors import InvalidArgumentError, WarehouseError
-from takthouse.functions.clock import date_from_id
-from takthouse.functions.periods import TimeRange
-from takthouse.functions.schemas import conform, constant_rows, no_rows
+from takthouse.functions.schemas import conform, no_rows
 from takthouse.operators.pruning import near_ids_of
 from takthouse.operators.screening import Screened
 from takthouse.plans import extracts, facts, readings
@@ -20,7 +17,7 @@ from takthouse.session import materialize, results_in_order, run_together
 from takthouse.sources.source import Source
 from takthouse.warehouse import layout, quarantine
 from takthouse.warehouse.dimensions import admit_machines, sync_dimensions
-from takthouse.warehouse.setup import extend_calendar, seed_defect_types
+from takthouse.warehouse.setup import add_unusual_days, seed_defect_types
 from takthouse.warehouse.store import Warehouse, stamped
 from takthouse.warehouse.table import Change, Commit
 
@@ -32,13 +29,13 @@ MASTER_TABLES = {
     layout.DIM_DEFECT_TYPE.name: "defect_type",
 }
 
-# The dimensions that must have been synced before a fact is loaded. The sensor load admits machines by itself.
+# The dimensions that must have been synced before a fact is loaded.
 NEEDED_DIMENSIONS = {
     "production": (layout.DIM_LINE, layout.DIM_BATTERY_MODEL),
     "quality": (layout.DIM_LINE, layout.DIM_BATTERY_MODEL),
     "defect": (layout.DIM_LINE, layout.DIM_BATTERY_MODEL, layout.DIM_DEFECT_TYPE),
     "downtime": (layout.DIM_LINE, layout.DIM_MACHINE),
-    "sensor": (),
+    "sensor": (layout.DIM_LINE, layout.DIM_MACHINE),
 }
 
 
@@ -63,20 +60,26 @@ def prepare_dimensions(warehouse: Warehouse, source: Source, names: Sequence[str
     run_together(warehouse.spark, jobs)
 
 
+def require_dimensions(warehouse: Warehouse, fact: str) -> None:
+    """Fail unless the dimensions that a fact looks up have been synced."""
+    if unsynced := [spec.name for spec in NEEDED_DIMENSIONS[fact] if warehouse.last_done(spec.name) is None]:
+        raise WarehouseError(f"Sync {', '.join(unsynced)} before loading the {fact} fact.")
+
+
 @dataclass(frozen=True)
 class FactLoader:
     """Replaces fact rows by business key, so that a load can be repeated and ranges may overlap.
 
     Refused rows go to quarantine. With `strict`, a missing dimension member or required value fails the load instead
-    and leaves the fact as it was. `source` is where batches and machines are looked up. `closed` has the batches that
-    have just closed, if those are not the staged ones.
+    and leaves the fact as it was. `source` is where batches and machines are looked up. If `restated` is given, all its
+    batches lose their production rows, also those that are no longer among the staged ones.
     """
 
     warehouse: Warehouse
     source: Source
     scope: Scope = Scope.HISTORY
     strict: bool = False
-    closed: DataFrame | None = None
+    restated: DataFrame | None = None
 
     def load_staged(self, names: Sequence[str] = tuple(layout.FACTS), resume: bool = False) -> dict[str, Change]:
         """Load facts from their staging tables. After a stop, `resume` skips staging that was loaded before."""
@@ -112,13 +115,12 @@ class FactLoader:
             change = commit_fact()
             for commit in commit_others:
                 commit()
-            self._add_unusual_days(change)
+            add_unusual_days(self.warehouse, change.partitions)
             yield fact, change
 
     def _draft(self, fact: str, staged: DataFrame, token: str | None) -> list[Commit]:
         """Write the change to the fact, followed by the changes to its quarantine and its held rows."""
-        if unsynced := [spec.name for spec in NEEDED_DIMENSIONS[fact] if self.warehouse.last_done(spec.name) is None]:
-            raise WarehouseError(f"Sync {', '.join(unsynced)} before loading the {fact} fact.")
+        require_dimensions(self.warehouse, fact)
         table = self.warehouse[layout.FACTS[fact]]
         if fact == "sensor":
             return [table.draft_upsert(stamped(self._sensor_rows(staged)), token=token)]
@@ -129,7 +131,8 @@ class FactLoader:
             early = judged.where(F.isnull("end_time") & F.lit(self.scope is Scope.HISTORY))
             holding = [partial(self.warehouse[layout.HELD[fact]].draft_upsert, early, judged)]
         else:
-            screened, judged, holding = self._screen(fact, staged, self.source), staged, []
+            screened, holding = self._screen(fact, staged, self.source), []
+            judged = self.restated if fact == "production" and self.restated is not None else staged
         if self.strict:
             quarantine.fail_on_fatal_reasons(fact, screened.refused)
         # Every key that was judged loses its old fact rows, even if its new rows are refused.
@@ -146,18 +149,19 @@ class FactLoader:
         return screened
 
     def _screen_with_held(self, fact: str, staged: DataFrame) -> Screened:
-        """Screen staged inspections or findings, and the held ones whose batch has just closed.
+        """Screen staged inspections or findings, and the held ones whose batch the source now has as closed.
 
         No later extract brings an inspection again, so one that is ahead of its batch must be held for it. The lookup
         of the batches is a large join, and is written down once for the three tables that it feeds.
         """
         rows, source, held = staged, self.source, self.warehouse[layout.HELD[fact]]
+        if not held.is_empty():
+            closed = source["production_batch"].where(F.isnotnull("end_time") & near_ids_of(held.read(), "batch_id"))
+            released = held.read().join(closed, "batch_id", "left_semi")
+            rows = materialize(staged.unionByName(released.join(staged, "qc_id", "left_anti")), f"due-{fact}")
         is_first_load = not held.version
         if not is_first_load:
-            closed = self.warehouse[layout.STG_PRODUCTION_BATCH].read() if self.closed is None else self.closed
-            released = held.read().join(closed, "batch_id", "left_semi")
-            rows = staged.unionByName(released.join(staged, "qc_id", "left_anti"))
-            source = _narrowed_to_batches_of(rows, source)
+            source = facts.narrowed_to_batches_of(rows, source)
         screened = self._screen(fact, rows, source)
         return replace(screened, rows=materialize(screened.rows, fact))
 
@@ -165,17 +169,3 @@ class FactLoader:
         reporting = self.source["machine"].join(staged.select("machine_code").distinct(), "machine_code", "left_semi")
         admit_machines(self.warehouse, reporting)
         return facts.sensor(readings.screen_names(staged, self.source).accepted, self.warehouse.star())
-
-    def _add_unusual_days(self, change: Change) -> None:
-        """Extend the calendar by the loaded days that lie outside its standard years."""
-        seeded = TimeRange.days(CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY)
-        if unusual := [{"date_id": key} for key in change.partitions if not seeded.touches_day(key)]:
-            keys = constant_rows(self.warehouse.spark, unusual, {"date_id": "int"})
-            extend_calendar(self.warehouse, keys.select(date_from_id(F.col("date_id")).alias("full_date")))
-
-
-def _narrowed_to_batches_of(rows: DataFrame, source: Source) -> Source:
-    """The source without most of the batches and orders that `rows` have nothing to do with."""
-    batches = source["production_batch"].where(near_ids_of(rows, "batch_id"))
-    orders = source["production_order"].where(near_ids_of(batches, "order_id"))
-    return source.replacing(production_batch=batches, production_order=orders)

@@ -7,7 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.defaults import DEFAULT_CATCH_UP
 from takthouse.functions.periods import ALL_TIME, TimeRange, resolve_time
 from takthouse.plans import extracts, facts
 from takthouse.plans.star import DerivedStar
@@ -29,13 +28,15 @@ CONTROL_MEASURES = {
 }
 
 
-def prepare_and_stage(warehouse: Warehouse, source: Source, names: Sequence[str], run_id: str | None = None) -> None:
+def prepare_and_stage(
+    warehouse: Warehouse, source: Source, names: Sequence[str], run_id: str | None = None, strict: bool = False
+) -> None:
     """Get ready to load the named facts in full: sync the dimensions that they look up, and stage their rows."""
     run_together(
         warehouse.spark,
         [
             partial(prepare_dimensions, warehouse, source, names),
-            partial(stage_facts, warehouse, source, ALL_TIME, run_id, names),
+            partial(stage_facts, warehouse, source, ALL_TIME, run_id, names, strict),
         ],
     )
 
@@ -191,23 +192,14 @@ def sensor_fact_by_source_id(stored: DataFrame) -> DataFrame:
 
 
 def load_all_facts(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
-    """Sync the dimensions, stage everything, load all five facts, and return their control totals per day.
-
-    Without a warehouse folder this is a rehearsal, which stops after the quality fact and resumes as after a failure.
-    """
-    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
-    prepare_and_stage(warehouse, source, list(layout.FACTS))
-    is_rehearsal = warehouse_folder is None
-    if is_rehearsal:
-        FactLoader(warehouse, source).load_staged(["production", "quality"])
-    return load_staged_facts(spark, source_folder, warehouse.folder, resume=is_rehearsal)
+    """Sync the dimensions, stage everything, load all five facts, and return their control totals per day."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    prepare_and_stage(warehouse, open_source(spark, source_folder), list(layout.FACTS))
+    return load_staged_facts(spark, source_folder, warehouse.folder)
 
 
 def incremental_fact_load(
-    spark: SparkSession,
-    source_folder: str,
-    warehouse_folder: str | None = None,
-    ranges: Sequence[TimeRange] = DEFAULT_CATCH_UP,
+    spark: SparkSession, source_folder: str, warehouse_folder: str | None = None, *, ranges: Sequence[TimeRange]
 ) -> DataFrame:
     """Load the production records range by range, and return control totals per day and the run that last wrote them.
 
@@ -233,10 +225,10 @@ def fact_load_rejects(
     def screen(fact: str) -> None:
         extracted = extracts.OF_FACT[fact](source)
         refused = facts.of_records(fact, extracted.accepted, source, star).refused
-        if strict:
-            quarantine.fail_on_fatal_reasons(fact, refused)
         if extracted.refused is not None:
             refused = refused.unionByName(extracted.refused, allowMissingColumns=True)
+        if strict:
+            quarantine.fail_on_fatal_reasons(fact, refused)
         warehouse[layout.REJECTS[fact]].replace(quarantine.entries(fact, stamped(refused, run_id=run_id)))
 
     run_together(spark, (partial(screen, fact) for fact in layout.RECORD_FACTS))
@@ -268,6 +260,6 @@ def _load_alone(
     strict: bool = False,
 ) -> DataFrame:
     warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
-    prepare_and_stage(warehouse, source, [fact])
+    prepare_and_stage(warehouse, source, [fact], strict=strict)
     FactLoader(warehouse, source, scope, strict).load_staged([fact])
     return warehouse[layout.FACTS[fact]].read()

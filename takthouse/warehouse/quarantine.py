@@ -7,6 +7,7 @@ from takthouse.errors import RefusedRowsError
 from takthouse.functions.periods import TimeRange
 from takthouse.operators.screening import Screened
 from takthouse.plans import readings
+from takthouse.session import scratch_folder
 from takthouse.warehouse import layout
 from takthouse.warehouse.store import Warehouse, stamped
 from takthouse.warehouse.table import Change, Commit
@@ -14,7 +15,7 @@ from takthouse.warehouse.table import Change, Commit
 # The faults that fail a strict load: a missing dimension member or a missing required value.
 FATAL_REASONS = ("NO_LINE", "NO_MODEL", "NO_MACHINE", "NO_START", "NO_QTY")
 
-NAMES_IN_MESSAGE = 50
+EXAMPLES_PER_KIND = 10
 
 
 def entries(fact: str, refused: DataFrame) -> DataFrame:
@@ -48,10 +49,18 @@ def fail_on_fatal_reasons(fact: str, refused: DataFrame) -> None:
 
 
 def fail_on_unknown_names(screened: Screened) -> None:
-    """Raise if any reading or window has an unknown name, listing as many names as fit in a message."""
-    unknown = readings.unknown_names(screened).select("kind", "unknown_name").distinct()
-    if names := unknown.orderBy("kind", "unknown_name").take(NAMES_IN_MESSAGE):
-        raise RefusedRowsError("The feed has unknown names: " + ", ".join(f"{kind} {name!r}" for kind, name in names))
+    """Raise if any reading or window has an unknown name. The error counts each kind and points to the full list."""
+    spark = screened.rows.sparkSession
+    listing = scratch_folder(spark, "unknown-names")
+    readings.unknown_names(screened).select("kind", "unknown_name").distinct().write.parquet(listing)
+    unknown = spark.read.parquet(listing)
+    if counts := sorted(unknown.groupBy("kind").count().collect()):
+        by_name = unknown.orderBy("unknown_name")
+        examples = [row for kind, _ in counts for row in by_name.where(F.col("kind") == kind).take(EXAMPLES_PER_KIND)]
+        raise RefusedRowsError(
+            f"The feed has unknown names ({', '.join(f'{kind}s: {count}' for kind, count in counts)}), among them "
+            f"{', '.join(f'{kind} {name!r}' for kind, name in examples)}. All are listed in {listing}"
+        )
 
 
 def _src_id(fact: str) -> Column:

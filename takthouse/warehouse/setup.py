@@ -1,6 +1,6 @@
 """Creating a warehouse, seeding its fixed dimensions, and checking a deployed one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from takthouse.catalog import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, METRICS, SHIFTS, Metric, Shift
 from takthouse.errors import WarehouseError
+from takthouse.functions.clock import date_from_id
+from takthouse.functions.periods import TimeRange
 from takthouse.functions.schemas import constant_rows, mismatches
 from takthouse.plans import dimensions
 from takthouse.session import materialize, run_together
@@ -71,14 +73,18 @@ def extend_calendar(warehouse: Warehouse, days: DataFrame) -> None:
     warehouse[layout.DIM_DATE].insert_absent(dimensions.calendar(days.dropna().distinct()))
 
 
-def bootstrap_warehouse(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
-    """Set up a warehouse and return the layer and row count of each of its twenty tables.
+def add_unusual_days(warehouse: Warehouse, date_ids: Iterable[int]) -> None:
+    """Extend the calendar by those of the loaded days that lie outside its standard years."""
+    seeded = TimeRange.days(CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY)
+    if unusual := [{"date_id": key} for key in date_ids if not seeded.touches_day(key)]:
+        keys = constant_rows(warehouse.spark, unusual, {"date_id": "int"})
+        extend_calendar(warehouse, keys.select(date_from_id(F.col("date_id")).alias("full_date")))
 
-    Without a warehouse folder this is a rehearsal, which sets up twice to show that the second time adds nothing.
-    """
-    warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
-    for _ in range(1 if warehouse_folder else 2):
-        set_up(warehouse, source)
+
+def bootstrap_warehouse(spark: SparkSession, source_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+    """Set up a warehouse and return the layer and row count of each of its twenty tables."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    set_up(warehouse, open_source(spark, source_folder))
     counts = row_counts({spec.name: warehouse[spec].read() for spec in layout.STAR_TABLES})
     return counts.select("table_name", F.substring_index("table_name", "_", 1).alias("layer"), "row_count")
 

@@ -1,4 +1,4 @@
--- Rows and control total per fact, day and the last of the default catch-up runs that covers the row.
+-- Rows and control total per fact, day and the last of three overlapping catch-up runs that covers the row.
 -- uses: record_measures
 SELECT fact_name, date_id,
        CASE

@@ -46,7 +46,10 @@ def stage_facts(
     names: Sequence[str] = tuple(layout.FACTS),
     strict: bool = False,
 ) -> dict[str, Change]:
-    """Run the extracts behind the named facts side by side, and quarantine the rows that lack a parent."""
+    """Run the extracts behind the named facts side by side, and quarantine the rows that lack a parent.
+
+    With `strict`, an extract fails on an unknown machine or metric before it writes anything.
+    """
     run_id = run_id or new_run_id()
 
     def extract(fact: str) -> Change:
@@ -55,6 +58,8 @@ def stage_facts(
         rows = extracts.OF_FACT[fact](source, during.in_whole_intervals())
         jobs = [partial(stage, warehouse, layout.STAGING_OF_FACT[fact], rows.accepted, run_id)]
         if rows.refused is not None:
+            if strict:
+                quarantine.fail_on_fatal_reasons(fact, rows.refused)
             jobs.append(partial(quarantine.record, warehouse, fact, rows.refused, run_id))
         return run_together(warehouse.spark, jobs)[0]
 
@@ -105,7 +110,7 @@ def stage_in_database(
     spark: SparkSession, source_folder: str, target_url: str, during: TimeRange = ALL_TIME, run_id: str | None = None
 ) -> DataFrame:
     """Stage records and master data in a database, for a warehouse that is kept there; return the row counts."""
-    source, target = open_source(spark, source_folder), Database(target_url)
+    source, target = open_source(spark, source_folder), Database.as_configured(spark, target_url)
     during, run_id = during.in_whole_intervals(), run_id or new_run_id()
     extracted = [(spec, source[name]) for name, spec in MASTER_STAGING.items()]
     extracted += [(layout.STAGING_OF_FACT[fact], of(source, during).accepted) for fact, of in extracts.OF_FACT.items()]

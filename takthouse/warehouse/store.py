@@ -1,7 +1,8 @@
 """A warehouse folder: its tables, its star schema, and SQL over them."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from functools import cached_property, reduce
 from os import PathLike
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from takthouse.catalog import METRIC_NAMES, METRICS
 from takthouse.functions.clock import moment
 from takthouse.functions.labels import selected
-from takthouse.functions.periods import ALL_TIME, TimeRange, utc_now
+from takthouse.functions.periods import ALL_TIME, TimeRange, period_range, utc_now
 from takthouse.plans import readings
 from takthouse.plans.star import DerivedStar, Star
 from takthouse.session import scratch_folder
@@ -32,7 +33,8 @@ class Warehouse:
         return Table(self.spark, self.folder, spec)
 
     def star(self) -> "StoredStar":
-        return StoredStar(self)
+        # Dimensions only grow and are written before the facts. Taken after the facts, they have all their members.
+        return StoredStar({spec.name: self[spec].snapshot() for spec in (*layout.FACTS.values(), *layout.DIMENSIONS)})
 
     def mark_done(self, step: str, what: object) -> None:
         """Record that a step has run to its end, and on what."""
@@ -67,9 +69,12 @@ class Warehouse:
 class StoredStar:
     """The star schema of a warehouse as it was when this was made; take a new star to see later loads."""
 
-    def __init__(self, warehouse: Warehouse):
-        # Dimensions only grow and are written before the facts. Taken after the facts, they have all their members.
-        self._read = {spec.name: warehouse[spec].snapshot() for spec in (*layout.FACTS.values(), *layout.DIMENSIONS)}
+    def __init__(self, snapshots: Mapping[str, Callable[..., DataFrame]], dated: TimeRange = ALL_TIME):
+        self._read = snapshots
+        self._dated = dated
+
+    def since(self, midnight: datetime | None) -> "StoredStar":
+        return StoredStar(self._read, TimeRange(midnight)) if midnight else self
 
     @cached_property
     def line(self) -> DataFrame:
@@ -89,19 +94,23 @@ class StoredStar:
 
     @cached_property
     def production(self) -> DataFrame:
-        return self._read[layout.FACT_PRODUCTION.name]()
+        return self._read[layout.FACT_PRODUCTION.name](self._dated.touches_day)
 
     @cached_property
     def quality(self) -> DataFrame:
-        return self._read[layout.FACT_QUALITY.name]()
+        return self._read[layout.FACT_QUALITY.name](self._dated.touches_day)
 
     @cached_property
     def defect(self) -> DataFrame:
-        return self._read[layout.FACT_DEFECT.name]()
+        return self._read[layout.FACT_DEFECT.name](self._dated.touches_day)
 
     @cached_property
     def downtime(self) -> DataFrame:
-        return self._read[layout.FACT_DOWNTIME.name]()
+        return self._read[layout.FACT_DOWNTIME.name](self._dated.touches_day)
+
+    @property
+    def batch_models(self) -> DataFrame:
+        return self.production
 
     @property
     def runs(self) -> DataFrame:
@@ -121,15 +130,17 @@ class StoredStar:
         return readings.with_machines(stored.where(wanted & during.holds(F.col("window_start"))), machines)
 
 
-def open_star(spark: SparkSession, data: str | Star) -> Star:
-    """The star of a warehouse folder, or the one derived from raw tables. A star is passed through."""
-    if not isinstance(data, str | PathLike):
-        return data
-    if not is_database_url(data):
-        warehouse = Warehouse(spark, data)
-        if warehouse[layout.DIM_LINE].version or warehouse[layout.DIM_MACHINE].version:
-            return warehouse.star()
-    return DerivedStar(open_source(spark, data))
+def is_warehouse(spark: SparkSession, data: str | Star) -> bool:
+    """Whether `data` is the folder of a warehouse."""
+    is_folder = isinstance(data, str | PathLike) and not is_database_url(data)
+    return is_folder and bool(Warehouse(spark, data)[layout.DIM_LINE].version)
+
+
+def open_star(spark: SparkSession, data: str | Star, period: str | None = None, as_of: date | None = None) -> Star:
+    """The star of a warehouse folder, the one derived from raw tables, or a given one; for a period if one is named."""
+    if isinstance(data, str | PathLike):
+        data = Warehouse(spark, data).star() if is_warehouse(spark, data) else DerivedStar(open_source(spark, data))
+    return data.since(period_range(period, as_of).start)
 
 
 def new_run_id() -> str:

@@ -10,6 +10,8 @@ from takthouse.quality.stored import reconcile_loads
 from takthouse.sources.source import open_source
 from takthouse.warehouse import layout, loads
 from takthouse.warehouse.loader import FactLoader, Scope, prepare_dimensions
+from takthouse.warehouse.retry import retry_quarantine
+from takthouse.warehouse.settlement import settle_inspections
 from takthouse.warehouse.staging import stage_facts
 from tests.comparison import assert_same_rows, values
 from tests.plants import add_files, at, reading, write_plant
@@ -63,6 +65,8 @@ def test_a_load_needs_synced_dimensions_and_a_known_name(spark, warehouse, plant
     stage_facts(warehouse, open_source(spark, plant), names=["production"])
     with pytest.raises(WarehouseError, match="Sync dim_line, dim_battery_model"):
         loads.load_staged_facts(spark, plant, warehouse.folder, ["production"])
+    with pytest.raises(WarehouseError, match="Sync dim_line, dim_machine"):
+        loads.load_staged_facts(spark, plant, warehouse.folder, ["sensor"])
     with pytest.raises(InvalidArgumentError, match="sales"):
         loads.load_staged_facts(spark, plant, warehouse.folder, ["sales"])
 
@@ -80,6 +84,20 @@ def test_a_failure_keeps_the_facts_before_it_and_a_resumed_load_does_the_rest(sp
     assert values(warehouse.rejects(), "fact_name", "reason") == [("downtime", "NO_LINE")]
 
 
+@pytest.mark.parametrize("job", [loads.load_fact_downtime, loads.fact_load_rejects])
+def test_a_stop_of_an_unknown_machine_fails_a_strict_job(spark, warehouse, tmp_path, job):
+    stops = [(number, machine, None, "JAM", at("08:00"), at("08:05")) for number, machine in [(1, 1), (2, 77)]]
+    with pytest.raises(RefusedRowsError, match="NO_MACHINE in 1 rows, first at event_id 2"):
+        job(spark, write_plant(tmp_path, downtime_event=stops), warehouse.folder, strict=True)
+    assert not warehouse[layout.FACT_DOWNTIME].version and not warehouse[layout.STG_DOWNTIME_EVENT].version
+
+
+def test_the_sensor_load_leaves_only_machines_on_unknown_lines_without_a_line(spark, warehouse, tmp_path):
+    feed = [reading(code, "current_a", at("08:00"), 1.0) for code in ("A-1", "LOST-1")]
+    loads.load_fact_sensor(spark, write_plant(tmp_path, sensor_reading=feed), warehouse.folder)
+    assert values(warehouse.star().machine.where("line_key IS NULL"), "machine_code") == ["LOST-1"]
+
+
 def test_unknown_defect_codes_never_fail_a_load(spark, plant, tmp_path):
     add_files(tmp_path, {"qc_defect": [(1, "crack", 1), (1, "GROUP", 1)]})
     assert loads.load_fact_defect(spark, plant, strict=True).count() == 3
@@ -117,11 +135,70 @@ def test_an_inspection_of_an_open_batch_is_loaded_once_the_batch_closes(spark, w
     assert values(warehouse[layout.EXTRACT_LOG].read(), "interval_start") == [at("08:45"), at("08:45"), at("09:00")]
 
 
+def test_a_held_inspection_is_released_after_its_batch_has_left_staging(spark, warehouse, tmp_path):
+    records = {"production_order": [ORDER], "qc_record": [(1, 4, 5, 4, 1, at("08:55"))], "qc_defect": [(1, "LEAK", 1)]}
+    while_open = write_plant(tmp_path / "open", production_batch=BATCHES[3:], **records)
+    closing = [(batch_id, *BATCHES[3][1:6], at(end)) for batch_id, end in [(4, "09:05"), (5, "09:20")]]
+    when_closed, names = write_plant(tmp_path / "closed", production_batch=closing, **records), ["quality", "defect"]
+    prepare_dimensions(warehouse, open_source(spark, while_open), names)
+    loads.extract_and_load(spark, while_open, warehouse.folder, TimeRange(end=at("09:00")), names=names)
+    stage_facts(warehouse, open_source(spark, when_closed), TimeRange(at("09:15")), names=["production"])
+    loads.extract_and_load(spark, when_closed, warehouse.folder, TimeRange(at("09:00")), names=names)
+    assert values(warehouse.star().quality, "qc_id") == values(warehouse.star().defect, "qc_id") == [1]
+
+
+@pytest.mark.parametrize(("start", "refused", "waiting"), [(None, 1, 0), (at("07:00"), 0, 1)])
+def test_a_finding_without_inspection_is_never_missing(spark, warehouse, plant, tmp_path, start, refused, waiting):
+    add_files(tmp_path, {"qc_defect": [(2**50, "LEAK", 1)]})
+    ranges = [TimeRange(start, at("08:30")), TimeRange(at("08:30"), at("10:00"))]
+    loads.incremental_fact_load(spark, plant, warehouse.folder, ranges=ranges)
+    accounts = reconcile_loads(spark, plant, warehouse.folder)
+    assert values(accounts, "rows_missing") == [0] * 4
+    assert values(accounts.where("fact_name = 'defect'"), "rows_refused", "rows_waiting") == [(refused, waiting)]
+
+
+def test_a_retry_admits_what_has_become_known_and_touches_nothing_else(spark, warehouse, plant, tmp_path):
+    on_new_line = [(5, 1, 77, 1, 1, at("09:00"), at("09:05")), (6, 1, 77, 1, None, at("09:00"), at("09:05"))]
+    add_files(tmp_path, {"production_batch": on_new_line, "qc_defect": [(1, "DENT", 4), (1, "GROUP", 1)]})
+    loads.incremental_fact_load(spark, plant, warehouse.folder, ranges=[TimeRange()])
+    before = warehouse.star()
+    add_files(tmp_path, {"production_line": [(77, "New")], "defect_type": [("DENT", "ROOT", "new", 1, "LEAF")]})
+    prepare_dimensions(warehouse, open_source(spark, plant), layout.RECORD_FACTS)
+    admitted = retry_quarantine(spark, plant, warehouse.folder)
+    assert values(admitted, "fact_name", "row_count", "control_total") == [("defect", 1, 4), ("production", 1, 1)]
+    assert retry_quarantine(spark, plant, warehouse.folder).isEmpty()
+    assert values(warehouse.rejects(), "src_id", "reason") == [(1, "NOT_LEAF"), (6, "NO_QTY")]
+    assert_same_rows(warehouse.star().defect.where("defect_code <> 'DENT'"), before.defect)
+    assert_same_rows(warehouse.star().production.where("batch_id <> 5"), before.production)
+
+
+def test_an_inspection_is_settled_for_good_by_the_first_run_that_sees_its_batch_closed(spark, warehouse, tmp_path):
+    versions = [(1, "08:00", 1, None), (2, "09:00", 2, at("08:50")), (3, "09:20", 10, None)]
+    plant = write_plant(
+        tmp_path,
+        production_order=[ORDER],
+        production_batch_change=[(n, at(when), 4, 1, line, 9, 9, at("08:00"), end) for n, when, line, end in versions],
+        qc_record=[(1, 4, 5, 4, 1, at("08:55")), (2, 4, 5, 5, 0, at("09:15"))],
+        qc_defect=[(1, "LEAK", 1), (2, "LEAK", 1)],
+    )
+    prepare_dimensions(warehouse, open_source(spark, plant), ["defect"])
+    early, late = TimeRange(end=at("09:00")), TimeRange(at("09:00"))
+    outcomes = [settle_inspections(spark, plant, warehouse.folder, during) for during in (early, late, early)]
+    assert [values(each, "qc_id", "status", "settled_run", "line_id", "finding_count") for each in outcomes] == [
+        [(1, "HELD", None, None, 0)],
+        [(1, "LOADED", at("09:00"), 2, 1), (2, "HELD", None, None, 0)],
+        [(2, "HELD", None, None, 0)],
+    ]
+    assert values(warehouse.star().quality, "qc_id") == values(warehouse.star().defect, "qc_id") == [1]
+    assert [values(warehouse[spec].read(), "qc_id") for spec in layout.HELD.values()] == [[2], [2]]
+
+
 def test_a_backfill_rebuilds_from_the_start_of_its_quarter_hour(spark, warehouse, tmp_path):
     def feed(*times: str) -> list[tuple]:
         return [reading("A-1", "current_a", at(time), 1.0) for time in times]
 
     plant = write_plant(tmp_path, sensor_reading=feed("09:50", "10:01"))
+    prepare_dimensions(warehouse, open_source(spark, plant), ["sensor"])
     loads.extract_and_load(spark, plant, warehouse.folder, run_id="live", names=["sensor"])
     add_files(tmp_path, {"sensor_reading": feed("09:51", "10:02", "10:20")})
     for _ in range(2):
@@ -143,6 +220,7 @@ def test_reconciliation_shows_the_rows_that_no_run_has_covered(spark, warehouse,
 
 def test_an_open_star_does_not_see_later_loads(spark, warehouse, tmp_path):
     plant = write_plant(tmp_path, sensor_reading=[reading("A-1", "current_a", at("08:00"), 1.0)])
+    prepare_dimensions(warehouse, open_source(spark, plant), ["sensor"])
     opened_before = warehouse.star()
     loads.extract_and_load(spark, plant, warehouse.folder, names=["sensor"], strict=True)
     assert opened_before.sensor_windows().isEmpty()

@@ -99,8 +99,9 @@ def test_a_repeated_source_id_fails_the_merge(spark, warehouse, tmp_path):
 def test_a_machine_that_reports_before_its_line_is_known_keeps_its_key(spark, warehouse, tmp_path):
     plant = write_plant(tmp_path, sensor_reading=[reading("LOST-1", "temperature_c", at("08:00"), 50.0)])
     load_fact_sensor(spark, plant, warehouse.folder)
-    [key] = values(warehouse[layout.FACT_SENSOR].read(), "machine_key")
-    assert values(warehouse.star().machine, "machine_key", "line_name") == [(key, None)]
+    [(key, line_name)] = values(warehouse.star().machine.where("machine_code = 'LOST-1'"), "machine_key", "line_name")
+    assert line_name is None and values(warehouse[layout.FACT_SENSOR].read(), "machine_key") == [key]
     add_files(tmp_path, {"production_line": [(999, "Found")]})
     sync_all_dimensions(spark, plant, warehouse.folder)
-    assert values(warehouse.star().machine.where("line_id = 999"), "machine_key", "line_name") == [(key, "Found")]
+    found = warehouse.star().machine.where("machine_code = 'LOST-1'")
+    assert values(found, "machine_key", "line_name") == [(key, "Found")]

@@ -182,3 +182,18 @@ def test_staging_between_databases_equals_staging_between_folders(spark, warehou
     for spec in (layout.STAGING_OF_FACT[fact] for fact in layout.RECORD_FACTS):
         assert_same_rows(target.read(spark, spec.name, spec.columns), warehouse[spec].read(), ignoring=layout.LINEAGE)
     assert target.read(spark, "stg_machine", layout.STG_MACHINE.columns).count() == len(MASTER_DATA["machine"])
+
+
+def test_a_database_takes_its_options_from_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.takthouse.jdbc.connections", "32")
+    session.conf.set("spark.takthouse.jdbc.queryTimeout", "5")
+    assert Database.as_configured(session, "jdbc:any") == Database("jdbc:any", {"queryTimeout": "5"}, 32)
+
+
+def test_a_strict_sensor_extract_counts_and_lists_every_unknown_name(spark, tmp_path):
+    names = [*((f"Z-{number}", "current_a") for number in range(60)), ("A-1", "torque")]
+    plant = write_plant(tmp_path, sensor_reading=[reading(*series, at("08:00"), 1.0) for series in names])
+    with pytest.raises(RefusedRowsError, match="machines: 60, metrics: 1.*machine 'Z-0'.*metric 'torque'") as refusal:
+        staging.stage_sensor_windows(spark, plant, strict=True)
+    assert spark.read.parquet(str(refusal.value).rpartition(" listed in ")[2]).count() == 61

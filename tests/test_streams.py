@@ -8,8 +8,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from takthouse.definitions import definition
+from takthouse.sources.schemas import BATCH_CHANGES
 from takthouse.streaming import batch_status, findings, preview, records, sensor_feed
 from takthouse.streaming.runner import Pace
 from takthouse.versions import Versions
@@ -23,6 +25,7 @@ STREAMS = {
     records.stream_oee_daily: (["production_batch", "qc_record", "downtime_event"], "oee_figures", layout.LIVE_OEE),
     records.stream_quality_facts: (["production_batch", "qc_record"], "inspection_rates", layout.FACT_QUALITY),
     records.stream_production_facts: (["production_batch"], "batch_plans", layout.FACT_PRODUCTION),
+    records.stream_batch_corrections: ([BATCH_CHANGES], "corrected_production_fact", layout.FACT_PRODUCTION),
     sensor_feed.stream_sensor_facts: (["sensor_reading"], "sensor_fact", layout.FACT_SENSOR),
     sensor_feed.stream_sensor_windows_with_cutoff: (["sensor_reading"], "windows_within_cutoff", layout.CLOSED_WINDOWS),
     sensor_feed.stream_critical_alerts: (["sensor_reading"], "critical_alerts", layout.CRITICAL_ALERTS),
@@ -111,6 +114,35 @@ def test_a_batch_that_is_sent_open_and_again_closed_releases_its_inspection(spar
     assert values(records.stream_quality_facts(spark, plant, warehouse.folder), "qc_id") == [7]
 
 
+def test_a_new_batch_restates_only_the_oee_groups_of_its_order(spark, warehouse, tmp_path):
+    def batch(batch_id: int, order_id: int, line_id: int) -> tuple:
+        return batch_id, order_id, line_id, 10, 9, at("08:00"), at("08:30")
+
+    def writes_by_line() -> dict[int, str]:
+        stored = warehouse[layout.LIVE_OEE].read().withColumn("file", F.col("_metadata.file_path"))
+        return dict(values(stored, "line_id", "file"))
+
+    orders = [(order_id, 1, 10, at("08:00"), at("09:00")) for order_id in (1, 2)]
+    plant = write_plant(tmp_path, production_order=orders, production_batch=[batch(1, 1, 1)])
+    add_files(tmp_path, {"production_batch": [batch(2, 2, 2)]})
+    records.stream_oee_daily(spark, plant, warehouse.folder, Pace(max_files=1))
+    before = writes_by_line()
+    add_files(tmp_path, {"production_batch": [batch(3, 2, 10)]})
+    restated = records.stream_oee_daily(spark, plant, warehouse.folder)
+    assert values(restated, "line_id", "planned_min") == [(1, 60), (2, 30), (10, 30)]
+    assert [line_id for line_id, file in writes_by_line().items() if file == before.get(line_id)] == [1]
+
+
+def test_a_late_reading_rewrites_only_its_own_day(spark, warehouse, tmp_path):
+    feed = [reading("A-1", "current_a", at(f"2024-03-0{day} 08:00"), 1.0) for day in (1, 2, 3)]
+    plant, fact = write_plant(tmp_path, sensor_reading=feed), warehouse[layout.FACT_SENSOR]
+    sensor_feed.stream_sensor_facts(spark, plant, warehouse.folder)
+    before = set(fact.read().inputFiles())
+    add_files(tmp_path, {"sensor_reading": [reading("A-1", "current_a", at("08:01"), 3.0)]})
+    assert values(sensor_feed.stream_sensor_facts(spark, plant, warehouse.folder), "avg_value") == [1, 1, 2]
+    assert {Path(file).parent.name for file in before ^ set(fact.read().inputFiles())} == {"date_id=20240301"}
+
+
 def test_the_preview_counts_a_point_once_and_ignores_what_is_behind_the_watermark(spark, warehouse, tmp_path):
     def feed(*times: str) -> list[tuple]:
         return [reading("A-1", "current_a", at(f"2024-03-10 {time}"), 1.0) for time in times]
