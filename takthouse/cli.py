@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -13,12 +14,24 @@ from takthouse.errors import TakthouseError
 from takthouse.functions.periods import PERIODS, TimeRange, resolve_time, utc_now
 from takthouse.models import defect_rate, features, forecast
 from takthouse.quality import constraints, feed, intervals, stored
-from takthouse.reports import adherence, defects, downtime, oee, orders, scorecard, sensors, states
+from takthouse.reports import adherence, defects, downtime, oee, orders, pages, scorecard, sensors, states
 from takthouse.session import build_session
 from takthouse.sources import landing
 from takthouse.streaming import batch_status, findings, preview, records, sensor_feed
 from takthouse.streaming.runner import Pace
-from takthouse.warehouse import bulk_load, derived, dimensions, layout, loads, refresh, setup, staging, upkeep
+from takthouse.warehouse import (
+    bulk_load,
+    derived,
+    dimensions,
+    layout,
+    loads,
+    refresh,
+    retry,
+    settlement,
+    setup,
+    staging,
+    upkeep,
+)
 from takthouse.warehouse.loader import Scope
 
 # A job is a public function of one of these modules that takes a session first and returns a DataFrame.
@@ -30,6 +43,8 @@ JOB_MODULES = (
     staging,
     bulk_load,
     loads,
+    settlement,
+    retry,
     refresh,
     upkeep,
     oee,
@@ -40,6 +55,7 @@ JOB_MODULES = (
     states,
     sensors,
     scorecard,
+    pages,
     features,
     defect_rate,
     forecast,
@@ -69,13 +85,13 @@ def minutes(text: str) -> timedelta:
 # The options that are not plain text or switches, or that need explaining.
 OPTIONS: dict[str, dict] = {
     "as_of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: today, in UTC"},
-    "day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: today, in UTC"},
     "period": {"help": f"one of {', '.join(map(repr, PERIODS))}; default: all dates"},
-    "warehouse_folder": {"help": "default: rehearse in a new warehouse in the scratch space"},
-    **dict.fromkeys(("line_id", "model_id", "order_id", "top", "bins"), {"type": int}),
+    "warehouse_folder": {"help": "default: a new warehouse in the scratch space"},
+    **dict.fromkeys(("line_id", "model_id", "order_id", "top", "bins", "steps"), {"type": int}),
     **dict.fromkeys(("horizon_hours", "lookback_days", "expected_samples", "max_folders"), {"type": int}),
     **dict.fromkeys(("grace", "max_gap", "stale_after"), {"type": minutes, "metavar": "MINUTES"}),
-    **dict.fromkeys(("periods", "columns", "parameters"), {"nargs": "+"}),
+    **dict.fromkeys(("periods", "statuses", "columns", "parameters"), {"nargs": "+"}),
     "names": {"nargs": "+", "choices": list(layout.FACTS)},
     "during": {"type": time_range, "metavar": "START..END", "help": "ISO times or distances such as -6h; may be open"},
     "ranges": {"type": time_range, "metavar": "START..END", "nargs": "+"},
@@ -85,32 +101,34 @@ OPTIONS: dict[str, dict] = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by command name."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job. Parameters without a default are its arguments, and the others its options."""
-    parser = argparse.ArgumentParser(prog="takthouse", description="A manufacturing data warehouse on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    """One command per job. Positional parameters without a default are its arguments, and the others its options."""
+    parser = argparse.ArgumentParser(prog="takthouse", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
+            default = utc_now().date() if parameter.name in ("as_of", "day") else parameter.default
+            is_required = default is parameter.empty
+            if is_required and parameter.kind is not parameter.KEYWORD_ONLY:
                 command.add_argument(parameter.name)
                 continue
-            is_switch = isinstance(parameter.default, bool)
+            is_switch = isinstance(default, bool)
             reading = {"action": argparse.BooleanOptionalAction} if is_switch else OPTIONS.get(parameter.name, {})
-            default = utc_now().date() if parameter.name == "as_of" else parameter.default
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, **reading)
+            option = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(option, default=default, required=is_required, **reading)
         result = command.add_argument_group("result")
         result.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder as Parquet")
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="else print this many (default: 20)")
@@ -118,9 +136,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job. The exit status is 1 if it cannot find or refuses its input, or finds a fault in strict mode."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, output, shown, order_by = (arguments.pop(name) for name in ("job", "output", "show", "order_by"))
     try:
         rows = job(build_session(), **arguments)

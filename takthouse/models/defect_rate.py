@@ -9,8 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.catalog import METRIC_BY_NAME, NIGHT_SHIFT
-from takthouse.defaults import DEFAULT_TRAIN_BEFORE
+from takthouse.catalog import ALARMED_METRIC_NAMES, METRIC_BY_NAME, NIGHT_SHIFT
 from takthouse.errors import WarehouseError
 from takthouse.functions.clock import moment
 from takthouse.models.features import FEATURE_METRICS, SENSOR_FEATURES, inspected_batches
@@ -66,17 +65,14 @@ def stored_model(spark: SparkSession, model_folder: str) -> PipelineModel:
 
 
 def defect_rate_model(
-    spark: SparkSession,
-    data: str | Star,
-    model_folder: str | None = None,
-    train_before: datetime = DEFAULT_TRAIN_BEFORE,
+    spark: SparkSession, data: str | Star, model_folder: str | None = None, *, train_before: datetime
 ) -> DataFrame:
     """Train on the batches that ended before a time, store the model, and score the inspections of the others.
 
     `baseline_pct` is the mean rate in training: the prediction to beat.
     """
     in_training = (F.col("end_time") < moment(train_before)).alias("in_training")
-    inspected = inspected_batches(open_star(spark, data), keys=["line_id"])
+    inspected = inspected_batches(open_star(spark, data), keys=["line_id"], metrics=ALARMED_METRIC_NAMES)
     examples = materialize(inspected.select("qc_id", "batch_id", "defect_rate_pct", in_training, *INPUTS), "examples")
     training, later = examples.where("in_training"), examples.where("NOT in_training")
     baseline = training.agg(F.avg(F.col("defect_rate_pct").cast("double"))).first()[0]

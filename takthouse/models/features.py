@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takthouse.catalog import METRIC_NAMES
 from takthouse.functions.statistics import pooled_squares
 from takthouse.operators.overlap import with_overlap_summary
 from takthouse.plans.star import Star
@@ -19,20 +20,25 @@ FEATURE_METRICS = {
     "current": ("current_a", ("avg", "max")),
     "voltage": ("voltage_v", ("avg", "min", "max")),
 }
+FEATURE_METRIC_NAMES = tuple(metric for metric, _ in FEATURE_METRICS.values())
 SENSOR_FEATURES = tuple(f"{prefix}_{name}" for prefix, (_, names) in FEATURE_METRICS.items() for name in names)
 
 # A spread below this is noise of the arithmetic and counts as none.
 NEGLIGIBLE = 1e-6
 
 
-def inspected_batches(star: Star, keys: Sequence[str]) -> DataFrame:
-    """One row per rated inspection, with its batch's fact and the features of the windows that share `keys` with it."""
+def inspected_batches(star: Star, keys: Sequence[str], metrics: Sequence[str] = FEATURE_METRIC_NAMES) -> DataFrame:
+    """One row per rated inspection, with its batch's fact and the features of the windows that share `keys` with it.
+
+    Only the windows of `metrics` are read and counted. The features of other metrics are null.
+    """
     rated = star.inspections.where(F.isnotnull("defect_rate_pct"))
     batches = rated.select("qc_id", "batch_id", "defect_rate_pct", "qty_failed").join(star.production, "batch_id")
     parts, merges, features = _summary_columns()
+    windows = star.sensor_windows(metrics)
     summarised = with_overlap_summary(
         batches,
-        star.sensor_windows().select(*keys, "window_start", *(part.alias(name) for name, part in parts.items())),
+        windows.select(*keys, "window_start", *(part.alias(name) for name, part in parts.items())),
         [merge.alias(name) for name, merge in merges.items()],
         start="start_time",
         end="end_time",
@@ -71,13 +77,14 @@ def batch_features(spark: SparkSession, data: str | Star) -> DataFrame:
 
 def batch_features_own_line(spark: SparkSession, data: str | Star) -> DataFrame:
     """The sensor features of a site with many lines: each inspected batch sees only its own line's machines."""
-    batches = inspected_batches(open_star(spark, data), keys=["line_id"])
+    batches = inspected_batches(open_star(spark, data), keys=["line_id"], metrics=METRIC_NAMES)
     return batches.select("qc_id", "batch_id", "line_id", "window_count", *SENSOR_FEATURES, "defect_rate_pct")
 
 
 def feature_defect_correlation(spark: SparkSession, data: str | Star) -> DataFrame:
     """Pearson's correlation of each sensor feature with the defect rate, per line; null if either does not vary."""
-    features = batch_features_own_line(spark, data).withColumn("rate", F.col("defect_rate_pct").cast("double"))
+    batches = inspected_batches(open_star(spark, data), keys=["line_id"])
+    features = batches.withColumn("rate", F.col("defect_rate_pct").cast("double"))
     value, rate = F.col("value"), F.when(F.isnotnull("value"), F.col("rate"))
     both_vary = (F.max(value) - F.min(value) >= NEGLIGIBLE) & (F.max(rate) - F.min(rate) >= NEGLIGIBLE)
     correlation = F.try_divide(F.covar_pop(value, rate), F.stddev_pop(value) * F.stddev_pop(rate))

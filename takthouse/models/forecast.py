@@ -4,7 +4,8 @@ Spark condenses the feed to 15-minute means and deals the series out to its task
 lookback bounds a series at 2,880 points, so no task can be handed more, however busy the machine.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -12,22 +13,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from takthouse.catalog import ALARMED_METRIC_NAMES
-from takthouse.defaults import DEFAULT_AS_OF
+from takthouse.catalog import ALARMED_METRIC_NAMES, METRIC_NAMES
 from takthouse.errors import InvalidArgumentError
 from takthouse.functions.clock import HOUR, QUARTER_HOUR, slot, slot_start
-from takthouse.functions.labels import metric_attribute
+from takthouse.functions.labels import metric_attribute, selected
 from takthouse.functions.schemas import ddl
 from takthouse.models import seasonal
 from takthouse.plans.readings import SERIES
 from takthouse.plans.star import Star
 from takthouse.reports.sensors import sensor_history
-from takthouse.session import ship_package
+from takthouse.session import materialize, ship_package
 from takthouse.warehouse.layout import FORECAST_MODEL, MODEL_PARAMETERS
-from takthouse.warehouse.store import Warehouse, stamped
+from takthouse.warehouse.store import Warehouse, is_warehouse, open_star, stamped
 
 MIN_POINTS = 30
 HORIZON_HOURS = (6, 12, 24)
+SERIES_PER_TASK = 10_000
 
 _SERIES_COLUMNS = dict.fromkeys(SERIES, "string")
 _BAND = ("yhat", "yhat_lower", "yhat_upper")
@@ -69,16 +70,14 @@ def predict(models: DataFrame, horizon_hours: int = 24) -> DataFrame:
 def train_forecast_models(
     spark: SparkSession,
     data: str | Star,
+    as_of: date,
     model_folder: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
     lookback_days: int = 30,
     machine_code: str | None = None,
     metric: str | None = None,
 ) -> DataFrame:
     """Train every series, or a chosen one, store the models in place of their predecessors, and report on them."""
-    table = Warehouse(spark, model_folder)[FORECAST_MODEL]
-    models = fit_models(sensor_history(spark, data, as_of, lookback_days, machine_code, metric))
-    trained = table.rows_of(table.upsert(stamped(models).withColumnRenamed("loaded_at", "trained_at")))
+    trained = _train_and_store(_history(spark, data, as_of, lookback_days, machine_code, metric), model_folder)
     return trained.select(*SERIES, "n_points", "first_ds", "last_ds", "status", "train_rmse")
 
 
@@ -90,17 +89,50 @@ def stored_models(spark: SparkSession, model_folder: str) -> DataFrame:
 def sensor_forecast(
     spark: SparkSession,
     data: str | Star,
+    as_of: date,
     horizon_hours: int = 24,
-    as_of: date = DEFAULT_AS_OF,
+    lookback_days: int = 30,
+    machine_code: str | None = None,
+    metric: str | None = None,
     model_folder: str | None = None,
 ) -> DataFrame:
-    """Forecast every series with a 95% band: from the models stored in `model_folder`, or else from fresh ones."""
-    models = stored_models(spark, model_folder) if model_folder else fit_models(sensor_history(spark, data, as_of))
-    return predict(models, horizon_hours)
+    """Forecast every series, or a chosen one, with a 95% band: from the models in `model_folder`, or fresh ones."""
+    return predict(_models(spark, data, as_of, lookback_days, machine_code, metric, model_folder), horizon_hours)
+
+
+def forecast_page(
+    spark: SparkSession,
+    data: str | Star,
+    as_of: date,
+    horizon_hours: int = 6,
+    lookback_days: int = 7,
+    machine_code: str | None = None,
+    metric: str | None = None,
+) -> DataFrame:
+    """Train on the lookback, and give each series' 'HISTORY' and 'FORECAST' with its status and critical threshold.
+
+    In a warehouse, the new models take the place of those that were stored for the chosen series.
+    """
+    _horizon_steps(horizon_hours)
+    star = open_star(spark, data)
+    history = sensor_history(spark, star, as_of, lookback_days, machine_code, metric).drop("point_no")
+    history = materialize(history, "series")
+    models = _train_and_store(_dealt_out(history, star), data if is_warehouse(spark, data) else None)
+    past = history.join(models.select(*SERIES, "status"), list(SERIES)).withColumn("kind", F.lit("HISTORY"))
+    future = predict(models, horizon_hours).withColumns({"kind": F.lit("FORECAST"), "status": F.lit("READY")})
+    threshold = metric_attribute(F.col("metric_name"), "critical_threshold").alias("critical_threshold")
+    rows = past.unionByName(future, allowMissingColumns=True)
+    return rows.select(*SERIES, "ds", "kind", "status", "y", *_BAND, threshold)
 
 
 def forecast_backtest(
-    spark: SparkSession, data: str | Star, horizon_hours: int = 24, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: str | Star,
+    as_of: date,
+    horizon_hours: int = 24,
+    lookback_days: int = 30,
+    machine_code: str | None = None,
+    metric: str | None = None,
 ) -> DataFrame:
     """Hold out the last hours of each series, forecast them from the rest, and show forecast and truth side by side."""
     held_out_steps = _horizon_steps(horizon_hours)
@@ -114,23 +146,23 @@ def forecast_backtest(
         band = model.predict((held_out["slot"] - training["slot"].max()).to_numpy())
         return held_out.assign(n_train=len(training), **dict(zip(_BAND, band)))
 
-    tested = _by_series(sensor_history(spark, data, as_of)).applyInPandas(hold_out, ddl(_TESTED))
+    series = _by_series(_history(spark, data, as_of, lookback_days, machine_code, metric))
+    tested = series.applyInPandas(hold_out, ddl(_TESTED))
     return tested.select(*SERIES, slot_start(F.col("slot")).alias("ds"), "y", "n_train", *_BAND)
 
 
 def forecast_threshold_warnings(
     spark: SparkSession,
     data: str | Star,
+    as_of: date,
     horizon_hours: int = 24,
-    as_of: date = DEFAULT_AS_OF,
+    lookback_days: int = 30,
+    machine_code: str | None = None,
+    metric: str | None = None,
     model_folder: str | None = None,
 ) -> DataFrame:
     """'BREACH' for each series whose forecast reaches its critical threshold, 'AT_RISK' if only its band does."""
-    alarmed = F.col("metric_name").isin(*ALARMED_METRIC_NAMES)
-    if model_folder:
-        models = stored_models(spark, model_folder).where(alarmed)
-    else:
-        models = fit_models(sensor_history(spark, data, as_of).where(alarmed))
+    models = _models(spark, data, as_of, lookback_days, machine_code, metric, model_folder, ALARMED_METRIC_NAMES)
     threshold = metric_attribute(F.col("metric_name"), "critical_threshold")
     warning = F.when(F.max("yhat") >= threshold, "BREACH").when(F.max("yhat_upper") >= threshold, "AT_RISK")
     return (
@@ -153,12 +185,44 @@ def _horizon_steps(hours: int) -> int:
     return hours * (HOUR // QUARTER_HOUR)
 
 
+def _models(
+    spark: SparkSession,
+    data: str | Star,
+    as_of: date,
+    lookback_days: int,
+    machine_code: str | None,
+    metric: str | None,
+    model_folder: str | None,
+    among: Sequence[str] = METRIC_NAMES,
+) -> DataFrame:
+    chosen = selected(F.col("machine_code"), machine_code) & selected(F.col("metric_name"), metric)
+    chosen &= F.col("metric_name").isin(*among)
+    if model_folder:
+        return stored_models(spark, model_folder).where(chosen)
+    return fit_models(_history(spark, data, as_of, lookback_days, machine_code, metric).where(chosen))
+
+
+def _train_and_store(history: DataFrame, model_folder: str | None) -> DataFrame:
+    table = Warehouse(history.sparkSession, model_folder)[FORECAST_MODEL]
+    return table.rows_of(table.upsert(stamped(fit_models(history)).withColumnRenamed("loaded_at", "trained_at")))
+
+
+def _history(
+    spark: SparkSession, data: str | Star, as_of: date, lookback_days: int, machine_code: str | None, metric: str | None
+) -> DataFrame:
+    star = open_star(spark, data)
+    return _dealt_out(sensor_history(spark, star, as_of, lookback_days, machine_code, metric), star)
+
+
+def _dealt_out(history: DataFrame, star: Star) -> DataFrame:
+    """Fitting costs far more than the few bytes suggest, so tasks are sized by series, and every core gets some."""
+    tasks = math.ceil(star.machine.count() * len(METRIC_NAMES) / SERIES_PER_TASK)
+    return history.repartition(max(tasks, history.sparkSession.sparkContext.defaultParallelism), *SERIES)
+
+
 def _by_series(history: DataFrame) -> GroupedData:
-    """Fitting costs far more than the few bytes suggest, so the series go to all cores however small they are."""
-    spark = history.sparkSession
-    ship_package(spark)
-    series = history.select(*SERIES, slot(F.col("ds")).alias("slot"), "y")
-    return series.repartition(spark.sparkContext.defaultParallelism, *SERIES).groupBy(*SERIES)
+    ship_package(history.sparkSession)
+    return history.select(*SERIES, slot(F.col("ds")).alias("slot"), "y").groupBy(*SERIES)
 
 
 def _try_to_fit(history: pd.DataFrame) -> tuple[str, seasonal.SeasonalModel | None]:

@@ -1,4 +1,4 @@
-"""How well batches keep to their planned length."""
+"""How well batches keep to their planned length. Selectors apply first, and all figures see only the chosen batches."""
 
 from datetime import date
 from decimal import Decimal
@@ -7,34 +7,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takthouse.catalog import ADHERENCE_STATUSES, ALL
-from takthouse.defaults import DEFAULT_AS_OF
 from takthouse.functions.exact import whole_quotient
-from takthouse.functions.labels import adherence_status, choice_label, selected, shift_attribute
-from takthouse.functions.periods import in_period
+from takthouse.functions.labels import adherence_status, choice_label, selected, selection, shift_attribute
 from takthouse.functions.schemas import constant_rows
 from takthouse.functions.statistics import quantiles
 from takthouse.plans.star import Star
 from takthouse.warehouse.store import open_star
 
 
+def rated_batches(
+    star: Star, line_id: int | None = None, model_id: int | None = None, status: str | None = None
+) -> DataFrame:
+    """The chosen rows of the production fact, with their `adherence_status`."""
+    rated = star.production.withColumn("adherence_status", adherence_status(F.col("slippage_min")))
+    return rated.where(selection(line_id, model_id=model_id) & selected(F.col("adherence_status"), status))
+
+
 def schedule_adherence(
     spark: SparkSession,
     data: str | Star,
     period: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     line_id: int | None = None,
     model_id: int | None = None,
     status: str | None = None,
 ) -> DataFrame:
     """Planned against actual run of each closed batch, optionally for one period, line, model or status."""
-    star = open_star(spark, data)
-    chosen = _rated(star, period, as_of).where(
-        selected(F.col("line_id"), line_id)
-        & selected(F.col("model_id"), model_id)
-        & selected(F.col("adherence_status"), status)
-    )
+    star = open_star(spark, data, period, as_of)
     return (
-        chosen.join(star.line.select("line_key", "line_name"), "line_key")
+        rated_batches(star, line_id, model_id, status)
+        .join(star.line.select("line_key", "line_name"), "line_key")
         .join(star.model.select("model_key", "model_code"), "model_key")
         .select(
             "batch_id",
@@ -59,20 +61,32 @@ def schedule_adherence(
 
 
 def worst_batches(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF, top: int = 50
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    line_id: int | None = None,
+    model_id: int | None = None,
+    status: str | None = None,
+    top: int = 50,
 ) -> DataFrame:
     """The batches that overran their planned length most."""
     worst_first = [F.desc_nulls_last("slippage_min"), "batch_id"]
-    worst = schedule_adherence(spark, data, period, as_of).orderBy(*worst_first).limit(top)
+    worst = schedule_adherence(spark, data, period, as_of, line_id, model_id, status).orderBy(*worst_first).limit(top)
     ranked = worst.select(F.row_number().over(Window.orderBy(*worst_first)).alias("rank_no"), "*")
     return ranked.drop("date_id", "qty_planned", "qty_out", "batch_planned_end", "actual_end")
 
 
 def adherence_kpis(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    status: str | None = None,
 ) -> DataFrame:
     """The number of batches and the share of each status, for every choice of line and model, 'All' included."""
-    batches = _rated(open_star(spark, data), period, as_of).select("line_id", "model_id", "adherence_status")
+    chosen = rated_batches(open_star(spark, data, period, as_of), status=status)
+    batches = chosen.select("line_id", "model_id", "adherence_status")
     # A row of nulls counts nowhere, but makes the grand total appear even when there are no batches.
     padded = batches.union(constant_rows(spark, [{}], dict(batches.dtypes)))
     shares = [
@@ -94,12 +108,19 @@ def adherence_kpis(
 
 
 def slippage_histogram(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF, bins: int = 20
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    line_id: int | None = None,
+    model_id: int | None = None,
+    status: str | None = None,
+    bins: int = 20,
 ) -> DataFrame:
     """Slippage in equal bins between its extremes, for all batches and for each status. The last bin is closed."""
     slippage, lowest, spread = F.col("slippage_min"), F.col("lowest"), F.col("highest") - F.col("lowest")
     values = (
-        _with_slippage(open_star(spark, data), period, as_of)
+        _with_slippage(rated_batches(open_star(spark, data, period, as_of), line_id, model_id, status))
         .groupBy("slippage_min")
         .count()
         # Always true. It makes both readers below need the count, so that they share one shuffle.
@@ -128,30 +149,31 @@ def slippage_histogram(
 
 
 def slippage_trend(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    line_id: int | None = None,
+    model_id: int | None = None,
+    status: str | None = None,
 ) -> DataFrame:
     """Mean slippage of the batches that were planned to start on each day."""
     mean = F.sum("slippage_min").cast("double") / F.count("*")
     return (
-        _with_slippage(open_star(spark, data), period, as_of)
+        _with_slippage(rated_batches(open_star(spark, data, period, as_of), line_id, model_id, status))
         .groupBy(F.col("batch_planned_start").cast("date").alias("planned_date"))
         .agg(F.count("*").alias("batch_count"), mean.alias("avg_slippage_min"))
     )
 
 
 def slippage_quantiles(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Approximate median and tail slippage of each line, which a few forgotten batches cannot distort."""
-    per_line = _with_slippage(open_star(spark, data), period, as_of).groupBy("line_id")
+    per_line = _with_slippage(open_star(spark, data, period, as_of).production).groupBy("line_id")
     return per_line.agg(F.count("*").alias("batch_count"), *quantiles("slippage_min", (50, 90, 99)))
 
 
-def _rated(star: Star, period: str | None, as_of: date) -> DataFrame:
-    batches = star.production.where(in_period(period, as_of))
-    return batches.withColumn("adherence_status", adherence_status(F.col("slippage_min")))
-
-
-def _with_slippage(star: Star, period: str | None, as_of: date) -> DataFrame:
+def _with_slippage(batches: DataFrame) -> DataFrame:
     """The batches that have a plan, and so a slippage: those whose order's quantities do not sum to zero."""
-    return star.production.where(in_period(period, as_of) & (F.col("order_total_qty") != 0))
+    return batches.where(F.col("order_total_qty") != 0)

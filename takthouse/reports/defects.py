@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takthouse.defaults import DEFAULT_AS_OF
+from takthouse.catalog import ALL
 from takthouse.functions.exact import exact_percent
-from takthouse.functions.periods import PERIODS, in_period, period_start
+from takthouse.functions.labels import selection
+from takthouse.functions.periods import PERIODS, longest_period, once_per_period
 from takthouse.operators.hierarchy import ancestry
 from takthouse.plans.star import Star
 from takthouse.sources.source import open_source
@@ -20,12 +21,23 @@ def finding_totals() -> list[Column]:
     return [F.count("*").alias("occurrence_count"), F.sum("qty_affected").alias("total_qty_affected")]
 
 
+def findings_with_shift(star: Star) -> DataFrame:
+    """The findings with their inspection's `shift_id`, which is null if the quality fact lacks that inspection."""
+    return star.defect.join(star.quality.select("qc_id", "shift_id"), "qc_id", "left")
+
+
 def defect_pareto(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    line_id: int | None = None,
+    shift_code: str | None = None,
+    model_id: int | None = None,
 ) -> DataFrame:
     """Findings, affected units and share of all affected units for each defect type. `category` is its parent."""
-    star = open_star(spark, data)
-    per_type = star.defect.where(in_period(period, as_of)).groupBy("defect_code").agg(*finding_totals())
+    star = open_star(spark, data, period, as_of)
+    per_type = _chosen_findings(star, line_id, shift_code, model_id).groupBy("defect_code").agg(*finding_totals())
     # The window sees one row per defect type, however many findings there are.
     overall = F.sum("total_qty_affected").over(Window.partitionBy())
     return per_type.join(star.defect_type, "defect_code").select(
@@ -39,18 +51,19 @@ def defect_pareto(
 
 
 def defect_pareto_top10(
-    spark: SparkSession, data: str | Star, as_of: date = DEFAULT_AS_OF, periods: Sequence[str] = PERIODS, top: int = 10
+    spark: SparkSession,
+    data: str | Star,
+    as_of: date,
+    periods: Sequence[str] = PERIODS,
+    line_id: int | None = None,
+    shift_code: str | None = None,
+    model_id: int | None = None,
+    top: int = 10,
 ) -> DataFrame:
     """The defect types that hit most units in each period, with their share and the running sum of the shares."""
-    longest = min(periods, key=lambda period: period_start(period, as_of))
-    holding = F.array_compact(F.array(*(F.when(in_period(period, as_of), period) for period in periods)))
-    per_type = (
-        open_star(spark, data)
-        .defect.where(in_period(longest, as_of))
-        .withColumn("period_name", F.explode(holding))
-        .groupBy("period_name", "defect_code")
-        .agg(*finding_totals())
-    )
+    star = open_star(spark, data, longest_period(periods, as_of), as_of)
+    findings = once_per_period(_chosen_findings(star, line_id, shift_code, model_id), periods, as_of)
+    per_type = findings.groupBy("period_name", "defect_code").agg(*finding_totals())
     period = Window.partitionBy("period_name")
     ranking = period.orderBy(F.desc("total_qty_affected"), "defect_code")
     share = exact_percent(F.col("total_qty_affected"), F.sum("total_qty_affected").over(period))
@@ -74,7 +87,7 @@ def defect_rate_by_model(spark: SparkSession, data: str | Star) -> DataFrame:
         .agg(F.sum("defect_rate_pct").alias("rate_sum"), F.count("*").alias("inspections"))
     )
     return (
-        star.production.join(per_batch, "batch_id")
+        star.batch_models.join(per_batch, "batch_id")
         .groupBy("model_id")
         .agg(
             F.concat(F.lit("Model "), F.col("model_id")).alias("model_label"),
@@ -104,3 +117,8 @@ def defect_hierarchy_rollup(spark: SparkSession, source_folder: str) -> DataFram
     codes = source["defect_type"].select(F.col("defect_code").alias("ancestor"))
     families = codes.join(sizes, "ancestor").join(totals, "ancestor", "left")
     return families.fillna(0).withColumnRenamed("ancestor", "defect_code")
+
+
+def _chosen_findings(star: Star, line_id: int | None, shift_code: str | None, model_id: int | None) -> DataFrame:
+    findings = star.defect if shift_code in (None, ALL) else findings_with_shift(star)
+    return findings.where(selection(line_id, shift_code, model_id))

@@ -1,15 +1,19 @@
-"""Overall equipment effectiveness: availability times performance times quality."""
+"""Overall equipment effectiveness: availability times performance times quality.
+
+Every report takes the selectors for line, shift and model. A model keeps the groups in which it was made and takes
+performance and quality from its own rows. Downtime has no model, so availability stays that of the whole group.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takthouse.defaults import DEFAULT_AS_OF
+from takthouse.catalog import ALL
 from takthouse.functions.clock import date_from_id
-from takthouse.functions.labels import choice_label, selected, shift_attribute
-from takthouse.functions.periods import PERIODS, in_period, period_start
+from takthouse.functions.labels import choice_label, selection, shift_attribute
+from takthouse.functions.periods import PERIODS, in_period, longest_period, period_start
 from takthouse.plans.star import Star
 from takthouse.warehouse.store import open_star
 
@@ -17,15 +21,16 @@ GRAIN = ("date_id", "line_id", "shift_id")
 FIGURES = ("oee", "availability", "performance", "quality")
 
 
-def oee_groups(production: DataFrame, quality: DataFrame, downtime: DataFrame) -> DataFrame:
-    """OEE of each day, line and shift with production.
+def oee_groups(production: DataFrame, quality: DataFrame, downtime: DataFrame, by_model: bool = False) -> DataFrame:
+    """OEE of each day, line and shift with production. `by_model` adds a row for each `model_id` made in it.
 
     Planned time is the batches' planned minutes, and only unplanned stops cut into it. A ratio whose divisor is
     missing or not positive is 0; nothing is clamped. The facts are stacked and summed in one shuffle, never joined.
     """
+    keys = [*GRAIN, "model_id"] if by_model else list(GRAIN)
     stacked = (
-        production.select(*GRAIN, "qty_out", "qty_planned", "planned_min")
-        .unionByName(quality.select(*GRAIN, "qty_inspected", "qty_passed"), allowMissingColumns=True)
+        production.select(*keys, "qty_out", "qty_planned", "planned_min")
+        .unionByName(quality.select(*keys, "qty_inspected", "qty_passed"), allowMissingColumns=True)
         .unionByName(downtime.where("is_planned = 'N'").select(*GRAIN, "duration_min"), allowMissingColumns=True)
     )
     totals = {
@@ -36,21 +41,20 @@ def oee_groups(production: DataFrame, quality: DataFrame, downtime: DataFrame) -
         "total_inspected": F.sum("qty_inspected"),
         "total_passed": F.sum("qty_passed"),
     }
+    grouped = stacked.groupingSets([keys, list(GRAIN)], *keys) if by_model else stacked.groupBy(*keys)
+    groups = grouped.agg(*(total.alias(name) for name, total in totals.items())).where(F.isnotnull("total_qty_planned"))
+    if by_model:
+        groups = groups.withColumns({name: _of_whole_group(name) for name in ("planned_min", "downtime_min")})
     availability = _ratio(F.col("planned_min") - F.col("downtime_min"), F.col("planned_min"))
     performance = _ratio(F.col("total_qty_out"), F.col("total_qty_planned"))
     passed = _ratio(F.col("total_passed"), F.col("total_inspected"))
-    return (
-        stacked.groupBy(*GRAIN)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .where(F.isnotnull("total_qty_planned"))
-        .select(
-            *GRAIN,
-            availability.alias("availability"),
-            performance.alias("performance"),
-            passed.alias("quality"),
-            (availability * performance * passed).alias("oee"),
-            *totals,
-        )
+    return groups.select(
+        *keys,
+        availability.alias("availability"),
+        performance.alias("performance"),
+        passed.alias("quality"),
+        (availability * performance * passed).alias("oee"),
+        *totals,
     )
 
 
@@ -58,47 +62,62 @@ def oee_daily(
     spark: SparkSession,
     data: str | Star,
     period: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     line_id: int | None = None,
     shift_code: str | None = None,
+    model_id: int | None = None,
 ) -> DataFrame:
-    """OEE and its three factors per day, line and shift, optionally for one period, line or shift."""
-    star = open_star(spark, data)
-    chosen = in_period(period, as_of) & selected(F.col("line_id"), line_id)
-    if shift_code:
-        chosen &= selected(shift_attribute(F.col("shift_id"), "shift_code"), shift_code)
-    return oee_groups(star.production.where(chosen), star.quality.where(chosen), star.downtime.where(chosen))
+    """OEE and its three factors per day, line and shift."""
+    star, by_model = open_star(spark, data, period, as_of), model_id not in (None, ALL)
+    chosen = (fact.where(selection(line_id, shift_code)) for fact in (star.production, star.quality, star.downtime))
+    return oee_groups(*chosen, by_model).where(selection(model_id=model_id)).drop("model_id")
 
 
 def oee_trend(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    line_id: int | None = None,
+    shift_code: str | None = None,
+    model_id: int | None = None,
 ) -> DataFrame:
     """Each day's unweighted mean of OEE and its factors over lines and shifts, in percent."""
-    days = oee_daily(spark, data, period, as_of).groupBy(date_from_id(F.col("date_id")).alias("full_date"))
-    return days.agg(*_headline())
+    groups = oee_daily(spark, data, period, as_of, line_id, shift_code, model_id)
+    return groups.groupBy(date_from_id(F.col("date_id")).alias("full_date")).agg(*headline())
 
 
 def oee_kpis_by_period(
-    spark: SparkSession, data: str | Star, as_of: date = DEFAULT_AS_OF, periods: Sequence[str] = PERIODS
+    spark: SparkSession,
+    data: str | Star,
+    as_of: date,
+    periods: Sequence[str] = PERIODS,
+    line_id: int | None = None,
+    shift_code: str | None = None,
+    model_id: int | None = None,
 ) -> DataFrame:
     """The four headline figures of each period. A period without production keeps its row, with null figures."""
-    longest = min(periods, key=lambda period: period_start(period, as_of))
     per_period = [
         F.struct(
             F.lit(period).alias("period_name"),
             F.lit(period_start(period, as_of)).alias("start_date_id"),
-            *_headline(in_period(period, as_of)),
+            *headline(in_period(period, as_of)),
         )
         for period in periods
     ]
-    return oee_daily(spark, data, longest, as_of).agg(F.array(*per_period).alias("rows")).select(F.inline("rows"))
+    groups = oee_daily(spark, data, longest_period(periods, as_of), as_of, line_id, shift_code, model_id)
+    return groups.agg(F.array(*per_period).alias("rows")).select(F.inline("rows"))
 
 
 def oee_by_selector(
-    spark: SparkSession, data: str | Star, period: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    model_id: int | None = None,
 ) -> DataFrame:
     """The headline figures for every choice of line and shift, 'All' included."""
-    cube = oee_daily(spark, data, period, as_of).cube("line_id", "shift_id").agg(*_headline())
+    cube = oee_daily(spark, data, period, as_of, model_id=model_id).cube("line_id", "shift_id").agg(*headline())
     return cube.where(F.col("group_count") > 0).select(
         choice_label(F.col("line_id")).alias("line_choice"),
         choice_label(shift_attribute(F.col("shift_id"), "shift_code")).alias("shift_choice"),
@@ -106,12 +125,16 @@ def oee_by_selector(
     )
 
 
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.when(whole > 0, part.cast("double") / whole.cast("double")).otherwise(0.0)
-
-
-def _headline(among: Column | None = None) -> list[Column]:
+def headline(among: Column | None = None) -> list[Column]:
     """The number of groups and their mean figures in percent, optionally only `among` some."""
     values = {name: F.col(name) if among is None else F.when(among, F.col(name)) for name in FIGURES}
     means = [(F.avg(value) * 100).alias(f"{name}_pct") for name, value in values.items()]
     return [F.count(values["oee"]).alias("group_count"), *means]
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.when(whole > 0, part.cast("double") / whole.cast("double")).otherwise(0.0)
+
+
+def _of_whole_group(total: str) -> Column:
+    return F.max(F.when(F.isnull("model_id"), F.col(total))).over(Window.partitionBy(*GRAIN))

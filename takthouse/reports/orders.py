@@ -1,13 +1,17 @@
 """Orders and their batches along the clock."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takthouse.catalog import DAY_SHIFT, MINOR_LATE_LIMIT_MIN, SHIFTS
 from takthouse.functions.clock import elapsed
-from takthouse.functions.labels import adherence_status, first_that_applies, selected
+from takthouse.functions.labels import first_that_applies, selected
 from takthouse.operators.running import id_block, sum_before
 from takthouse.plans.star import DerivedStar, Star
+from takthouse.reports.adherence import rated_batches
+from takthouse.session import materialize
 from takthouse.sources.source import open_source
 from takthouse.warehouse.store import open_star
 
@@ -15,25 +19,19 @@ UNITS_PER_BLOCK = 1_000_000
 
 
 def batch_timeline(spark: SparkSession, data: str | Star, order_id: int | None = None) -> DataFrame:
-    """The batches of every order, or of one, numbered in planned sequence, with planned and actual times."""
-    numbered = sum_before(
-        open_star(spark, data).production.where(selected(F.col("order_id"), order_id)),
-        F.lit(1),
-        keys=["order_id"],
-        order=["batch_planned_start", "batch_id"],
-        block=_stretch_of_plan(),
-        name="batches_ahead",
-    )
-    return numbered.selectExpr(
-        "order_id",
-        "batches_ahead + 1 AS seq_no",
-        "batch_id",
-        "batch_planned_start",
-        "batch_planned_end",
-        "start_time AS actual_start",
-        "end_time AS actual_end",
-        "slippage_min",
-    )
+    """The batches of every order, or of one, numbered in planned sequence, with planned and actual times.
+
+    Any number of batches may tie on their planned start, so they are counted in lots of neighbouring ids first.
+    """
+    times = ["batch_planned_start", "batch_planned_end", "start_time", "end_time", "slippage_min"]
+    lot = F.struct("batch_planned_start", id_block(F.col("batch_id")).alias("ids"), _stretch_of_plan().alias("stretch"))
+    chosen = open_star(spark, data).production.where(selected(F.col("order_id"), order_id))
+    batches = materialize(chosen.select("order_id", "batch_id", lot.alias("lot"), *times), "planned-batches")
+    sizes = batches.groupBy("order_id", "lot").count()
+    lots = sum_before(sizes, F.col("count"), keys=["order_id"], order=["lot"], block=F.col("lot.stretch"), name="ahead")
+    seq_no = F.col("ahead") + F.row_number().over(Window.partitionBy("order_id", "lot").orderBy("batch_id"))
+    numbered = batches.join(lots, ["order_id", "lot"]).select("order_id", seq_no.alias("seq_no"), "batch_id", *times)
+    return numbered.withColumnsRenamed({"start_time": "actual_start", "end_time": "actual_end"})
 
 
 def gantt_rows(spark: SparkSession, data: str | Star, order_id: int | None = None) -> DataFrame:
@@ -52,20 +50,30 @@ def gantt_rows(spark: SparkSession, data: str | Star, order_id: int | None = Non
     return batches.select("batch_id", F.inline(bars)).where(F.isnotnull("bar_start"))
 
 
+def orders_on_offer(
+    spark: SparkSession,
+    data: str | Star,
+    period: str | None = None,
+    as_of: date | None = None,
+    line_id: int | None = None,
+    model_id: int | None = None,
+    status: str | None = None,
+) -> DataFrame:
+    """The orders that have a finished batch among the chosen ones, with the output and the late ones of those."""
+    chosen = rated_batches(open_star(spark, data, period, as_of), line_id, model_id, status)
+    return chosen.groupBy("order_id").agg(
+        F.count("*").alias("batch_count"),
+        F.sum("qty_out").alias("qty_out"),
+        F.min("start_time").alias("first_start"),
+        F.max("end_time").alias("last_end"),
+        F.count_if(F.col("adherence_status") == "LATE").alias("late_batches"),
+    )
+
+
 def order_progress(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each order that has a finished batch, with its output so far, its late batches and its open ones."""
     source = open_source(spark, source_folder)
-    finished = (
-        DerivedStar(source)
-        .production.groupBy("order_id")
-        .agg(
-            F.count("*").alias("batch_count"),
-            F.sum("qty_out").alias("qty_out"),
-            F.min("start_time").alias("first_start"),
-            F.max("end_time").alias("last_end"),
-            F.count_if(adherence_status(F.col("slippage_min")) == "LATE").alias("late_batches"),
-        )
-    )
+    finished = orders_on_offer(spark, DerivedStar(source))
     still_open = source["production_batch"].where(F.isnull("end_time")).groupBy("order_id")
     return (
         source["production_order"]

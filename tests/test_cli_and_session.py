@@ -37,6 +37,15 @@ def test_options_become_the_jobs_parameters(command_line, expected):
     assert {name: parsed[name] for name in expected} == expected
 
 
+@pytest.mark.parametrize(
+    ("command", "option"), [("defect-rate-model", "--train-before"), ("incremental-fact-load", "--ranges")]
+)
+def test_a_date_that_cannot_default_to_today_must_be_given(capsys, command, option):
+    with pytest.raises(SystemExit, match="2"):
+        cli.build_parser().parse_args([command, "in"])
+    assert f"required: {option}" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("command", "named"),
     [

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takthouse import edition
 from takthouse.catalog import ALARMED_METRIC_NAMES, METRICS
 from takthouse.definitions import definition
+from takthouse.edition import AS_OF, TRAIN_BEFORE
 from takthouse.errors import InvalidArgumentError
 from takthouse.functions.clock import MICROSECOND, QUARTER_HOUR
 from takthouse.models import defect_rate, forecast, seasonal
@@ -17,6 +19,7 @@ from takthouse.quality.feed import sensor_feed_cardinality
 from takthouse.reports.adherence import slippage_quantiles
 from takthouse.reports.sensors import sensor_value_quantiles
 from takthouse.sources.source import open_source, table_path
+from takthouse.warehouse.loads import load_fact_sensor
 from tests.comparison import assert_same_rows, run_sql, values
 from tests.plants import add_files, at, reading, write_plant
 
@@ -100,7 +103,7 @@ def test_forecasts_beat_the_mean_on_held_out_days(spark, sample_plant):
     held_out = history.ds > history.groupby(SERIES).ds.transform("max") - pd.Timedelta(hours=24)
     training = history[~held_out].groupby(SERIES).y.agg(level="mean", spread="std", points="count")
     training = training[training.points >= 30]
-    tested = frame(forecast.forecast_backtest(spark, sample_plant)).join(training, on=SERIES)
+    tested = frame(forecast.forecast_backtest(spark, sample_plant, AS_OF)).join(training, on=SERIES)
     assert len(tested) == len(history[held_out].join(training, on=SERIES, how="inner"))
     assert (tested.n_train == tested.points).all() and tested.yhat.between(tested.yhat_lower, tested.yhat_upper).all()
 
@@ -115,7 +118,7 @@ def test_forecasts_beat_the_mean_on_held_out_days(spark, sample_plant):
 def test_a_backtest_does_not_see_the_held_out_values(spark, tmp_path):
     past = 50 + np.sin(np.arange(40))
     feed = series("A-1", "current_a", [*past, *[50] * 96]) + series("A-2", "current_a", [*past, *[900] * 96])
-    tested = forecast.forecast_backtest(spark, write_plant(tmp_path, sensor_reading=feed))
+    tested = forecast.forecast_backtest(spark, write_plant(tmp_path, sensor_reading=feed), AS_OF)
     calm, wild = (tested.where(F.col("machine_code") == code) for code in ("A-1", "A-2"))
     assert calm.count() == 96
     assert_same_rows(calm, wild, ignoring=["machine_code", "y"])
@@ -125,7 +128,7 @@ def test_a_backtest_does_not_see_the_held_out_values(spark, tmp_path):
 def test_every_series_is_reported_and_no_model_is_worse_than_the_mean(request, spark, plant):
     folder = request.getfixturevalue(plant)
     history = defined("sensor_history", folder).groupby(SERIES)
-    trained = frame(forecast.train_forecast_models(spark, folder)).set_index(SERIES).sort_index()
+    trained = frame(forecast.train_forecast_models(spark, folder, AS_OF)).set_index(SERIES).sort_index()
     assert trained.n_points.to_dict() == history.size().to_dict()
     assert (trained.first_ds == history.ds.min()).all() and (trained.last_ds == history.ds.max()).all()
     assert (trained.status == np.where(trained.n_points >= 30, "READY", "TOO_SHORT")).all()
@@ -139,15 +142,15 @@ def test_short_constant_and_failing_series_side_by_side(spark, tmp_path):
         *series("A-3", "current_a", [1e308, -1e308] * 20),
     ]
     plant, models = write_plant(tmp_path, sensor_reading=feed), str(tmp_path / "models")
-    trained = forecast.train_forecast_models(spark, plant, models)
+    trained = forecast.train_forecast_models(spark, plant, AS_OF, models)
     assert values(trained, "machine_code", "status") == [("A-1", "READY"), ("A-2", "TOO_SHORT"), ("A-3", "FAILED")]
-    predicted = forecast.sensor_forecast(spark, plant, horizon_hours=6, model_folder=models)
+    predicted = forecast.sensor_forecast(spark, plant, AS_OF, horizon_hours=6, model_folder=models)
     assert values(predicted, "step_no", "ds", "yhat_lower", "yhat", "yhat_upper") == [
         (step, at("07:15") + step * QUARTER_HOUR, 7.5, 7.5, 7.5) for step in range(1, 25)
     ]
 
     add_files(tmp_path, {"sensor_reading": series("A-2", "current_a", range(35))})
-    forecast.train_forecast_models(spark, plant, models, machine_code="A-2")
+    forecast.train_forecast_models(spark, plant, AS_OF, models, machine_code="A-2")
     stored = forecast.stored_models(spark, models)
     assert values(stored, "machine_code", "n_points") == [("A-1", 30), ("A-2", 35), ("A-3", 40)]
     assert values(stored, "trained_at", "machine_code")[-1][1] == "A-2"
@@ -155,10 +158,46 @@ def test_short_constant_and_failing_series_side_by_side(spark, tmp_path):
         forecast.predict(stored, horizon_hours=5)
 
 
+def test_one_huge_value_does_not_stop_a_forecast(spark, tmp_path):
+    plant = write_plant(tmp_path, sensor_reading=series("A-1", "current_a", [*range(20), 1e160, *range(19)]))
+    predicted = frame(forecast.sensor_forecast(spark, plant, AS_OF))
+    assert len(predicted) == 96 and np.isfinite(predicted[["yhat_lower", "yhat", "yhat_upper"]]).all(axis=None)
+
+
+@pytest.mark.parametrize(("job", "days"), [(edition.sensor_forecast, 30), (edition.forecast_page, 7)])
+def test_forecasts_follow_the_daily_cycle_of_their_history(spark, data_root, job, days):
+    plant = str(data_root / "sf0.1")
+    history, predicted = defined("sensor_history", plant), frame(job(spark, plant)).dropna(subset="yhat")
+    is_recent = history.ds >= pd.Timestamp(AS_OF) - pd.Timedelta(days=days - 1)
+    history = history[is_recent & history.metric_name.isin(ALARMED_METRIC_NAMES)]
+    history = history[history.groupby(SERIES).y.transform("size") >= 150]
+    usual = history.groupby([*SERIES, history.ds.dt.hour.rename("hour")]).y.mean().rename("usual")
+    paired = predicted.assign(hour=predicted.ds.dt.hour).join(usual, on=[*SERIES, "hour"], how="inner")
+    correlations = pd.Series([rows.yhat.corr(rows.usual) for _, rows in paired.groupby(SERIES)])
+    assert len(correlations) >= 10 and correlations.median() >= 0.7
+
+
+def test_a_series_alone_gets_the_same_page_and_replaces_only_its_own_model(spark, warehouse, tmp_path):
+    feed = series("A-1", "current_a", 30 + np.sin(np.arange(40))) + series("A-2", "cycle_count", range(29))
+    load_fact_sensor(spark, write_plant(tmp_path, sensor_reading=feed), warehouse.folder)
+    as_of = at("00:00").date()
+    page = forecast.forecast_page(spark, warehouse.folder, as_of)
+    counts = page.groupBy("machine_code", "kind", "status", "critical_threshold").count()
+    assert values(counts, *counts.columns) == [
+        ("A-1", "FORECAST", "READY", 60, 24),
+        ("A-1", "HISTORY", "READY", 60, 40),
+        ("A-2", "HISTORY", "TOO_SHORT", None, 29),
+    ]
+    alone = forecast.forecast_page(spark, warehouse.folder, as_of, machine_code="A-1", metric="current_a")
+    assert_same_rows(alone, page.where("machine_code = 'A-1'"))
+    by_age = values(forecast.stored_models(spark, warehouse.folder), "trained_at", "machine_code")
+    assert [code for _, code in by_age] == ["A-2", "A-1"]
+
+
 def test_stored_models_forecast_like_fresh_ones(spark, sample_plant, tmp_path):
-    forecast.train_forecast_models(spark, sample_plant, str(tmp_path))
-    from_stored = forecast.sensor_forecast(spark, sample_plant, model_folder=str(tmp_path))
-    assert_same_rows(from_stored, forecast.sensor_forecast(spark, sample_plant))
+    forecast.train_forecast_models(spark, sample_plant, AS_OF, str(tmp_path))
+    from_stored = forecast.sensor_forecast(spark, sample_plant, AS_OF, model_folder=str(tmp_path))
+    assert_same_rows(from_stored, forecast.sensor_forecast(spark, sample_plant, AS_OF))
 
 
 def test_warnings_agree_with_the_forecast(spark, tmp_path):
@@ -170,9 +209,9 @@ def test_warnings_agree_with_the_forecast(spark, tmp_path):
         *series("A-2", "cycle_count", [5000] * 40),
     ]
     plant = write_plant(tmp_path, sensor_reading=feed)
-    warnings = forecast.forecast_threshold_warnings(spark, plant).collect()
+    warnings = forecast.forecast_threshold_warnings(spark, plant, AS_OF).collect()
     assert {row.machine_code: row.warning for row in warnings} == {"A-1": "BREACH", "B-1": "AT_RISK", "A-3": "OK"}
-    predicted = frame(forecast.sensor_forecast(spark, plant))
+    predicted = frame(forecast.sensor_forecast(spark, plant, AS_OF))
     thresholds = {metric.metric_name: metric.critical_threshold for metric in METRICS}
     for row in warnings:
         own = predicted[predicted.machine_code == row.machine_code]
@@ -184,11 +223,12 @@ def test_warnings_agree_with_the_forecast(spark, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
-        forecast.train_forecast_models,
-        forecast.sensor_forecast,
-        forecast.forecast_backtest,
-        forecast.forecast_threshold_warnings,
-        defect_rate.defect_rate_model,
+        edition.train_forecast_models,
+        edition.sensor_forecast,
+        edition.forecast_backtest,
+        edition.forecast_threshold_warnings,
+        edition.forecast_page,
+        edition.defect_rate_model,
         sensor_value_quantiles,
         slippage_quantiles,
         sensor_feed_cardinality,
@@ -199,7 +239,7 @@ def test_no_data_gives_no_estimates(spark, empty_plant, job):
 
 
 def test_the_defect_rate_model_beats_the_mean_on_later_batches_and_can_be_reloaded(spark, sample_plant, tmp_path):
-    result = defect_rate.defect_rate_model(spark, sample_plant, str(tmp_path))
+    result = defect_rate.defect_rate_model(spark, sample_plant, str(tmp_path), train_before=TRAIN_BEFORE)
     scored = frame(result)
     truth = scored.defect_rate_pct.astype(float)
     assert scored.predicted_pct.between(0, 100).all() and scored.predicted_pct.corr(truth) > 0.3

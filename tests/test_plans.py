@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from takthouse import edition
 from takthouse.functions.periods import TimeRange
 from takthouse.models import features
 from takthouse.operators.skew import join_aggregate
@@ -37,7 +38,7 @@ def plan(capsys):
     "report",
     [
         oee.oee_daily,
-        oee.oee_kpis_by_period,
+        edition.oee_kpis_by_period,
         adherence.schedule_adherence,
         orders.shift_coverage,
         features.batch_features,
@@ -53,11 +54,29 @@ def test_no_nested_loop_no_forced_broadcast_and_no_python(large, sample_plant, p
 
 
 def test_a_day_of_one_metric_is_filtered_in_the_scan(large, sample_plant, plan):
-    [pushed] = re.findall("PushedFilters: .*station_1.*", plan(sensors.sensor_by_machine(large, sample_plant)))
+    [pushed] = re.findall("PushedFilters: .*station_1.*", plan(edition.sensor_by_machine(large, sample_plant)))
     assert "EqualTo(metric_name,temperature_c)" in pushed
     assert "GreaterThanOrEqual(ts,2024-02-29" in pushed and "LessThan(ts,2024-03-01" in pushed
 
 
+def test_a_period_bounds_every_scan_of_production_records(large, sample_plant, plan):
+    explained = plan(oee.oee_daily(large, sample_plant, "Today", edition.AS_OF))
+    scans = re.findall(r"Location: .*/(?:production_[bo]|qc_|downtime_).*\nPushedFilters: (.*)", explained)
+    assert all("GreaterThanOrEqual" in pushed for pushed in scans)
+    for column in ("end_time", "inspected_at", "start_ts"):
+        assert any(f"GreaterThanOrEqual({column},2024-03-13" in pushed for pushed in scans)
+
+
+def test_features_read_only_the_metrics_that_they_use(large, sample_plant, plan):
+    scans = re.findall("PushedFilters: .*station_1.*", plan(features.batch_features(large, sample_plant)))
+    assert scans and all("vibration_g" in pushed and "machine_state_num" not in pushed for pushed in scans)
+
+
+def test_the_feed_is_never_shuffled_point_by_point(large, sample_plant, plan):
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan(sensors.sensor_threshold_status(large, sample_plant)))
+    assert keys and not {"ts", "value"} & set(", ".join(keys).split(", "))
+
+
 @pytest.mark.parametrize(
     ("report", "unneeded"), [(sensors.sensor_threshold_status, "received_at"), (states.batch_state_durations, "notes")]
 )

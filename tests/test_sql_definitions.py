@@ -5,13 +5,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from takthouse import edition
 from takthouse.definitions import definition
 from takthouse.models import features
-from takthouse.quality import constraints, feed, intervals, stored
+from takthouse.quality import constraints, feed, intervals
 from takthouse.reports import adherence, defects, downtime, oee, orders, scorecard, sensors, states
 from takthouse.sources import landing
 from takthouse.streaming import batch_status, findings, records, sensor_feed
-from takthouse.warehouse import derived, dimensions, loads, refresh, setup, staging
+from takthouse.warehouse import derived, dimensions, loads, refresh, settlement, setup, staging
 from tests.comparison import assert_same_rows, run_sql
 
 DEFINITIONS = {
@@ -32,15 +33,16 @@ DEFINITIONS = {
     loads.load_fact_downtime: "downtime_fact",
     loads.load_fact_sensor: "sensor_fact",
     loads.load_all_facts: "control_totals",
-    loads.incremental_fact_load: "control_totals_by_run",
+    edition.incremental_fact_load: "control_totals_by_run",
     loads.fact_load_rejects: "refused_rows",
+    settlement.load_held_inspections: "inspection_settlements",
     refresh.refresh_warehouse: "line_scorecard",
     oee.oee_daily: "oee_daily",
     oee.oee_trend: "oee_trend",
-    oee.oee_kpis_by_period: "oee_kpis_by_period",
+    edition.oee_kpis_by_period: "oee_kpis_by_period",
     oee.oee_by_selector: "oee_by_selector",
     defects.defect_pareto: "defect_pareto",
-    defects.defect_pareto_top10: "defect_pareto_top10",
+    edition.defect_pareto_top10: "defect_pareto_top10",
     defects.defect_rate_by_model: "defect_rate_by_model",
     defects.defect_hierarchy_rollup: "defect_hierarchy_rollup",
     downtime.downtime_pareto: "downtime_pareto",
@@ -54,11 +56,13 @@ DEFINITIONS = {
     orders.order_progress: "order_progress",
     orders.shift_coverage: "shift_coverage",
     states.batch_state_durations: "batch_state_durations",
+    edition.oee_defect_page: "oee_defect_page",
+    edition.adherence_page: "adherence_page",
     features.batch_features: "batch_features",
     features.batch_features_own_line: "batch_features_own_line",
-    sensors.sensor_history: "sensor_history",
+    edition.sensor_history: "sensor_history",
     features.feature_defect_correlation: "feature_defect_correlation",
-    sensors.sensor_by_machine: "sensor_by_machine",
+    edition.sensor_by_machine: "sensor_by_machine",
     sensors.available_metrics: "available_metrics",
     sensors.sensor_threshold_status: "sensor_threshold_status",
     feed.sensor_completeness: "sensor_completeness",
@@ -71,7 +75,6 @@ DEFINITIONS = {
     constraints.check_value_rules: "broken_value_rules",
     constraints.check_references: "orphaned_rows",
     constraints.check_keys_and_nulls: "key_and_null_counts",
-    stored.reconcile_loads: "accounted_rows",
     feed.sensor_schema_drift: "unknown_sensor_names",
     feed.late_readings_report: "late_readings",
     intervals.interval_edge_losses: "interval_edge_losses",
@@ -81,6 +84,7 @@ DEFINITIONS = {
     sensor_feed.stream_critical_alerts: "critical_alerts",
     batch_status.stream_batch_status: "logged_batch_states",
     records.stream_production_facts: "batch_plans",
+    records.stream_batch_corrections: "corrected_production_fact",
     records.stream_quality_facts: "inspection_rates",
     findings.stream_defect_pareto: "defect_pareto_by_line",
     records.stream_oee_daily: "oee_figures",

@@ -3,13 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from takthouse import edition
 from takthouse.cli import main
 from takthouse.definitions import definition
 from takthouse.errors import DataQualityError, InvalidArgumentError
 from takthouse.models import features
 from takthouse.quality import feed
-from takthouse.quality.stored import check_warehouse_keys
+from takthouse.quality.stored import check_warehouse_keys, reconcile_loads
 from takthouse.reports import adherence, defects, downtime, oee, orders, sensors
 from takthouse.warehouse import layout, upkeep
 from takthouse.warehouse.refresh import refresh_warehouse
@@ -19,10 +21,12 @@ from tests.comparison import assert_same_rows, run_sql, values
 STAR_REPORTS = [
     oee.oee_daily,
     oee.oee_trend,
-    oee.oee_kpis_by_period,
+    edition.oee_kpis_by_period,
     oee.oee_by_selector,
     defects.defect_pareto,
-    defects.defect_pareto_top10,
+    edition.defect_pareto_top10,
+    edition.oee_defect_page,
+    edition.adherence_page,
     defects.defect_rate_by_model,
     downtime.downtime_pareto,
     adherence.schedule_adherence,
@@ -32,8 +36,8 @@ STAR_REPORTS = [
     adherence.slippage_trend,
     orders.batch_timeline,
     orders.gantt_rows,
-    sensors.sensor_by_machine,
-    sensors.sensor_history,
+    edition.sensor_by_machine,
+    edition.sensor_history,
     sensors.sensor_threshold_status,
     feed.sensor_completeness,
     features.batch_features,
@@ -61,7 +65,7 @@ def test_report_on_the_warehouse_agrees_with_its_definition(spark, loaded, awkwa
         (oee.oee_daily, {"line_id": "All", "shift_code": "All"}, "true"),
         (
             adherence.schedule_adherence,
-            {"period": "Today", "status": "LATE"},
+            {"period": "Today", "as_of": edition.AS_OF, "status": "LATE"},
             "date_id >= 20240313 AND adherence_status = 'LATE'",
         ),
         (
@@ -73,7 +77,7 @@ def test_report_on_the_warehouse_agrees_with_its_definition(spark, loaded, awkwa
         (orders.gantt_rows, {"order_id": 2}, "order_id = 2"),
         (
             sensors.sensor_history,
-            {"machine_code": "A-1", "metric": "current_a"},
+            {"as_of": edition.AS_OF, "machine_code": "A-1", "metric": "current_a"},
             "machine_code = 'A-1' AND metric_name = 'current_a'",
         ),
     ],
@@ -88,7 +92,7 @@ def test_the_lookback_ends_with_the_as_of_date(spark, loaded):
     week = sensors.sensor_history(spark, loaded.folder, as_of=date(2024, 3, 10), lookback_days=7)
     assert {ds.date() for ds in values(week, "ds")} == {date(2024, 3, 4), date(2024, 3, 10)}
     with pytest.raises(InvalidArgumentError):
-        sensors.sensor_history(spark, loaded.folder, lookback_days=365)
+        sensors.sensor_history(spark, loaded.folder, edition.AS_OF, lookback_days=365)
 
 
 def test_a_day_of_sensor_values_reads_that_day_alone(spark, loaded):
@@ -104,16 +108,20 @@ def test_sql_with_parameters_joins_facts_to_dimensions(spark, loaded):
 
 
 def test_all_keys_of_a_refreshed_warehouse_hold(spark, loaded):
-    assert set(values(check_warehouse_keys(spark, loaded.folder, strict=True), "rule", "rows_bad")) == {
-        ("FOREIGN", 0),
-        ("UNIQUE", 0),
-    }
+    checked = check_warehouse_keys(spark, loaded.folder, strict=True)
+    assert values(checked, "surplus_rows", "orphan_rows", "null_rows", "broken_rules") == [(0, 0, 0, "")] * 12
+
+
+def test_every_record_is_accounted_for(spark, loaded, awkward_plant):
+    accounts = reconcile_loads(spark, awkward_plant, loaded.folder)
+    assert_same_rows(accounts, run_sql(definition("accounted_rows"), awkward_plant))
 
 
 def test_broken_keys_are_named(spark, loaded, warehouse):
     for _ in range(2):
-        warehouse[layout.FACT_DOWNTIME].append(loaded.star().downtime)
-    with pytest.raises(DataQualityError, match="fact_downtime.event_id, fact_downtime.line_key"):
+        warehouse[layout.FACT_DOWNTIME].append(loaded.star().downtime.withColumn("end_ts", F.lit(None)))
+    rules = r"fact_downtime \(downtime_key repeats, event_id repeats, .*line_key finds no member, .*end_ts is null\)$"
+    with pytest.raises(DataQualityError, match=rules):
         check_warehouse_keys(spark, warehouse.folder, strict=True)
 
 
