@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takthouse.errors import InvalidArgumentError
-from takthouse.llm.ragged import TEXT_BYTES_AT_ONCE, owners_of, ranges, readable, slices_of
+from takthouse.llm.ragged import owners_of, ranges, readable, slices_of
 from takthouse.llm.tokenizing import ID_TYPE, SharedEncoder
 from takthouse.session import ship_package
 
 DOCUMENTS_PER_SHARD = 4096
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def cut_into_pieces(
@@ -44,7 +45,7 @@ def cut_into_pieces(
     ship_package(documents.sparkSession)
     if shard is None:
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(max(math.ceil(documents.count() / DOCUMENTS_PER_SHARD), 1)))
-    texts = documents.select(shard.cast("long"), F.col("doc_id").cast("long"), readable("text").cast("binary"))
+    texts = documents.select(shard.cast("long"), F.col("doc_id").cast("long"), readable("text"))
     encoder = SharedEncoder(documents.sparkSession, tokenizer_path, by_word)
     return texts.toDF("shard", "doc_id", "text").mapInArrow(
         partial(_cut, encoder=encoder, window=window, end_id=end_id),
@@ -130,7 +131,7 @@ def _cut(
     end, step = _as_bytes(end_id), window * ID_TYPE.itemsize
     for batch in batches:
         for part in slices_of(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
-            encoded = [ids + end for ids in encoder.here().encode(batch["text"][part].to_pylist())]
+            encoded = [ids + end for ids in encoder.here().encode(batch["text"][part])]
             tokens = np.array([len(ids) for ids in encoded], np.int64) // ID_TYPE.itemsize
             piece_counts = (tokens + window - 1) // window
             owners, starts = owners_of(piece_counts), window * ranges(np.zeros_like(tokens), piece_counts)

@@ -1,9 +1,12 @@
 """Token ids of whole texts, by a vocabulary file of the `tokenizers` library."""
 
-from functools import lru_cache
+import os
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -13,41 +16,50 @@ from takthouse.errors import InvalidArgumentError
 ID_TYPE = np.dtype("<u4")
 # About 150 MB in each Python worker.
 REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 1_000_000, 32
+TEXTS_PER_CALL = 256
 SPACING_PROBE = "One  two,\tthree's\n4 "
 
 
 class Encoder:
-    """Turns UTF-8 texts into their ids, as little-endian unsigned 32-bit integers, with no special token added.
+    """Turns texts into their ids, as little-endian unsigned 32-bit integers, with no special token added.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. With `by_word`, each word is
     encoded once and remembered, which is several times faster and gives the same ids.
     """
 
     def __init__(self, definition: str, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode_batch = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        probe = SPACING_PROBE.encode()
-        if by_word and self.encode([probe]) != self._ask_tokenizer([probe]):
+        self._known: dict[str, bytes] = {}
+        if by_word and self.encode(pa.array([SPACING_PROBE])) != self._ask_tokenizer([SPACING_PROBE]):
             raise InvalidArgumentError("This tokenizer encodes white space, so it cannot work word by word.")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return self._ask_tokenizer(texts)
-        word_lists = [text.split() for text in texts]
-        new = list(set().union(*word_lists).difference(self._known))
-        self._known.update(zip(new, self._ask_tokenizer(new)))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in word_lists]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED_WORD or len(self._known) > REMEMBERED_WORDS:
-                del self._known[word]
+            return self._ask_tokenizer(texts.to_pylist())
+        word_lists = pc.ascii_split_whitespace(texts)
+        words = word_lists.flatten().dictionary_encode()
+        ids = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(word_lists.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _recall(self, words: list[str]) -> list[bytes]:
+        encoded = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(new, self._ask_tokenizer([words[place] for place in new])):
+            encoded[place] = ids
+            if len(words[place]) <= LONGEST_REMEMBERED_WORD and len(self._known) < REMEMBERED_WORDS:
+                self._known[words[place]] = ids
         return encoded
 
-    def _ask_tokenizer(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _ask_tokenizer(self, texts: list[str]) -> list[bytes]:
+        return [
+            np.array(encoding.ids, ID_TYPE).tobytes()
+            for first in range(0, len(texts), TEXTS_PER_CALL)
+            for encoding in self._encode_batch(texts[first : first + TEXTS_PER_CALL])
+        ]
 
 
 class SharedEncoder:
@@ -61,6 +73,8 @@ class SharedEncoder:
 
     def here(self) -> Encoder:
         """This worker's encoder, which outlives the task."""
+        # Spark already runs a task on every core, and the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _encoder(self._definition.value, self._by_word)
 
 
