@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+# Examples grow with the square of a conversation, so those of a longer one are written by several tasks.
+TURNS_PER_TASK = 512
 
 
 def expand_replies(turns: DataFrame, *, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
@@ -26,17 +28,19 @@ def expand_replies(turns: DataFrame, *, trained_role: str = "assistant", keep_un
     """
     role, text = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"), F.lit(1).alias("first"))
+    if not turns.groupBy("conv_id").count().where(F.col("count") > TURNS_PER_TASK).isEmpty():
+        conversations = _in_stretches(conversations)
 
     def ending_at(turn: Column, place: Column) -> Column:
-        is_reply, is_whole = turn.role == trained_role, place == F.size("turns") - 1
+        n_turns = F.col("first") + place
+        is_reply, is_whole = turn.role == trained_role, n_turns == F.size("turns")
         loss_chars = F.when(is_reply, F.length(escape(turn.text))).otherwise(0)
-        example = F.struct((place + 1).alias("n_turns"), is_whole.alias("is_whole"), loss_chars.alias("loss_chars"))
+        example = F.struct(n_turns.alias("n_turns"), is_whole.alias("is_whole"), loss_chars.alias("loss_chars"))
         return F.when(is_reply | (is_whole & F.lit(keep_unanswered)), example)
 
-    written = conversations.select(
-        "conv_id", F.transform("turns", _written).alias("written"), F.transform("turns", ending_at).alias("endings")
-    )
+    endings = F.transform(F.slice("turns", "first", TURNS_PER_TASK), ending_at)
+    written = conversations.select("conv_id", F.transform("turns", _written).alias("written"), endings.alias("endings"))
     examples = written.select("conv_id", "written", F.inline(F.array_compact("endings")))
     examples = examples.withColumn("text", F.concat_ws("", F.slice("written", 1, F.col("n_turns"))))
     loss_end = F.length("text") - len(TURN_END)
@@ -70,5 +74,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _in_stretches(conversations: DataFrame) -> DataFrame:
+    """Each long conversation once per stretch of its turns, from the `first`. The others are not shuffled again."""
+    is_long = F.size("turns") > TURNS_PER_TASK
+    firsts = F.explode(F.sequence(F.lit(1), F.size("turns"), F.lit(TURNS_PER_TASK)))
+    stretches = conversations.where(is_long).withColumn("first", firsts).repartition("conv_id", "first")
+    return conversations.where(~is_long).union(stretches)
+
+
 def _written(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"), escape(turn.text), F.lit(TURN_END))

@@ -114,6 +114,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         (3, 5, None, "tie"),
         (3, -1, "odd\nrole <|im_end|> %+", "|x"),
         *((4, n, ("user", "assistant")[n % 2], text) for n, text in enumerate([*ODD_TEXTS, prose(chance, 50_000)])),
+        *((5, n, ("user", "assistant", "assistant")[n % 3], str(n)) for n in range(1025)),
     ]
     labels = [(doc_id, None, [0, 0, 1, None][n % 4]) for n, (doc_id, *_) in enumerate(documents)] + [(12345, 1, 1)]
     return {
