@@ -21,7 +21,7 @@ from takthouse.llm.tokenizing import ID_TYPE, SharedEncoder
 from takthouse.session import ship_package
 
 DOCUMENTS_PER_SHARD = 4096
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def cut_into_pieces(

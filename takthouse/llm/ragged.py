@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TEXT_BYTES_AT_ONCE = 1 << 20
+TEXT_BYTES_AT_ONCE = 1 << 18
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -56,15 +56,17 @@ def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """A column computed from whole texts, about a megabyte of them at a time, which bounds a worker's memory.
+def over_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, at_once: int = TEXT_BYTES_AT_ONCE
+) -> Column:
+    """A column computed from whole texts, about `at_once` bytes of them at a time, which bounds a worker's memory.
 
     `function` sees a null text as empty, and bytes that are not UTF-8 as replacement characters.
     """
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
-        parts = slices_of(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE)
+        parts = slices_of(pc.binary_length(texts).to_numpy(), at_once)
         return pa.concat_arrays([function(texts[part]) for part in parts])
 
     return in_slices(readable(text))

@@ -19,6 +19,7 @@ from takthouse.session import ship_package
 
 SPACE_MARK = "\u2581"
 NO_RANK = 1 << 30
+BATCH_BYTES = 1 << 20
 # Rounds cost the square of a sequence's length, so the rare longer one is merged from a heap, with the same result.
 LONGEST_IN_STEP = 256
 # Where a character takes 2, 3 and 4 bytes in UTF-8.
@@ -33,7 +34,7 @@ def token_count(spark: SparkSession, text: Column | str, model_path: str) -> Col
     """
     ship_package(spark)
     vocabulary = spark.sparkContext.broadcast(Vocabulary.load(model_path))
-    return over_texts(lambda texts: pa.array(vocabulary.value.count(texts.to_pylist())), text, "long")
+    return over_texts(lambda texts: pa.array(vocabulary.value.count(texts.to_pylist())), text, "long", BATCH_BYTES)
 
 
 @dataclass(frozen=True)

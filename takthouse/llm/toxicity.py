@@ -101,7 +101,9 @@ def infer_marks(labelled: DataFrame) -> DataFrame:
     stems, strengths = _candidate_cues(texts)
     strongest = ragged.over_texts(partial(_strongest, stems=stems, strengths=strengths), "text", "array<long>")
     cues = texts.where("toxic").select(F.explode(strongest)).distinct().toArrow()[0].to_numpy()
-    return labelled.withColumn("marks", ragged.over_texts(partial(_marks, cues=cues), "text", MARKS))
+    marked = labelled.withColumn("marks", ragged.over_texts(partial(_marks, cues=cues), "text", MARKS))
+    # Written down, since a task that marked the texts and cut them into windows would need two Python workers.
+    return materialize(marked, "marked-texts")
 
 
 def fit_field(marked: DataFrame, *, max_words: int = 500_000) -> ChainCrf:
