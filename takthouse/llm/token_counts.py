@@ -6,6 +6,7 @@ lowest-ranked pair, the leftmost of equals, and one without a pair left retires
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from takthouse.llm.ragged import code_points, offsets_of, over_texts, ranges, re
 from takthouse.session import ship_package
 
 SPACE_MARK = "\u2581"
-NO_RANK = 1 << 30
+NO_RANK, NO_SYMBOL = 1 << 30, -1
 BATCH_BYTES = 1 << 20
 # Rounds cost the square of a sequence's length, so the rare longer one is merged from a heap, with the same result.
 LONGEST_IN_STEP = 256
@@ -94,7 +95,7 @@ class Vocabulary:
         tokens = np.zeros(len(starts), np.int64)
         tokens[short] = self._merge_in_step(symbols[ranges(starts[short], lengths[short])], lengths[short])
         for long in np.flatnonzero(~short):
-            tokens[long] = self._merge_from_heap(symbols[starts[long] : starts[long] + lengths[long]])
+            tokens[long] = self._merge_from_heap(symbols[starts[long] : starts[long] + lengths[long]].tolist())
         return reduce_each(np.add, tokens, reduce_each(np.add, begins.astype(np.int64), word_lengths))
 
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -121,24 +122,32 @@ class Vocabulary:
                 ranks[changed], products[changed] = self._merges(symbols[changed], following)
         return tokens
 
-    def _merge_from_heap(self, symbols: np.ndarray) -> int:
-        end = len(symbols)
-        before, after, alive = np.arange(-1, end), np.arange(1, end + 1), np.ones(end, bool)
-        ranks, products = self._merges(symbols, np.roll(symbols, -1))
-        heap = sorted((rank, left) for left, rank in enumerate(ranks[:-1].tolist()) if rank < NO_RANK)
+    def _merge_from_heap(self, symbols: list[int]) -> int:
+        # The symbols form a linked list. Its ends, and every symbol that has been merged away, pair with nothing.
+        symbols = [NO_SYMBOL, *symbols, NO_SYMBOL]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        heap: list[tuple[int, int, int, int]] = []
+
+        def offer(left: int) -> None:
+            pair = _pair(symbols[left], symbols[after[left]])
+            if merge := self._merge_of_pair.get(pair):
+                heapq.heappush(heap, (merge[0], left, pair, merge[1]))
+
+        for left in range(len(symbols) - 1):
+            offer(left)
         while heap:
-            rank, left = heapq.heappop(heap)
-            if not alive[left] or after[left] == end or rank != ranks[left]:
-                continue
-            symbols[left], alive[after[left]] = products[left], False
-            after[left] = after[after[left]]
-            before[after[left]] = left
-            for changed in (before[left], left):
-                if changed >= 0 and after[changed] < end:
-                    ranks[changed], products[changed] = self._merges(symbols[changed], symbols[after[changed]])
-                    if ranks[changed] < NO_RANK:
-                        heapq.heappush(heap, (int(ranks[changed]), int(changed)))
-        return self._tokens_per_symbol(symbols[alive]).sum()
+            _, left, pair, product = heapq.heappop(heap)
+            right = after[left]
+            if _pair(symbols[left], symbols[right]) == pair:
+                symbols[left], symbols[right] = product, NO_SYMBOL
+                after[left], before[after[right]] = after[right], left
+                offer(before[left])
+                offer(left)
+        return self._tokens_per_symbol(np.array([symbol for symbol in symbols if symbol != NO_SYMBOL])).sum()
+
+    @cached_property
+    def _merge_of_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.products.tolist())))
 
     def _merges(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places, found = _find(self.pairs, _pair(left, right))
