@@ -79,8 +79,8 @@ def learn_toxicity(
     """Learn from `documents` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic` as 0 or 1).
 
     At most `documents_per_label` toxic and as many clean documents are used, chosen by the hash of their id, and of
-    these about `max_words` words. Null labels are ignored, and of conflicting ones toxic wins. A repeated document
-    counts once. Without any toxic label, every text is judged clean.
+    these about `max_words` words. Null labels are ignored, and of conflicting ones toxic wins. Rows that share an id
+    count once. Without any toxic label, every text is judged clean.
     """
     sample = _labelled_sample(documents, labels, documents_per_label)
     field = fit_field(infer_marks(sample), max_words=max_words)
@@ -134,7 +134,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
         some = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(per_label)
         chosen = chosen.union(some.withColumn("weight", F.lit(max(count / per_label, 1.0))))
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return materialize(sample.distinct().drop("doc_id"), "labelled-sample")
+    return materialize(sample.groupBy(*chosen.columns).agg(F.max("text").alias("text")), "labelled-sample")
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:

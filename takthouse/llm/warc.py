@@ -2,7 +2,7 @@
 
 A table of captures has `capture_id`, `url`, `captured_at` (UTC, as `2024-01-31T08:00:00Z`), `http_head` (the status
 line and headers, with their closing blank line) and `payload`. `resolve_revisits(read_records(...))` gives such a table
-back, so archives can be merged and deduplicated again. Only headers are ever grouped by digest.
+back, so archives can be merged and deduplicated again. To find the repeats, only headers are shuffled by digest.
 """
 
 import base64
