@@ -18,7 +18,7 @@ MOST_WORDS_PER_BLOCK = 256
 # Vectors of fewer dimensions are rotated into a space of this many, where small caps still hold close vectors together.
 LEAST_SPACE = 64
 # A vector passes one direction per code on average. With this many per vector, it shares few filters by chance.
-DIRECTIONS_PER_VECTOR = 16
+DIRECTIONS_PER_VECTOR = 64
 # Codes are made smaller until one alone catches this share of the pairs at the threshold.
 LEAST_CATCH = 0.05
 TRIAL_CODES, TRIAL_PAIRS = 4, 1024
@@ -65,6 +65,7 @@ class CapFilters:
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row of `units` and a filter that it passes, in order of row."""
+        units = units.astype(np.float32)
         rows, filters = np.concatenate([self._list_decode(units, code) for code in range(self.codes)], axis=1)
         order = np.argsort(rows, kind="stable")
         return rows[order], filters[order]
@@ -81,11 +82,12 @@ class CapFilters:
     def _list_decode(self, units: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
         """Choose words block by block. A partial choice lives on only if the best words of the rest would save it."""
         words = self.codebook(code).reshape(-1, self.dimension)
-        scores = (units.astype(np.float32) @ words.T).reshape(len(units), self.blocks, self.words)
+        scores = (units @ words.T).reshape(len(units), self.blocks, self.words)
         best = scores.max(axis=2)
+        passing = np.flatnonzero(best.sum(axis=1) >= self.height)
+        scores, best = scores[passing], best[passing]
         slack = best.sum(axis=1) - self.height
-        rows = np.flatnonzero(slack >= 0)
-        filters, slack_left = np.full(len(rows), code), slack[rows]
+        rows, filters, slack_left = np.arange(len(passing)), np.full(len(passing), code), slack
         for block in range(self.blocks):
             owners, choices = np.nonzero(scores[:, block] >= (best[:, block] - slack)[:, None])
             counts = np.bincount(owners, minlength=len(units))
@@ -95,7 +97,7 @@ class CapFilters:
             slack_left = slack_left - (best[rows, block] - scores[rows, block, word])
             alive = slack_left >= 0
             rows, filters, slack_left = rows[alive], (filters * self.words + word)[alive], slack_left[alive]
-        return rows, filters
+        return passing[rows], filters
 
 
 @lru_cache(maxsize=128)

@@ -41,8 +41,10 @@ def embedding_components(
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise InvalidArgumentError("The cosine and the recall must lie between 0 and 1.")
     ship_package(embeddings.sparkSession)
-    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
-    distinct = rows.where(has_direction("vector")).groupBy("vector")
+    # Rows find their way back to their distinct vector by 128 bits of hash, so that no vector is shuffled for that.
+    digest = F.when(has_direction("vector"), F.struct(*(F.xxhash64(F.lit(half), "vector") for half in range(2))))
+    rows = embeddings.select("vec_id", F.col("embedding").alias("vector")).withColumn("digest", digest)
+    distinct = rows.where(F.isnotnull("digest")).groupBy("digest", "vector")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     count, dimension = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
@@ -58,9 +60,9 @@ def embedding_components(
     links = materialize(verified.unionByName(_links_in_cores(members)), "vector-links")
 
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    components = with_component_ids(distinct.select("node", "first_id"), links).join(partners, "node", "left")
+    components = with_component_ids(distinct.drop("vector").join(partners, "node", "left"), links)
     n_links = F.coalesce("partners", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
-    return join_aggregate(rows, distinct.join(components, "node"), ["vector"], "left").select(
+    return join_aggregate(rows, components, ["digest"], "left").select(
         "vec_id", n_links.alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
 
@@ -101,7 +103,7 @@ def _visits(entries: DataFrame, distinct: DataFrame) -> DataFrame:
     homes_of_filters = entries.select("filter", F.col("home").alias("visited")).distinct()
     visits = join_aggregate(entries, homes_of_filters, ["filter"], "inner").where(F.col("visited") > F.col("home"))
     guests = visits.select(F.col("visited.filter").alias("key"), "node").distinct().join(distinct, "node")
-    return guests.drop("first_id").withColumns({"host": F.lit(False), "guest": F.lit(True)})
+    return guests.drop("digest", "first_id").withColumns({"host": F.lit(False), "guest": F.lit(True)})
 
 
 def _links_in_cores(members: DataFrame) -> DataFrame:
