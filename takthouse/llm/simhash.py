@@ -60,12 +60,13 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 4, max_di
     """Of each component, the one row with the smallest `doc_id`, with all its columns. Null ids come last."""
     grouped = simhash_components(documents, shingle_words=shingle_words, max_distance=max_distance)
     firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = firsts.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("identity"))
-    rows = documents.select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity"), F.struct("*").alias("row")
-    )
-    rows = rows.join(kept, "identity", "left_semi")
-    repetition = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    kept = firsts.groupBy("root").agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
+    # Plain keys without nulls, so that the join and the window share one shuffle of the texts.
+    id_parts = {"has_id": F.isnotnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0))}
+    identity = [*id_parts, "text_hash"]
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    rows = rows.withColumns(id_parts).join(kept.withColumns(id_parts), identity)
+    repetition = F.row_number().over(Window.partitionBy(*identity).orderBy("id"))
     return rows.withColumn("repetition", repetition).where("repetition = 1").select("row.*")
 
 

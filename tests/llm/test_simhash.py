@@ -8,6 +8,7 @@ import xxhash
 
 from takthouse.llm.jobs import near_duplicate_documents
 from takthouse.llm.simhash import drop_near_duplicates, key_masks, simhash_components
+from takthouse.llm.tables import read_table
 from tests.comparison import values
 from tests.llm.corpora import prose, rows_of, smallest_linked
 
@@ -58,3 +59,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, identity string"))
     assert kept.columns == ["doc_id", "text", "identity"]
     assert values(kept, "identity") == [None, "t", "u", "v", "y"]
+
+
+def test_dropping_shuffles_the_texts_once(spark, sample_corpus, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_near_duplicates(read_table(session, sample_corpus, "documents")).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
