@@ -1,6 +1,6 @@
 """A linear-chain conditional random field with the tags 0 and 1, over many sequences that lie end to end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,9 +46,9 @@ class ChainCrf:
         weights[used] = best[:-5]
         return cls(weights, float(best[-5]), best[-4:].reshape(2, 2))
 
-    def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each token, the probability of tag 1 given its whole sequence."""
-        emissions = self.bias + self.weights[features].sum(axis=1, dtype=np.float64)
+    def marginals(self, features: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+        """For each token, the probability of tag 1 given its whole sequence. The rows of features come in any parts."""
+        emissions = self.bias + np.concatenate([self.weights[part].sum(axis=1, dtype=np.float64) for part in features])
         return _ForwardBackward(emissions, self.transitions, _follows(lengths)).marginals()
 
 

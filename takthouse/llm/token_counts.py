@@ -1,6 +1,6 @@
 """Exact token counts for a SentencePiece BPE vocabulary, by merging whole batches of pre-tokens in step.
 
-The distinct pre-tokens of a batch lie end to end in one array of symbols. In each round, every pre-token merges its
+The distinct pre-tokens of a batch lie end to end in one array of symbols. In each step, every pre-token merges its
 lowest-ranked pair, the leftmost of equals, and one without a pair left retires with its count.
 """
 
@@ -21,7 +21,7 @@ from takthouse.session import ship_package
 SPACE_MARK = "\u2581"
 NO_RANK, NO_SYMBOL = 1 << 30, -1
 BATCH_BYTES = 1 << 20
-# Rounds cost the square of a sequence's length, so the rare longer one is merged from a heap, with the same result.
+# The steps cost the square of a sequence's length, so the rare longer one is merged from a heap, with the same result.
 LONGEST_IN_STEP = 256
 # Where a character takes 2, 3 and 4 bytes in UTF-8.
 UTF8_LIMITS = (0x80, 0x800, 0x10000)

@@ -56,7 +56,7 @@ class ToxicityModel:
         return ragged.over_texts(lambda texts: model.value.judge_texts(texts.to_pylist()), text, result_type)
 
     def judge_texts(self, texts: list[str]) -> pa.StructArray:
-        words = Words.of(texts)
+        words = Words(texts)
         marginals = self.field.marginals(words.features(FEATURE_BITS), words.per_text)
         tagged = np.flatnonzero(marginals >= 0.5)
         owners = ragged.owners_of(words.per_text)[tagged]
@@ -118,8 +118,7 @@ def fit_field(marked: DataFrame, *, max_words: int = 500_000) -> ChainCrf:
     texts = marked.select(ragged.readable("text").alias("text"), "toxic", "marks")
     windows = texts.mapInArrow(partial(_windows, quota=quota), "text string, tags binary").toArrow()
     windows = windows.sort_by([("text", "ascending"), ("tags", "ascending")])
-    parts = ragged.slices_of(pc.binary_length(windows["text"]).to_numpy(), ragged.TEXT_BYTES_AT_ONCE)
-    features = np.concatenate([Words.of(windows["text"][part].to_pylist()).features(FEATURE_BITS) for part in parts])
+    features = np.concatenate(list(Words(windows["text"].to_pylist()).features(FEATURE_BITS)))
     tags = np.frombuffer(b"".join(windows["tags"].to_pylist()), bool)
     lengths = pc.binary_length(windows["tags"]).to_numpy()
     return ChainCrf.fit(features, tags, lengths, feature_count=1 << FEATURE_BITS, penalty=PENALTY)
@@ -140,7 +139,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in ragged.slices_of(pc.binary_length(batch["text"]).to_numpy(), ragged.TEXT_BYTES_AT_ONCE):
-            yield batch[part], Words.of(batch["text"][part].to_pylist())
+            yield batch[part], Words(batch["text"][part].to_pylist())
 
 
 def _candidate_cues(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +172,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _strongest(texts: pa.Array, stems: np.ndarray, strengths: np.ndarray) -> pa.Array:
     """The few strongest candidates in each text, where each word speaks for its own strongest."""
-    words = Words.of(texts.to_pylist())
+    words = Words(texts.to_pylist())
     word, kind = np.nonzero(np.isin(words.stems, stems))
     by_strength = np.argsort(-strengths, kind="stable")
     ranks = np.full(len(words.starts), len(stems))
@@ -184,7 +183,7 @@ def _strongest(texts: pa.Array, stems: np.ndarray, strengths: np.ndarray) -> pa.
 
 
 def _marks(texts: pa.Array, cues: np.ndarray) -> pa.Array:
-    words = Words.of(texts.to_pylist())
+    words = Words(texts.to_pylist())
     marked = np.isin(words.stems, cues).any(axis=1)
     marks = pa.StructArray.from_arrays([words.starts[marked], words.ends[marked]], ["start", "end"])
     return ragged.lists_of(marks, ragged.reduce_each(np.add, marked.astype(np.int64), words.per_text))

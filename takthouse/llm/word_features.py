@@ -2,12 +2,12 @@
 
 import sys
 import unicodedata
-from dataclasses import dataclass
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, cached_property
 
 import numpy as np
 
-from takthouse.llm.ragged import code_points, offsets_of
+from takthouse.llm.ragged import code_points, offsets_of, slices_of
 
 # A word is described by itself and by its beginnings, which its inflected forms share: together, its stems. Its ending
 # and its length tell apart words that merely begin alike.
@@ -17,35 +17,33 @@ STEMS = len(PREFIX_LENGTHS) + 1
 FEATURES = STEMS + 2
 # Any large odd numbers would do: the base of the polynomial hash, and a factor that spreads it over the high bits.
 BASE, SPREAD = 0x100000001B3, 0x9E3779B97F4A7C15
+LETTERS_AT_ONCE = 1 << 19
 
 
-@dataclass(frozen=True)
 class Words:
     """Runs of letters, marks and digits, compared in lower case. Offsets count code points within their own text."""
 
-    per_text: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    hashes: np.ndarray
-
-    @classmethod
-    def of(cls, texts: list[str]) -> "Words":
-        letters = _folded_letters()[code_points([text + " " for text in texts])]
-        edges = np.flatnonzero(np.diff(letters > 0, prepend=False))
-        starts, ends = edges[0::2], edges[1::2]
+    def __init__(self, texts: list[str]):
+        self._letters = _folded_letters()[code_points([text + " " for text in texts])]
+        self._edges = np.flatnonzero(np.diff(self._letters > 0, prepend=False)).reshape(-1, 2)
         text_starts = offsets_of([len(text) + 1 for text in texts])
-        per_text = np.diff(np.searchsorted(starts, text_starts))
-        shift = np.repeat(text_starts[:-1], per_text)
-        return cls(per_text, starts - shift, ends - shift, _hashes(letters, starts, ends))
+        self.per_text = np.diff(np.searchsorted(self._edges[:, 0], text_starts))
+        self.starts, self.ends = self._edges.T - np.repeat(text_starts[:-1], self.per_text)
 
-    @property
+    @cached_property
     def stems(self) -> np.ndarray:
         """A row of signed 64-bit hashes for each word. The first is that of the whole word."""
-        return self.hashes[:, :STEMS].view(np.int64)
+        return np.concatenate([hashes[:, :STEMS] for hashes in self._hashes_in_parts()]).view(np.int64)
+
+    def features(self, bits: int) -> Iterator[np.ndarray]:
+        """A row of feature numbers below `2 ** bits` for each word, in parts that stay small however long a text is."""
+        return ((hashes >> (64 - bits)).astype(np.int32) for hashes in self._hashes_in_parts())
 
-    def features(self, bits: int) -> np.ndarray:
-        """A row of feature numbers below `2 ** bits` for each word."""
-        return (self.hashes >> (64 - bits)).astype(np.int32)
+    def _hashes_in_parts(self) -> Iterator[np.ndarray]:
+        for part in slices_of(np.diff(self._edges[:, 1], prepend=0), LETTERS_AT_ONCE):
+            edges = self._edges[part]
+            first, last = (edges[0, 0], edges[-1, 1]) if len(edges) else (0, 0)
+            yield _hashes(self._letters[first:last], *(edges.T - first))
 
 
 @cache

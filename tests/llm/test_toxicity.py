@@ -89,7 +89,7 @@ def test_marginals_are_those_of_enumerating_all_taggings():
     features = chance.integers(20, size=(lengths.sum(), 2))
     enumerated = [all_taggings(field, part) for part in np.split(features, np.cumsum(lengths)) if len(part)]
     expected = np.concatenate([shares @ taggings for taggings, shares in enumerated])
-    assert field.marginals(features, lengths) == pytest.approx(expected, abs=1e-9)
+    assert field.marginals(np.split(features, [4]), lengths) == pytest.approx(expected, abs=1e-9)
 
 
 def test_fitting_ends_where_expected_counts_meet_observed_ones():
