@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from takthouse.errors import InvalidArgumentError
 from takthouse.llm.ragged import owners_of, ranges, readable, slices_of
 from takthouse.llm.tokenizing import ID_TYPE, SharedEncoder
-from takthouse.session import ship_package
+from takthouse.llm.workers import prepare_workers
 
 DOCUMENTS_PER_SHARD = 4096
 TEXT_BYTES_AT_ONCE = 2 << 20
@@ -42,7 +42,7 @@ def cut_into_pieces(
     """
     if window < 1:
         raise InvalidArgumentError("A window must hold at least one token.")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     if shard is None:
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(max(math.ceil(documents.count() / DOCUMENTS_PER_SHARD), 1)))
     texts = documents.select(shard.cast("long"), F.col("doc_id").cast("long"), readable("text"))
@@ -59,7 +59,7 @@ def place_pieces(pieces: DataFrame, *, window: int) -> DataFrame:
     Needs `shard`, `doc_id`, `start` and `length`, and carries any other column along. Spark sorts the pieces, and a
     task keeps no more in memory than the numbers of one shard's open windows.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     longest_first = pieces.repartition("shard").sortWithinPartitions("shard", F.desc("length"), "doc_id", "start")
     placed = pieces.withColumns({"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")})

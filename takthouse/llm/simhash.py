@@ -23,8 +23,9 @@ from takthouse.errors import InvalidArgumentError
 from takthouse.llm.components import Forest, with_component_ids
 from takthouse.llm.meetings import hold_meetings, rows_where
 from takthouse.llm.ragged import offsets_of, over_texts, owners_of, ranges, reduce_each, slices_of
+from takthouse.llm.workers import prepare_workers
 from takthouse.operators.skew import join_aggregate
-from takthouse.session import materialize, ship_package
+from takthouse.session import materialize
 
 BITS = 64
 HASH_SEED = 42
@@ -47,7 +48,7 @@ def simhash_components(
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS // 4:
         raise InvalidArgumentError(f"Shingles need a word, and the distance must be from 0 to {BITS // 4 - 1} bits.")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text", shingle_words))
     hashed = materialize(hashed.toDF("doc_id", "text_hash", "node"), "fingerprints")
     distinct = materialize(hashed.groupBy("node").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")

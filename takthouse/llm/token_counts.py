@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from takthouse.errors import InvalidArgumentError
 from takthouse.llm.ragged import code_points, offsets_of, over_texts, ranges, reduce_each
-from takthouse.session import ship_package
+from takthouse.llm.workers import prepare_workers
 
 SPACE_MARK = "\u2581"
 NO_RANK, NO_SYMBOL = 1 << 30, -1
@@ -33,7 +33,7 @@ def token_count(spark: SparkSession, text: Column | str, model_path: str) -> Col
 
     The model must be BPE with byte fallback. Only the submitting machine needs its file.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = spark.sparkContext.broadcast(Vocabulary.load(model_path))
     return over_texts(lambda texts: pa.array(vocabulary.value.count(texts.to_pylist())), text, "long", BATCH_BYTES)
 

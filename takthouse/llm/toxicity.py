@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from takthouse.llm import ragged
 from takthouse.llm.crf import ChainCrf, minimize
 from takthouse.llm.word_features import STEMS, Words
-from takthouse.session import materialize, ship_package
+from takthouse.llm.workers import prepare_workers
+from takthouse.session import materialize
 
 FEATURE_BITS = 21
 PENALTY = 0.1
@@ -50,7 +51,7 @@ class ToxicityModel:
         A span has the code point offsets `start` and `end` (excluded) and the greatest `probability` of its words.
         A null or wordless text has no span, no evidence and the lowest score.
         """
-        ship_package(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
         result_type = f"struct<score: double, evidence: double, spans: {SPANS}>"
         return ragged.over_texts(lambda texts: model.value.judge_texts(texts.to_pylist()), text, result_type)
@@ -96,7 +97,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, *, threshold: float =
 
 def infer_marks(labelled: DataFrame) -> DataFrame:
     """Add `marks` to texts with a boolean `toxic`: the offsets of the words that have a cue, in clean texts too."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     texts = labelled.select(ragged.readable("text").alias("text"), "toxic")
     stems, strengths = _candidate_cues(texts)
     strongest = ragged.over_texts(partial(_strongest, stems=stems, strengths=strengths), "text", "array<long>")
@@ -113,7 +114,7 @@ def fit_field(marked: DataFrame, *, max_words: int = 500_000) -> ChainCrf:
     harmless uses that are worth learning from. Each text gives equally many windows of words, half of them around
     marks, so that about `max_words` are gathered, or two windows per text if that is more.
     """
-    ship_package(marked.sparkSession)
+    prepare_workers(marked.sparkSession)
     quota = max(max_words // (2 * WINDOW_WORDS * max(marked.count(), 1)), 1)
     texts = marked.select(ragged.readable("text").alias("text"), "toxic", "marks")
     windows = texts.mapInArrow(partial(_windows, quota=quota), "text string, tags binary").toArrow()

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takthouse.errors import DataQualityError
+from takthouse.llm.workers import prepare_workers
 from takthouse.operators.skew import join_aggregate
-from takthouse.session import materialize, ship_package
+from takthouse.session import materialize
 
 BLANK_LINE = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -56,7 +57,7 @@ def write_deduplicated(captures: DataFrame, folder: str, *, min_payload_bytes: i
     placeholders above. A row that is repeated whole is the same record, written again. Other columns are ignored.
     """
     spark = captures.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     records = _with_identity(captures)
     revisits = _revisits(records.where(F.length("payload") >= min_payload_bytes).select("identity"))
     members = records.join(revisits, "identity", "left").mapInArrow(partial(_archive, level=gzip_level), "bytes binary")
@@ -71,7 +72,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Besides a capture's columns there are `archive`, `record_id`, `record_type`, `refers_to` (a record id) and the
     `payload_digest` that the header states. A block that is no HTTP message is all payload.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     pieces = spark.read.text(folder, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     pieces = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
     records = pieces.mapInArrow(_parse_archives, ", ".join(f"{name} {kind}" for name, kind in RECORD_COLUMNS.items()))
