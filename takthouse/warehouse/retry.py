@@ -26,8 +26,10 @@ def retry_quarantine(
     """
     warehouse, source = Warehouse(spark, warehouse_folder), open_source(spark, source_folder)
     retry = partial(_retry, warehouse, source, run_id or new_run_id())
-    changes = zip(layout.RECORD_FACTS, run_together(spark, (partial(retry, fact) for fact in layout.RECORD_FACTS)))
-    return control_totals({fact: warehouse[layout.FACTS[fact]].rows_of(change) for fact, change in changes})
+    changes = run_together(spark, (partial(retry, fact) for fact in layout.RECORD_FACTS))
+    add_unusual_days(warehouse, {day for change in changes for day in change.partitions})
+    admitted = zip(layout.RECORD_FACTS, changes)
+    return control_totals({fact: warehouse[layout.FACTS[fact]].rows_of(change) for fact, change in admitted})
 
 
 def _retry(warehouse: Warehouse, source: Source, run_id: str, fact: str) -> Change:
@@ -49,7 +51,6 @@ def _retry(warehouse: Warehouse, source: Source, run_id: str, fact: str) -> Chan
     # The fact goes first, so that a row leaves quarantine only once it is stored.
     absent = screened.accepted.join(table.read_near(rows), list(layout.row_identity(table.spec)), "left_anti")
     change = table.append(stamped(absent, run_id=run_id))
-    add_unusual_days(warehouse, change.partitions)
     quarantine.draft_verdicts(warehouse, fact, stamped(refused, run_id=run_id), records)()
     return change
 
