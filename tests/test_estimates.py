@@ -158,6 +158,13 @@ def test_short_constant_and_failing_series_side_by_side(spark, tmp_path):
         forecast.predict(stored, horizon_hours=5)
 
 
+def test_fitting_takes_more_tasks_as_the_series_become_more(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(forecast, "SERIES_PER_TASK", 2)
+    plant = write_plant(tmp_path, machine=[(number, 1, f"M-{number}", "OVEN", 1) for number in range(333)])
+    forecast.sensor_forecast(spark, plant, AS_OF).explain()
+    assert ", 999), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_one_huge_value_does_not_stop_a_forecast(spark, tmp_path):
     plant = write_plant(tmp_path, sensor_reading=series("A-1", "current_a", [*range(20), 1e160, *range(19)]))
     predicted = frame(forecast.sensor_forecast(spark, plant, AS_OF))
