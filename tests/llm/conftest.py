@@ -23,6 +23,14 @@ def corpus(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session that plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture
 def tiny_batches(spark):
     """Python gets its rows a few at a time, so that groups and files straddle batches."""

@@ -29,8 +29,8 @@ def test_pages_lose_what_plain_counting_finds(spark, corpus):
     assert Counter(map(tuple, pages_without_boilerplate(spark, corpus).collect())) == plainly_cleaned(pages)
 
 
-def test_documents_keep_all_their_other_columns(spark, corpus):
-    documents = read_table(spark, corpus, "documents")
+def test_documents_keep_all_their_other_columns(large, corpus):
+    documents = read_table(large, corpus, "documents")
     cleaned = drop_boilerplate(documents, "source", count_as="gone")
     assert cleaned.columns == [*documents.columns, "gone"]
     expected = plainly_cleaned(rows_of(corpus, "documents", "doc_id", "source", "text"))

@@ -61,8 +61,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert values(kept, "identity") == [None, "t", "u", "v", "y"]
 
 
-def test_dropping_shuffles_the_texts_once(spark, sample_corpus, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    drop_near_duplicates(read_table(session, sample_corpus, "documents")).explain("formatted")
+def test_dropping_shuffles_the_texts_once(large, sample_corpus, capsys):
+    drop_near_duplicates(read_table(large, sample_corpus, "documents")).explain("formatted")
     assert len(re.findall(r"Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1

@@ -38,8 +38,8 @@ def captures_of(spark, payloads: dict[int | None, bytes | None]):
     return spark.createDataFrame(rows, CAPTURES)
 
 
-def test_pages_read_back_as_the_statement_says(spark, corpus):
-    assert_same_rows(archive_pages(spark, corpus), run_sql(definition("page_revisits"), corpus))
+def test_pages_read_back_as_the_statement_says(large, corpus):
+    assert_same_rows(archive_pages(large, corpus), run_sql(definition("page_revisits"), corpus))
 
 
 def test_a_revisit_stores_no_payload_and_names_its_original(spark, tmp_path):
