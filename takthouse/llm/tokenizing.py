@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from takthouse.errors import InvalidArgumentError
 
 ID_TYPE = np.dtype("<u4")
-# About 70 MB in each Python worker.
-REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 400_000, 32
+# About 110 MB in each Python worker.
+REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 690_000, 32
 TEXTS_PER_CALL = 256
 SPACING_PROBE = "One  two,\tthree's\n4 "
 
