@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takthouse.errors import InvalidArgumentError
+from takthouse.operators.running import sum_before
 from takthouse.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,7 +52,7 @@ def plan_mix(
         F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("long").alias("size"),
     )
     blocks = materialize(rows.groupBy("key", "block").agg(F.sum("size").alias("size")), "source-blocks")
-    sources = materialize(_demand(_targets(blocks, schedules, steps, budget, max_epochs)), "source-demand")
+    sources = _demand(_targets(blocks, schedules, steps, budget, max_epochs))
     blocks = blocks.select("key", "block", _size_before(["key"], ["block"]).alias("before_block")).join(sources, "key")
 
     rows = rows.join(blocks, ["key", "block"])
@@ -73,10 +74,13 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 def cycle_schedules(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the schedules out in turn to the sources of `documents`, in order of code point and with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    in_order = F.asc_nulls_last("source")
+    sources = documents.select("source").distinct().repartitionByRange(in_order)
+    sources = materialize(sources.withColumn("range", F.spark_partition_id()), "sources")
+    numbered = sum_before(sources, F.lit(1), keys=[], order=[in_order], block=F.col("range"), name="turn")
     choices = F.array(*(F.lit([float(weight) for weight in schedule]) for schedule in schedules))
-    sources = documents.select("source").distinct()
-    return materialize(sources.withColumn("schedule", choices[turn % len(schedules)]), "schedules")
+    schedule = choices[F.col("turn") % len(schedules)]
+    return materialize(numbered.select("source", schedule.alias("schedule")), "schedules")
 
 
 def word_count(text: Column | str) -> Column:
@@ -102,26 +106,33 @@ def _size_before(keys: list[str], order: list[str]) -> Column:
 
 
 def _targets(blocks: DataFrame, schedules: DataFrame, steps: int, budget: float, max_epochs: int) -> DataFrame:
-    """Water-filling in one pass over one row per source.
-
-    Sources reach their cap in order of cap per weight. Supposing that exactly those before a source are capped gives a
-    number of words per weight for the rest, and the true number is the greatest of these.
-    """
+    """Each source with its size, its schedule, the running `integral` of that, and its `target`."""
     sources = blocks.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = sources.join(schedules.select(F.struct("source").alias("key"), "schedule"), "key", "left")
     sources = sources.withColumn("schedule", F.coalesce("schedule", F.array_repeat(F.lit(0.0), steps + 1)))
-    sources = sources.withColumn("integral", _running_integral(F.col("schedule")))
+    sources = materialize(sources.withColumn("integral", _running_integral(F.col("schedule"))), "source-weights")
     weight, cap = F.element_at("integral", -1), F.col("source_size") * max_epochs
+    words, heaviest = sources.agg(F.sum("source_size"), F.max(weight)).first()
+    # A power of two brings all weights below 1 and changes none of their ratios.
+    weight = weight / 2.0 ** math.frexp(heaviest or 1)[1]
+    level = _water_level(sources, weight, cap, budget * (words or 0))
+    return sources.withColumn("target", F.least(cap, level * weight))
 
-    by_cap = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "key")
-    everything = by_cap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped = F.sum(cap).over(by_cap.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - cap
-    open_weight = F.sum(weight).over(everything) - F.coalesce(
-        F.sum(weight).over(by_cap.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)
-    )
-    level = F.try_divide(budget * F.sum("source_size").over(everything) - capped, open_weight)
-    words_per_weight = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return sources.withColumn("level", level).withColumn("target", F.least(cap, words_per_weight * weight))
+
+def _water_level(sources: DataFrame, weight: Column, cap: Column, words: float) -> float:
+    """The words per unit of weight at which the sources supply `words` in all, or else all that their caps allow.
+
+    Each pass shares what the capped sources leave among the others, which may cap more of them. It takes two sums,
+    however many sources there are. Weights are summed as decimals, which no order of rows changes.
+    """
+    level = 0.0
+    while True:
+        is_capped = cap <= level * weight
+        sums = F.sum(F.when(is_capped, cap).otherwise(0)), F.sum(F.when(~is_capped, weight).cast("decimal(38, 26)"))
+        capped_words, open_weight = sources.agg(*sums).first()
+        if not open_weight or (raised := (words - capped_words) / float(open_weight)) <= level:
+            return level
+        level = raised
 
 
 def _running_integral(weights: Column) -> Column:

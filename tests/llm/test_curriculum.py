@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from takthouse.definitions import definition
 from takthouse.errors import InvalidArgumentError
-from takthouse.llm.curriculum import plan_mix, training_order
+from takthouse.llm.curriculum import cycle_schedules, plan_mix, training_order
 from takthouse.llm.jobs import mix_sources
 from tests.comparison import assert_same_rows, values
 from tests.llm.corpora import rows_of, run_sql
@@ -40,6 +40,24 @@ def test_the_excess_of_a_small_source_is_shared_out_again(spark):
     assert values(plan, "source", "target") == [("a", 30), ("b", 600), ("c", 570), ("unscheduled", 0)]
 
 
+@pytest.mark.parametrize("scale", [1e-40, 1.0, 1e40])
+def test_only_the_ratios_of_weights_matter_and_a_budget_beyond_all_caps_takes_everything(spark, scale):
+    documents = even_documents(spark, a=10, b=30)
+    schedules = spark.createDataFrame([("a", [3 * scale] * 2), ("b", [scale] * 2)], SCHEDULES)
+    for budget, targets in [(0.5, [150, 50]), (9, [300, 900])]:
+        plan = plan_mix(documents, schedules, budget=budget).select("document.source", "target").distinct()
+        assert [target for _, target in values(plan, "source", "target")] == pytest.approx(targets)
+
+
+def test_schedules_are_dealt_in_turn_across_the_tasks_that_hold_the_sources(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sources = [*sorted(f"{initial}{number}" for initial in "aZ\uff21\U0001f600" for number in range(250)), None]
+    documents = session.createDataFrame([(source,) for source in sources[::-1] * 2], "source string")
+    dealt = dict(cycle_schedules(documents, [(0, 0), (1, 1), (2, 2)]).collect())
+    assert dealt == {source: [turn % 3] * 2 for turn, source in enumerate(sources)}
+
+
 def test_the_order_follows_the_schedules(spark):
     documents = even_documents(spark, early=1000, late=1000)
     schedules = spark.createDataFrame([("early", [2.0, 2.0, 0.0]), ("late", [0.0, 0.0, 2.0])], SCHEDULES)
