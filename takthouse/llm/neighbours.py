@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 from takthouse.errors import InvalidArgumentError
 from takthouse.llm.kdtree import KdTree
 from takthouse.llm.meetings import hold_meetings
-from takthouse.llm.ragged import lists_of, offsets_of, places_in_runs, ranges, slices_of
+from takthouse.llm.ragged import lists_of, offsets_of, places_in_runs, slices_of
 from takthouse.llm.vectors import as_matrix, has_direction, norms, unit_rows
 from takthouse.session import materialize, ship_package
 
-LEAF_ROWS = 32
+LEAF_ROWS = 128
 # What a task holds at a time: vector components of indexed rows, queries, and pairs of a query and a leaf.
 VALUES_PER_CELL = 1 << 22
 QUERIES_PER_TILE = 2048
 VISITS_AT_ONCE = 1 << 18
 # Lower than any cosine: the k-th best score of a query that has not found k rows.
 NO_SCORE = -np.inf
+# More than two ways of computing one cosine can differ by.
+ROUNDING = 1e-12
 
 
 def nearest_neighbours(
@@ -120,7 +122,7 @@ class _Search:
 
     def stopping_distance(self, to_beat: np.ndarray) -> np.ndarray:
         """The squared projected distance from which on the chi-square test holds, given the k-th best cosine."""
-        return self.quantile * (2 - 2 * to_beat + 1e-12)
+        return self.quantile * (2 - 2 * to_beat + ROUNDING)
 
     def fit_cells(self, sample: DataFrame, cells: float) -> KdTree:
         @F.arrow_udf("array<double>")
@@ -163,47 +165,78 @@ class _Search:
 
 
 class _Cell:
-    """The rows of one cell, under their own kd-tree."""
+    """The rows of one cell, in the order of the leaves of their own kd-tree."""
 
     def __init__(self, search: _Search, rows: pa.RecordBatch):
-        self.search = search
-        self.ids, self.vectors = rows["node"].to_numpy(), search.matrix(rows["vector"])
-        self.norms, self.points = norms(self.vectors), search.project(rows["vector"])
-        self.tree = KdTree.fit(self.points, len(rows) / LEAF_ROWS)
-        leaves = self.tree.locate(self.points)
-        self.by_leaf, self.leaf_sizes = np.argsort(leaves), np.bincount(leaves, minlength=self.tree.leaves)
-        self.leaf_starts = offsets_of(self.leaf_sizes)
-
-    def answer(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        """In each step, every query whose stopping test does not hold yet verifies its next nearest leaf."""
-        search, ids, to_beat = self.search, queries["node"].to_numpy(), queries["to_beat"].to_numpy()
-        vectors, points = search.matrix(queries["vector"]), search.project(queries["vector"])
-        lengths, best = norms(vectors), _BestRows(len(queries), search.k)
-        for leaves, leaf_distances in zip(*self._leaves_in_order(points, search.stopping_distance(to_beat))):
-            stop = search.stopping_distance(to_beat)
-            going_on = np.flatnonzero(leaf_distances <= stop)
-            if not len(going_on):
-                break
-            sizes = self.leaf_sizes[leaves[going_on]]
-            query, row = np.repeat(going_on, sizes), self.by_leaf[ranges(self.leaf_starts[leaves[going_on]], sizes)]
-            apart = points[query] - self.points[row]
-            near = (np.vecdot(apart, apart) <= stop[query]) & (ids[query] != self.ids[row])
-            query, row = query[near], row[near]
-            scores = np.vecdot(vectors[query], self.vectors[row]) / (lengths[query] * self.norms[row])
-            good = scores >= to_beat[query]
-            best.offer(query[good], self.ids[row[good]], scores[good])
-            to_beat = np.maximum(to_beat, best.scores[:, -1])
-        found = {"query_id": np.repeat(ids, search.k), "vec_id": best.ids.ravel(), "score": best.scores.ravel()}
+        points = search.project(rows["vector"])
+        self.search, self.tree = search, KdTree.fit(points, len(rows) / LEAF_ROWS)
+        leaves = self.tree.locate(points)
+        self.rows = _Block.of(search, rows)[np.argsort(leaves)]
+        self.leaf_starts = offsets_of(np.bincount(leaves, minlength=self.tree.leaves))
+
+    def answer(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query verifies leaves from near to far until its stopping test holds."""
+        queries, to_beat = _Block.of(self.search, batch), batch["to_beat"].to_numpy()
+        best, stop = _BestRows(len(batch), self.search.k), self.search.stopping_distance(to_beat)
+        for leaf, visitors, distances in self._visits(queries.points, stop):
+            visitors = visitors[distances <= stop[visitors]]
+            if not len(visitors):
+                continue
+            query, ids, scores = leaf.verify(queries[visitors], stop[visitors], to_beat[visitors])
+            if len(query):
+                best.offer(visitors[query], ids, scores)
+                to_beat = np.maximum(to_beat, best.scores[:, -1])
+                stop = self.search.stopping_distance(to_beat)
+        query_ids = np.repeat(queries.ids, self.search.k)
+        found = {"query_id": query_ids, "vec_id": best.ids.ravel(), "score": best.scores.ravel()}
         return pa.record_batch(found).filter(found["score"] > NO_SCORE)
 
-    def _leaves_in_order(self, points: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row `n` has each query's n-th nearest leaf and its squared distance, which is NaN once none is left."""
+    def _visits(self, points: np.ndarray, stop: np.ndarray) -> Iterator[tuple["_Block", np.ndarray, np.ndarray]]:
+        """A leaf's rows, the queries whose turn it is to visit it, and their squared distances from it.
+
+        Every query takes its nearest leaf, then the next two, then the next four, so that many can share a visit.
+        """
         query, leaf, distance = self.tree.leaves_within(points, stop)
-        order = np.lexsort((leaf, distance, query))
-        slots, shape = (places_in_runs(query[order]), query[order]), (self.tree.leaves, len(points))
-        leaves, distances = np.zeros(shape, np.int64), np.full(shape, np.nan)
-        leaves[slots], distances[slots] = leaf[order], distance[order]
-        return leaves, distances
+        nearest_first = np.lexsort((leaf, distance, query))
+        query, leaf, distance = query[nearest_first], leaf[nearest_first], distance[nearest_first]
+        _, step = np.frexp(places_in_runs(query) + 1)
+        visit = step * self.tree.leaves + leaf
+        in_turn = np.argsort(visit)
+        for together in np.split(in_turn, np.flatnonzero(np.diff(visit[in_turn])) + 1):
+            start, end = self.leaf_starts[leaf[together[0]] :][:2]
+            yield self.rows[start:end], query[together], distance[together]
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Vectors with their ids, their lengths and their projected points."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    points: np.ndarray
+
+    @classmethod
+    def of(cls, search: _Search, rows: pa.RecordBatch) -> "_Block":
+        vectors = search.matrix(rows["vector"])
+        return cls(rows["node"].to_numpy(), vectors, norms(vectors), search.project(rows["vector"]))
+
+    def __getitem__(self, rows: slice | np.ndarray) -> "_Block":
+        return _Block(self.ids[rows], self.vectors[rows], self.lengths[rows], self.points[rows])
+
+    def verify(self, queries: "_Block", stop: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query, id and cosine of each row within a query's stopping distance that is as good as its k-th best.
+
+        Matrix products pick the pairs. Their rounding depends on the block, so the few picked are scored one by one.
+        """
+        squares = np.vecdot(queries.points, queries.points)[:, None] + np.vecdot(self.points, self.points)
+        near = squares - 2 * queries.points @ self.points.T <= stop[:, None]
+        needed = np.outer((to_beat - ROUNDING) * queries.lengths, self.lengths)
+        query, row = np.divmod(np.flatnonzero(near & (queries.vectors @ self.vectors.T >= needed)), len(self.ids))
+        asking, found = queries[query], self[row]
+        scores = np.vecdot(asking.vectors, found.vectors) / (asking.lengths * found.lengths)
+        good = (scores >= to_beat[query]) & (asking.ids != found.ids)
+        return query[good], found.ids[good], scores[good]
 
 
 class _BestRows:

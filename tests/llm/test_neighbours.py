@@ -52,6 +52,14 @@ def test_ties_go_to_the_smaller_id_and_few_candidates_are_all_returned(spark):
     assert values(found, "rank", "vec_id", "score") == [(1, 2, 0.0), (2, 3, 0.0), (3, 1, -1.0)]
 
 
+def test_a_crowd_in_one_direction_yields_its_smallest_ids(spark):
+    vectors = np.random.default_rng(7).standard_normal((1800, 16))
+    vectors[::3] = vectors[0] * 2.0 ** np.arange(-300, 300)[:, None]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id IN (3, 1500)"), 2)
+    assert values(found, "query_id", "rank", "vec_id") == [(3, 1, 0), (3, 2, 6), (1500, 1, 0), (1500, 2, 3)]
+
+
 def test_the_tree_reaches_every_point_in_a_ball_and_spares_most_leaves():
     points, centres = np.split(np.random.default_rng(6).standard_normal((2050, 3)), [2000])
     tree = KdTree.fit(points, 100)
