@@ -1,10 +1,11 @@
 """All-or-nothing publication of files that Spark has written.
 
 A job writes its output to a new folder and then adds one small numbered JSON file that points to it. Readers follow
-the highest number, so they see the whole output or none of it, and nothing is ever overwritten or removed.
+the highest number, so they see the whole output or none of it, and no version is overwritten or removed.
 """
 
 import json
+import os
 import uuid
 from bisect import bisect_left
 
@@ -46,13 +47,28 @@ class Versions:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._is_absent(number) or not self._files.rename(draft, self._file_of(number)):
+        if not self._is_absent(number) or not self._claim(draft, self._file_of(number)):
             raise ConcurrentWriteError(f"Version {number} already exists in {self.folder}.")
 
     def glob(self, pattern: str) -> list[str]:
         """The paths on the same file system that match `pattern`, sorted."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ()]
 
+    def _claim(self, draft, name) -> bool:
+        """Give the draft its name, unless another writer has got there first.
+
+        A rename on HDFS refuses a name that exists. On a local or mounted disk it would overwrite, but a link refuses.
+        """
+        if self._files.getUri().getScheme() != "file":
+            return self._files.rename(draft, name)
+        try:
+            os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, name)))
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft, False)
+        return True
+
     def _file_of(self, number: int):
         return self._path(f"{self.folder}/_versions/{number:012d}.json")
 

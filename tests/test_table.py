@@ -105,6 +105,15 @@ def test_the_slower_of_two_writers_fails(table, rows):
     assert content(table)[0] == (1, 10, "fast")
 
 
+def test_of_two_writers_that_both_find_a_number_free_only_one_gets_it(spark, tmp_path, monkeypatch):
+    fast, slow = (Versions(spark, str(tmp_path / "a table")) for _ in range(2))
+    monkeypatch.setattr(slow, "_is_absent", lambda number: True)
+    fast.publish(1, {"by": "fast"})
+    with pytest.raises(ConcurrentWriteError):
+        slow.publish(1, {"by": "slow"})
+    assert fast.latest() == (1, {"by": "fast"})
+
+
 def test_a_repeated_token_repeats_the_answer_but_not_the_write(table, rows):
     first, again = (table.append(rows((4, 12, "d")), token="batch-1") for _ in range(2))
     assert content(table) == [*FIRST, (4, 12, "d")]
