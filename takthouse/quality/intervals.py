@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from takthouse.plans import extracts, facts
 from takthouse.plans.star import DerivedStar
+from takthouse.session import materialize
 from takthouse.sources.source import open_source
 
 
@@ -32,17 +33,13 @@ def interval_edge_losses(spark: SparkSession, source_folder: str) -> DataFrame:
 def interval_scope_plan(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each batch's planned start from its order's full history, beside the one that its own interval would give."""
     source = open_source(spark, source_folder)
-    closed = source["production_batch"].where(F.isnotnull("end_time"))
-    in_interval = extracts.with_interval_prior(closed, "staged_prior_qty").select("batch_id", "staged_prior_qty")
-    return (
-        DerivedStar(source)
-        .production.join(in_interval, "batch_id")
-        .select(
-            "batch_id",
-            "order_id",
-            F.col("order_prior_qty").alias("history_prior_qty"),
-            "staged_prior_qty",
-            F.col("batch_planned_start").alias("history_planned_start"),
-            facts.planned_time(F.col("staged_prior_qty")).alias("staged_planned_start"),
-        )
+    placed = materialize(extracts.batches(source).accepted, "placed-batches")
+    counted = facts.complete_batches(extracts.with_interval_prior(placed, "staged_prior_qty"), DerivedStar(source))
+    return counted.accepted.select(
+        "batch_id",
+        "order_id",
+        F.col("order_prior_qty").alias("history_prior_qty"),
+        "staged_prior_qty",
+        facts.planned_time(F.col("order_prior_qty")).alias("history_planned_start"),
+        facts.planned_time(F.col("staged_prior_qty")).alias("staged_planned_start"),
     )
