@@ -86,6 +86,7 @@ def minutes(text: str) -> timedelta:
 OPTIONS: dict[str, dict] = {
     "as_of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: today, in UTC"},
     "day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: today, in UTC"},
+    "before": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "period": {"help": f"one of {', '.join(map(repr, PERIODS))}; default: all dates"},
     "warehouse_folder": {"help": "default: a new warehouse in the scratch space"},
     **dict.fromkeys(("line_id", "model_id", "order_id", "top", "bins", "steps"), {"type": int}),

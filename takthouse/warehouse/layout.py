@@ -386,6 +386,9 @@ READINGS_SEEN = {
     stream: TableSpec(f"seen_by_{stream}", {"date_id": "int", **_POINT}, ("window_id",), "date_id", clustered=True)
     for stream in ("sensor_facts", "closed_windows", "critical_alerts")
 }
+# The days before the greatest `open_date_id` are sealed. Each stream sets aside the readings that still come for them.
+SENSOR_SEALS = TableSpec("sensor_seals", {"open_date_id": "int"})
+READINGS_AFTER_SEAL = {stream: TableSpec(f"after_seal_{stream}", log.columns) for stream, log in READINGS_SEEN.items()}
 BATCHES_SEEN = {
     stream: TableSpec(
         f"seen_by_{stream}", {"id_range": "int", **_source("production_batch")}, key=("batch_id",), partition="id_range"
@@ -415,6 +418,8 @@ ALL_TABLES = (
     LIVE_PARETO,
     LIVE_OEE,
     *READINGS_SEEN.values(),
+    SENSOR_SEALS,
+    *READINGS_AFTER_SEAL.values(),
     *BATCHES_SEEN.values(),
     CURRENT_BATCHES,
 )

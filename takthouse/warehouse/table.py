@@ -137,11 +137,13 @@ class Table:
             return self._publish(current, written)
         return self._publish(current, replace(written, replaced=current.folders))
 
-    def append(self, rows: DataFrame, token: str | None = None) -> Change:
+    def append(self, rows: DataFrame, token: str | None = None, keep_from: int | None = None) -> Change:
+        """Add rows. With `keep_from`, the older rows in all lower partitions leave the table in the same step."""
         current = self._current()
         if token is not None and token == current.token:
             return Change(**current.token_change)
-        return self._publish(current, self._write(rows, current), token)
+        expired = [folder for folder in current.folders if keep_from is not None and _partition_of(folder) < keep_from]
+        return self._publish(current, replace(self._write(rows, current), replaced=expired), token)
 
     def insert_absent(self, rows: DataFrame) -> Change:
         """Append the rows whose key the table lacks."""

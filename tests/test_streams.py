@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import suppress
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -143,6 +144,22 @@ def test_a_late_reading_rewrites_only_its_own_day(spark, warehouse, tmp_path):
     assert {Path(file).parent.name for file in before ^ set(fact.read().inputFiles())} == {"date_id=20240301"}
 
 
+def test_sealed_days_leave_the_log_and_keep_their_windows(spark, warehouse, tmp_path):
+    def feed(time: str, value: float) -> list[tuple]:
+        return [reading("A-1", "current_a", at(f"2024-03-0{day} {time}"), value) for day in (1, 2)]
+
+    plant = write_plant(tmp_path, sensor_reading=feed("08:00", 1.0))
+    sensor_feed.stream_sensor_windows_with_cutoff(spark, plant, warehouse.folder)
+    for day in (2, 1):
+        seal = sensor_feed.seal_sensor_days(spark, warehouse.folder, date(2024, 3, day))
+        assert values(seal, "open_date_id") == [20240302]
+    add_files(tmp_path, {"sensor_reading": feed("08:01", 3.0)})
+    windows = sensor_feed.stream_sensor_windows_with_cutoff(spark, plant, warehouse.folder)
+    assert values(windows, "window_start", "avg_value") == [(at("08:00"), 1), (at("2024-03-02 08:00"), 2)]
+    assert values(warehouse[layout.READINGS_SEEN["closed_windows"]].read(), "date_id") == [20240302] * 2
+    assert values(warehouse[layout.READINGS_AFTER_SEAL["closed_windows"]].read(), "ts") == [at("08:01")]
+
+
 def test_the_preview_counts_a_point_once_and_ignores_what_is_behind_the_watermark(spark, warehouse, tmp_path):
     def feed(*times: str) -> list[tuple]:
         return [reading("A-1", "current_a", at(f"2024-03-10 {time}"), 1.0) for time in times]
