@@ -4,11 +4,12 @@ A source's schedule gives its weight at evenly spaced moments from the start of
 between. Its integral is the source's overall weight. Its running integral, scaled to the source's target, is the
 demand: how many of the source's words training has consumed by each moment. A source supplies its documents in a
 shuffled order, epoch after epoch, and a document is due when the demand reaches its middle. Its position is the demand
-of all sources together at that moment.
+of all sources together at that moment. Where the next document would overshoot the target, shorter ones top it up.
 """
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from takthouse.operators.running import sum_before
 from takthouse.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+# How many documents, from the one that would overshoot a target on, are considered for topping it up.
+TOP_UP_CHOICES = 64
 
 
 def plan_mix(
@@ -34,7 +37,7 @@ def plan_mix(
     `positions` has an entry for each time that training takes the document: the number of words trained on by then.
     `schedules` has one row per `source`, with a `schedule` of two or more weights, equally many for all. The sources
     share `budget` times the corpus. No target exceeds `max_epochs` times its source; the excess is shared out again.
-    Documents are taken whole, so a source misses its target by at most half a document.
+    Documents are taken whole, and a source misses its target by at most half of the shortest that it passed over.
 
     `size` is the words of `text` unless given, and a null is 0. A repeated row is one more document, and null is a
     source like any other. A source without a schedule, a weight or any words is not taken. Reruns agree.
@@ -51,19 +54,19 @@ def plan_mix(
         lot.alias("lot"),
         F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("long").alias("size"),
     )
-    blocks = materialize(rows.groupBy("key", "block").agg(F.sum("size").alias("size")), "source-blocks")
+    sizes = materialize(rows.drop("document"), "document-sizes")
+    blocks = materialize(sizes.groupBy("key", "block").agg(F.sum("size").alias("size")), "source-blocks")
     sources = _demand(_targets(blocks, schedules, steps, budget, max_epochs))
     blocks = blocks.select("key", "block", _size_before(["key"], ["block"]).alias("before_block")).join(sources, "key")
+    blocks = materialize(blocks.join(_top_ups(_supply(sizes, blocks)), "key", "left"), "block-demand")
 
-    rows = rows.join(blocks, ["key", "block"])
-    middle = F.col("before_block") + _size_before(["key", "block"], ["lot", "size"]) + F.col("size") / 2
-    due = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(max_epochs)))
-    moments = F.transform(F.filter(due, lambda words: words < F.col("target")), _moment_of)
+    half, target = F.col("size") / 2, F.col("target")
+    middles = F.array(*(F.col("start") + half + epoch * F.col("source_size") for epoch in range(max_epochs)))
+    in_turn = F.filter(middles, lambda words: (words < target) & (words + half <= target))
+    due = F.array_compact(F.array_append(in_turn, F.try_element_at("top_ups", "start")))
     all_rates, all_demand = _total_demand(sources, steps)
-    positions = F.transform(moments, lambda moment: _demand_at(moment, all_rates, all_demand))
-    return rows.withColumn("middle", middle).select(
-        "document", "size", "source_size", "target", positions.alias("positions")
-    )
+    positions = F.transform(F.transform(due, _moment_of), lambda moment: _demand_at(moment, all_rates, all_demand))
+    return _supply(rows, blocks).select("document", "size", "source_size", "target", positions.alias("positions"))
 
 
 def training_order(plan: DataFrame) -> DataFrame:
@@ -105,6 +108,35 @@ def _size_before(keys: list[str], order: list[str]) -> Column:
     return F.sum("size").over(so_far) - F.col("size")
 
 
+def _supply(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each row with the columns of its block, and its `start`: the words that its source has before it in an epoch."""
+    start = F.col("before_block") + _size_before(["key", "block"], ["lot", "size"])
+    return rows.join(blocks, ["key", "block"]).withColumn("start", start)
+
+
+def _top_ups(supply: DataFrame) -> DataFrame:
+    """For each source, `top_ups`: the `start` of the documents that end its last epoch, and the demand they are due at.
+
+    The choices are taken from long to short if they fit, and then the shortest of the others if half of it does.
+    """
+    target = F.col("target")
+    words_before = target - F.try_mod(target, F.col("source_size")) + F.col("start")
+    beyond = supply.where((F.col("size") > 0) & (words_before + F.col("size") > target))
+    beyond = beyond.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("start")))
+    longest_first = F.sort_array(F.collect_list(F.struct("size", "start")), asc=False)
+    sources = beyond.where(F.col("turn") <= TOP_UP_CHOICES).groupBy("key", "target")
+    sources = sources.agg(longest_first.alias("choices"), F.min(words_before).alias("words"))
+
+    def offer(share: float, taken: Column, choice: Column) -> Column:
+        fits = (taken.words + share * choice.size <= target) & ~F.map_contains_key(taken.due, choice.start)
+        due = F.map_concat(taken.due, F.create_map(choice.start, taken.words + choice.size / 2))
+        return F.when(fits, F.struct((taken.words + choice.size).alias("words"), due.alias("due"))).otherwise(taken)
+
+    nothing = F.struct("words", F.create_map().cast("map<long, double>").alias("due"))
+    fitting = F.aggregate("choices", nothing, partial(offer, 1.0))
+    return sources.select("key", F.aggregate(F.reverse("choices"), fitting, partial(offer, 0.5)).due.alias("top_ups"))
+
+
 def _targets(blocks: DataFrame, schedules: DataFrame, steps: int, budget: float, max_epochs: int) -> DataFrame:
     """Each source with its size, its schedule, the running `integral` of that, and its `target`."""
     sources = blocks.groupBy("key").agg(F.sum("size").alias("source_size"))

@@ -49,6 +49,14 @@ def test_only_the_ratios_of_weights_matter_and_a_budget_beyond_all_caps_takes_ev
         assert [target for _, target in values(plan, "source", "target")] == pytest.approx(targets)
 
 
+def test_short_documents_top_up_a_target_that_a_long_one_would_overshoot(spark):
+    rows = [(number, f"s{number % 8}", 10_000 if number < 8 else 10) for number in range(8 * 51)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    plan = plan_mix(documents, cycle_schedules(documents, [(1, 1)]), size=F.col("words"), budget=0.04)
+    taken = training_order(plan).groupBy("document.source").agg(F.sum("document.words").alias("words"))
+    assert values(taken, "words") == [420] * 8
+
+
 def test_schedules_are_dealt_in_turn_across_the_tasks_that_hold_the_sources(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
