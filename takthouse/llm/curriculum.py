@@ -55,10 +55,12 @@ def plan_mix(
         F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("long").alias("size"),
     )
     sizes = materialize(rows.drop("document"), "document-sizes")
-    blocks = materialize(sizes.groupBy("key", "block").agg(F.sum("size").alias("size")), "source-blocks")
+    totals = F.sum("size").alias("size"), F.count_if(F.col("size") > 0).alias("block_documents")
+    blocks = sizes.groupBy("key", "block").agg(*totals).withColumn("before_block", _size_before(["key"], ["block"]))
+    blocks = materialize(blocks.withColumnRenamed("size", "block_size"), "source-blocks")
     sources = _demand(_targets(blocks, schedules, steps, budget, max_epochs))
-    blocks = blocks.select("key", "block", _size_before(["key"], ["block"]).alias("before_block")).join(sources, "key")
-    blocks = materialize(blocks.join(_top_ups(_supply(sizes, blocks)), "key", "left"), "block-demand")
+    sources = materialize(sources.join(_top_ups(sizes, blocks.join(sources, "key")), "key", "left"), "source-demand")
+    blocks = blocks.join(sources, "key")
 
     half, target = F.col("size") / 2, F.col("target")
     middles = F.array(*(F.col("start") + half + epoch * F.col("source_size") for epoch in range(max_epochs)))
@@ -114,18 +116,14 @@ def _supply(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     return rows.join(blocks, ["key", "block"]).withColumn("start", start)
 
 
-def _top_ups(supply: DataFrame) -> DataFrame:
+def _top_ups(sizes: DataFrame, blocks: DataFrame) -> DataFrame:
     """For each source, `top_ups`: the `start` of the documents that end its last epoch, and the demand they are due at.
 
     The choices are taken from long to short if they fit, and then the shortest of the others if half of it does.
     """
-    target = F.col("target")
-    words_before = target - F.try_mod(target, F.col("source_size")) + F.col("start")
-    beyond = supply.where((F.col("size") > 0) & (words_before + F.col("size") > target))
-    beyond = beyond.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("start")))
-    longest_first = F.sort_array(F.collect_list(F.struct("size", "start")), asc=False)
-    sources = beyond.where(F.col("turn") <= TOP_UP_CHOICES).groupBy("key", "target")
-    sources = sources.agg(longest_first.alias("choices"), F.min(words_before).alias("words"))
+    target, longest_first = F.col("target"), F.sort_array(F.collect_list(F.struct("size", "start")), asc=False)
+    sources = _next_in_turn(sizes, blocks).groupBy("key", "target")
+    sources = sources.agg(longest_first.alias("choices"), F.min("words_before").alias("words"))
 
     def offer(share: float, taken: Column, choice: Column) -> Column:
         fits = (taken.words + share * choice.size <= target) & ~F.map_contains_key(taken.due, choice.start)
@@ -137,9 +135,25 @@ def _top_ups(supply: DataFrame) -> DataFrame:
     return sources.select("key", F.aggregate(F.reverse("choices"), fitting, partial(offer, 0.5)).due.alias("top_ups"))
 
 
+def _next_in_turn(sizes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The first few documents that end beyond their source's target. Only the blocks that hold them are sorted."""
+    target, by_source = F.col("target"), Window.partitionBy("key")
+    last_epoch = target - F.try_mod(target, F.col("source_size"))
+    block_start = last_epoch + F.col("before_block")
+    earlier = by_source.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    passed = F.coalesce(F.sum(F.when(block_start > target, F.col("block_documents"))).over(earlier), F.lit(0))
+    ahead = blocks.where(block_start + F.col("block_size") > target).withColumn("passed", passed)
+
+    near = _supply(sizes, ahead.where(F.col("passed") < TOP_UP_CHOICES))
+    near = near.withColumn("words_before", last_epoch + F.col("start"))
+    beyond = near.where((F.col("size") > 0) & (F.col("words_before") + F.col("size") > target))
+    turn = F.row_number().over(by_source.orderBy("start"))
+    return beyond.withColumn("turn", turn).where(F.col("turn") <= TOP_UP_CHOICES)
+
+
 def _targets(blocks: DataFrame, schedules: DataFrame, steps: int, budget: float, max_epochs: int) -> DataFrame:
     """Each source with its size, its schedule, the running `integral` of that, and its `target`."""
-    sources = blocks.groupBy("key").agg(F.sum("size").alias("source_size"))
+    sources = blocks.groupBy("key").agg(F.sum("block_size").alias("source_size"))
     sources = sources.join(schedules.select(F.struct("source").alias("key"), "schedule"), "key", "left")
     sources = sources.withColumn("schedule", F.coalesce("schedule", F.array_repeat(F.lit(0.0), steps + 1)))
     sources = materialize(sources.withColumn("integral", _running_integral(F.col("schedule"))), "source-weights")
