@@ -23,7 +23,12 @@ class ChainCrf:
     def fit(
         cls, features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, *, feature_count: int, penalty: float
     ) -> "ChainCrf":
-        """The most likely weights under an L2 `penalty`. `features` has a row of feature numbers for each token."""
+        """The most likely weights under an L2 `penalty`. `features` has a row of feature numbers for each token.
+
+        If no token has tag 1, the field never gives it. The penalty alone would leave both tags equally likely.
+        """
+        if not tags.any():
+            return cls(np.zeros(feature_count, np.float32), -LOG_ODDS_LIMIT, np.zeros((2, 2)))
         used = np.flatnonzero(np.bincount(features.ravel(), minlength=feature_count))
         renumbered = np.zeros(feature_count, np.int32)
         renumbered[used] = np.arange(len(used))

@@ -32,6 +32,8 @@ WINDOW_WORDS = 16
 # and among the few strongest in some toxic document. The last rule spares the rare words of a much-copied toxic text.
 CUE_RATE_RATIO, CUE_STRENGTH, CUES_PER_DOCUMENT = 8.0, 8.0, 3
 MOST_CUES = 100_000
+# The log-odds of a text without evidence stay below even, however many of the labels are toxic.
+HIGHEST_INTERCEPT = -0.1
 
 SPANS = "array<struct<start: long, end: long, probability: double>>"
 MARKS = "array<struct<start: long, end: long>>"
@@ -81,7 +83,7 @@ def learn_toxicity(
 
     At most `documents_per_label` toxic and as many clean documents are used, chosen by the hash of their id, and of
     these about `max_words` words. Null labels are ignored, and of conflicting ones toxic wins. Rows that share an id
-    count once. Without any toxic label, every text is judged clean.
+    count once. If the labels point to no word, as when they are all alike or absent, every text is judged clean.
     """
     sample = _labelled_sample(documents, labels, documents_per_label)
     field = fit_field(infer_marks(sample), max_words=max_words)
@@ -218,7 +220,7 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) ->
         return loss, (weights * (_logistic(log_odds) - toxic)) @ inputs + curve - prior
 
     slope, intercept = minimize(loss_and_gradient, prior)
-    return max(float(slope), 0.0), float(intercept)
+    return max(float(slope), 0.0), min(float(intercept), HIGHEST_INTERCEPT)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -55,6 +55,12 @@ def test_held_out_labels_change_nothing(spark, tmp_path_factory):
     assert_same_rows(*(score_toxicity(spark, folder) for folder in folders))
 
 
+@pytest.mark.parametrize("label", [None, 0, 1])
+def test_labels_that_tell_nothing_apart_reject_no_document(spark, tmp_path, label):
+    folder = write_corpus(tmp_path, **rude_tables() | {"labels": [(n, 1, label) for n in range(300)]})
+    assert values(score_toxicity(spark, folder), "predicted", "offending_offsets") == [(0, "")] * 300
+
+
 def test_spans_point_at_the_insults_even_at_the_end_of_a_very_long_text(spark, model):
     filler = "\U0001f600 " + prose(random.Random(11), 300_000)
     texts = [filler, f"{filler} ZORKFACE snurl! ba zorkhead", None, "", "zorkhead", "snurl"]
