@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. Its result is
 written as Parquet to the shared folder and read again, so a lost executor never sets the run back past a stage.
+
+Every stage reads its texts whole, however long, and turns an empty table into an empty one. All but the last carry
+extra columns along, whatever their names.
 """
 
 from pyspark.errors import AnalysisException
@@ -20,28 +23,46 @@ SHARDS_PER_FILE = 1024
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from the corpus's labels judges toxic."""
+    """Drop the documents that a model learnt from the corpus's labels judges toxic.
+
+    Only the text is judged, so repeated rows stay or go together. A null or empty text has the lowest score.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a site repeats, and count the characters anew. A document's site is its source."""
+    """Drop the lines that a site repeats, and count the characters anew. A document's site is its source.
+
+    Every row stays, and a repeated one counts as one more page. Null sources form one site. A null text stays null,
+    and one that is all boilerplate becomes empty.
+    """
     return drop_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    The first has the smallest id, with null last. A repeated row is a copy. Null and blank texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the curriculum takes it."""
+    """The documents in training order, each as often as the curriculum takes it.
+
+    Null is a source like any other, and a repeated row is one more document. A null or blank text uses up nothing of
+    its source's target. Documents that are due at the same position follow in order of id.
+    """
     plan = curriculum.plan_mix(docs, curriculum.cycle_schedules(docs, jobs.SCHEDULES))
     return curriculum.training_order(plan).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack documents that are stored close together, so that rising sequence ids follow the training order."""
+    """Pack documents that are stored close together, so that rising sequence ids follow the training order.
+
+    A null or empty text is just its end token, and a repeated row is packed again. Pieces of equal length are placed
+    in order of id. Columns other than `doc_id` and `text` are ignored.
+    """
     return jobs.packing_list(docs, shard=_stretch_of_storage(docs))
 
 

@@ -8,10 +8,12 @@ import corpus_pipeline
 from takthouse.llm.tables import read_table
 from takthouse.session import materialize
 from tests.comparison import values
-from tests.llm.corpora import prose, write_corpus
+from tests.llm.corpora import CLASHING_NAMES, prose, write_corpus
 from tests.llm.test_packing import sequence_lengths
 
 TOXIC, CLEAN, COPIES = range(40), range(40, 200), range(200, 204)
+# Spark reads the last two names in a special way.
+EXTRA_COLUMNS = [*CLASHING_NAMES, *"keys dropped root text_hash id repetition lot positions _metadata a.b".split()]
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,44 @@ def stages(spark, tmp_path_factory) -> dict:
     return results
 
 
+@pytest.fixture(scope="module")
+def odd_documents(spark):
+    """Nulls, blanks, a repeated row and a very long text, with extra columns that cannot be hashed or sorted."""
+    chance = random.Random(16)
+    repeated = (1, prose(chance, 200), "en", "a", None)
+    rows = [repeated, repeated, (2, None, None, None, None), (3, "", "en", "a", 0), (4, " \n", "en", None, 2)]
+    rows += [(5, prose(chance, 30_000), "en", None, 1), (None, prose(chance, 200), None, "b", 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    extras = [F.create_map(F.lit(name), F.lit(1)).alias(name) for name in EXTRA_COLUMNS]
+    return materialize(documents.select("*", *extras), "odd-documents")
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.remove_toxic, [1, 1, 2, 3, 4, 5, None]),
+        (corpus_pipeline.remove_boilerplate, [1, 1, 2, 3, 4, 5, None]),
+        (corpus_pipeline.remove_near_duplicates, [1, 2, 5, None]),
+    ],
+)
+def test_a_filter_takes_odd_rows_and_carries_extra_columns(spark, odd_documents, empty_corpus, stage, kept):
+    rows = stage(spark, odd_documents, empty_corpus).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(kept)
+    assert all(row[name] == {name: 1} for row in rows for name in EXTRA_COLUMNS)
+
+
+def test_mixing_takes_odd_rows_and_carries_extra_columns(spark, odd_documents):
+    rows = corpus_pipeline.mix(spark, odd_documents, "").collect()
+    assert Counter(row.doc_id for row in rows if (row.text or "").strip()) == {1: 6, 5: 1, None: 3}
+    assert all(row[name] == {name: 1} for row in rows for name in EXTRA_COLUMNS)
+
+
+def test_packing_takes_odd_rows_and_ignores_extra_columns(spark, odd_documents):
+    firsts = corpus_pipeline.pack(spark, odd_documents, "").where("start = 0").collect()
+    assert Counter(row.doc_id for row in firsts) == Counter([1, 1, 2, 3, 4, 5, None])
+    assert {row.doc_id for row in firsts if row.doc_tokens == 1} == {2, 3, 4}
+
+
 def test_all_stages_but_the_last_return_documents(stages):
     assert all(result.dtypes == stages["input"].dtypes for result in list(stages.values())[:-1])
 
