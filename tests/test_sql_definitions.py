@@ -53,6 +53,7 @@ DEFINITIONS = {
     adherence.slippage_histogram: "slippage_histogram",
     adherence.slippage_trend: "slippage_trend",
     adherence.worst_batches: "worst_batches",
+    orders.orders_on_offer: "orders_on_offer",
     orders.order_progress: "order_progress",
     orders.shift_coverage: "shift_coverage",
     states.batch_state_durations: "batch_state_durations",
