@@ -21,6 +21,8 @@ from takthouse.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # How many documents, from the one that would overshoot a target on, are considered for topping it up.
 TOP_UP_CHOICES = 64
+# Training is sorted in ranges of the fewest words until there are enough to occupy a cluster. Then the ranges grow.
+FEWEST_WORDS_PER_RANGE, MOST_WORDS_PER_RANGE, ENOUGH_RANGES = 1 << 20, 1 << 25, 4096
 
 
 def plan_mix(
@@ -35,6 +37,8 @@ def plan_mix(
     """One row per row of `documents`: `document` (its columns), `size`, `source_size`, `target` and `positions`.
 
     `positions` has an entry for each time that training takes the document: the number of words trained on by then.
+    Its metadata holds the `words` of all training.
+
     `schedules` has one row per `source`, with a `schedule` of two or more weights, equally many for all. The sources
     share `budget` times the corpus. No target exceeds `max_epochs` times its source; the excess is shared out again.
     Documents are taken whole, and a source misses its target by at most half of the shortest that it passed over.
@@ -67,14 +71,24 @@ def plan_mix(
     in_turn = F.filter(middles, lambda words: (words < target) & (words + half <= target))
     due = F.array_compact(F.array_append(in_turn, F.try_element_at("top_ups", "start")))
     all_rates, all_demand = _total_demand(sources, steps)
-    positions = F.transform(F.transform(due, _moment_of), lambda moment: _demand_at(moment, all_rates, all_demand))
-    return _supply(rows, blocks).select("document", "size", "source_size", "target", positions.alias("positions"))
+    moments = F.transform(due, _moment_of)
+    positions = F.transform(moments, lambda moment: _demand_at(moment, F.lit(all_rates), F.lit(all_demand)))
+    positions = positions.alias("positions", metadata={"words": all_demand[-1]})
+    return _supply(rows, blocks).select("document", "size", "source_size", "target", positions)
+
 
+def training_order(plan: DataFrame, *, ranges: int | None = None) -> DataFrame:
+    """Each `document` once per `position`, range-sorted, so that files written from it are numbered in training order.
 
-def training_order(plan: DataFrame) -> DataFrame:
-    """Each `document` once per `position`, range-sorted, so that files written from it are read in order of name."""
+    Positions count words, so equally wide `ranges` hold equally much text and no sample has to find their bounds.
+    That spares a pass over the texts, and gives the same files on every run and every cluster. Ties follow by id.
+    """
+    words = max(plan.schema["positions"].metadata["words"], 1)
+    if ranges is None:
+        ranges = math.ceil(max(min(words / FEWEST_WORDS_PER_RANGE, ENOUGH_RANGES), words / MOST_WORDS_PER_RANGE))
+    own_range = F.least(F.col("position") * (ranges / words), F.lit(ranges - 1)).cast("int")
     taken = plan.select(F.explode("positions").alias("position"), "document")
-    return taken.orderBy("position", "document.doc_id")
+    return taken.repartitionById(ranges, own_range).sortWithinPartitions("position", "document.doc_id")
 
 
 def cycle_schedules(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -195,14 +209,14 @@ def _demand(sources: DataFrame) -> DataFrame:
     return sources.select("key", "source_size", "target", rates.alias("rates"), demand.alias("demand"))
 
 
-def _total_demand(sources: DataFrame, steps: int) -> tuple[Column, Column]:
+def _total_demand(sources: DataFrame, steps: int) -> tuple[list[float], list[float]]:
     """The rates and the demand of all sources together. They are summed as decimals, which no order of rows changes."""
 
     def totals(name: str) -> Column:
         return F.array(*(F.sum(F.col(name)[step].cast("decimal(28, 9)")) for step in range(steps + 1)))
 
     rates, demand = sources.agg(totals("rates"), totals("demand")).first()
-    return F.lit([float(rate or 0) for rate in rates]), F.lit([float(words or 0) for words in demand])
+    return [float(rate or 0) for rate in rates], [float(words or 0) for words in demand]
 
 
 def _moment_of(words: Column) -> Column:

@@ -83,6 +83,19 @@ def test_reruns_agree_however_the_input_is_partitioned(spark):
     assert first == second != training_order(plan_mix(documents, schedules, seed=1)).collect()
 
 
+def test_the_ranges_are_even_and_in_order_with_any_number_of_shuffle_partitions(spark):
+    def sorted_with(partitions: int) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        documents = even_documents(session, a=100, b=300)
+        order = training_order(plan_mix(documents, cycle_schedules(documents, [(3, 0), (1, 2)])), ranges=4)
+        return order.withColumn("range", F.spark_partition_id()).collect()
+
+    order = sorted_with(3)
+    assert order == sorted_with(11) == sorted(order, key=lambda row: (row.position, row.document.doc_id))
+    assert np.bincount([row.range for row in order]) == pytest.approx([100] * 4, abs=2)
+
+
 @pytest.mark.parametrize(
     "rows", [[("a", [1.0])], [("a", [1.0, -1.0])], [("a", [1.0, None])], [("a", None)], [(None, [1.0, 1.0])] * 2]
 )
