@@ -87,7 +87,8 @@ def training_order(plan: DataFrame, *, ranges: int | None = None) -> DataFrame:
     if ranges is None:
         ranges = math.ceil(max(min(words / FEWEST_WORDS_PER_RANGE, ENOUGH_RANGES), words / MOST_WORDS_PER_RANGE))
     own_range = F.least(F.col("position") * (ranges / words), F.lit(ranges - 1)).cast("int")
-    taken = plan.select(F.explode("positions").alias("position"), "document")
+    # The array goes first: Spark drops it by its place, which would shift when fields of the document are pruned.
+    taken = plan.select("positions", "document").select(F.explode("positions").alias("position"), "document")
     return taken.repartitionById(ranges, own_range).sortWithinPartitions("position", "document.doc_id")
 
 
