@@ -4,7 +4,7 @@ Each check reports every rule, broken or not. With `strict` it raises instead if
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from takthouse.catalog import BATCH_STATUSES
 from takthouse.errors import DataQualityError
 from takthouse.functions.schemas import constant_rows
-from takthouse.session import materialize
+from takthouse.operators.grouping import aggregate_by_near_unique_key
+from takthouse.session import materialize, run_together
 from takthouse.sources.source import open_source
 
 # Per table, the rules under the name of the column they are about. As in SQL, a rule that comes out null is kept.
@@ -109,7 +110,9 @@ def check_keys_and_nulls(spark: SparkSession, source_folder: str, strict: bool =
     def check(table: str) -> DataFrame:
         key, incomplete = BUSINESS_KEYS[table], F.expr(INCOMPLETE.get(table, "false"))
         has_null = " OR ".join(f"{column} IS NULL" for column in key)
-        per_key = source[table].groupBy(*key).agg(F.count("*").alias("copies"), F.count_if(incomplete).alias("lacking"))
+        counts = F.count("*").alias("copies"), F.count_if("is_incomplete").alias("lacking")
+        rows = source[table].select(*key, incomplete.alias("is_incomplete"))
+        per_key = aggregate_by_near_unique_key(rows, key, *counts)
         return per_key.selectExpr(
             f"'{table}' AS table_name",
             "sum(copies) AS row_count",
@@ -120,7 +123,8 @@ def check_keys_and_nulls(spark: SparkSession, source_folder: str, strict: bool =
         ).fillna(0)
 
     is_broken = "null_key_rows + repeated_keys + incomplete_rows > 0"
-    return report(map(check, BUSINESS_KEYS), strict, is_broken, "table_name")
+    checks = run_together(spark, (partial(check, table) for table in BUSINESS_KEYS))
+    return report(checks, strict, is_broken, "table_name")
 
 
 def orphans(foreign_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The operators against brute force in plain Python."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from takthouse.functions.clock import QUARTER_HOUR
+from takthouse.operators import grouping
 from takthouse.operators.covering import GRID_WIDTHS, with_covering
 from takthouse.operators.episodes import episodes
 from takthouse.operators.hierarchy import ancestry
@@ -175,3 +177,20 @@ def test_id_ranges_lose_no_id_however_scattered(spark, count):
     ids = spark.range(count).select(F.xxhash64("id").alias("id"))
     assert len(id_ranges(ids, "id")) == MAX_RANGES
     assert ids.where(near_ids_of(ids, "id")).count() == count
+
+
+@pytest.mark.parametrize("flood", [[], [("a", 7)] * 5000, [(None, None)] * 5000], ids=["none", "one_key", "null_key"])
+def test_near_unique_keys_are_counted_exactly(spark, flood):
+    dice = random.Random(5)
+    keys = [(dice.choice(["a", "A", "", None]), dice.choice([None, *range(2000)])) for _ in range(3000)] + flood
+    rows = spark.createDataFrame(keys, "name string, number long")
+    counted = grouping.aggregate_by_near_unique_key(rows, rows.columns, F.count("*")).collect()
+    assert Counter(map(tuple, counted)) == Counter((*key, copies) for key, copies in Counter(keys).items())
+
+
+@pytest.mark.parametrize("count", [20_000, 80_000])
+def test_a_task_holds_no_more_near_unique_keys_as_the_table_grows(spark, monkeypatch, count):
+    monkeypatch.setattr(grouping, "MOST_ROWS_PER_TASK", 1000)
+    counted = grouping.aggregate_by_near_unique_key(spark.range(count), ["id"], F.count("*"))
+    keys_per_task = values(counted.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(keys_per_task) == count and max(keys_per_task) < 1200

@@ -6,15 +6,18 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from takthouse import edition
 from takthouse.functions.periods import TimeRange
 from takthouse.models import features
+from takthouse.operators import grouping
 from takthouse.operators.skew import join_aggregate
 from takthouse.plans import extracts
-from takthouse.quality import feed
+from takthouse.quality import constraints, feed
 from takthouse.reports import adherence, downtime, oee, orders, sensors, states
 from takthouse.sources.source import open_source
+from tests.plants import MINUTE, at, reading, write_plant
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +80,13 @@ def test_the_feed_is_never_shuffled_point_by_point(large, sample_plant, plan):
     assert keys and not {"ts", "value"} & set(", ".join(keys).split(", "))
 
 
+def test_the_key_check_holds_no_readings_before_their_shuffle_and_fixes_its_tasks(large, tmp_path, plan):
+    readings = [reading("A-1", "temperature_c", at("08:00") + n * MINUTE, 1.0) for n in range(2000)]
+    explained = plan(constraints.check_keys_and_nulls(large, write_plant(tmp_path, sensor_reading=readings)))
+    [(columns, origin)] = re.findall(r": \[(.*)\]\nArguments: hashpartitioning\(measurement.*\), (\w+)", explained)
+    assert "count" not in columns and origin == "REPARTITION_BY_NUM"
+
+
 @pytest.mark.parametrize(
     ("report", "unneeded"), [(sensors.sensor_threshold_status, "received_at"), (states.batch_state_durations, "notes")]
 )
@@ -117,3 +127,12 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan):
     joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"], "left")
     assert len(joined.collect()) == 40_000
     assert "skew=true" in plan(joined)
+
+
+def test_the_copies_of_a_hot_key_among_near_unique_ones_collapse_before_the_shuffle(spark, monkeypatch, plan):
+    monkeypatch.setattr(grouping, "MOST_ROWS_PER_TASK", 5000)
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key")
+    counted = grouping.aggregate_by_near_unique_key(rows, ["key"], F.count("*"))
+    assert dict(counted.collect())[0] == 36_001
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(.*)\)", plan(counted))
+    assert 4000 <= sum(map(float, shuffled)) < 4100
